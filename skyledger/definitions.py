@@ -9,11 +9,16 @@ from importlib.resources import files
 _PACKAGE = files(__package__)
 
 
+def with_shared_steps(statement: str) -> str:
+    """A statement preceded by the named steps that all definitions build on."""
+    steps = (_PACKAGE / "plans" / "blocks.sql").read_text("utf-8")
+    return f"{steps}SELECT * FROM (\n{statement}\n)"
+
+
 def sql_definitions() -> dict[str, str]:
     """The complete statement for each job that has one, by job name."""
-    shared = (_PACKAGE / "plans" / "blocks.sql").read_text(encoding="utf-8")
     return {
-        path.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{path.read_text('utf-8')})"
+        path.name.removesuffix(".sql"): with_shared_steps(path.read_text("utf-8"))
         for package in ("plans", "streaming", "models")
         for path in sorted((_PACKAGE / package / "sql").iterdir(), key=lambda path: path.name)
     }

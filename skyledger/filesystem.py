@@ -31,7 +31,8 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 def listed_files(scan: DataFrame) -> DataFrame:
     """One ``uri`` per file behind a scan, including the empty files that yield no rows."""
     spark = scan.sparkSession
-    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    # The listing stays in the JVM, where DataFrame.inputFiles() would fetch it file by file.
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
 

@@ -86,8 +86,10 @@ def enrich_flights(
     return published.select(*ENRICHED_FLIGHTS)
 
 
-def enrich_stored_flights(spark: SparkSession, data_dir: str, as_of: date | None) -> DataFrame:
-    """:func:`enrich_flights` over the stored tables."""
+def enrich_stored_flights(
+    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
+) -> DataFrame:
+    """Compute the enriched flights from the stored tables, without writing them."""
     flights, airports, aircrafts, passengers, tickets = read_tables(spark, data_dir, *FEEDS)
     totals = ticket_totals(tickets, age_totals(passengers, as_of))
     return enrich_flights(flights, airports, aircrafts, totals)

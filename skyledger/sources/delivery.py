@@ -51,6 +51,10 @@ class Delivery(ABC):
     def stream_files(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows of :meth:`files` as a stream that sees each new file once."""
 
+    def with_empty_files(self, files: DataFrame, feed: str, logged: DataFrame) -> DataFrame:
+        """A batch of :meth:`stream_files` plus the empty files it lacks, unless ``logged``."""
+        return files
+
 
 def open_delivery(spark: SparkSession, root: str) -> Delivery:
     """The delivery under ``root``: packed if it holds a packed table, else a folder tree."""
@@ -97,17 +101,8 @@ class FolderDelivery(Delivery):
     """Real files: ``flights/YYYY/MM/``, and a folder or a single file for each other feed."""
 
     def files(self, feed: str) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        scan = reader.load(self._paths(feed))
-        files = self._decoded(scan)
-        # A scan skips files of zero bytes, but the reports must account for them.
-        empty = (
-            filesystem.listed_files(scan)
-            .select(self._below_root(F.col("uri")).alias("file_path"))
-            .join(files.select("file_path"), "file_path", "anti")
-            .withColumn("file_text", F.lit(""))
-        )
-        return files.unionByName(empty, allowMissingColumns=True)
+        scan = self._scan(feed)
+        return self._decoded(scan).union(self._empty_files(scan))
 
     def lines(self, feed: str) -> DataFrame:
         """Reads in blocks, so one huge CSV is shared by many tasks and still keeps its order."""
@@ -140,9 +135,10 @@ class FolderDelivery(Delivery):
             )
             .withColumn("header", split_csv(F.col("header")))
         )
-        return scanned.join(blocks, ["uri", "block"]).selectExpr(
+        lines = scanned.join(blocks, ["uri", "block"]).selectExpr(
             "file_path", "modified_at", "header", "slot + shift AS line_no", "line_text"
         )
+        return lines.union(lines_of(self._empty_files(self._scan(feed))))
 
     def stream_files(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
@@ -152,6 +148,21 @@ class FolderDelivery(Delivery):
         reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
         return self._decoded(reader.load(f"{self.root}/{feed}"))
 
+    def with_empty_files(self, files: DataFrame, feed: str, logged: DataFrame) -> DataFrame:
+        return files.union(self._empty_files(self._scan(feed)).join(logged, "file_path", "anti"))
+
+    def _scan(self, feed: str) -> DataFrame:
+        return self.spark.read.load(self._paths(feed), "binaryFile", recursiveFileLookup=True)
+
+    def _empty_files(self, scan: DataFrame) -> DataFrame:
+        """Spark lists files of zero bytes but gives no rows for them, yet reports count them."""
+        return (
+            filesystem.listed_files(scan)
+            .select(self._below_root(F.col("uri")).alias("file_path"))
+            .join(self._decoded(scan), "file_path", "anti")
+            .selectExpr("file_path", "CAST(NULL AS timestamp_ntz) AS modified_at", "'' AS file_text")
+        )
+
     def _paths(self, feed: str) -> list[str]:
         candidates = [f"{self.root}/{name}" for name in (feed, SINGLE_FILES.get(feed)) if name]
         paths = [path for path in candidates if filesystem.exists(self.spark, path)]

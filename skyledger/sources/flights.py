@@ -12,7 +12,8 @@ FILE_SUFFIX = "flight_data.json"
 _RECORD = f"struct<{ddl(RECORDS['flights'])}>"
 _REASON = r"""
     CASE WHEN NOT is_flight_file THEN NULL
-         WHEN parsed.reached_end AND NOT exists(parsed.records, r -> r IS NULL) THEN NULL
+         WHEN parsed.reached_end AND size(parsed.arrays) = 1
+              AND NOT exists(parsed.arrays[0], element -> element IS NULL) THEN NULL
          WHEN file_text RLIKE '\\A\\s*\\z' THEN 'the file is empty'
          WHEN file_text RLIKE '\\A\\s*\\[' THEN 'the array is broken or holds more than objects'
          ELSE 'the file is not a JSON array' END
@@ -31,13 +32,12 @@ def parse_flights(files: DataFrame, other_fields: bool = False) -> DataFrame:
         "try_element_at(split(file_path, '/'), -2) AS month",
     )
     text = F.expr("if(is_flight_file, file_text, NULL)")
-    records = F.expr("if(reason IS NULL, parsed.records, NULL)")
+    records = F.expr("if(reason IS NULL, parsed.arrays[0], NULL)")
     if other_fields:
-        records = F.zip_with(
-            records, _parse_array(text, "map<string,string>")["records"], _with_other_fields
-        )
+        as_maps = F.get(_parse_arrays(text, "map<string,string>")["arrays"], 0)
+        records = F.zip_with(records, as_maps, _with_other_fields)
     documents = (
-        named.withColumn("parsed", evaluated_once(_parse_array(text, _RECORD)))
+        named.withColumn("parsed", evaluated_once(_parse_arrays(text, _RECORD)))
         .withColumn("reason", F.expr(_REASON))
         .withColumn("records", records)
         .drop("parsed")
@@ -46,15 +46,15 @@ def parse_flights(files: DataFrame, other_fields: bool = False) -> DataFrame:
     return document_entries(documents).withColumn("status", status).drop("is_flight_file")
 
 
-def _parse_array(text: Column, element_type: str) -> Column:
-    """``records``, and ``reached_end`` if the array was all that the text held.
+def _parse_arrays(text: Column, element_type: str) -> Column:
+    """The ``arrays`` in a text, and ``reached_end`` if it holds nothing else.
 
-    from_json stops after the first value and overlooks what follows it. Inside an enclosing
-    object, such leftovers are a syntax error that keeps the last field from being read.
+    from_json stops after the first value and overlooks what follows it. Inside an envelope, such
+    leftovers are a syntax error that keeps the envelope's last field from being read.
     """
     return F.from_json(
-        F.concat(F.lit('{"records":'), text, F.lit(',"reached_end":true}')),
-        f"records array<{element_type}>, reached_end boolean",
+        F.concat(F.lit('{"arrays":['), text, F.lit('],"reached_end":true}')),
+        f"arrays array<array<{element_type}>>, reached_end boolean",
         {"allowSingleQuotes": "false"},
     )
 

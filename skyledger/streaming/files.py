@@ -40,6 +40,7 @@ def refresh_new_flights(
     totals = materialize(ticket_totals(records["tickets"], age_totals(records["passengers"], as_of)))
 
     def append(files: DataFrame, batch_id: int) -> None:
+        files = delivery.with_empty_files(files, "flights", unreadable.read(before=batch_id))
         with cached(parse_flights(files)) as entries:
             flights = stored_records(entries, "flights")
             enriched = enrich_flights(flights, records["airports"], records["aircrafts"], totals)
@@ -59,10 +60,11 @@ def stream_ticket_files(
     """Load ticket CSV files as they land, each exactly once, and return the log of all files."""
     folder = f"{output_folder(spark, output_dir)}/ticket_files"
     store = TicketStore(spark, folder)
+    delivery = open_delivery(spark, data_dir)
 
     def append(files: DataFrame, batch_id: int) -> None:
+        files = delivery.with_empty_files(files, "tickets", store.load_log.read(before=batch_id))
         store.append(parse_tickets(lines_of(files)), batch_id)
 
-    arriving = open_delivery(spark, data_dir).stream_files("tickets", pace.files_per_batch)
-    run_stream(arriving, append, folder, pace)
+    run_stream(delivery.stream_files("tickets", pace.files_per_batch), append, folder, pace)
     return store.load_log.read()
