@@ -8,27 +8,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quote opens a quoted field only at the start of a field; anywhere else it is plain text.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_FIELD_PARTS = r'(?s)\A(?:"((?:[^"]++|"")*+)")?(.*)\z'
+# Stands between fields while their quotes are removed. No line can contain it.
+_BOUNDARY = "\n￿"
+# A quoted field is a run of quoted spans from a boundary on, and two spans meet in one quote.
+_QUOTED_SPAN = rf'(?:\G|(?<={_BOUNDARY}))"([^"]*+)"(?=("?))'
 
 
 def split_csv(line: Column) -> Column:
     """A line's fields, unquoted: none for an empty line, null if a quoted field isn't closed."""
+    # Unquoting field by field would need a lambda, which takes the stage out of generated code.
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    unquoted = F.regexp_replace(F.array_join(written, _BOUNDARY), _QUOTED_SPAN, "$1$2")
     return (
         F.when(line == "", F.array())
         .when(~line.contains('"'), F.split(line, ","))
-        .when(line.rlike(_RECORD), F.transform(written, _unquote))
+        .when(line.rlike(_RECORD), F.split(unquoted, _BOUNDARY))
     )
 
 
-def _unquote(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, _FIELD_PARTS, group) for group in (1, 2))
-    return F.concat(F.regexp_replace(inside, '""', '"'), after)
-
-
 def join_csv(fields: Column) -> Column:
     """Fields as one line, quoting only those that hold a comma, a quote or a line break."""
     return F.array_join(F.transform(fields, _quote_if_needed), ",")

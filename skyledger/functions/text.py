@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # Spark has no normalization function, but it ships ICU and can call static Java methods.
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
+_MAX_GAPS = 16
 
 
 def fold_name(name: Column) -> Column:
@@ -18,13 +19,16 @@ def fold_name(name: Column) -> Column:
 def one_edit_keys(word: Column) -> Column:
     """Hashes of which two words share one whenever they are at most one edit apart.
 
-    A key stands for the text left and right of a gap, which lies on a letter or between two.
+    A key stands for the length of the longer word and the text left and right of a gap in it. The
+    gap is one letter wide, and wider only in words of more than _MAX_GAPS letters, so that the
+    number of keys stays small for a text of any length.
     """
-    length = F.length(word)
 
-    def around_gap(kept: Column, width: int) -> Column:
-        return F.xxhash64(kept, F.left(word, kept), F.substr(word, kept + (width + 1)))
+    def keys_for(length: Column) -> Column:
+        width = F.greatest(F.ceil(length / _MAX_GAPS), F.lit(1)).cast("int")
+        return F.transform(
+            F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), width),
+            lambda gap: F.xxhash64(length, gap, F.left(word, gap), F.right(word, length - gap - width)),
+        )
 
-    places = F.sequence(F.lit(0), length)
-    keys = F.transform(places, lambda kept: F.array(around_gap(kept, 0), around_gap(kept, 1)))
-    return F.array_distinct(F.flatten(keys))
+    return F.concat(keys_for(F.length(word)), keys_for(F.length(word) + 1))

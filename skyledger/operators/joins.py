@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 # How many left rows of one key a task joins with that key's right rows.
 BLOCK_ROWS = 500
+# Hot keys are sought in this fraction of the rows, and hold at least this share of them.
+_PROBED_FRACTION = 0.002
+_HOT_SHARE = 0.02
 
 
 def skew_join(
@@ -34,6 +37,40 @@ def _copy_of(column: str) -> str:
     return f"CASE WHEN {column} IS NOT NULL THEN {column} END"
 
 
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    spread_by: str,
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`skew_join` for the largest tables, with the hot keys salted before the shuffle.
+
+    This doesn't depend on the session's skew thresholds. A hot key's facts are dealt out by the
+    column ``spread_by``, and its lookup rows are copied to every salt. Hot keys are sought in a
+    sample of ``facts``, or of ``probe``, a table with the same hot keys that is cheaper to read.
+    The sample only steers rows to tasks; it has no effect on the result.
+    """
+    if _will_be_broadcast(lookup):
+        return skew_join(facts, lookup, key, how)
+    sample = (facts if probe is None else probe).select(key).sample(_PROBED_FRACTION, seed=0)
+    # The sketch returns at most 1 / _HOT_SHARE keys.
+    (hot_keys,) = sample.dropna().freqItems([key], _HOT_SHARE).first()
+    salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt_count = F.when(F.col(key).isNull() | F.col(key).isin(hot_keys), salts).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salt_count))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return skew_join(salted, copied, [key, "_salt"], how).drop("_salt")
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's estimate of the size is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def with_suffix(rows: DataFrame, suffix: str, unchanged: Sequence[str] = ()) -> DataFrame:
     """Rename columns to ``<name>_<suffix>``, to tell the two sides of a self-join apart."""
     return rows.toDF(*(name if name in unchanged else f"{name}_{suffix}" for name in rows.columns))

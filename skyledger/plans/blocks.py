@@ -15,7 +15,7 @@ from skyledger.functions.dates import age_on, day_or_today, month_index, parse_s
 from skyledger.functions.evaluation import evaluated_once
 from skyledger.functions.geo import planar_distance, point
 from skyledger.functions.numbers import is_finite
-from skyledger.operators.joins import skew_join
+from skyledger.operators.joins import salted_join, skew_join
 from skyledger.operators.picking import latest
 
 ROUTE = ["origin_iata", "destination_iata"]
@@ -80,6 +80,21 @@ def numbered(tickets: DataFrame) -> DataFrame:
     return tickets.where("flight_number IS NOT NULL")
 
 
+def join_passengers(
+    tickets: DataFrame, passengers: DataFrame, how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
+    """Join tickets, or rows derived from the tickets in ``probe``, on a salted passenger id."""
+    return salted_join(tickets, passengers, "passenger_id", how, spread_by="flight_number", probe=probe)
+
+
+def join_flights(
+    tickets: DataFrame, flights: DataFrame, how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
+    """Join tickets, or rows derived from the tickets in ``probe``, on a salted flight number."""
+    tickets, probe = number_as_text(tickets), number_as_text(tickets if probe is None else probe)
+    return salted_join(tickets, flights, "flight_number", how, spread_by="passenger_id", probe=probe)
+
+
 def ticket_counts(tickets: DataFrame) -> DataFrame:
     """``ticket_count`` per flight number, the number as text."""
     counts = numbered(tickets).groupBy("flight_number").agg(F.expr("count(*) AS ticket_count"))
@@ -121,9 +136,9 @@ def travellers(tickets: DataFrame, flights: DataFrame, columns: Sequence[str]) -
 
     Flights are reduced to distinct values first, so copies of one don't multiply its tickets.
     """
-    holders = number_as_text(held(tickets).select("flight_number", "passenger_id"))
+    holders = held(tickets).select("flight_number", "passenger_id")
     described = flights.select("flight_number", *columns).distinct()
-    return skew_join(holders, described, "flight_number").drop("flight_number")
+    return join_flights(holders, described).drop("flight_number")
 
 
 def in_calendar(flights: DataFrame) -> DataFrame:

@@ -9,7 +9,13 @@ from skyledger.functions.dates import REPORT_DATE, age_on
 from skyledger.functions.numbers import round_half_even
 from skyledger.operators.joins import skew_join
 from skyledger.operators.numbering import number_rows
-from skyledger.plans.blocks import number_as_text, numbered, with_age, with_airports
+from skyledger.plans.blocks import (
+    join_passengers,
+    number_as_text,
+    numbered,
+    with_age,
+    with_airports,
+)
 from skyledger.schemas import ENRICHED_FLIGHTS
 from skyledger.sinks.tables import replace_table
 from skyledger.sources.feeds import FEEDS, delivered_names
@@ -52,7 +58,7 @@ def ticket_totals(tickets: DataFrame, ages: DataFrame, *more_aggregates: str) ->
     ``ages`` comes from :func:`age_totals`. The totals of separate batches of tickets add up.
     """
     return (
-        skew_join(numbered(tickets), ages, "passenger_id", "left")
+        join_passengers(numbered(tickets), ages, "left")
         .groupBy("flight_number")
         .agg(
             F.expr("count(*) AS ticket_count"),
@@ -164,7 +170,7 @@ def birthday_changes(
         )
     )
     return (
-        skew_join(numbered(tickets), ages, "passenger_id")
+        join_passengers(numbered(tickets), ages)
         .groupBy("flight_number")
         .agg(
             round_half_even(F.expr("sum(old_sum) / sum(age_count)")).alias("age_before"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import fold_name, one_edit_keys
 from skyledger.operators.components import links_by_shared, with_component
-from skyledger.operators.joins import match_on_signature, skew_join, with_suffix
+from skyledger.operators.joins import blocked_join, match_on_signature, skew_join, with_suffix
 from skyledger.plans.blocks import with_born
 from skyledger.sinks.tables import replace_table
 from skyledger.sources.tables import read_table
@@ -26,39 +26,50 @@ def _identifiable(passengers: DataFrame) -> DataFrame:
     return materialize(folded.where("born IS NOT NULL AND first != '' AND last != ''"))
 
 
+def near_spellings(spellings: DataFrame) -> DataFrame:
+    """Pairs of different surnames one edit apart, among people of one birth and first name.
+
+    Only surnames that share an edit key are compared, so a filler date costs no more than others.
+    """
+    # Most people have no namesake born on the same day, and need no keys.
+    namesakes = spellings.groupBy("born", "first").count().where("count > 1")
+    keys = materialize(
+        skew_join(spellings, namesakes, ["born", "first"], "semi")
+        .withColumn("key", F.explode(one_edit_keys(F.col("last"))))
+        .selectExpr("spelling", "xxhash64(born, first, key) AS key")
+    )
+    pairs = match_on_signature(keys, "key", "spelling").drop("key").distinct()
+    for side in "ab":
+        pairs = skew_join(pairs, with_suffix(spellings, side), f"spelling_{side}")
+    return pairs.where(
+        "born_a = born_b AND first_a = first_b AND levenshtein(last_a, last_b, 1) = 1"
+    ).selectExpr("born_a AS born", "first_a AS first", "last_a", "last_b")
+
+
 def duplicate_pairs(passengers: DataFrame) -> DataFrame:
-    """Records with different ids, the same birth and first name, and surnames one edit apart.
+    """Records with different ids, the same birth and first name, and surnames within one edit.
 
-    Only spellings that share an edit key are compared, and copies of a record under one id are
-    compared as one, so the work follows the number of matches even for a filler date.
+    Spellings are matched first and then expanded to ids and records, so the work follows the
+    number of results however many copies of a record there are.
     """
     records = _identifiable(passengers.where("passenger_id IS NOT NULL"))
-    variant = ["passenger_id", *_PERSON]
-    variants = records.groupBy(*variant).agg(F.min("passenger_seq").alias("variant"))
-    # Most people have no namesake born on the same day, and need no edit keys.
-    namesakes = variants.groupBy("born", "first").count().where("count > 1")
-    keyed = materialize(
-        skew_join(variants, namesakes, ["born", "first"], "semi")
-        .withColumn("signature", F.explode(one_edit_keys(F.col("last"))))
-        .withColumn("signature", F.xxhash64("born", "first", "signature"))
+    ids = records.groupBy(*_PERSON, "passenger_id").agg(F.expr("min(passenger_seq) AS spelling"))
+    spellings = materialize(
+        ids.groupBy(*_PERSON).agg(F.expr("min(spelling) AS spelling"), F.expr("count(*) AS ids"))
     )
-    matches = (
-        match_on_signature(keyed, "signature", "variant")
-        .where("passenger_id_a != passenger_id_b AND born_a = born_b AND first_a = first_b")
-        .drop("signature")
-        .distinct()
-        .withColumn("edit_distance", F.levenshtein("last_a", "last_b", threshold=1))
-        .where("edit_distance >= 0")
-    )
-    for side in "ab":
-        copies = with_suffix(records, side)
-        matches = skew_join(matches, copies, [f"{name}_{side}" for name in variant])
-    return matches.selectExpr(
+    same = spellings.where("ids > 1").select("born", "first", "last", "last")
+    person = ["born", "first"]
+    records_a, records_b = (with_suffix(records, side, person) for side in "ab")
+    matches = skew_join(records_a, near_spellings(spellings).union(same), [*person, "last_a"])
+    other_ids = blocked_join(
+        materialize(matches), with_suffix(ids, "b", person), [*person, "last_b"], "passenger_seq_a"
+    ).where("if(last_a = last_b, passenger_id_a < passenger_id_b, passenger_id_a != passenger_id_b)")
+    return skew_join(other_ids, records_b, [*person, "last_b", "passenger_id_b"]).selectExpr(
         "least(passenger_seq_a, passenger_seq_b) AS seq_a",
         "greatest(passenger_seq_a, passenger_seq_b) AS seq_b",
         "if(seq_a = passenger_seq_a, passenger_id_a, passenger_id_b) AS id_a",
         "if(seq_a = passenger_seq_a, passenger_id_b, passenger_id_a) AS id_b",
-        "edit_distance",
+        "int(last_a != last_b) AS edit_distance",
     )
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import REPORT_DATE
 from skyledger.functions.numbers import integer_literal, is_integer_text
-from skyledger.operators.joins import skew_join
+from skyledger.operators.joins import salted_join, skew_join
 from skyledger.operators.numbering import number_rows, number_within
-from skyledger.plans.blocks import bookings, current_seats, with_age
+from skyledger.plans.blocks import bookings, current_seats, join_passengers, with_age
 from skyledger.schemas import RECORDS
 from skyledger.sinks.tables import replace_table
 from skyledger.sources.feeds import delivered_names
@@ -76,7 +76,7 @@ def manifests(tickets: DataFrame, passengers: DataFrame, as_of: date | None = No
     """The manifest of every flight number."""
     details = ["passenger_seq", "passenger_id", "last_name", "age"]
     seats = current_seats(tickets).select("flight_number", "passenger_id", "seat_number")
-    listed = skew_join(seats, with_age(passengers, as_of).select(*details), "passenger_id")
+    listed = join_passengers(seats, with_age(passengers, as_of).select(*details), probe=tickets)
     return number_within(listed, ["flight_number"], _MANIFEST_ORDER).select(
         "flight_number", "position", *details, "seat_number"
     )
@@ -122,7 +122,7 @@ def answer_requests(requests: DataFrame, tickets: DataFrame, passengers: DataFra
 
 def _asked_for(tickets: DataFrame, asked: DataFrame, endpoint: str) -> DataFrame:
     numbers = asked.where(f"endpoint = '{endpoint}'").select("flight_number").distinct()
-    return skew_join(tickets, numbers, "flight_number", "semi")
+    return salted_join(tickets, numbers, "flight_number", "semi", spread_by="passenger_id")
 
 
 def _ticket_answers(tickets: DataFrame) -> DataFrame:

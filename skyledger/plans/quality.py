@@ -38,8 +38,11 @@ def orphans(
         "ticket_flight": (sold, flown),
         "ticket_passenger": (_uses(tickets, "passenger_id"), _uses(passengers, "passenger_id")),
     }
+    # Spark would move an anti join below the counting, and shuffle every ticket instead.
     unmatched = (
-        used.join(known, "key_value", "anti").selectExpr(f"'{relation}' AS relation", "*")
+        used.join(known.withColumnRenamed("row_count", "matches"), "key_value", "left")
+        .where("matches IS NULL")
+        .selectExpr(f"'{relation}' AS relation", "key_value", "row_count")
         for relation, (used, known) in relations.items()
     )
     return reduce(DataFrame.union, unmatched)
@@ -86,8 +89,10 @@ def duplicate_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_numbers(flights: DataFrame, tickets: DataFrame) -> DataFrame:
     """The flight numbers on several rows, with the ``overcount`` from pooling their tickets."""
+    # Most numbers occur once, and are dropped before the costlier distinct counts.
+    reused = flights.groupBy("flight_number").count().where("count > 1")
     shared = (
-        flights.where("flight_number IS NOT NULL")
+        skew_join(flights, reused, "flight_number", "semi")
         .withColumn("month", F.concat_ws("-", "flight_year", "flight_month"))
         .groupBy("flight_number")
         .agg(
@@ -97,7 +102,6 @@ def shared_numbers(flights: DataFrame, tickets: DataFrame) -> DataFrame:
             F.expr("max(month) AS last_month"),
             F.expr("count(DISTINCT airline) AS airline_count"),
         )
-        .where("flight_count > 1")
     )
     overcount = F.expr("ticket_count * (flight_count - 1)")
     return with_ticket_count(shared, tickets).withColumn("overcount", overcount)

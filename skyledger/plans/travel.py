@@ -15,6 +15,8 @@ from skyledger.plans.blocks import (
     current_airports,
     current_passengers,
     in_calendar,
+    join_flights,
+    join_passengers,
     number_as_text,
     numbered,
     travellers,
@@ -38,7 +40,7 @@ def age_profile(
 ) -> DataFrame:
     """Per airline and year: the tickets of its flights, counted by the passenger's age band."""
     per_number = (
-        skew_join(numbered(tickets), current_ages(passengers, as_of), "passenger_id", "left")
+        join_passengers(numbered(tickets), current_ages(passengers, as_of), "left")
         .groupBy("flight_number")
         .agg(*(F.expr(f"count_if({test}) AS {band}") for band, test in AGE_BANDS.items()))
     )
@@ -62,7 +64,7 @@ def ages_when_flown(flights: DataFrame, tickets: DataFrame, passengers: DataFram
     first_month = F.expr("year(born) * 12 + month(born) - if(day(born) = 1, 1, 0)")
     births = current_passengers(with_born(passengers).withColumn("first_month", first_month))
     cohorts = (
-        skew_join(numbered(tickets), births, "passenger_id", "left")
+        join_passengers(numbered(tickets), births.select("passenger_id", "first_month"), "left")
         .groupBy("flight_number", "first_month")
         .count()
     )
@@ -97,7 +99,7 @@ def travel_totals(tickets: DataFrame, flights: DataFrame, airports: DataFrame) -
     )
     # One pass totals the flights both by airline and by country; the other column is then null.
     subtotals = (
-        skew_join(number_as_text(bookings(tickets)), flown, "flight_number")
+        join_flights(bookings(tickets), flown, probe=tickets)
         .groupingSets(
             [["passenger_id", "airline"], ["passenger_id", "destination_country"]],
             "passenger_id",
@@ -135,7 +137,7 @@ def itineraries(tickets: DataFrame, flights: DataFrame) -> DataFrame:
     """Each passenger's distinct legs in order, each compared with the one before it."""
     leg = ["flight_year", "flight_month", "flight_number", *ROUTE]
     legs = in_calendar(flights.dropna(subset=ROUTE).select(*leg).distinct())
-    taken = skew_join(number_as_text(bookings(tickets)), legs, "flight_number")
+    taken = join_flights(bookings(tickets), legs, probe=tickets)
     ordered = number_within(
         taken,
         ["passenger_id"],

@@ -10,6 +10,8 @@ SETTINGS = {
     # Hot join keys are split, and small join sides broadcast, from sizes measured at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join skips its sorts if every partition of the smaller side measures at most this much.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every expression makes building a plan five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

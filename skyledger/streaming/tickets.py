@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import REPORT_DATE
-from skyledger.operators.joins import skew_join
+from skyledger.operators.joins import salted_join
 from skyledger.plans.blocks import current_seats, number_as_text
 from skyledger.plans.enrichment import age_totals, ticket_totals, with_mean_age
 from skyledger.schemas import STORED, Schema
@@ -92,7 +92,7 @@ def daily_sales(tickets: DataFrame, airlines: DataFrame) -> DataFrame:
     """Tickets per day of issue and each of the ``airlines`` of their flight number, or null."""
     dated = number_as_text(tickets.where("issued_at IS NOT NULL"))
     return (
-        skew_join(dated, airlines, "flight_number", "left")
+        salted_join(dated, airlines, "flight_number", "left", spread_by="issued_at")
         .groupBy(F.expr("date(issued_at) AS issue_date"), "airline")
         .agg(
             F.expr("count(*) AS ticket_count"),
