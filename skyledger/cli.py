@@ -14,6 +14,7 @@ from skyledger import models, plans, streaming
 from skyledger.session import build_session
 from skyledger.sinks.snapshots import JSON_OPTIONS
 from skyledger.streaming.runner import Pace
+from skyledger.workspace import discard_steps
 
 Job = Callable[..., DataFrame]
 
@@ -81,8 +82,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
 
-    result = job(build_session(), **options)
-    if json_dir:
-        result.write.options(**JSON_OPTIONS).json(json_dir)
-    if shown:
-        result.show(shown, truncate=40)
+    spark = build_session()
+    try:
+        result = job(spark, **options)
+        if json_dir:
+            result.write.options(**JSON_OPTIONS).json(json_dir)
+        if shown:
+            result.show(shown, truncate=40)
+    finally:
+        discard_steps(spark)

@@ -28,6 +28,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made, with everything in it."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """One ``uri`` per file behind a scan, including the empty files that yield no rows."""
     spark = scan.sparkSession

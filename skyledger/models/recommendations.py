@@ -23,51 +23,45 @@ from skyledger.workspace import materialize, output_folder, run_together
 _FULL_FLIGHT = 100
 
 
-def weighted_visits(tickets: DataFrame, flights: DataFrame, test_year: str) -> DataFrame:
-    """One row per ticket and destination; ``trains`` marks those before ``test_year``."""
-    described = skew_join(
-        flights.where("destination_iata IS NOT NULL"), ticket_counts(tickets), "flight_number"
-    ).withColumns(
-        {
-            "airline": F.expr("coalesce(airline, '')"),
-            "trains": F.col("flight_year") < test_year,
-            "weight": F.expr(f"least(1, {_FULL_FLIGHT} / ticket_count)"),
-        }
-    )
-    return travellers(tickets, described, ["airline", "destination_iata", "trains", "weight"])
-
-
-def suggestions(visits: DataFrame, count: int) -> DataFrame:
-    """Per passenger with a training visit: the lists ``recommended``, ``popular`` and ``new``.
+def suggestions(tickets: DataFrame, flights: DataFrame, test_year: str, count: int) -> DataFrame:
+    """Per passenger who flew before ``test_year``: lists ``recommended``, ``popular`` and ``new``.
 
     ``popular`` is the baseline, the unvisited destinations with most visitors. ``new`` holds those
     that the passenger first visited after training.
     """
-    histories = materialize(_histories(visits))
-    rankings = _peer_rankings(visits.where("trains"), histories)
-    popularity = (
-        histories.selectExpr("explode(visited) AS destination_iata")
-        .groupBy("destination_iata")
+    flights = flights.where("destination_iata IS NOT NULL").withColumn(
+        "trains", F.col("flight_year") < test_year
+    )
+    histories = materialize(_histories(tickets, flights))
+    visitors = materialize(
+        histories.selectExpr("peers", "explode(visited) AS destination_iata")
+        .groupBy("peers", "destination_iata")
         .count()
+        .join(_damping(tickets, flights.where("trains")), "destination_iata")
+    )
+    popularity = (
+        visitors.groupBy("destination_iata")
+        .agg(F.expr("sum(count) AS count"))
         .selectExpr(_ranked_by("count"))
     )
+    # Popular destinations fill the list where the peers have been to too few places.
+    offered = f"array_union({_first_unvisited('ranking', count)}, popular)"
     return (
-        skew_join(histories, rankings, "peers")
+        skew_join(histories, _peer_rankings(visitors), "peers")
         .withColumn("popularity", popularity.scalar())
         .selectExpr(
             "passenger_id",
             f"{_first_unvisited('popularity', count)} AS popular",
-            # Popular destinations fill the list where the peers have been to too few places.
-            f"slice(array_union({_first_unvisited('ranking', count)}, popular), 1, {count})"
-            " AS recommended",
+            f"slice({offered}, 1, {count}) AS recommended",
             "array_except(visited_later, visited) AS new",
         )
     )
 
 
-def _histories(visits: DataFrame) -> DataFrame:
+def _histories(tickets: DataFrame, flights: DataFrame) -> DataFrame:
     return (
-        visits.groupBy("passenger_id")
+        travellers(tickets, flights.fillna("", "airline"), ["airline", "destination_iata", "trains"])
+        .groupBy("passenger_id")
         .agg(
             F.expr("mode(if(trains, airline, NULL), true) AS peers"),
             F.expr("collect_set(if(trains, destination_iata, NULL)) AS visited"),
@@ -77,18 +71,23 @@ def _histories(visits: DataFrame) -> DataFrame:
     )
 
 
-def _peer_rankings(visits: DataFrame, histories: DataFrame) -> DataFrame:
-    """Per peer group its destinations, by their share in the group plus their share overall."""
-    weights = materialize(
-        skew_join(visits, histories.select("passenger_id", "peers"), "passenger_id")
-        .groupBy("peers", "destination_iata")
-        .agg(F.expr("sum(weight) AS weight"))
+def _damping(tickets: DataFrame, flights: DataFrame) -> DataFrame:
+    """Per destination: the share of its tickets that would fit on its flights."""
+    return (
+        skew_join(flights, ticket_counts(tickets), "flight_number")
+        .groupBy("destination_iata")
+        .agg(F.expr(f"sum(least(ticket_count, {_FULL_FLIGHT})) / sum(ticket_count) AS damping"))
     )
-    weight = F.sum("weight")
-    among_peers = F.col("weight") / weight.over(Window.partitionBy("peers"))
-    overall = weight.over(Window.partitionBy("destination_iata")) / weights.select(weight).scalar()
+
+
+def _peer_rankings(visitors: DataFrame) -> DataFrame:
+    """Per peer group its destinations, by their share in the group plus their share overall."""
+    weight = F.expr("count * damping")
+    total = F.sum(weight)
+    among_peers = weight / total.over(Window.partitionBy("peers"))
+    overall = total.over(Window.partitionBy("destination_iata")) / visitors.select(total).scalar()
     # Rounding keeps the order in which sums were added up from deciding ties.
-    scored = weights.withColumn("score", F.round(among_peers + overall, 12))
+    scored = visitors.withColumn("score", F.round(among_peers + overall, 12))
     return materialize(scored.groupBy("peers").agg(F.expr(f"{_ranked_by('score')} AS ranking")))
 
 
@@ -110,8 +109,7 @@ def recommend_destinations(
 ) -> DataFrame:
     """Write new destinations for every passenger, and score them on the years from a test year."""
     folder = f"{output_folder(spark, output_dir)}/recommendations"
-    visits = weighted_visits(*read_tables(spark, data_dir, "tickets", "flights"), test_year)
-    lists = suggestions(visits, count)
+    lists = suggestions(*read_tables(spark, data_dir, "tickets", "flights"), test_year, count)
     rows = lists.select("passenger_id", F.posexplode("recommended")).selectExpr(
         "passenger_id", "pos + 1 AS position", "col AS destination_iata"
     )

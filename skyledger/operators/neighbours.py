@@ -29,6 +29,8 @@ def nearest_neighbours(
 
     Points have a ``name`` that is unique there, and finite ``lat`` and ``lon``. The result has
     ``position``, ``neighbour`` and ``distance``; equal distances go to the lesser name.
+
+    One task sorts the curve of each group, which suits groups drawn from a list of places.
     """
     clamped = (f"greatest(least({axis}, {_EDGE}), -{_EDGE}) AS grid_{axis}" for axis in ("lat", "lon"))
     points = materialize(_with_radius(points.selectExpr("*", *clamped), within, name, count))

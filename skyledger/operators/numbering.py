@@ -45,13 +45,13 @@ def number_within(
     earlier, null at position 1. The group columns must not be null. The result's partitions hold
     disjoint, sorted ranges, so a table written from it is clustered by group.
     """
-    range_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.asc_nulls_last(name) for name in order]
     in_range = Window.partitionBy("_range", *group).orderBy(*ordering)
     ranges = materialize(
-        rows.repartitionByRange(range_count, *group, *ordering)
+        rows.repartitionByRange(*group, *ordering)
         .withColumn("_range", F.spark_partition_id())
-        .repartitionById(range_count, "_range")
+        .repartitionById(most_ranges, "_range")
         .withColumn("position", F.row_number().over(in_range).cast("bigint"))
         .withColumns({f"previous_{name}": F.lag(name).over(in_range) for name in previous})
     )

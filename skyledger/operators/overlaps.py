@@ -17,6 +17,12 @@ from skyledger.workspace import materialize
 
 _PAIR = ["owner_a", "owner_b", "size_a", "size_b"]
 _JACCARD = "shared / (size_a + size_b - shared) AS jaccard"
+# A hashed bitmap of each set rules out most chance meetings before they are shuffled.
+_WORDS = 4
+_BITMAP = [
+    f"bit_or(if(pmod(hash(element) >> 6, {_WORDS}) = {word}, 1L << hash(element), 0)) AS bits_{word}"
+    for word in range(_WORDS)
+]
 
 
 def sharing_at_least(members: DataFrame, minimum: int) -> DataFrame:
@@ -31,11 +37,12 @@ def sharing_at_least(members: DataFrame, minimum: int) -> DataFrame:
         .groupBy("owner")
         .agg(F.expr(f"sort_array(collect_list({rank})) AS tail"))
     )
-    sets = _sizes(members, minimum).join(tails, "owner")
-    prefixes = materialize(skew_join(members, sets, "owner").where(f"{rank} < tail[0]").drop("frequency"))
+    sets = _sizes(members, minimum, *_BITMAP).join(tails, "owner")
+    prefixes = skew_join(members, sets, "owner").where(f"{rank} < tail[0] AND frequency > 1")
     # Shared elements are either in both prefixes or in the tail that starts first.
     candidates = (
-        match_on_signature(prefixes, "element", "owner")
+        match_on_signature(materialize(prefixes), "element", "owner")
+        .where(f"{_shared_at_most()} >= {minimum}")
         .selectExpr(
             *_PAIR,
             "if(tail_a[0] <= tail_b[0], tail_a.element, tail_b.element) AS open",
@@ -89,5 +96,15 @@ def _with_frequency(members: DataFrame) -> DataFrame:
     return materialize(skew_join(members, frequencies, "element"))
 
 
-def _sizes(members: DataFrame, minimum: int) -> DataFrame:
-    return members.groupBy("owner").agg(F.expr("count(*) AS size")).where(f"size >= {minimum}")
+def _sizes(members: DataFrame, minimum: int, *more_aggregates: str) -> DataFrame:
+    aggregates = map(F.expr, ("count(*) AS size", *more_aggregates))
+    return members.groupBy("owner").agg(*aggregates).where(f"size >= {minimum}")
+
+
+def _shared_at_most() -> str:
+    """Each bit that only one of two bitmaps has proves one element that the other set lacks."""
+    own_a, own_b = (
+        " + ".join(f"bit_count(bits_{word}_{one} & ~bits_{word}_{other})" for word in range(_WORDS))
+        for one, other in ("ab", "ba")
+    )
+    return f"least(size_a - ({own_a}), size_b - ({own_b}))"

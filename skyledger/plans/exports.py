@@ -15,7 +15,7 @@ from skyledger.sinks.quarantine import quarantine
 from skyledger.sinks.snapshots import JSON_OPTIONS, Snapshots
 from skyledger.sinks.tables import replace_table
 from skyledger.sources.delivery import open_delivery
-from skyledger.sources.feeds import FEEDS, delivered_names, parse_once, stored_records
+from skyledger.sources.feeds import DETAIL_FEEDS, delivered_names, parse_once, stored_records
 from skyledger.sources.tables import read_table
 from skyledger.workspace import output_folder, run_together
 
@@ -54,8 +54,7 @@ def export_json_snapshots(
     snapshots.publish(
         {
             name: delivered_names(read_table(spark, data_dir, name), name).select(*EXPORTS[name])
-            for name in FEEDS
-            if name != "flights"
+            for name in DETAIL_FEEDS
         }
     )
     return describe_snapshots(snapshots)

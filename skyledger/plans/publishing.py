@@ -4,13 +4,14 @@ Below the output folder, ``snapshots/`` holds what is published, ``quarantine/<f
 not be loaded, and ``clean_airports/`` the repaired CSV.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.csv import join_csv
 from skyledger.functions.dates import REPORT_DATE
 from skyledger.plans.blocks import with_age
 from skyledger.plans.enrichment import age_totals, enrich_flights, in_listing_order, ticket_totals
@@ -18,10 +19,16 @@ from skyledger.schemas import RECORDS, SNAPSHOTS
 from skyledger.sinks.quarantine import quarantine
 from skyledger.sinks.snapshots import Snapshots
 from skyledger.sinks.tables import replace_table
-from skyledger.sources.airports import parse_airports, repair_airport_lines
+from skyledger.sources.airports import repair_airport_lines
 from skyledger.sources.delivery import Delivery, open_delivery
 from skyledger.sources.entries import LOST, loaded
-from skyledger.sources.feeds import FEEDS, delivered_names, parse_once, stored_records
+from skyledger.sources.feeds import (
+    DETAIL_FEEDS,
+    FEEDS,
+    delivered_names,
+    parse_feeds,
+    stored_records,
+)
 from skyledger.workspace import output_folder, run_together
 
 
@@ -34,20 +41,15 @@ def open_snapshots(spark: SparkSession, output_dir: str) -> Snapshots:
     return Snapshots(spark, f"{output_dir}/snapshots")
 
 
-def load_feeds(
-    delivery: Delivery, feeds: Sequence[str], output_dir: str, strict: bool = False
-) -> dict[str, DataFrame]:
+def load_feeds(delivery: Delivery, feeds: Sequence[str], output_dir: str) -> dict[str, DataFrame]:
     """Parse the feeds, quarantine what they lose, and return their entries by feed."""
+    entries = parse_feeds(delivery, feeds)
+    run_together(delivery.spark, *_quarantining(entries, output_dir))
+    return entries
 
-    def load(feed: str) -> DataFrame:
-        entries = parse_once(delivery, feed)
-        quarantine(entries, feed, output_dir)
-        return entries
 
-    entries = dict(zip(feeds, run_together(delivery.spark, *(partial(load, f) for f in feeds))))
-    if strict and "aircrafts" in entries:
-        _require_well_formed(entries["aircrafts"])
-    return entries
+def _quarantining(entries: Mapping[str, DataFrame], output_dir: str) -> list[Callable[[], None]]:
+    return [partial(quarantine, rows, feed, output_dir) for feed, rows in entries.items()]
 
 
 def _require_well_formed(aircraft_entries: DataFrame) -> None:
@@ -75,10 +77,13 @@ def enrich_delivery(entries: Mapping[str, DataFrame], as_of: date | None = None)
     return enrich_flights(flights, airports, aircrafts, totals)
 
 
-def write_clean_airports(repaired: DataFrame, output_dir: str) -> None:
-    """Write the repaired CSV without its malformed lines, as part files in line order."""
-    clean = repaired.where("status != 'malformed'").orderBy("file_path", "line_no")
+def write_clean_airports(lines: DataFrame, output_dir: str, split_field: str = "city") -> DataFrame:
+    """Write the repaired CSV in line order, without malformed lines; return all lines' outcomes."""
+    repaired = repair_airport_lines(lines, split_field)
+    outcomes = repaired.withColumn("clean_line", join_csv(F.col("fields")))
+    clean = outcomes.where("status != 'malformed'").orderBy("file_path", "line_no")
     clean.select("clean_line").write.mode("overwrite").text(f"{output_dir}/clean_airports")
+    return outcomes
 
 
 def refresh(
@@ -91,17 +96,21 @@ def refresh(
     """
     # Fixed here, so that a run across midnight gives passengers and flights the same ages.
     as_of = as_of or date.today()
-    entries = load_feeds(delivery, FEEDS, output_dir, strict)
-    tables = {
-        feed: snapshot_rows(entries[feed], feed, as_of) for feed in FEEDS if feed != "flights"
-    }
-    tables["flights"] = in_listing_order(enrich_delivery(entries, as_of))
+    entries = parse_feeds(delivery, FEEDS)
     snapshots = open_snapshots(delivery.spark, output_dir)
-    run_together(
-        delivery.spark,
-        partial(snapshots.publish, tables),
-        partial(write_clean_airports, repair_airport_lines(delivery.lines("airports")), output_dir),
-    )
+
+    def publish() -> None:
+        if strict:
+            _require_well_formed(entries["aircrafts"])
+        tables = {feed: snapshot_rows(entries[feed], feed, as_of) for feed in DETAIL_FEEDS}
+        tables["flights"] = in_listing_order(enrich_delivery(entries, as_of))
+        run_together(
+            delivery.spark,
+            partial(snapshots.publish, tables),
+            partial(write_clean_airports, delivery.lines("airports"), output_dir),
+        )
+
+    run_together(delivery.spark, publish, *_quarantining(entries, output_dir))
     return snapshots
 
 
@@ -109,7 +118,9 @@ def publish_feed(
     delivery: Delivery, feed: str, output_dir: str, as_of: date | None = None, strict: bool = False
 ) -> DataFrame:
     """Replace one feed's snapshot and return its records as read back from there."""
-    entries = load_feeds(delivery, [feed], output_dir, strict)[feed]
+    entries = load_feeds(delivery, [feed], output_dir)[feed]
+    if strict and feed == "aircrafts":
+        _require_well_formed(entries)
     snapshots = open_snapshots(delivery.spark, output_dir)
     snapshots.publish({feed: snapshot_rows(entries, feed, as_of)})
     return snapshots.read(feed)
@@ -179,10 +190,6 @@ def repair_airports_csv(
     """Rewrite the ragged airports CSV as a clean file and report what happened to each line."""
     output_dir = output_folder(spark, output_dir)
     lines = open_delivery(spark, data_dir).lines("airports")
-    repaired = repair_airport_lines(lines, split_field)
-    run_together(
-        spark,
-        partial(write_clean_airports, repaired, output_dir),
-        partial(quarantine, parse_airports(lines, split_field), "airports", output_dir),
-    )
-    return repaired.select("line_no", "field_count", "status", "clean_line")
+    outcomes = write_clean_airports(lines, output_dir, split_field)
+    quarantine(outcomes.replace("malformed", "rejected", "status"), "airports", output_dir)
+    return outcomes.select("line_no", "field_count", "status", "clean_line")

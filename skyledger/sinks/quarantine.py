@@ -1,6 +1,9 @@
 """Input that was not loaded, kept with its origin and a reason for someone to review."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from skyledger.schemas import Schema
 from skyledger.sinks.tables import replace_table
@@ -15,12 +18,17 @@ QUARANTINE: Schema = {
     "raw_text": "string",
 }
 
+_log = logging.getLogger(__name__)
+
 
 def lost_entries(entries: DataFrame, feed: str) -> DataFrame:
     """A feed's unreadable files and rejected lines or records, as quarantine rows."""
     return entries.where(LOST).selectExpr("*", f"'{feed}' AS feed").select(*QUARANTINE)
 
 
-def quarantine(entries: DataFrame, feed: str, output_dir: str) -> DataFrame:
-    """Replace ``<output_dir>/quarantine/<feed>`` with the feed's lost entries."""
-    return replace_table(lost_entries(entries, feed), f"{output_dir}/quarantine/{feed}")
+def quarantine(entries: DataFrame, feed: str, output_dir: str) -> None:
+    """Replace ``<output_dir>/quarantine/<feed>`` with the feed's lost entries, and log how many."""
+    path, counted = f"{output_dir}/quarantine/{feed}", Observation()
+    replace_table(lost_entries(entries, feed).observe(counted, F.expr("count(*) AS lost")), path)
+    if lost := counted.get["lost"]:
+        _log.info("%d files or lines of the %s feed were not loaded; see %s", lost, feed, path)

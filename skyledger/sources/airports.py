@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.csv import field_at, join_csv, split_csv
+from skyledger.functions.csv import field_at, split_csv
 from skyledger.functions.evaluation import evaluated_once
 from skyledger.functions.numbers import decimal_to_double
 from skyledger.schemas import RECORDS
@@ -12,7 +12,7 @@ FIELDS = list(RECORDS["airports"])
 
 
 def repair_airport_lines(lines: DataFrame, split_field: str = "city") -> DataFrame:
-    """Add ``field_count``, ``status``, the repaired ``fields`` and their ``clean_line``.
+    """Add ``field_count``, ``status``, the repaired ``fields``, and a ``reason`` if malformed.
 
     A line with too many fields is taken to have a stray comma in ``split_field``, whose two
     halves are joined again, once. Published data has always assumed the city; pass ``name`` for
@@ -36,7 +36,9 @@ def repair_airport_lines(lines: DataFrame, split_field: str = "city") -> DataFra
         f"""CASE WHEN written IS NULL THEN 'unclosed quoted field'
                  WHEN array_size(written) > {width + 1} THEN 'too many fields' END AS reason""",
     )
-    return repaired.withColumn("clean_line", join_csv(F.col("fields")))
+    return repaired.selectExpr(
+        "*", "line_no AS position", "if(reason IS NULL, NULL, line_text) AS raw_text"
+    )
 
 
 def parse_airports(lines: DataFrame, split_field: str = "city") -> DataFrame:
@@ -49,12 +51,12 @@ def parse_airports(lines: DataFrame, split_field: str = "city") -> DataFrame:
         .withColumns(values)
         .selectExpr(
             "file_path",
-            "line_no AS position",
+            "position",
             """CASE WHEN is_header OR status = 'blank' THEN 'skipped'
                     WHEN status = 'malformed' THEN 'rejected'
                     ELSE 'loaded' END AS status""",
             "reason",
-            "if(reason IS NULL, NULL, line_text) AS raw_text",
+            "raw_text",
             *FIELDS,
         )
     )

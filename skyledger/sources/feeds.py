@@ -1,5 +1,8 @@
 """Read any feed of a delivery by name, and rename its records to match the stored tables."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from skyledger.sources.aircrafts import parse_aircrafts
@@ -9,9 +12,11 @@ from skyledger.sources.entries import loaded
 from skyledger.sources.flights import parse_flights
 from skyledger.sources.passengers import parse_passengers
 from skyledger.sources.tickets import parse_tickets
-from skyledger.workspace import materialize
+from skyledger.workspace import materialize, run_together
 
-FEEDS = ("flights", "airports", "aircrafts", "passengers", "tickets")
+# The feeds that flights are enriched from, and all feeds. The stored tables have the same names.
+DETAIL_FEEDS = ("airports", "aircrafts", "passengers", "tickets")
+FEEDS = ("flights", *DETAIL_FEEDS)
 CSV_FEEDS = ("airports", "tickets")
 
 # Per feed, the field without which a record can't be joined to anything.
@@ -91,6 +96,12 @@ def parse_once(delivery: Delivery, feed: str, other_fields: bool = False) -> Dat
     return entries if feed in CSV_FEEDS else materialize(entries)
 
 
+def parse_feeds(delivery: Delivery, feeds: Sequence[str]) -> dict[str, DataFrame]:
+    """:func:`parse_once` for several feeds at the same time."""
+    parsing = (partial(parse_once, delivery, feed) for feed in feeds)
+    return dict(zip(feeds, run_together(delivery.spark, *parsing)))
+
+
 def stored_records(entries: DataFrame, feed: str) -> DataFrame:
     """A feed's loaded records under the stored table's column names."""
     return loaded(entries).withColumnsRenamed(STORED_NAMES[feed])

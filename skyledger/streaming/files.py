@@ -13,7 +13,7 @@ from skyledger.sinks.quarantine import QUARANTINE, lost_entries
 from skyledger.sinks.tables import BatchTable
 from skyledger.sinks.ticket_store import TicketStore
 from skyledger.sources.delivery import lines_of, open_delivery
-from skyledger.sources.feeds import FEEDS, stored_records
+from skyledger.sources.feeds import DETAIL_FEEDS, stored_records
 from skyledger.sources.flights import parse_flights
 from skyledger.sources.tickets import parse_tickets
 from skyledger.streaming.runner import ONCE, Pace, run_stream
@@ -35,7 +35,7 @@ def refresh_new_flights(
     table = BatchTable(spark, f"{folder}/flights", ENRICHED_FLIGHTS, ["year", "month"])
     unreadable = BatchTable(spark, f"{folder}/quarantine/flights", QUARANTINE)
     delivery = open_delivery(spark, data_dir)
-    others = load_feeds(delivery, [feed for feed in FEEDS if feed != "flights"], folder)
+    others = load_feeds(delivery, DETAIL_FEEDS, folder)
     records = {feed: stored_records(entries, feed) for feed, entries in others.items()}
     totals = materialize(ticket_totals(records["tickets"], age_totals(records["passengers"], as_of)))
 

@@ -4,6 +4,7 @@ A written table outlives the executors that produced it, cuts the lineage of ite
 gives the optimizer a true size to choose joins by.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -15,8 +16,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A name of its own for each process, so that cleaning up can't touch anyone else's files.
+_STEPS_FOLDER = f"skyledger-steps-{uuid.uuid4().hex}"
+
+_log = logging.getLogger(__name__)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session may fall back on a temporary one."""
@@ -30,23 +38,27 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_root(spark)}/skyledger/{label}-{uuid.uuid4().hex}"
-
-
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: the folder its caller chose, or else a new one in the shared folder."""
-    return output_dir or new_folder(spark, "output")
+    if output_dir:
+        return output_dir
+    folder = f"{shared_root(spark)}/skyledger-output-{uuid.uuid4().hex}"
+    _log.info("Writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a scan of a written table."""
-    path = new_folder(rows.sparkSession, "step")
+    path = f"{shared_root(rows.sparkSession)}/{_STEPS_FOLDER}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def discard_steps(spark: SparkSession) -> None:
+    """Remove the tables that this process materialized. Call it when done with all results."""
+    filesystem.remove(spark, f"{shared_root(spark)}/{_STEPS_FOLDER}")
+
+
 def materialize_measuring(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, Any]:
     """Like :func:`materialize`, and also evaluate one SQL aggregate in the same pass."""
     observation = Observation()

@@ -7,12 +7,12 @@ import pytest
 
 from skyledger.session import build_session
 from tests.awkward_data import awkward_tables
-from tests.support import write_folder_delivery, write_tables
+from tests.support import settings, write_folder_delivery, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    chosen = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", chosen)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -42,9 +42,14 @@ def awkward_folder(tmp_path_factory, awkward_dir):
     return write_folder_delivery(tmp_path_factory.mktemp("raw") / "entrega 1+ñ", awkward_dir)
 
 
-@pytest.fixture(scope="session", params=["awkward", "sf0.01"])
-def data_dir(request, awkward_dir, supplied):
-    return awkward_dir if request.param == "awkward" else supplied(request.param)
+@pytest.fixture(params=["awkward", "sf0.01"])
+def data_dir(request, spark, awkward_dir, supplied):
+    """The awkward rows are joined by shuffling, as large tables are, and the others as they come."""
+    if request.param != "awkward":
+        yield supplied(request.param)
+        return
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield awkward_dir
 
 
 @pytest.fixture

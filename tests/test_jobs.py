@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from skyledger import cli, workspace
+from skyledger import cli, filesystem, workspace
 from skyledger.plans import enrichment, lookups
 from skyledger.sources.tables import read_table
 from tests.support import final_plan, write_tables
@@ -80,6 +80,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(shared in path for path in files)
 
 
+def test_cleaning_up_removes_only_intermediate_tables(spark, awkward_dir):
+    output = enrichment.flights_enriched(spark, awkward_dir)
+    step = workspace.materialize(spark.range(3))
+    workspace.discard_steps(spark)
+    assert not any(filesystem.exists(spark, path) for path in step.inputFiles())
+    assert all(filesystem.exists(spark, path) for path in output.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):

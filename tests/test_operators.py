@@ -46,6 +46,16 @@ def test_skew_join_equals_a_plain_join_but_splits_the_hot_key(large, how):
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.struct("*"))))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+def test_salted_join_spreads_hot_and_null_keys_without_adaptive_execution(large, how):
+    facts = large.range(0, 60_000, 1, 4).selectExpr("array(7, NULL, id)[id % 3] AS key", "id")
+    lookup = large.range(40_000).selectExpr("id DIV 2 AS key", "id AS value")
+    with settings(large, {"spark.sql.adaptive.enabled": False}):
+        joined = joins.salted_join(facts, lookup, "key", how, spread_by="id")
+        assert_same_rows(joined, facts.join(lookup, "key", how))
+        assert largest_share(joined, F.spark_partition_id()) < 0.15
+
+
 def test_blocked_join_spreads_the_output_of_one_key(large, monkeypatch):
     monkeypatch.setattr(joins, "BLOCK_ROWS", 10)
     left = large.range(400).selectExpr("if(id < 300, 0, id) AS key", "id AS a")
