@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 # Spark has no normalization function, but it ships ICU and can call static Java methods.
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
-_MAX_GAPS = 16
 
 
 def fold_name(name: Column) -> Column:
@@ -16,19 +15,20 @@ def fold_name(name: Column) -> Column:
     return F.trim(F.lower(unmarked))
 
 
-def one_edit_keys(word: Column) -> Column:
+def one_edit_keys(word: Column, gaps: Column) -> Column:
     """Hashes of which two words share one whenever they are at most one edit apart.
 
-    A key stands for the length of the longer word and the text left and right of a gap in it. The
-    gap is one letter wide, and wider only in words of more than _MAX_GAPS letters, so that the
-    number of keys stays small for a text of any length.
+    The longer word is cut into at most ``gaps`` pieces, and a key stands for the text left and
+    right of one piece. More gaps give more keys but fewer chance matches, and none at all with one
+    gap per letter.
     """
 
     def keys_for(length: Column) -> Column:
-        width = F.greatest(F.ceil(length / _MAX_GAPS), F.lit(1)).cast("int")
-        return F.transform(
-            F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), width),
-            lambda gap: F.xxhash64(length, gap, F.left(word, gap), F.right(word, length - gap - width)),
-        )
+        width = F.ceil(length / gaps).cast("int")
 
-    return F.concat(keys_for(F.length(word)), keys_for(F.length(word) + 1))
+        def around(gap: Column) -> Column:
+            return F.xxhash64(length, gap, F.left(word, gap), F.right(word, length - gap - width))
+
+        return F.transform(F.sequence(F.lit(0), length - 1, width), around)
+
+    return F.concat(keys_for(F.greatest(F.length(word), F.lit(1))), keys_for(F.length(word) + 1))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import REPORT_DATE
 from skyledger.operators.joins import skew_join
 from skyledger.plans.enrichment import enrich_stored_flights
+from skyledger.schemas import RECORDS
 from skyledger.workspace import materialize
 
 # Per measure: its value, and the least spread to assume so that a uniform group flags no trifles.
@@ -20,10 +21,7 @@ _MEASURES = {
 _MIN_PEERS = 30
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
-_SHOWN = [
-    *("flightNumber", "year", "month", "originIATA", "destinationIATA", "airline", "aircraftType"),
-    *("passengerCount", "age", "distance"),
-]
+_SHOWN = [*RECORDS["flights"], "year", "month", "aircraftType", "passengerCount", "age", "distance"]
 
 
 def score_flights(enriched: DataFrame, threshold: float) -> DataFrame:
@@ -42,7 +40,8 @@ def score_flights(enriched: DataFrame, threshold: float) -> DataFrame:
         )
     )
     fleets = _quartiles(measured, "fleet").where(f"fleet_peers.flights >= {_MIN_PEERS}")
-    compared = skew_join(skew_join(measured, fleets, "fleet", "left"), _quartiles(measured, "type"), "type")
+    compared = skew_join(measured, _quartiles(measured, "type"), "type")
+    compared = skew_join(compared, fleets, "fleet", "left")
     scores = {
         f"{name}_z": F.expr(
             f"({name}_value - peers.{name}[1])"

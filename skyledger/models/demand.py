@@ -45,7 +45,7 @@ def demand_examples(
 def fit_demand_model(examples: DataFrame) -> PipelineModel:
     """Fit by ridge regression, in a single pass over the examples."""
     features = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_FEATURE_SLOTS)
-    regression = LinearRegression(solver="normal", regParam=1e-4, standardization=False)
+    regression = LinearRegression(solver="normal", regParam=0.01)
     return Pipeline(stages=[features, regression]).fit(examples)
 
 

@@ -108,8 +108,8 @@ def estimate_types(profiles: DataFrame) -> DataFrame:
         features = VectorAssembler(inputCols=["distance", "log_tickets"], outputCol="features")
         tree = DecisionTreeClassifier(maxDepth=6, maxBins=64, minWeightFractionPerNode=0.01)
         model = Pipeline(stages=[features, tree.setSeed(SEED)]).fit(types.transform(training))
-        names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels)
-        predicted = names.transform(model.transform(others))
+        names = IndexToString(inputCol="prediction", outputCol="predicted_type")
+        predicted = names.setLabels(types.labels).transform(model.transform(others))
     return predicted.select("aircraft_id", "role", "aircraft_type", "predicted_type", "baseline")
 
 

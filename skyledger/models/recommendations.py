@@ -59,8 +59,9 @@ def suggestions(tickets: DataFrame, flights: DataFrame, test_year: str, count: i
 
 
 def _histories(tickets: DataFrame, flights: DataFrame) -> DataFrame:
+    labelled = flights.fillna("", "airline")
     return (
-        travellers(tickets, flights.fillna("", "airline"), ["airline", "destination_iata", "trains"])
+        travellers(tickets, labelled, ["airline", "destination_iata", "trains"])
         .groupBy("passenger_id")
         .agg(
             F.expr("mode(if(trains, airline, NULL), true) AS peers"),

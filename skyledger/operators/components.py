@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import skew_join
+from skyledger.operators.joins import salted_join, skew_join
 from skyledger.workspace import materialize, materialize_measuring
 
 
@@ -24,7 +24,7 @@ def links_by_shared(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFram
         .agg(F.min(node).alias("a"), F.max(node).alias("_greatest"))
         .where("a != _greatest")
     )
-    return skew_join(rows, centres, keys).selectExpr("a", f"{node} AS b")
+    return salted_join(rows, centres, keys, spread_by=node).selectExpr("a", f"{node} AS b")
 
 
 def with_component(
@@ -37,15 +37,16 @@ def with_component(
     """
     roots = _roots(links, within)
     least = roots.groupBy(*within, "leader").agg(F.min("node").alias("component"))
-    labels = skew_join(roots, least, [*within, "leader"]).drop("leader")
+    labels = salted_join(roots, least, [*within, "leader"], spread_by="node").drop("leader")
     labelled = skew_join(rows, labels.withColumnRenamed("node", node), [*within, node], "left")
     return materialize(labelled.withColumn("component", F.coalesce("component", node)))
 
 
-def with_component_size(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def with_component_size(rows: DataFrame, node: str, within: Sequence[str] = ()) -> DataFrame:
     """Add ``component_size``, the number of rows in each row's component."""
     key = [*within, "component"]
-    return skew_join(rows, rows.groupBy(*key).agg(F.expr("count(*) AS component_size")), key)
+    sizes = rows.groupBy(*key).agg(F.expr("count(*) AS component_size"))
+    return salted_join(rows, sizes, key, spread_by=node)
 
 
 def _roots(links: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -77,7 +78,7 @@ def _leaders(links: DataFrame, within: Sequence[str], seed: int) -> DataFrame:
         # The node in the struct breaks ties, so a recomputed task picks the same leader.
         .agg(F.expr(f"min(struct(xxhash64({seed}, leader), leader)).leader AS leader"))
     )
-    # Going on to the leader's own leader saves about every third pass.
+    # Going on to the leader's own leader shrinks the graph faster for one small join.
     return _follow(nearest, "leader", nearest, within)
 
 

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.workspace import materialize_measuring
+
+Keys = str | Sequence[str]
+
 # How many left rows of one key a task joins with that key's right rows.
 BLOCK_ROWS = 500
 # Hot keys are sought in this fraction of the rows, and hold at least this share of them.
@@ -12,9 +16,7 @@ _PROBED_FRACTION = 0.002
 _HOT_SHARE = 0.02
 
 
-def skew_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
+def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join whose hot keys are split over many tasks.
 
     Adaptive execution splits an oversized join partition only if both inputs come straight from
@@ -23,7 +25,7 @@ def skew_join(
     hot key in one task. Joining on an expression that merely equals the key meets both. No side
     is hinted: Spark broadcasts one only if its size is under the session's threshold.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _listed(on)
     renamed = {key: f"_right_{key}" for key in keys}
     matches = " AND ".join(f"{_copy_of(key)} = {_copy_of(renamed[key])}" for key in keys)
     keyed = " AND ".join(f"{key} IS NOT NULL" for key in keys)
@@ -33,6 +35,10 @@ def skew_join(
     return left.join(right, F.expr(matches), how).drop(*renamed.values())
 
 
+def _listed(on: Keys) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
 def _copy_of(column: str) -> str:
     return f"CASE WHEN {column} IS NOT NULL THEN {column} END"
 
@@ -40,7 +46,7 @@ def _copy_of(column: str) -> str:
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
-    key: str,
+    on: Keys,
     how: str = "inner",
     *,
     spread_by: str,
@@ -48,21 +54,29 @@ def salted_join(
 ) -> DataFrame:
     """:func:`skew_join` for the largest tables, with the hot keys salted before the shuffle.
 
-    This doesn't depend on the session's skew thresholds. A hot key's facts are dealt out by the
-    column ``spread_by``, and its lookup rows are copied to every salt. Hot keys are sought in a
-    sample of ``facts``, or of ``probe``, a table with the same hot keys that is cheaper to read.
-    The sample only steers rows to tasks; it has no effect on the result.
+    This doesn't depend on the session's skew thresholds. A hot key's facts are dealt out by their
+    partition and the column ``spread_by``, and its lookup rows are copied to every salt. Hot keys
+    are sought in a sample of ``facts``, or of ``probe``, a table with the same hot keys that is
+    cheaper to read. The sample only steers rows to tasks; it has no effect on the result.
     """
+    keys = _listed(on)
+    if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"The keys {keys} must have the same types on both sides, to hash alike")
     if _will_be_broadcast(lookup):
-        return skew_join(facts, lookup, key, how)
-    sample = (facts if probe is None else probe).select(key).sample(_PROBED_FRACTION, seed=0)
+        return skew_join(facts, lookup, keys, how)
+    key = F.xxhash64(*keys)
+    probed = (facts if probe is None else probe).sample(_PROBED_FRACTION, seed=0)
     # The sketch returns at most 1 / _HOT_SHARE keys.
-    (hot_keys,) = sample.dropna().freqItems([key], _HOT_SHARE).first()
-    salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt_count = F.when(F.col(key).isNull() | F.col(key).isin(hot_keys), salts).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salt_count))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return skew_join(salted, copied, [key, "_salt"], how).drop("_salt")
+    (hot_keys,) = probed.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()
+    salts = F.when(key.isin(hot_keys), 4 * shuffle_partitions(facts)).otherwise(1)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), spread_by), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return skew_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle of ``rows`` has before small ones are merged."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _will_be_broadcast(rows: DataFrame) -> bool:
@@ -84,15 +98,18 @@ def blocked_join(left: DataFrame, right: DataFrame, on: Sequence[str], spread_by
     the hash of ``spread_by``, and its right rows are sent to every block.
     """
     blocks = left.groupBy(*on).agg(F.expr(f"ceil(count(*) / {BLOCK_ROWS}) AS _blocks"))
-    crowded = blocks.where("_blocks > 1")
-    once = skew_join(left, crowded, on, "left").selectExpr(
-        *left.columns, f"pmod(xxhash64({spread_by}), coalesce(_blocks, 1)) AS _block"
-    )
-    copied = skew_join(right, crowded, on, "left").selectExpr(
-        *right.columns, "explode(sequence(0, coalesce(_blocks, 1) - 1)) AS _block"
-    )
-    # A broadcast would leave all blocks of a key in the task that happens to read them.
-    return once.join(copied.hint("merge"), [*on, "_block"]).drop("_block")
+    crowded, any_crowded = materialize_measuring(blocks.where("_blocks > 1"))
+    if any_crowded:
+        left = skew_join(left, crowded, on, "left").selectExpr(
+            *left.columns, f"pmod(xxhash64({spread_by}), coalesce(_blocks, 1)) AS _block"
+        )
+        right = skew_join(right, crowded, on, "left").selectExpr(
+            *right.columns, "explode(sequence(0, coalesce(_blocks, 1) - 1)) AS _block"
+        )
+        on = [*on, "_block"]
+    # A stated number of partitions keeps Spark from merging the small inputs into a few tasks.
+    left, right = (side.repartition(shuffle_partitions(side), *on) for side in (left, right))
+    return left.join(right, list(on)).drop("_block")
 
 
 def match_on_signature(rows: DataFrame, signature: str, identity: str) -> DataFrame:

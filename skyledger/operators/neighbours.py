@@ -15,6 +15,7 @@ from skyledger.operators.joins import skew_join
 from skyledger.operators.picking import top_rows
 from skyledger.workspace import materialize
 
+_AXES = ("lat", "lon")
 # The grid ends here. Points beyond count as lying on its edge, which never moves two apart.
 _EDGE = 512
 _CURVE_BITS = 20
@@ -32,11 +33,11 @@ def nearest_neighbours(
 
     One task sorts the curve of each group, which suits groups drawn from a list of places.
     """
-    clamped = (f"greatest(least({axis}, {_EDGE}), -{_EDGE}) AS grid_{axis}" for axis in ("lat", "lon"))
+    clamped = (f"greatest(least({axis}, {_EDGE}), -{_EDGE}) AS grid_{axis}" for axis in _AXES)
     points = materialize(_with_radius(points.selectExpr("*", *clamped), within, name, count))
 
     # Of many points at one spot, only the first few by name can be anyone's neighbours.
-    eligible = top_rows(points, [*within, "lat", "lon"], [name], count + 1).drop("cell_size")
+    eligible = top_rows(points, [*within, *_AXES], [name], count + 1).drop("cell_size")
     grids = points.select(*within, "cell_size").distinct()
     cells = skew_join(eligible, grids, within).selectExpr(
         *within,
@@ -48,7 +49,7 @@ def nearest_neighbours(
         "lon AS neighbour_lon",
     )
     probes = points
-    for axis in ("lat", "lon"):
+    for axis in _AXES:
         first, last = (f"floor((grid_{axis} {sign} radius) / cell_size)" for sign in "-+")
         probes = probes.withColumn(f"cell_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
     candidates = (
@@ -81,6 +82,6 @@ def _z_order() -> str:
     scale = ((1 << _CURVE_BITS) - 1) / (2 * _EDGE)
     return " | ".join(
         f"shiftleft(floor((grid_{axis} + {_EDGE}) * {scale}d) & {1 << bit}, {bit + offset})"
-        for offset, axis in enumerate(("lat", "lon"))
+        for offset, axis in enumerate(_AXES)
         for bit in range(_CURVE_BITS)
     )

@@ -11,19 +11,27 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import shuffle_partitions
 from skyledger.workspace import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _ROW_MASK = (1 << 33) - 1
 
 
+def sort_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort ascending by ``order``, with nulls last.
+
+    Equal rows are told apart by the partition they come from, so that a large group of them can
+    span several ranges.
+    """
+    ordering = [*map(F.asc_nulls_last, order), "_source"]
+    return rows.withColumn("_source", F.spark_partition_id()).orderBy(*ordering).drop("_source")
+
+
 def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``position``, from 1 and without gaps, ascending by ``order`` with nulls last."""
-    ordering = [F.asc_nulls_last(name) for name in order]
+    """Add ``position``, from 1 and without gaps, in the order of :func:`sort_rows`."""
     ranges = materialize(
-        rows.repartitionByRange(*ordering)
-        .sortWithinPartitions(*ordering)
-        .selectExpr(
+        sort_rows(rows, order).selectExpr(
             "*",
             "spark_partition_id() AS _range",
             f"monotonically_increasing_id() & {_ROW_MASK} AS _row",
@@ -45,13 +53,12 @@ def number_within(
     earlier, null at position 1. The group columns must not be null. The result's partitions hold
     disjoint, sorted ranges, so a table written from it is clustered by group.
     """
-    most_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.asc_nulls_last(name) for name in order]
     in_range = Window.partitionBy("_range", *group).orderBy(*ordering)
     ranges = materialize(
         rows.repartitionByRange(*group, *ordering)
         .withColumn("_range", F.spark_partition_id())
-        .repartitionById(most_ranges, "_range")
+        .repartitionById(shuffle_partitions(rows), "_range")
         .withColumn("position", F.row_number().over(in_range).cast("bigint"))
         .withColumns({f"previous_{name}": F.lag(name).over(in_range) for name in previous})
     )

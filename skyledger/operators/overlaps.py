@@ -10,7 +10,7 @@ hold produces no candidates, and yet counts in every result.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import match_on_signature, skew_join, with_suffix
+from skyledger.operators.joins import match_on_signature, salted_join, skew_join, with_suffix
 from skyledger.operators.numbering import number_within
 from skyledger.operators.picking import top_rows
 from skyledger.workspace import materialize
@@ -20,13 +20,13 @@ _JACCARD = "shared / (size_a + size_b - shared) AS jaccard"
 # A hashed bitmap of each set rules out most chance meetings before they are shuffled.
 _WORDS = 4
 _BITMAP = [
-    f"bit_or(if(pmod(hash(element) >> 6, {_WORDS}) = {word}, 1L << hash(element), 0)) AS bits_{word}"
-    for word in range(_WORDS)
+    f"bit_or(if(pmod(hash(element) >> 6, {_WORDS}) = {no}, 1L << hash(element), 0)) AS bits_{no}"
+    for no in range(_WORDS)
 ]
 
 
 def sharing_at_least(members: DataFrame, minimum: int) -> DataFrame:
-    """``owner_a`` < ``owner_b``, ``shared`` and ``jaccard`` where at least ``minimum`` are shared."""
+    """``owner_a`` < ``owner_b``, ``shared`` and ``jaccard`` where ``minimum`` are shared."""
     if minimum < 2:
         raise ValueError("A minimum below 2 asks for all pairs of every element's owners")
     members = _with_frequency(members)
@@ -38,7 +38,9 @@ def sharing_at_least(members: DataFrame, minimum: int) -> DataFrame:
         .agg(F.expr(f"sort_array(collect_list({rank})) AS tail"))
     )
     sets = _sizes(members, minimum, *_BITMAP).join(tails, "owner")
-    prefixes = skew_join(members, sets, "owner").where(f"{rank} < tail[0] AND frequency > 1")
+    prefixes = salted_join(members, sets, "owner", spread_by="element").where(
+        f"{rank} < tail[0] AND frequency > 1"
+    )
     # Shared elements are either in both prefixes or in the tail that starts first.
     candidates = (
         match_on_signature(materialize(prefixes), "element", "owner")
@@ -68,7 +70,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
     Only sets of at least ``min_size`` elements take part.
     """
     members = _with_frequency(members)
-    sized = skew_join(members, _sizes(members, min_size), "owner")
+    sized = salted_join(members, _sizes(members, min_size), "owner", spread_by="element")
     prefixes = (
         number_within(sized, ["owner"], ["frequency", "element"])
         .where(f"position <= size - ceil({threshold} * size) + 1 AND frequency > 1")
@@ -92,8 +94,9 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
 
 
 def _with_frequency(members: DataFrame) -> DataFrame:
-    frequencies = members.groupBy("element").agg(F.expr("count(*) AS frequency"))
-    return materialize(skew_join(members, frequencies, "element"))
+    members = materialize(members)
+    frequencies = materialize(members.groupBy("element").agg(F.expr("count(*) AS frequency")))
+    return materialize(salted_join(members, frequencies, "element", spread_by="owner"))
 
 
 def _sizes(members: DataFrame, minimum: int, *more_aggregates: str) -> DataFrame:

@@ -21,7 +21,8 @@ def hop_counts(links: DataFrame) -> DataFrame:
     "The more the merrier: efficient multi-source graph traversal", VLDB 2014).
     """
     links = materialize(links.selectExpr("source AS node", "target").distinct())
-    nodes = number_rows(links.selectExpr("explode(array(node, target)) AS node").distinct(), ["node"])
+    ends = links.selectExpr("explode(array(node, target)) AS node")
+    nodes = number_rows(ends.distinct(), ["node"])
     state = nodes.selectExpr(
         "node",
         "position DIV 64 AS word",

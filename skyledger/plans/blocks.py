@@ -75,16 +75,18 @@ def number_as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumn("flight_number", F.expr("CAST(flight_number AS string)"))
 
 
-def numbered(tickets: DataFrame) -> DataFrame:
-    """The tickets that name a flight number."""
-    return tickets.where("flight_number IS NOT NULL")
+def numbered(rows: DataFrame) -> DataFrame:
+    """The tickets or flights that have a flight number."""
+    return rows.where("flight_number IS NOT NULL")
 
 
 def join_passengers(
     tickets: DataFrame, passengers: DataFrame, how: str = "inner", probe: DataFrame | None = None
 ) -> DataFrame:
     """Join tickets, or rows derived from the tickets in ``probe``, on a salted passenger id."""
-    return salted_join(tickets, passengers, "passenger_id", how, spread_by="flight_number", probe=probe)
+    return salted_join(
+        tickets, passengers, "passenger_id", how, spread_by="flight_number", probe=probe
+    )
 
 
 def join_flights(
@@ -92,7 +94,9 @@ def join_flights(
 ) -> DataFrame:
     """Join tickets, or rows derived from the tickets in ``probe``, on a salted flight number."""
     tickets, probe = number_as_text(tickets), number_as_text(tickets if probe is None else probe)
-    return salted_join(tickets, flights, "flight_number", how, spread_by="passenger_id", probe=probe)
+    return salted_join(
+        tickets, flights, "flight_number", how, spread_by="passenger_id", probe=probe
+    )
 
 
 def ticket_counts(tickets: DataFrame) -> DataFrame:
@@ -103,9 +107,8 @@ def ticket_counts(tickets: DataFrame) -> DataFrame:
 
 def with_ticket_count(flights: DataFrame, tickets: DataFrame) -> DataFrame:
     """Add each flight's ``ticket_count``, 0 if it has no tickets."""
-    return skew_join(flights, ticket_counts(tickets), "flight_number", "left").fillna(
-        0, "ticket_count"
-    )
+    counted = skew_join(flights, ticket_counts(tickets), "flight_number", "left")
+    return counted.fillna(0, "ticket_count")
 
 
 def held(tickets: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 WITH birth_parts AS (
     SELECT *, regexp_extract(
         lower(birth_date),
-        '^( [0-9]|[0-9]{1,2})[[:space:]]+de[[:space:]]+([a-z]+)[[:space:]]+de[[:space:]]+([0-9]{4})$',
+        '^( \d|\d{1,2})[[:space:]]+de[[:space:]]+([a-z]+)[[:space:]]+de[[:space:]]+(\d{4})$',
         ['d', 'm', 'y']) AS part
     FROM passengers
 ), born_passengers AS (

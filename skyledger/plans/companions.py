@@ -24,7 +24,7 @@ def booking_parties(tickets: DataFrame) -> DataFrame:
     """Each passenger id's party: all ids chained by tickets issued together for one flight."""
     holders = tickets.where("passenger_id IS NOT NULL").select("passenger_id").distinct()
     links = links_by_shared(held(tickets), "passenger_id", ["flight_number", "issued_at"])
-    parties = with_component_size(with_component(holders, "passenger_id", links))
+    parties = with_component_size(with_component(holders, "passenger_id", links), "passenger_id")
     return parties.toDF("passenger_id", "party_id", "party_size")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import REPORT_DATE, age_on
 from skyledger.functions.numbers import round_half_even
 from skyledger.operators.joins import skew_join
-from skyledger.operators.numbering import number_rows
+from skyledger.operators.numbering import number_rows, sort_rows
 from skyledger.plans.blocks import (
     join_passengers,
     number_as_text,
@@ -103,7 +103,7 @@ def enrich_stored_flights(
 
 def in_listing_order(enriched: DataFrame) -> DataFrame:
     """By year, month and flight number, all as text, so ``100`` precedes ``99``; nulls last."""
-    return enriched.orderBy(*map(F.asc_nulls_last, ("year", "month", "flightNumber")))
+    return sort_rows(enriched, ["year", "month", "flightNumber"])
 
 
 def flights_enriched(

@@ -118,7 +118,8 @@ def heavy_values(rows: DataFrame, column: str, share: float) -> DataFrame:
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """Spot flight numbers and passenger ids with an outsized share of tickets: placeholders."""
     tickets = read_table(spark, data_dir, "tickets")
-    scans = (partial(heavy_values, tickets, key, share) for key in ("flight_number", "passenger_id"))
+    keys = ("flight_number", "passenger_id")
+    scans = (partial(heavy_values, tickets, key, share) for key in keys)
     return reduce(DataFrame.union, run_together(spark, *scans))
 
 

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import fold_name, one_edit_keys
 from skyledger.operators.components import links_by_shared, with_component
-from skyledger.operators.joins import blocked_join, match_on_signature, skew_join, with_suffix
+from skyledger.operators.joins import (
+    blocked_join,
+    match_on_signature,
+    salted_join,
+    skew_join,
+    with_suffix,
+)
 from skyledger.plans.blocks import with_born
 from skyledger.sinks.tables import replace_table
 from skyledger.sources.tables import read_table
@@ -31,11 +37,11 @@ def near_spellings(spellings: DataFrame) -> DataFrame:
 
     Only surnames that share an edit key are compared, so a filler date costs no more than others.
     """
-    # Most people have no namesake born on the same day, and need no keys.
+    # Most people have no namesake born on the same day and need no keys. Crowds need finer ones.
     namesakes = spellings.groupBy("born", "first").count().where("count > 1")
     keys = materialize(
-        skew_join(spellings, namesakes, ["born", "first"], "semi")
-        .withColumn("key", F.explode(one_edit_keys(F.col("last"))))
+        skew_join(spellings, namesakes, ["born", "first"])
+        .withColumn("key", F.explode(one_edit_keys(F.col("last"), F.ceil(F.log10("count")) + 1)))
         .selectExpr("spelling", "xxhash64(born, first, key) AS key")
     )
     pairs = match_on_signature(keys, "key", "spelling").drop("key").distinct()
@@ -61,9 +67,13 @@ def duplicate_pairs(passengers: DataFrame) -> DataFrame:
     person = ["born", "first"]
     records_a, records_b = (with_suffix(records, side, person) for side in "ab")
     matches = skew_join(records_a, near_spellings(spellings).union(same), [*person, "last_a"])
-    other_ids = blocked_join(
-        materialize(matches), with_suffix(ids, "b", person), [*person, "last_b"], "passenger_seq_a"
-    ).where("if(last_a = last_b, passenger_id_a < passenger_id_b, passenger_id_a != passenger_id_b)")
+    ids_b = with_suffix(ids, "b", person)
+    other_ids = (
+        blocked_join(materialize(matches), ids_b, [*person, "last_b"], spread_by="passenger_seq_a")
+        .where("passenger_id_a != passenger_id_b")
+        # Records with the same spelling find each other from both sides.
+        .where("last_a != last_b OR passenger_id_a < passenger_id_b")
+    )
     return skew_join(other_ids, records_b, [*person, "last_b", "passenger_id_b"]).selectExpr(
         "least(passenger_seq_a, passenger_seq_b) AS seq_a",
         "greatest(passenger_seq_a, passenger_seq_b) AS seq_b",
@@ -88,7 +98,7 @@ def resolve_persons(passengers: DataFrame) -> DataFrame:
     persons = resolved.groupBy("component").agg(
         F.expr("count(*) AS record_count"), F.expr("count(DISTINCT passenger_id) AS id_count")
     )
-    return skew_join(resolved, persons, "component").selectExpr(
+    return salted_join(resolved, persons, "component", spread_by="passenger_seq").selectExpr(
         "passenger_seq", "component AS person_seq", "record_count", "id_count"
     )
 

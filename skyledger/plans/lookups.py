@@ -108,12 +108,10 @@ def answer_requests(requests: DataFrame, tickets: DataFrame, passengers: DataFra
         "valid",
         "if(valid, try_cast(flight_param AS bigint), NULL) AS flight_number",
     )
-    answers = _ticket_answers(_asked_for(tickets, asked, "tickets")).unionByName(
-        _manifest_answers(_asked_for(tickets, asked, "manifest"), passengers)
-    )
+    answers = _ticket_answers(asked, tickets).union(_manifest_answers(asked, tickets, passengers))
     return skew_join(asked.distinct(), answers, ["endpoint", "flight_number"], "left").selectExpr(
         "request_id",
-        "CASE WHEN NOT valid THEN 'invalid' WHEN row_count > 0 THEN 'ok' ELSE 'empty' END AS status",
+        "if(valid, if(row_count > 0, 'ok', 'empty'), 'invalid') AS status",
         "if(valid, coalesce(row_count, 0), NULL) AS row_count",
         "first_passenger_id",
         "last_passenger_id",
@@ -125,8 +123,9 @@ def _asked_for(tickets: DataFrame, asked: DataFrame, endpoint: str) -> DataFrame
     return salted_join(tickets, numbers, "flight_number", "semi", spread_by="passenger_id")
 
 
-def _ticket_answers(tickets: DataFrame) -> DataFrame:
-    return tickets.groupBy("flight_number").agg(
+def _ticket_answers(asked: DataFrame, tickets: DataFrame) -> DataFrame:
+    listed = _asked_for(tickets, asked, "tickets")
+    return listed.groupBy("flight_number").agg(
         F.expr("'tickets' AS endpoint"),
         F.expr("count(*) AS row_count"),
         F.expr("min_by(passenger_id, ticket_seq) AS first_passenger_id"),
@@ -134,7 +133,7 @@ def _ticket_answers(tickets: DataFrame) -> DataFrame:
     )
 
 
-def _manifest_answers(tickets: DataFrame, passengers: DataFrame) -> DataFrame:
+def _manifest_answers(asked: DataFrame, tickets: DataFrame, passengers: DataFrame) -> DataFrame:
     place = f"struct(last_name IS NULL AS unnamed, {', '.join(_MANIFEST_ORDER)})"
     per_id = passengers.groupBy("passenger_id").agg(
         F.expr("count(*) AS records"),
@@ -142,7 +141,7 @@ def _manifest_answers(tickets: DataFrame, passengers: DataFrame) -> DataFrame:
         F.expr(f"max({place}) AS last_place"),
     )
     return (
-        skew_join(bookings(tickets), per_id, "passenger_id")
+        join_passengers(bookings(_asked_for(tickets, asked, "manifest")), per_id, probe=tickets)
         .groupBy("flight_number")
         .agg(
             F.expr("'manifest' AS endpoint"),

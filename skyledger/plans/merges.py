@@ -32,6 +32,8 @@ from skyledger.workspace import materialize, output_folder, run_together
 # Where a merged row came from; null for a stored row. Of two such places, the greater is the newer.
 _DELIVERED_IN = "struct<modified_at: timestamp_ntz, file_path: string, position: bigint>"
 _MONTH = ["flight_year", "flight_month"]
+_FLIGHT_KEY = [*_MONTH, "flight_number"]
+_FLIGHT_DETAILS = ["origin_iata", "destination_iata", "airline", "aircraft_id"]
 _PASSENGER_DETAILS = ["first_name", "last_name", "birth_date"]
 _AIRCRAFT_DETAILS = ["aircraft_name", "aircraft_type"]
 
@@ -61,7 +63,7 @@ TICKET_STATISTICS: Schema = dict.fromkeys(
 def _delivered(
     spark: SparkSession, data_dir: str, feed: str, required: Sequence[str], folder: str
 ) -> DataFrame:
-    """A feed's records with their ``delivered_in``. Those lacking a required field are quarantined."""
+    """A feed's records with ``delivered_in``. Those lacking a required field are quarantined."""
     entries = parse_once(open_delivery(spark, data_dir), feed)
     for name in required:
         entries = require_field(entries, name, STORED_NAMES[feed])
@@ -71,12 +73,13 @@ def _delivered(
 
 
 def _from_store(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"CAST(NULL AS {_DELIVERED_IN}) AS delivered_in", "'kept' AS action")
+    nowhere = F.lit(None).cast(_DELIVERED_IN)
+    return rows.withColumns({"delivered_in": nowhere, "action": F.lit("kept")})
 
 
 def _newer(delivered: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key the newest delivered record, unless the held row is as new. Adds ``*_held``."""
-    held = with_suffix(held.selectExpr("*", "true AS is"), "held", keys)
+    held = with_suffix(held, "held", keys).withColumn("is_held", F.lit(True))
     winners = skew_join(latest(delivered, keys, ["delivered_in"]), held, keys, "left")
     return winners.where("delivered_in_held IS NULL OR delivered_in > delivered_in_held")
 
@@ -93,16 +96,15 @@ def union_flight_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_flights(table: PartitionedTable, delivered: DataFrame) -> None:
     """Let delivered flights replace all rows of their year, month and number, or add them."""
-    key = [*_MONTH, "flight_number"]
     # One value per month folder. As constants they keep Spark from reading any other month.
     folder = F.concat_ws("/", *_MONTH)
     months = [name for (name,) in delivered.select(folder).distinct().collect()]
     affected = table.read().where(folder.isin(months))
-    held = affected.groupBy(*key).agg(F.max("delivered_in").alias("delivered_in"))
-    changes = _newer(delivered, held, key).selectExpr(
+    held = affected.groupBy(*_FLIGHT_KEY).agg(F.max("delivered_in").alias("delivered_in"))
+    changes = _newer(delivered, held, _FLIGHT_KEY).selectExpr(
         "*", "modified_at AS loaded_at", "if(is_held, 'replaced', 'inserted') AS action"
     )
-    unchanged = skew_join(affected, changes.select(*key), key, "anti")
+    unchanged = skew_join(affected, changes.select(*_FLIGHT_KEY), _FLIGHT_KEY, "anti")
     table.replace_partitions(unchanged.unionByName(changes.select(*table.schema)))
 
 
@@ -117,9 +119,7 @@ def upsert_flights(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     merge_flights(table, delivered)
     # Folder names can't tell empty text from null, and a flight's year and month are never null.
-    return table.read().fillna("", _MONTH).select(
-        *_MONTH, "flight_number", "origin_iata", "destination_iata", "airline", "aircraft_id", "action"
-    )
+    return table.read().fillna("", _MONTH).select(*_FLIGHT_KEY, *_FLIGHT_DETAILS, "action")
 
 
 def merge_passengers(table: KeyedTable, delivered: DataFrame) -> None:
@@ -160,7 +160,10 @@ def aircraft_versions(observations: DataFrame) -> DataFrame:
     )
     same = " AND ".join(f"{name} <=> previous_{name}" for name in _AIRCRAFT_DETAILS)
     openings = timeline.where(f"position = 1 OR NOT ({same})").selectExpr(
-        "aircraft_id", *_AIRCRAFT_DETAILS, "delivered_in.modified_at AS valid_from", "position AS seen"
+        "aircraft_id",
+        *_AIRCRAFT_DETAILS,
+        "delivered_in.modified_at AS valid_from",
+        "position AS seen",
     )
     versions = number_within(openings, ["aircraft_id"], ["seen"])
     successors = versions.selectExpr(

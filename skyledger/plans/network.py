@@ -38,7 +38,8 @@ def airline_networks(flights: DataFrame) -> DataFrame:
         *season, "origin_iata AS a", "destination_iata AS b"
     )
     served = links.selectExpr(*season, "explode(array(a, b)) AS airport_iata").distinct()
-    return with_component_size(with_component(served, "airport_iata", links, season), season)
+    labelled = with_component(served, "airport_iata", links, season)
+    return with_component_size(labelled, "airport_iata", season)
 
 
 def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:

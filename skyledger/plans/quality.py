@@ -2,17 +2,26 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import skew_join
 from skyledger.operators.profile import profile
-from skyledger.plans.blocks import current_seats, with_ticket_count
+from skyledger.plans.blocks import (
+    current_seats,
+    in_calendar,
+    number_as_text,
+    numbered,
+    with_ticket_count,
+)
 from skyledger.sinks.tables import replace_table
 from skyledger.sources.feeds import FEEDS
 from skyledger.sources.tables import read_table, read_tables
 from skyledger.workspace import materialize, output_folder, run_together
 
+_BOTH_ENDS = "explode(array(origin_iata, destination_iata))"
+_PLAIN_KEY = "upper(trim(LEADING '0' FROM trim(key_value))) AS plain_key"
+
 
 def _uses(rows: DataFrame, key: str) -> DataFrame:
     """``row_count`` per ``key_value``: the SQL expression ``key`` as text, null included."""
@@ -53,6 +62,45 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans(*read_tables(spark, data_dir, *FEEDS))
 
 
+def respellings(used: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``used`` keys that only case, padding or leading zeros keep from one ``known`` key."""
+    targets = (
+        known.groupBy(F.expr(_PLAIN_KEY))
+        .agg(F.expr("min(key_value) AS suggested_value"), F.expr("count(*) AS spellings"))
+        .where("spellings = 1")
+    )
+    matches = used.selectExpr("*", _PLAIN_KEY).join(targets, "plain_key")
+    return matches.where("key_value != suggested_value")
+
+
+def key_repairs(
+    flights: DataFrame, airports: DataFrame, aircrafts: DataFrame, tickets: DataFrame
+) -> DataFrame:
+    """Per kind of key in flights: misspelled values, what they likely mean, and their uses."""
+    airlines = _uses(flights, "airline")
+    # There is no table of airlines, so the commonest spelling of a name counts as the right one.
+    usual_airlines = airlines.groupBy(F.expr(_PLAIN_KEY)).agg(
+        F.expr("min_by(key_value, struct(-row_count, key_value)) AS key_value")
+    )
+    kinds = {
+        "airport": (_uses(flights, _BOTH_ENDS), _uses(airports, "airport_iata")),
+        "aircraft": (_uses(flights, "aircraft_id"), _uses(aircrafts, "aircraft_id")),
+        "flight_number": (_uses(flights, "flight_number"), _uses(tickets, "flight_number")),
+        "airline": (airlines, usual_airlines.select("key_value")),
+    }
+    columns = ["key_value", "suggested_value", "row_count"]
+    repairs = (
+        respellings(used, known).selectExpr(f"'{kind}' AS key_kind", *columns)
+        for kind, (used, known) in kinds.items()
+    )
+    return reduce(DataFrame.union, repairs)
+
+
+def suggest_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the intended value for flight keys that miss it by case, padding or leading zeros."""
+    return key_repairs(*read_tables(spark, data_dir, "flights", "airports", "aircrafts", "tickets"))
+
+
 def repeated_keys(records: DataFrame, key: str, uses: DataFrame) -> DataFrame:
     """The values of ``key`` that several records hold, and how many join matches that adds."""
     details = [name for name in records.columns if not name.endswith("_seq")]
@@ -77,13 +125,12 @@ def repeated_keys(records: DataFrame, key: str, uses: DataFrame) -> DataFrame:
 def duplicate_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find repeated airport, aircraft and passenger keys, which silently multiply joined rows."""
     flights, airports, aircrafts, passengers, tickets = read_tables(spark, data_dir, *FEEDS)
-    flight_ends = _uses(flights, "explode(array(origin_iata, destination_iata))")
     reports = {
-        "airports": repeated_keys(airports, "airport_iata", flight_ends),
+        "airports": repeated_keys(airports, "airport_iata", _uses(flights, _BOTH_ENDS)),
         "aircrafts": repeated_keys(aircrafts, "aircraft_id", _uses(flights, "aircraft_id")),
         "passengers": repeated_keys(passengers, "passenger_id", _uses(tickets, "passenger_id")),
     }
-    labelled = (report.selectExpr(f"'{name}' AS dimension", "*") for name, report in reports.items())
+    labelled = (rows.selectExpr(f"'{name}' AS dimension", "*") for name, rows in reports.items())
     return reduce(DataFrame.union, labelled)
 
 
@@ -112,6 +159,34 @@ def reused_flight_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_numbers(*read_tables(spark, data_dir, "flights", "tickets"))
 
 
+def own_ticket_counts(flights: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per flight number and month: the published, pooled count, and the tickets that are its own.
+
+    A ticket belongs to its number's first flight in or after the month of issue. Sales and flights
+    are merged on one monthly timeline per number, so no ticket is compared with every flight.
+    """
+    flight = ["flight_year", "flight_month", "flight_number"]
+    issued = F.expr("year(issued_at) * 12L + month(issued_at) - 1 AS month_index")
+    sales = number_as_text(numbered(tickets).groupBy("flight_number", issued).count())
+    flown = in_calendar(numbered(flights).select(*flight).distinct())
+    whole = Window.partitionBy("flight_number")
+    so_far = whole.orderBy(F.asc_nulls_last("month_index"))
+    return (
+        flown.withColumn("count", F.lit(0))
+        .unionByName(sales, allowMissingColumns=True)
+        .withColumn("pooled_count", F.sum("count").over(whole))
+        .withColumn("sold", F.sum("count").over(so_far))
+        .where("flight_year IS NOT NULL")
+        .withColumn("own_count", F.col("sold") - F.lag("sold", default=0).over(so_far))
+        .select(*flight, "pooled_count", "own_count")
+    )
+
+
+def unpooled_ticket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the tickets of reused flight numbers among their flights by the time of issue."""
+    return own_ticket_counts(*read_tables(spark, data_dir, "flights", "tickets"))
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the five stored tables to spot missing, empty and long values."""
     return profile({name: read_table(spark, data_dir, name) for name in FEEDS})

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from skyledger.functions.geo import great_circle_km, point
 from skyledger.operators.joins import blocked_join, skew_join
 from skyledger.operators.neighbours import nearest_neighbours
-from skyledger.plans.blocks import ROUTE, in_calendar, located_airports, valid_airports, with_airports
+from skyledger.plans.blocks import (
+    ROUTE,
+    in_calendar,
+    located_airports,
+    valid_airports,
+    with_airports,
+)
 from skyledger.sources.tables import read_table, read_tables
 from skyledger.workspace import materialize
 

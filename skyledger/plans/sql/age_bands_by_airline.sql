@@ -5,5 +5,7 @@ SELECT airline, flight_year,
        count(*) FILTER (age BETWEEN 50 AND 64) AS age_50_64,
        count(*) FILTER (age >= 65) AS age_65_up,
        count(*) FILTER (coalesce(age, -1) < 0) AS age_unknown
-FROM flights JOIN text_tickets USING (flight_number) LEFT JOIN current_passengers USING (passenger_id)
+FROM flights
+JOIN text_tickets USING (flight_number)
+LEFT JOIN current_passengers USING (passenger_id)
 GROUP BY ALL

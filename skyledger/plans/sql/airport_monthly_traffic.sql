@@ -13,5 +13,6 @@ SELECT m.* EXCLUDE (month_no),
        max(e.ticket_count) FILTER (e.month_no = m.month_no - 12) AS tickets_year_before,
        sum(e.ticket_count) FILTER (e.month_no > m.month_no - 12)::BIGINT AS tickets_12_months
 FROM months m
-JOIN months e ON e.airport_iata = m.airport_iata AND e.month_no BETWEEN m.month_no - 12 AND m.month_no
+JOIN months e
+    ON e.airport_iata = m.airport_iata AND e.month_no BETWEEN m.month_no - 12 AND m.month_no
 GROUP BY ALL

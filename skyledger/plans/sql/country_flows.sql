@@ -9,6 +9,7 @@ WITH people AS (
     FROM described_flights
     GROUP BY ALL
 )
-SELECT *, ticket_count / nullif(sum(ticket_count) OVER (PARTITION BY flight_year, origin_country), 0)
-              AS outbound_share
+SELECT *,
+       ticket_count / nullif(sum(ticket_count) OVER (PARTITION BY flight_year, origin_country), 0)
+           AS outbound_share
 FROM volumes JOIN people USING (flight_year, origin_country, destination_country)

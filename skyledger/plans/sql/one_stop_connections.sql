@@ -11,6 +11,7 @@ WITH legs AS (
     WHERE a.destination_iata = b.origin_iata AND a.origin_iata <> b.destination_iata
 )
 SELECT airline, flight_year, origin_iata, destination_iata, count(DISTINCT via) AS stop_count,
-       count(DISTINCT flight_month) AS month_count, first(via ORDER BY via_months DESC, via) AS best_stop
+       count(DISTINCT flight_month) AS month_count,
+       first(via ORDER BY via_months DESC, via) AS best_stop
 FROM connections ANTI JOIN legs USING (airline, flight_year, origin_iata, destination_iata)
 GROUP BY ALL

@@ -11,7 +11,8 @@ WITH cells AS (
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), typed AS (
     SELECT *, NOT regexp_matches(
-        table_name || '.' || column_name, '(_seq|_at|\.lat|\.lon|tickets\.flight_number)$') AS is_text
+        table_name || '.' || column_name, '(_seq|_at|\.lat|\.lon|tickets\.flight_number)$'
+    ) AS is_text
     FROM cells
 )
 SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,

@@ -13,7 +13,8 @@ WITH months AS (
         PARTITION BY airline, origin_iata, destination_iata ORDER BY month_no) AS spell
     FROM gaps
 )
-SELECT airline, origin_iata, destination_iata, min(period) AS first_month, max(period) AS last_month,
+SELECT airline, origin_iata, destination_iata,
+       min(period) AS first_month, max(period) AS last_month,
        count(*) AS month_count, sum(flown)::BIGINT AS flight_count,
        arg_min_null(gap, month_no) AS months_paused
 FROM spells

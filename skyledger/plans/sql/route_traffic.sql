@@ -1,6 +1,8 @@
 WITH ages AS (
     SELECT origin_iata, destination_iata, avg(age) AS mean_age
-    FROM flights JOIN text_tickets USING (flight_number) JOIN current_passengers USING (passenger_id)
+    FROM flights
+    JOIN text_tickets USING (flight_number)
+    JOIN current_passengers USING (passenger_id)
     GROUP BY ALL
 )
 SELECT origin_iata, destination_iata, count(*) AS flight_count,

@@ -1,4 +1,5 @@
-SELECT flight_year, flight_month, flight_number, origin_iata, destination_iata, airline, aircraft_id,
+SELECT flight_year, flight_month, flight_number,
+       origin_iata, destination_iata, airline, aircraft_id,
        concat_ws(',',
            if(regexp_full_match(flight_number, '[1-9][0-9]*'), NULL, 'bad_number'),
            if(origin_iata IN (SELECT airport_iata FROM airports), NULL, 'unknown_origin'),

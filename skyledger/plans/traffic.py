@@ -48,7 +48,9 @@ def traffic_by_route(
     return with_airports(routes, current_airports(airports)).select(*routes.columns, "distance")
 
 
-def route_traffic(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> DataFrame:
+def route_traffic(
+    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
+) -> DataFrame:
     """Report flights, tickets, mean passenger age and distance for every route."""
     tables = read_tables(spark, data_dir, "flights", "tickets", "passengers", "airports")
     return traffic_by_route(*tables, as_of)

@@ -12,12 +12,17 @@ from skyledger.operators.picking import latest
 from skyledger.schemas import Schema, ddl
 from skyledger.workspace import cached
 
+# Whatever the session says: overwrite all partitions, and leave a _SUCCESS file when finished.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     """Rebalancing gives each folder few files, yet splits an oversized one over many tasks."""
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(*partition_by)
+    return balanced.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by)
 
 
 def _match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -62,7 +67,7 @@ class PartitionedTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the partitions that ``rows`` has rows for."""
-        _replacing(rows, self.partition_by).partitionBy().parquet(self._staging)
+        rows.hint("rebalance", *self.partition_by).write.parquet(self._staging, mode="overwrite")
         filesystem.write_marker(self.spark, self._state, "staged")
         self._apply_staged()
 

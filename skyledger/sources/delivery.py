@@ -160,7 +160,7 @@ class FolderDelivery(Delivery):
             filesystem.listed_files(scan)
             .select(self._below_root(F.col("uri")).alias("file_path"))
             .join(self._decoded(scan), "file_path", "anti")
-            .selectExpr("file_path", "CAST(NULL AS timestamp_ntz) AS modified_at", "'' AS file_text")
+            .withColumns({"modified_at": F.lit(None).cast("timestamp_ntz"), "file_text": F.lit("")})
         )
 
     def _paths(self, feed: str) -> list[str]:

@@ -72,10 +72,13 @@ def python_entries(
     """
     known = tuple(known_fields)
     record_type = pa.struct(
-        [(name, pa.string()) for name in known]
-        + [("fieldNames", pa.list_(pa.string())), ("otherFields", pa.map_(pa.string(), pa.string()))]
+        {
+            **dict.fromkeys(known, pa.string()),
+            "fieldNames": pa.list_(pa.string()),
+            "otherFields": pa.map_(pa.string(), pa.string()),
+        }
     )
-    document_type = pa.struct([("records", pa.list_(record_type)), ("reason", pa.string())])
+    document_type = pa.struct({"records": pa.list_(record_type), "reason": pa.string()})
 
     def as_row(record: Record) -> tuple:
         others = [(name, value) for name, value in record.items() if name not in known]

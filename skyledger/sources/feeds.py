@@ -67,9 +67,6 @@ STORED_NAMES = {
     },
 }
 
-# Of several delivered records for one key, the last in this order is the newest.
-DELIVERY_ORDER = ("modified_at", "file_path", "position")
-
 
 def read_feed(delivery: Delivery, feed: str, other_fields: bool = False) -> DataFrame:
     """The entries of one feed. Flights have their unknown fields only with ``other_fields``."""

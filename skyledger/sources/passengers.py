@@ -23,9 +23,22 @@ def parse_passengers(files: DataFrame) -> DataFrame:
     return python_entries(files, F.col("file_text"), _listed_passengers, RECORDS["passengers"])
 
 
+def _safe_load(text: str) -> object:
+    """``yaml.safe_load``, but plain strings skip the general constructor, which is far slower."""
+    loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)(text)
+    construct = loader.construct_object
+
+    def construct_quickly(node: yaml.Node, deep: bool = False) -> object:
+        is_string = node.tag == "tag:yaml.org,2002:str" and isinstance(node.value, str)
+        return node.value if is_string else construct(node, deep)
+
+    loader.construct_object = construct_quickly
+    return loader.get_single_data()
+
+
 def _listed_passengers(text: str) -> Iterator[Record]:
     try:
-        document = yaml.load(text, Loader=getattr(yaml, "CSafeLoader", yaml.SafeLoader))
+        document = _safe_load(text)
     # Explicit tags on unfit values, such as ``!!bool maybe``, escape as built-in errors.
     except (yaml.YAMLError, LookupError, AttributeError, TypeError, RecursionError) as error:
         raise ValueError(f"invalid YAML: {error}") from error

@@ -36,14 +36,14 @@ def refresh_new_flights(
     unreadable = BatchTable(spark, f"{folder}/quarantine/flights", QUARANTINE)
     delivery = open_delivery(spark, data_dir)
     others = load_feeds(delivery, DETAIL_FEEDS, folder)
-    records = {feed: stored_records(entries, feed) for feed, entries in others.items()}
-    totals = materialize(ticket_totals(records["tickets"], age_totals(records["passengers"], as_of)))
+    airports, aircrafts, passengers, tickets = (stored_records(others[f], f) for f in DETAIL_FEEDS)
+    totals = materialize(ticket_totals(tickets, age_totals(passengers, as_of)))
 
     def append(files: DataFrame, batch_id: int) -> None:
         files = delivery.with_empty_files(files, "flights", unreadable.read(before=batch_id))
         with cached(parse_flights(files)) as entries:
             flights = stored_records(entries, "flights")
-            enriched = enrich_flights(flights, records["airports"], records["aircrafts"], totals)
+            enriched = enrich_flights(flights, airports, aircrafts, totals)
             run_together(
                 files.sparkSession,
                 partial(table.append, enriched, batch_id),

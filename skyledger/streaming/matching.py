@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import skew_join
+from skyledger.operators.joins import salted_join
 from skyledger.plans.blocks import number_as_text
 from skyledger.schemas import Schema
 from skyledger.sinks.tables import BatchTable
@@ -47,7 +47,8 @@ def _period(timestamp: str) -> str:
 
 def _match(tickets: DataFrame, flights: DataFrame) -> DataFrame:
     in_time = f"loaded_at BETWEEN issued_at AND issued_at + INTERVAL {MATCH_DAYS} DAYS"
-    return skew_join(tickets, flights, ["flight_number", "period"]).where(in_time).select(*MATCHES)
+    near = salted_join(tickets, flights, ["flight_number", "period"], spread_by="ticket_seq")
+    return near.where(in_time).select(*MATCHES)
 
 
 def _both_streams(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
@@ -56,14 +57,16 @@ def _both_streams(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
         number_as_text(stream_table(spark, data_dir, "tickets", pace.files_per_batch))
         .where("flight_number IS NOT NULL AND issued_at IS NOT NULL")
         .withColumn("period", F.expr(_period("issued_at")))
+        .select(*_TICKETS)
     )
     own = _period("loaded_at")
     flights = (
         stream_table(spark, data_dir, "flights", pace.files_per_batch)
         .where("flight_number IS NOT NULL AND loaded_at IS NOT NULL")
         .withColumn("period", F.expr(f"explode(array({own} - 1, {own}))"))
+        .select(*_FLIGHTS)
     )
-    return tickets.select(*_TICKETS).unionByName(flights.select(*_FLIGHTS), allowMissingColumns=True)
+    return tickets.unionByName(flights, allowMissingColumns=True)
 
 
 def stream_match_tickets_flights(
@@ -82,10 +85,11 @@ def stream_match_tickets_flights(
             partial(flights.append, rows.where("loaded_at IS NOT NULL"), batch_id),
         )
         new_tickets, new_flights = (side.read_batches([batch_id]) for side in (tickets, flights))
-        # A match belongs to the batch in which the later of its two rows came.
-        found = _match(new_tickets, flights.read_near(new_tickets, before=batch_id).union(new_flights))
         earlier_tickets = tickets.read_near(new_flights, before=batch_id)
-        matches.append(found.union(_match(earlier_tickets, new_flights)), batch_id)
+        all_flights = flights.read_near(new_tickets, before=batch_id).union(new_flights)
+        # A match belongs to the batch in which the later of its two rows came.
+        found = _match(new_tickets, all_flights).union(_match(earlier_tickets, new_flights))
+        matches.append(found, batch_id)
 
     run_stream(_both_streams(spark, data_dir, pace), append, folder, pace)
     return matches.read()

@@ -6,6 +6,7 @@ In each table one key holds about a third of the rows.
 
 import random
 from datetime import datetime, timedelta
+from itertools import cycle, pairwise
 
 NAN, INF = float("nan"), float("inf")
 
@@ -29,8 +30,9 @@ BIRTH_DATES = [
     *["7 de julio de 1959", "5 de marzo de 1990\n", "5 de marzo de 90", "1990-03-05", "", None],
 ]
 FLIGHT_PARAMS = [
-    *["7400", "7400", "07400", "+7400", " 7400 ", "-7400", "7", "007", "101", "999", "0" * 30 + "7"],
-    *["9" * 25, "9223372036854775807", "7400.0", "74 00", "\t7400", "7400\n", "٧٤٠٠", "abc", "", "+"],
+    *["7400", "7400", "07400", "+7400", " 7400 ", "-7400", "7", "007", "101", "999"],
+    *["0" * 30 + "7", "9" * 25, "9223372036854775807"],
+    *["7400.0", "74 00", "\t7400", "7400\n", "٧٤٠٠", "abc", "", "+"],
 ]
 
 AIRPORT_LINES = [
@@ -192,7 +194,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         for _ in range(300)
     ]
     chain = [f"I{no:02}" for no in _shuffled(rng, 9)]
-    flights += [("99", *leg, "Isla", "AC2", "2022", "05", moment()) for leg in zip(chain, chain[1:])]
+    flights += [("99", *leg, "Isla", "AC2", "2022", "05", moment()) for leg in pairwise(chain)]
     airports = [
         (code, f"{code} Airport", rng.choice([" Town", "", None]), rng.choice(["NA", "Perú", None]))
         + rng.choice(places)
@@ -200,7 +202,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     ]
     airports += [(code, "Strip", "Isle", "Isles", 1.0, float(no)) for no, code in enumerate(chain)]
     aircrafts = [
-        (skewed("AC1", aircraft_ids), rng.choice(["One", " ", None]), rng.choice(["Jet", "Prop", None]))
+        (
+            skewed("AC1", aircraft_ids),
+            rng.choice(["One", " ", None]),
+            rng.choice(["Jet", "Prop", None]),
+        )
         for _ in range(36)
     ]
     passengers = [
@@ -254,7 +260,5 @@ def _shuffled(rng: random.Random, count: int) -> list[int]:
 
 def _delivered(files: dict[str, str]) -> list[tuple]:
     """Files with modification times that tie and don't follow their names."""
-    days = [3, 1, 3]
-    return [
-        (path, datetime(2024, 2, days[no % 3]), text) for no, (path, text) in enumerate(files.items())
-    ]
+    times = cycle(datetime(2024, 2, day) for day in (3, 1, 3))
+    return list(zip(files, times, files.values()))

@@ -76,8 +76,9 @@ def as_text(value: object) -> str | None:
 
 def document(feed: str, text: str) -> list[dict] | None:
     """The records of a JSON, XML or YAML file, or None if it is unreadable."""
+    parse = {"flights": json.loads, "aircrafts": _xml_rows, "passengers": _yaml_items}[feed]
     try:
-        items = {"flights": json.loads, "aircrafts": _xml_rows, "passengers": _yaml_items}[feed](text)
+        items = parse(text)
     except (ValueError, KeyError, TypeError, ExpatError, yaml.YAMLError):
         return None
     if not isinstance(items, list) or not all(isinstance(item, dict) for item in items):
@@ -150,7 +151,8 @@ def records(data_dir: str, feed: str) -> list[Record]:
     for path, modified_at, text in table_rows(data_dir, PACKED_TABLES[feed]):
         if feed == "flights" and not path.endswith("flight_data.json"):
             continue
-        items = ticket_lines(text) if feed == "tickets" else enumerate(document(feed, text) or [], 1)
+        is_csv = feed == "tickets"
+        items = ticket_lines(text) if is_csv else enumerate(document(feed, text) or [], 1)
         found += [Record(modified_at, path, no, item) for no, item in items if item is not None]
     return sorted(found, key=lambda record: record[:3])
 

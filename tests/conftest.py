@@ -42,9 +42,9 @@ def awkward_folder(tmp_path_factory, awkward_dir):
     return write_folder_delivery(tmp_path_factory.mktemp("raw") / "entrega 1+ñ", awkward_dir)
 
 
-@pytest.fixture(params=["awkward", "sf0.01"])
+@pytest.fixture(scope="class", params=["awkward", "sf0.01"])
 def data_dir(request, spark, awkward_dir, supplied):
-    """The awkward rows are joined by shuffling, as large tables are, and the others as they come."""
+    """The awkward rows are always joined by shuffling, as large tables would be."""
     if request.param != "awkward":
         yield supplied(request.param)
         return

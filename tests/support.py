@@ -3,6 +3,7 @@
 import math
 import os
 from collections.abc import Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC
 from pathlib import Path
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.cli import find_jobs
 from skyledger.schemas import FILES, LINES, STORED
 
 FILE_TABLES = ("flight_files", "aircraft_files", "passenger_files", "ticket_files")
@@ -44,7 +46,8 @@ def add_part(folder: Path, name: str, rows: Iterable[tuple]) -> None:
     """Let more rows of a table arrive, as a further file in its directory."""
     directory = folder / f"{name}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), directory / f"part-{len(os.listdir(directory))}.parquet")
+    part = directory / f"part-{len(os.listdir(directory))}.parquet"
+    pq.write_table(arrow_table(name, rows), part)
 
 
 def table_rows(data_dir: str, name: str) -> list[tuple]:
@@ -87,6 +90,21 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def run_selected_jobs(request, spark: SparkSession, data_dir: str) -> dict[str, Future]:
+    """The results of the jobs that a module's selected tests name, by name.
+
+    On small data a job mostly waits for scheduling, so several run at the same time.
+    """
+    jobs = find_jobs()
+    cases = (item for item in request.session.items if item.module is request.module)
+    names = {case.callspec.params["name"] for case in cases if "name" in case.fixturenames}
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(lambda job: job(spark, data_dir).toArrow(), jobs[name])
+            for name in sorted(names)
+        }
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan after running the query, with its adaptive changes."""
     result.collect()

@@ -2,17 +2,22 @@
 
 import pytest
 
-from skyledger.cli import find_jobs
 from skyledger.definitions import sql_definitions
-from tests.support import assert_same_rows, duck
+from tests.support import assert_same_rows, duck, run_selected_jobs
 
-JOBS = find_jobs()
 DEFINITIONS = sql_definitions()
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_definition(spark, data_dir, name):
-    result, expected = JOBS[name](spark, data_dir), duck(data_dir, DEFINITIONS[name])
-    assert expected.num_rows > 0
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+@pytest.fixture(scope="class")
+def results(request, spark, data_dir):
+    return run_selected_jobs(request, spark, data_dir)
+
+
+class TestDefinitions:
+    @pytest.mark.parametrize("name", DEFINITIONS)
+    def test_job_matches(self, results, data_dir, name):
+        result, expected = results[name].result(), duck(data_dir, DEFINITIONS[name])
+        assert expected.num_rows > 0
+        assert result.column_names == expected.column_names
+        assert result.schema.types == expected.schema.types
+        assert_same_rows(result, expected)

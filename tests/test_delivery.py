@@ -17,10 +17,8 @@ from tests.support import assert_same_rows, rows_of, settings, table_rows
 def test_a_folder_gives_the_same_records_as_its_packed_form(
     spark, awkward_dir, awkward_folder, feed
 ):
-    packed, unpacked = (
-        loaded(read_feed(open_delivery(spark, root), feed)) for root in (awkward_dir, awkward_folder)
-    )
-    assert_same_rows(unpacked, packed)
+    packed, unpacked = open_delivery(spark, awkward_dir), open_delivery(spark, awkward_folder)
+    assert_same_rows(loaded(read_feed(unpacked, feed)), loaded(read_feed(packed, feed)))
 
 
 def test_a_large_csv_is_read_by_many_tasks_and_keeps_its_line_numbers(spark, tmp_path):
@@ -42,7 +40,8 @@ def expected_audit(data_dir: str, feed: str) -> tuple:
     if feed == "tickets":
         lines = sum(len(list(brute_force.ticket_lines(text))) for *_, text in rows)
         return feed, len(rows), 0, 0, len(records), lines - len(records), keyless
-    texts = [text for path, _, text in rows if feed != "flights" or path.endswith("flight_data.json")]
+    suffix = "flight_data.json" if feed == "flights" else ""
+    texts = [text for path, _, text in rows if path.endswith(suffix)]
     unreadable = sum(brute_force.document(feed, text) is None for text in texts)
     return feed, len(rows), len(rows) - len(texts), unreadable, len(records), 0, keyless
 
@@ -65,8 +64,8 @@ def test_the_xml_report_covers_every_file(spark, data_dir):
     for path, _, text in table_rows(data_dir, "aircraft_files"):
         rows = brute_force.document("aircrafts", text)
         incomplete = [row for row in rows or [] if RECORDS["aircrafts"].keys() - row.keys()]
-        counts = (None, None) if rows is None else (len(rows), len(incomplete))
-        expected.append((path, brute_force.lacks_root(text), rows is not None, *counts, rows is None))
+        verdict = (False, None, None) if rows is None else (True, len(rows), len(incomplete))
+        expected.append((path, brute_force.lacks_root(text), *verdict, rows is None))
     report = rows_of(delivery_checks.validate_aircraft_xml(spark, data_dir))
     assert_same_rows([(*row[:-1], bool(row[-1])) for row in report], expected)
 

@@ -46,7 +46,8 @@ def dijkstra(onward: dict, start: str) -> dict:
 
 def test_airport_ranks_solve_the_pagerank_equation(spark, data_dir):
     links, ranks = links_of(data_dir), rows_of(network.airport_pagerank(spark, data_dir))
-    assert {code: score for code, score, _ in ranks} == pytest.approx(exact_pagerank(links), rel=1e-6)
+    scores = {code: score for code, score, _ in ranks}
+    assert scores == pytest.approx(exact_pagerank(links), rel=1e-6)
     assert Counter({code: count for code, _, count in ranks}) == Counter(link[0] for link in links)
 
 
@@ -60,23 +61,24 @@ def test_pagerank_converges_on_a_long_one_way_loop(spark):
 def test_fewest_legs_between_all_airports(spark, data_dir):
     onward = brute_force.grouped({(a, (b, 1)) for a, b, _ in links_of(data_dir)})
     expected = [
-        (start, end, legs) for start in onward for end, legs in dijkstra(onward, start).items() if legs
+        (start, end, legs)
+        for start in onward
+        for end, legs in dijkstra(onward, start).items()
+        if end != start
     ]
     assert_same_rows(network.fewest_legs(spark, data_dir), expected)
 
 
 def test_shortest_distances_from_each_hub(spark, data_dir):
     current = {row[1]: row[5:] for row in sorted(table_rows(data_dir, "airports"))}
-    places = {
-        code: place for code, place in current.items() if None not in place and math.isfinite(sum(place))
-    }
+    places = {code: at for code, at in current.items() if None not in at and math.isfinite(sum(at))}
     usable = [link for link in links_of(data_dir) if link[0] in places and link[1] in places]
     expected = []
     for airline, links in brute_force.grouped((line, (a, b)) for a, b, line in usable).items():
         departures = Counter(a for a, _ in links)
         hub = min(departures, key=lambda code: (-departures[code], code))
         onward = brute_force.grouped((a, (b, math.dist(places[a], places[b]))) for a, b in links)
-        expected += [(airline, code, hub, float(far)) for code, far in dijkstra(onward, hub).items()]
+        expected += [(airline, end, hub, float(far)) for end, far in dijkstra(onward, hub).items()]
     expected = [row for row in expected if row[0] is not None]
     assert_same_rows(network.shortest_route_distances(spark, data_dir), expected)
 

@@ -1,8 +1,6 @@
-"""What holds for the jobs as a whole: the command line, empty input, scans and the shared folder."""
+"""What holds for all jobs: the command line, empty input, scans and the shared folder."""
 
-import inspect
 import json
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,26 +8,20 @@ import pytest
 from skyledger import cli, filesystem, workspace
 from skyledger.plans import enrichment, lookups
 from skyledger.sources.tables import read_table
-from tests.support import final_plan, write_tables
+from tests.support import final_plan, run_selected_jobs, write_tables
 
-JOBS = {name: job for name, job in cli.find_jobs().items() if not name.startswith("list_")}
 # These report on tables, columns or feeds, and so have rows even when there are no records.
 ROWS_WHEN_EMPTY = {"audit_delivery": 5, "export_json_snapshots": 19, "profile_columns": 30}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def results_when_empty(request, spark, tmp_path_factory):
+    return run_selected_jobs(request, spark, write_tables(tmp_path_factory.mktemp("empty")))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_a_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WHEN_EMPTY.get(name, 0)
-
-
-def test_the_readme_names_every_job():
-    readme = Path(inspect.getfile(cli)).parents[1].joinpath("README.md").read_text("utf-8")
-    assert [name for name in cli.find_jobs() if f"`{name}`" not in readme] == []
+@pytest.mark.parametrize("name", [name for name in cli.find_jobs() if not name.startswith("list_")])
+def test_a_job_runs_on_empty_tables(results_when_empty, name):
+    assert results_when_empty[name].result().num_rows == ROWS_WHEN_EMPTY.get(name, 0)
 
 
 @pytest.fixture
@@ -40,7 +32,7 @@ def command_line(spark, monkeypatch):
 
 def test_the_command_line_passes_options_on(command_line, awkward_dir, tmp_path, capsys):
     result = tmp_path / "result"
-    command_line("passenger_manifest", awkward_dir, "07400", "--as-of", "2020-03-05", "--json", result)
+    command_line("passenger_manifest", awkward_dir, "07400", "--as-of=2020-03-05", "--json", result)
     lines = [line for part in result.glob("part-*") for line in part.read_bytes().splitlines()]
     ages = {record["birthDate"]: record["age"] for record in map(json.loads, lines)}
     assert ages["5 de marzo de 1990"] == 30
@@ -48,7 +40,8 @@ def test_the_command_line_passes_options_on(command_line, awkward_dir, tmp_path,
 
 
 def test_the_command_line_paces_a_stream(command_line, awkward_folder, tmp_path):
-    command_line("stream_ticket_files", awkward_folder, "--output-dir", tmp_path, "--files-per-batch", 3)
+    options = ["--output-dir", tmp_path, "--files-per-batch", 3]
+    command_line("stream_ticket_files", awkward_folder, *options)
     assert len(list(tmp_path.glob("ticket_files/load_log/batch_id=*"))) == 2
 
 

@@ -48,7 +48,8 @@ def merged_passengers(data_dir: str) -> list[tuple]:
 def aircraft_history(data_dir: str) -> list[tuple]:
     stored = {row[1]: row[1:] for row in sorted(table_rows(data_dir, "aircrafts"))}
     seen = [(row, None) for row in stored.values()]
-    seen += [(r.known("aircrafts"), r.modified_at) for r in brute_force.records(data_dir, "aircrafts")]
+    for record in brute_force.records(data_dir, "aircrafts"):
+        seen.append((record.known("aircrafts"), record.modified_at))
     history = []
     for aircraft_id, timeline in brute_force.grouped((s[0][0], s) for s in seen).items():
         versions = [next(run) for _, run in groupby(timeline, key=lambda s: s[0])]

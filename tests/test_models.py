@@ -46,7 +46,7 @@ def test_ticket_sales_are_predicted_for_the_held_out_year(spark, data_dir, outpu
         assert reported(spark, f"{output_dir}/demand_model") == pytest.approx((error, baseline))
 
 
-def test_ages_are_estimated_for_unlabelled_and_held_out_rows(spark, data_dir, output_dir, has_signal):
+def test_ages_are_estimated_for_rows_that_do_not_train(spark, data_dir, output_dir, has_signal):
     ages = select(
         data_dir, "SELECT passenger_seq, if(age BETWEEN 0 AND 110, age, NULL) FROM aged_passengers"
     )
@@ -123,7 +123,7 @@ def test_alike_passengers_share_one_segment(spark, tmp_path):
         passengers=[(no, str(no), "Ana", "Paz", "5 de marzo de 1990") for no in range(3)],
         tickets=[(no, 1, str(no)) for no in range(3)],
     )
-    assert [row.segment for row in segments.segment_passengers(spark, data_dir).collect()] == [0] * 3
+    assert rows_of(segments.segment_passengers(spark, data_dir).select("segment")) == [(0,)] * 3
 
 
 def test_recommendations_are_new_and_beat_popularity(spark, data_dir, output_dir, has_signal):

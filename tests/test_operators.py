@@ -39,7 +39,8 @@ def largest_share(rows, part) -> float:
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_skew_join_equals_a_plain_join_but_splits_the_hot_key(large, how):
-    facts = large.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 7, nullif(id % 997, 1)) AS key", "id")
+    key = "if(id % 3 = 0, 7, nullif(id % 997, 1)) AS key"
+    facts = large.range(0, 30_000, 1, 8).selectExpr(key, "id")
     totals = facts.where("NOT key <=> 2").groupBy("key").count()
     joined = joins.skew_join(facts, totals, "key", how)
     assert_same_rows(joined, facts.join(totals, "key", how))
@@ -90,7 +91,7 @@ def test_a_hot_group_is_numbered_by_many_tasks(large):
 
 
 def test_picking_reduces_groups_before_the_shuffle(spark):
-    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, None), (2, 1, "c")], "key int, no int, v string")
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, None), (2, 1, "c")], ["key", "no", "value"])
     assert_same_rows(latest(rows, ["key"], ["no"]), [(1, 2, None), (2, 1, "c")])
     first = top_rows(rows, ["key"], ["no"], 1)
     assert_same_rows(first, [(1, 1, "a", 1), (2, 1, "c", 1)])
@@ -112,7 +113,7 @@ def test_nearest_neighbours_in_clusters_piles_and_empty_space(spark):
                 for other, y, x in members
                 if other != name
             )
-            expected += [(net, name, no, other, far) for no, (far, other) in enumerate(others[:3], 1)]
+            expected += [(net, name, no, near, far) for no, (far, near) in enumerate(others[:3], 1)]
     table = spark.createDataFrame(points, "net int, name string, lat double, lon double")
     assert_same_rows(nearest_neighbours(table, ["net"], "name", 3), expected)
 
@@ -168,7 +169,7 @@ def test_map_fields_get_the_narrowest_type_that_loses_nothing(spark):
     rows = spark.createDataFrame(enumerate(maps), "id int, rest map<string,string>")
     wide = widening.widen(rows, "rest")
     assert dict(wide.dtypes[1:-1]) == {name: sql_type for name, (_, sql_type) in values.items()}
-    assert [(row.weight, row.rest) for row in wide.collect()] == [(2, {"ID": "x"}), (7.5, {"ID": "x"})]
+    assert wide.select("weight", "rest").collect() == [(2, {"ID": "x"}), (7.5, {"ID": "x"})]
 
 
 def test_fields_beyond_the_column_limit_stay_in_the_map(spark, monkeypatch):

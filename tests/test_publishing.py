@@ -41,8 +41,11 @@ def test_flight_files_load_with_the_month_of_their_folder(spark, data_dir, outpu
 
 
 def test_airports_are_repaired_typed_and_rounded(spark, data_dir):
+    def published(value):
+        return round(value, 10) if isinstance(value, float) else value
+
     expected = [
-        (record.position, *(round(v, 10) if type(v) is float else v for v in record.known("airports")))
+        (record.position, *map(published, record.known("airports")))
         for record in brute_force.records(data_dir, "airports")
     ]
     assert_same_rows(publishing.publish_airports(spark, data_dir), expected, tolerance=0)
@@ -50,7 +53,8 @@ def test_airports_are_repaired_typed_and_rounded(spark, data_dir):
 
 @pytest.mark.parametrize("feed", ["aircrafts", "tickets"])
 def test_records_are_published_with_their_place(spark, data_dir, feed):
-    expected = [(r.file_path, r.position, *r.known(feed)) for r in brute_force.records(data_dir, feed)]
+    records = brute_force.records(data_dir, feed)
+    expected = [(record.file_path, record.position, *record.known(feed)) for record in records]
     assert_same_rows(getattr(publishing, f"publish_{feed}")(spark, data_dir), expected)
 
 
@@ -107,7 +111,8 @@ def inbox(tmp_path):
     """A made-up delivery with a single file for each feed but the flights."""
     files = {
         "flights/2015/01/flight_data.json": """[
-            {"flightNumber": "99", "originIATA": "AAA", "destinationIATA": "BBB", "aircraftID": "A"},
+            {"flightNumber": "99", "originIATA": "AAA", "destinationIATA": "BBB",
+             "aircraftID": "A"},
             {"flightNumber": "100", "originIATA": "AAA", "destinationIATA": "ZZZ"}]""",
         "airports.csv": "airportIATA,name,city,country,lat,lon\r\n"
         "BBB,Beta Airport, North,Beta,Bland,3.0,4.0\r\n\r\nAAA,Alpha Airport,Alpha,Aland,0,0\r\n",
@@ -133,10 +138,8 @@ def test_readers_get_whole_records_in_published_order(spark, inbox, output_dir):
     assert {path: path.read_bytes() for path in inbox.rglob("*.*")} == before
 
     flights = listings.list_flights(spark, output_dir)
-    assert rows_of(flights.select("flightNumber", "month", "age", "passengerCount", "distance")) == [
-        ("100", "01", None, None, None),
-        ("99", "01", 30, 5, 5.0),
-    ]
+    figures = flights.select("flightNumber", "month", "age", "passengerCount", "distance")
+    assert rows_of(figures) == [("100", "01", None, None, None), ("99", "01", 30, 5, 5.0)]
     assert rows_of(listings.list_airports(spark, output_dir)) == [
         ("BBB", "Beta Airport", " North,Beta", "Bland", 3.0, 4.0),
         ("AAA", "Alpha Airport", "Alpha", "Aland", 0.0, 0.0),
