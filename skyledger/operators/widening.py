@@ -1,7 +1,8 @@
 """Turn a map of text fields into typed columns, with types inferred from all of its values."""
 
-from collections.abc import Iterable
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,41 +24,40 @@ _WIDER = {
 }
 
 
-class Field(NamedTuple):
-    """A key of the map, and the narrowest type that fits all its values."""
-
-    name: str
-    sql_type: str
-
-
-def infer_fields(rows: DataFrame, source: str) -> list[Field]:
-    """The commonest keys of the map ``source`` that can become columns of ``rows``."""
-    found = (
+def widen(rows: DataFrame, source: str) -> DataFrame:
+    """Move the keys of the map ``source`` into typed columns. The map stays only if some can't."""
+    keys = (
         rows.select(F.explode(source))
         .groupBy("key")
         .agg(F.count("*").alias("uses"), F.collect_set(_type_of(F.col("value"))).alias("types"))
         .orderBy(F.desc("uses"), "key")
-        .take(MAX_NEW_COLUMNS)
+        .take(MAX_NEW_COLUMNS + 1)
     )
     # Spark's column names ignore case, so of two spellings only the commoner gets a column.
-    taken = {"", *(name.lower() for name in rows.columns)}
-    fields = []
-    for name, _, types in found:
+    taken, moved = {"", *(name.lower() for name in rows.columns)}, {}
+    for name, _, types in keys[:MAX_NEW_COLUMNS]:
         if name.lower() not in taken:
             taken.add(name.lower())
-            fields.append(Field(name, _common_type(types)))
-    return fields
+            moved[name] = F.col(source)[name].cast(_common_type(types))
+    wide = rows.select("*", *(value.alias(name) for name, value in moved.items()))
+    if len(moved) == len(keys):
+        return wide.drop(source)
+    return wide.withColumn(source, F.map_filter(source, lambda name, _: ~name.isin(list(moved))))
 
 
-def widen(rows: DataFrame, source: str) -> DataFrame:
-    """Move the keys of the map ``source`` into typed columns. The map keeps what remains."""
-    fields = infer_fields(rows, source)
-    moved = [field.name for field in fields]
-    return rows.select(
-        *(name for name in rows.columns if name != source),
-        *(F.col(source)[name].cast(sql_type).alias(name) for name, sql_type in fields),
-        F.map_filter(source, lambda name, _: ~name.isin(moved)).alias(source),
-    )
+def union_widened(tables: Sequence[DataFrame]) -> DataFrame:
+    """Stack tables by column name. Missing columns are null; differing types take a common one."""
+    types = defaultdict(set)
+    for rows in tables:
+        for name, sql_type in rows.dtypes:
+            types[name.lower()].add(sql_type)
+
+    def aligned(name: str) -> Column:
+        quoted = "`{}`".format(name.replace("`", "``"))
+        return F.col(quoted).cast(_common_type(types[name.lower()])).alias(name)
+
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(stack, (rows.select(*map(aligned, rows.columns)) for rows in tables))
 
 
 def _type_of(value: Column) -> Column:

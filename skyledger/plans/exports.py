@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import REPORT_DATE
 from skyledger.operators.profile import profile
-from skyledger.operators.widening import widen
+from skyledger.operators.widening import union_widened, widen
 from skyledger.plans.blocks import with_age
 from skyledger.schemas import RECORDS
 from skyledger.sinks.quarantine import quarantine
-from skyledger.sinks.snapshots import JSON_OPTIONS, Snapshots
+from skyledger.sinks.snapshots import Snapshots
 from skyledger.sinks.tables import replace_table
 from skyledger.sources.delivery import open_delivery
 from skyledger.sources.feeds import DETAIL_FEEDS, delivered_names, parse_once, stored_records
@@ -67,7 +67,7 @@ def whole_records(entries: DataFrame, feed: str, as_of: date | None = None) -> D
     if feed == "passengers":
         records = with_age(records, as_of)
     known = delivered_names(records, feed).select(
-        "file_path", "position", *RECORDS[feed], *derived, "otherFields"
+        F.lit(feed).alias("feed"), "file_path", "position", *RECORDS[feed], *derived, "otherFields"
     )
     return widen(known, "otherFields")
 
@@ -81,7 +81,7 @@ def publish_whole_records(
     """Publish flights, passengers and tickets with every field that their files hold.
 
     Each feed becomes a Parquet table ``whole_records/<feed>``, whose schema keeps the inferred
-    types. Since their columns differ, the result lists each published record as JSON text.
+    types. The result stacks the three tables, with null where a feed has no such field.
     """
     output_dir = output_folder(spark, output_dir)
     delivery = open_delivery(spark, data_dir)
@@ -89,15 +89,8 @@ def publish_whole_records(
     def publish(feed: str) -> DataFrame:
         entries = parse_once(delivery, feed, other_fields=True)
         quarantine(entries, feed, output_dir)
-        path = f"{output_dir}/whole_records/{feed}"
-        published = replace_table(whole_records(entries, feed, as_of), path)
-        record = F.struct("*").dropFields("file_path", "position")
-        return published.select(
-            F.lit(feed).alias("feed"),
-            "file_path",
-            "position",
-            F.to_json(record, JSON_OPTIONS).alias("record"),
-        )
+        records = whole_records(entries, feed, as_of)
+        return replace_table(records, f"{output_dir}/whole_records/{feed}")
 
     feeds = ("flights", "passengers", "tickets")
-    return reduce(DataFrame.union, run_together(spark, *(partial(publish, f) for f in feeds)))
+    return union_widened(run_together(spark, *(partial(publish, feed) for feed in feeds)))

@@ -1,14 +1,17 @@
 """What readers ask of the published snapshots: whole listings, and lookups by flight number.
 
-``data_dir`` is the output folder of a refresh. Records come whole and in their published order.
+``data_dir`` is the output folder of a refresh. Records come in their published order, and
+passengers and tickets have a column for every field that their files held.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.widening import widen
 from skyledger.plans.enrichment import in_listing_order
 from skyledger.plans.lookups import flight_manifest, of_flight
 from skyledger.plans.publishing import open_snapshots
 from skyledger.sources.feeds import STORED_NAMES, delivered_names
+from skyledger.workspace import materialize
 
 _FILE_ORDER = ("file_path", "line_no", "record_no")
 
@@ -36,7 +39,7 @@ def list_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_flight_tickets(spark: SparkSession, data_dir: str, flight: str) -> DataFrame:
     """List the published tickets of one flight number in file order."""
     tickets = _as_stored(spark, data_dir, "tickets", "ticket_seq")
-    return _listing(of_flight(tickets, flight), "tickets", "ticket_seq")
+    return _listing(materialize(of_flight(tickets, flight)), "tickets", "ticket_seq")
 
 
 def list_flight_passengers(spark: SparkSession, data_dir: str, flight: str) -> DataFrame:
@@ -66,4 +69,6 @@ def _as_stored(spark: SparkSession, data_dir: str, name: str, seq: str) -> DataF
 
 
 def _listing(rows: DataFrame, name: str, order: str) -> DataFrame:
-    return delivered_names(rows, name).orderBy(order).drop(order)
+    records = delivered_names(rows, name)
+    whole = widen(records, "otherFields") if "otherFields" in records.columns else records
+    return whole.orderBy(order).drop(order)

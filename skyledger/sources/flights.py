@@ -60,6 +60,7 @@ def _parse_arrays(text: Column, element_type: str) -> Column:
 
 
 def _with_other_fields(record: Column, fields: Column) -> Column:
-    others = F.map_filter(fields, lambda name, _: ~name.isin(*RECORDS["flights"]))
+    # A record's own year and month give way to those of its folders.
+    others = F.map_filter(fields, lambda name, _: ~name.isin(*RECORDS["flights"], "year", "month"))
     names = F.array_distinct(F.map_keys(fields))
     return record.withField("fieldNames", names).withField("otherFields", others)

@@ -168,11 +168,11 @@ def test_map_fields_get_the_narrowest_type_that_loses_nothing(spark):
     maps = [{name: texts[no] for name, (texts, _) in values.items()} | {"ID": "x"} for no in (0, 1)]
     rows = spark.createDataFrame(enumerate(maps), "id int, rest map<string,string>")
     wide = widening.widen(rows, "rest")
-    assert dict(wide.dtypes[1:-1]) == {name: sql_type for name, (_, sql_type) in values.items()}
+    assert dict(wide.dtypes[2:]) == {name: sql_type for name, (_, sql_type) in values.items()}
     assert wide.select("weight", "rest").collect() == [(2, {"ID": "x"}), (7.5, {"ID": "x"})]
 
 
 def test_fields_beyond_the_column_limit_stay_in_the_map(spark, monkeypatch):
     monkeypatch.setattr(widening, "MAX_NEW_COLUMNS", 1)
     rows = spark.range(2).selectExpr("map('common', 'c', concat('rare', id), 'r') AS rest")
-    assert widening.widen(rows, "rest").collect() == [("c", {"rare0": "r"}), ("c", {"rare1": "r"})]
+    assert widening.widen(rows, "rest").collect() == [({"rare0": "r"}, "c"), ({"rare1": "r"}, "c")]

@@ -148,12 +148,12 @@ def test_readers_get_whole_records_in_published_order(spark, inbox, output_dir):
     assert [p.age for p in listings.list_passengers(spark, output_dir).collect()] == [34, 27, None]
     tickets = listings.list_flight_tickets(spark, output_dir, "099").collect()
     assert [ticket.seatNumber for ticket in tickets] == ["9C", "2B", "1A", None, "4D"]
-    assert tickets[1].otherFields == {"meal": "vegan"}
+    assert [ticket.meal for ticket in tickets] == [None, "vegan", None, None, None]
     manifest = listings.list_flight_passengers(spark, output_dir, "99").collect()
-    assert [(p.lastName, p.seatNumber, p.otherFields) for p in manifest] == [
-        ("Zapata", None, {}),
-        ("de Paz", "2B", {}),
-        ("Álvarez", "1A", {"tier": "oro"}),
+    assert [(p.lastName, p.seatNumber, p.tier) for p in manifest] == [
+        ("Zapata", None, None),
+        ("de Paz", "2B", None),
+        ("Álvarez", "1A", "oro"),
     ]
 
 

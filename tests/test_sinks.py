@@ -48,13 +48,13 @@ def test_snapshots_of_other_tools_are_read_in_any_layout(spark, tmp_path, layout
 
 def test_whole_records_keep_every_field(spark, data_dir):
     published = {
-        (feed, path, position): json.loads(record)
-        for feed, path, position, record in rows_of(publish_whole_records(spark, data_dir))
+        (row.feed, row.file_path, row.position): row.asDict()
+        for row in publish_whole_records(spark, data_dir).collect()
     }
     for feed in ("flights", "passengers", "tickets"):
         for record in brute_force.records(data_dir, feed):
             whole = published.pop((feed, record.file_path, record.position))
-            assert record.fields.keys() <= whole.keys() | whole["otherFields"].keys()
+            assert record.fields.keys() <= whole.keys() | (whole.get("otherFields") or {}).keys()
             assert whole.get("remarks") == record.fields.get("remarks")
     assert not published
 
