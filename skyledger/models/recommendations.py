@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.models.evaluation import report_evaluation
 from skyledger.operators.joins import skew_join
-from skyledger.plans.blocks import ticket_counts, travellers
+from skyledger.plans.blocks import bookings, join_flights, ticket_counts
 from skyledger.sinks.tables import replace_table
 from skyledger.sources.tables import read_tables
 from skyledger.workspace import materialize, output_folder, run_together
@@ -59,12 +59,16 @@ def suggestions(tickets: DataFrame, flights: DataFrame, test_year: str, count: i
 
 
 def _histories(tickets: DataFrame, flights: DataFrame) -> DataFrame:
-    labelled = flights.fillna("", "airline")
+    """Both sides are made distinct first, so repeats and reused numbers add no join rows."""
+    routes = flights.groupBy("flight_number", "destination_iata").agg(
+        F.expr("any(trains) AS trains"),
+        F.expr("min(if(trains, coalesce(airline, ''), NULL)) AS airline"),
+    )
     return (
-        travellers(tickets, labelled, ["airline", "destination_iata", "trains"])
+        join_flights(bookings(tickets), routes, probe=tickets)
         .groupBy("passenger_id")
         .agg(
-            F.expr("mode(if(trains, airline, NULL), true) AS peers"),
+            F.mode("airline", deterministic=True).alias("peers"),
             F.expr("collect_set(if(trains, destination_iata, NULL)) AS visited"),
             F.expr("collect_set(if(trains, NULL, destination_iata)) AS visited_later"),
         )

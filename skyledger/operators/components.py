@@ -1,7 +1,7 @@
 """Connected components by randomized contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): in each
-pass every node merges into its neighbour of least hash. The graph shrinks by a constant factor
+pass every node merges into a nearby one of low hash. The graph shrinks by a constant factor
 whatever its diameter, and each pass is a pre-aggregated minimum and a few joins.
 """
 
@@ -71,15 +71,22 @@ def _distinct_links(links: DataFrame, within: Sequence[str]) -> tuple[DataFrame,
 
 
 def _leaders(links: DataFrame, within: Sequence[str], seed: int) -> DataFrame:
-    winner = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    nearest = (
-        links.selectExpr(*within, "explode(array(a, b)) AS node", f"{winner} AS leader")
+    """Per node: its first neighbour in a random order, or that one's first if it comes earlier.
+
+    The second step lets the star around a hot node collapse in a single pass.
+    """
+
+    def rank(node: str) -> str:
+        return f"struct(xxhash64({seed}, {node}) AS hash, {node} AS id)"
+
+    first = (
+        links.selectExpr(*within, "stack(2, a, b, b, a) AS (node, neighbour)")
         .groupBy(*within, "node")
-        # The node in the struct breaks ties, so a recomputed task picks the same leader.
-        .agg(F.expr(f"min(struct(xxhash64({seed}, leader), leader)).leader AS leader"))
+        .agg(F.expr(f"min({rank('neighbour')}).id AS leader"))
     )
-    # Going on to the leader's own leader shrinks the graph faster for one small join.
-    return _follow(nearest, "leader", nearest, within)
+    two_steps = _follow(first.withColumn("second", F.col("leader")), "second", first, within)
+    earlier = f"least({rank('leader')}, {rank('second')}).id"
+    return two_steps.selectExpr(*within, "node", f"{earlier} AS leader")
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame, within: Sequence[str]) -> DataFrame:

@@ -25,6 +25,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-7) -
 
     Scores sum to 1. Each node's visits are within ``tolerance`` of their limit, relative to it.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("The damping must be at least 0 and below 1")
     ends = "inline(array(struct(source AS node, weight), struct(target AS node, 0L AS weight)))"
     nodes = links.selectExpr(ends).groupBy("node").agg(F.expr("sum(weight) AS out_weight"))
     shares = skew_join(links.withColumnRenamed("source", "node"), nodes, "node").selectExpr(
@@ -44,7 +46,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-7) -
             f"visits + {_weighted_flows(weights)} AS visits",
             f"{_weighted_flows(residual_weights)} AS residual",
         )
-        new_error = np.sqrt(abs(residual_weights @ products @ residual_weights))
+        new_error = _length(residual_weights, products)
         # Extrapolation can stall on unlucky graphs, whereas plain steps always converge.
         error, extrapolating = new_error, extrapolating and new_error < error / 2
 
@@ -80,5 +82,11 @@ def _combination(products: np.ndarray, extrapolating: bool) -> tuple[np.ndarray,
     return weights, np.eye(_STEPS + 1)[0] - effect @ weights
 
 
+def _length(weights: np.ndarray, products: np.ndarray) -> float:
+    """The Euclidean length of a combination of flows, plus what rounding may have cancelled."""
+    rounding = np.finfo(float).eps * (abs(weights) @ abs(products) @ abs(weights))
+    return np.sqrt(abs(weights @ products @ weights) + rounding)
+
+
 def _weighted_flows(weights: np.ndarray) -> str:
     return " + ".join(f"{weight:.17e} * {flow}" for weight, flow in zip(weights, _FLOWS))

@@ -134,16 +134,6 @@ def current_seats(tickets: DataFrame) -> DataFrame:
     )
 
 
-def travellers(tickets: DataFrame, flights: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``passenger_id`` beside the given ``columns`` of each flight they hold a ticket for.
-
-    Flights are reduced to distinct values first, so copies of one don't multiply its tickets.
-    """
-    holders = held(tickets).select("flight_number", "passenger_id")
-    described = flights.select("flight_number", *columns).distinct()
-    return join_flights(holders, described).drop("flight_number")
-
-
 def in_calendar(flights: DataFrame) -> DataFrame:
     """The flights filed under a real month, with its running number as ``month_index``."""
     index = month_index(F.col("flight_year"), F.col("flight_month"))

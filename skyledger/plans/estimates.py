@@ -11,8 +11,8 @@ from skyledger.operators.numbering import number_rows
 from skyledger.plans.blocks import (
     current_airports,
     held,
+    join_flights,
     number_as_text,
-    travellers,
     with_airports,
     with_ticket_count,
 )
@@ -125,8 +125,9 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.001)
 
 def shared_passenger_estimates(tickets: DataFrame, flights: DataFrame) -> DataFrame:
     """Per pair of airlines: passengers of both and of either, from one theta sketch per airline."""
+    airlines = flights.select("flight_number", "airline").dropna().distinct()
     sketches = number_rows(
-        travellers(tickets, flights.where("airline IS NOT NULL"), ["airline"])
+        join_flights(held(tickets), airlines)
         .groupBy("airline")
         .agg(F.theta_sketch_agg(F.xxhash64("passenger_id"), THETA_PRECISION).alias("sketch")),
         ["airline"],

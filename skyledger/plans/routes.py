@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import great_circle_km, point
+from skyledger.functions.sets import union_agg
 from skyledger.operators.joins import blocked_join, skew_join
 from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.plans.blocks import (
@@ -78,7 +79,7 @@ def indirect_connections(flights: DataFrame) -> DataFrame:
         .groupBy(*_SEASON, *ROUTE)
         .agg(
             F.expr("count(*) AS stop_count"),
-            F.expr("bigint(size(array_distinct(flatten(collect_set(shared))))) AS month_count"),
+            F.size(union_agg("shared")).cast("bigint").alias("month_count"),
             F.expr("min_by(stop, struct(-size(shared), stop)) AS best_stop"),
         )
         .join(routes, [*_SEASON, *ROUTE], "anti")

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import REPORT_DATE
 from skyledger.operators.joins import skew_join
 from skyledger.operators.picking import top_rows
+from skyledger.operators.unions import union_sizes
 from skyledger.plans.blocks import (
     ROUTE,
     current_ages,
     current_aircrafts,
     current_airports,
+    held,
     in_calendar,
     number_as_text,
-    travellers,
     with_airports,
     with_ticket_count,
 )
@@ -128,11 +129,11 @@ def traffic_by_country(flights: DataFrame, tickets: DataFrame, airports: DataFra
         .groupBy(*flow)
         .agg(F.expr("count(*) AS flight_count"), F.expr("sum(ticket_count) AS ticket_count"))
     )
-    people = (
-        travellers(tickets, located, flow)
-        .groupBy(*flow)
-        .agg(F.expr("count(DISTINCT passenger_id) AS passenger_count"))
-    )
+    people = union_sizes(
+        held(tickets).selectExpr("string(flight_number) AS owner", "passenger_id AS element"),
+        located.withColumnRenamed("flight_number", "owner"),
+        flow,
+    ).withColumnRenamed("size", "passenger_count")
     outbound = F.sum("ticket_count").over(Window.partitionBy("flight_year", "origin_country"))
     return (
         volumes.join(people, flow, "left")

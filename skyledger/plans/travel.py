@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import REPORT_DATE
+from skyledger.functions.sets import union_agg
 from skyledger.operators.joins import skew_join
 from skyledger.operators.numbering import number_within
 from skyledger.plans.blocks import (
@@ -14,16 +15,17 @@ from skyledger.plans.blocks import (
     current_ages,
     current_airports,
     current_passengers,
+    held,
     in_calendar,
     join_flights,
     join_passengers,
     number_as_text,
     numbered,
-    travellers,
     with_airports,
     with_born,
 )
 from skyledger.sources.tables import read_tables
+from skyledger.workspace import materialize
 
 AGE_BANDS = {
     "age_0_17": "age BETWEEN 0 AND 17",
@@ -92,25 +94,22 @@ def age_at_flight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def travel_totals(tickets: DataFrame, flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Per passenger id: tickets, flights, distance, countries reached and favourite airline."""
+    # Each number is totalled by airline and, separately, by country; the other column is then
+    # null. A much reused number so has few rows to multiply its tickets by.
+    subtotal = ["airline", "destination_country"]
     flown = (
         with_airports(flights, current_airports(airports), ["country"])
-        .groupBy("flight_number", "airline", "destination_country")
-        .agg(F.expr("count(*) AS flights"), F.expr("sum(distance) AS distance"))
-    )
-    # One pass totals the flights both by airline and by country; the other column is then null.
-    subtotals = (
-        join_flights(bookings(tickets), flown, probe=tickets)
-        .groupingSets(
-            [["passenger_id", "airline"], ["passenger_id", "destination_country"]],
-            "passenger_id",
-            "airline",
-            "destination_country",
-        )
+        .groupingSets([["flight_number", name] for name in subtotal], "flight_number", *subtotal)
         .agg(
-            F.expr("if(grouping(airline) = 0, sum(flights), 0) AS flights"),
+            F.expr("if(grouping(airline) = 0, count(*), 0) AS flights"),
             F.expr("if(grouping(airline) = 0, sum(distance), 0) AS distance"),
         )
     )
+    subtotals = (
+        join_flights(bookings(tickets), materialize(flown), probe=tickets)
+        .groupBy("passenger_id", *subtotal)
+        .agg(F.expr("sum(flights) AS flights"), F.expr("sum(distance) AS distance"))
+    )
     totals = subtotals.groupBy("passenger_id").agg(
         F.expr("sum(flights) AS flight_count"),
         F.expr("sum(distance) AS total_distance"),
@@ -160,10 +159,16 @@ def passenger_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention(tickets: DataFrame, flights: DataFrame) -> DataFrame:
     """Per airline and year of first flight: how many of those passengers flew in each year."""
+    # Years travel as small sets, so a number reused every year doesn't multiply its tickets.
+    flown = (
+        flights.where("airline IS NOT NULL")
+        .groupBy("flight_number", "airline")
+        .agg(F.sort_array(F.collect_set("flight_year")).alias("years"))
+    )
     years = (
-        travellers(tickets, flights.where("airline IS NOT NULL"), ["airline", "flight_year"])
+        join_flights(held(tickets), flown)
         .groupBy("airline", "passenger_id")
-        .agg(F.collect_set("flight_year").alias("years"))
+        .agg(union_agg("years").alias("years"))
     )
     # Every member is active in the cohort's own year, so no year has more.
     size = F.max("active_passengers").over(Window.partitionBy("airline", "cohort_year"))

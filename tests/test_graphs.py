@@ -4,11 +4,12 @@ import heapq
 import math
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from skyledger.operators.components import with_component
+from skyledger.operators import components
 from skyledger.operators.pagerank import pagerank
 from skyledger.plans import network
 from skyledger.plans.companions import travel_parties
@@ -108,8 +109,17 @@ def test_persons_are_the_components_of_shared_ids_and_names(spark, data_dir):
     assert_same_rows(passenger_identities(spark, data_dir), expected)
 
 
+def test_the_star_around_a_hot_node_collapses_in_one_pass(spark, monkeypatch):
+    leaders = Mock(wraps=components._leaders)
+    monkeypatch.setattr(components, "_leaders", leaders)
+    star = spark.range(50_000).selectExpr("id AS a", "777L AS b")
+    labelled = components.with_component(spark.range(50_000), "id", star)
+    assert_same_rows(labelled.groupBy("component").count(), [(0, 50_000)])
+    assert leaders.call_count == 1
+
+
 def test_a_chain_of_thousands_of_links_becomes_one_component(spark):
     chain = random.Random(3).sample(range(5, 2005), 2000)
     links = spark.createDataFrame(list(zip(chain, chain[1:])), "a bigint, b bigint")
-    labelled = with_component(spark.range(2005), "id", links)
+    labelled = components.with_component(spark.range(2005), "id", links)
     assert_same_rows(labelled, [(node, min(node, 5)) for node in range(2005)])

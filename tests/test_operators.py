@@ -13,6 +13,7 @@ from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.operators.numbering import number_rows, number_within
 from skyledger.operators.overlaps import sharing_at_least, similar_sets
 from skyledger.operators.picking import latest, top_rows
+from skyledger.operators.unions import union_sizes
 from tests.brute_force import grouped
 from tests.support import assert_same_rows, final_plan, rows_of, settings
 
@@ -153,6 +154,25 @@ def test_two_elements_that_everyone_holds_are_never_paired_up(spark):
     assert sharing_at_least(members, 3).count() == 100_000
 
 
+def test_a_large_set_counts_in_all_its_unions_without_being_copied(spark):
+    """Set 0 has 100,000 elements and is in 50,000 unions. Each other set has one element more."""
+    large_set = spark.range(100_000).selectExpr("0L AS owner", "id AS element")
+    small_sets = spark.range(1, 50_002).selectExpr("id", "explode(array(id, id, -id))")
+    unions = spark.range(1, 50_002).selectExpr("id AS name", "explode(array(0L, id)) AS owner")
+    sizes = union_sizes(large_set.union(small_sets), unions.where("name + owner > 1"), ["name"])
+    assert_same_rows(sizes.groupBy("size").count(), [(2, 1), (100_001, 50_000)])
+
+
+def test_union_sizes_with_several_widely_used_sets(spark, overlapping):
+    members, _ = overlapping
+    rng = random.Random(6)
+    parts = [(name, rng.randrange(most)) for name in range(200) for most in (4, 9, 150)]
+    sets = grouped(rows_of(members))
+    united = grouped((name, element) for name, owner in parts for element in sets.get(owner, []))
+    sizes = union_sizes(members, spark.createDataFrame(parts, "name int, owner int"), ["name"])
+    assert_same_rows(sizes, [(name, len(set(elements))) for name, elements in united.items()])
+
+
 def test_map_fields_get_the_narrowest_type_that_loses_nothing(spark):
     values = {
         "bags": (["2", None], "bigint"),
