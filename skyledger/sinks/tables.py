@@ -108,8 +108,8 @@ class BatchTable:
     def append_unseen(self, rows: DataFrame, batch_id: int) -> None:
         """Store each distinct row that no earlier batch holds; null equals null.
 
-        The table is its own memory of what was seen. A streaming ``dropDuplicates`` would keep a
-        second copy of every row in its state for ever, and send all copies of one to one task.
+        The table is its own memory of what was seen, which suits batches that touch few of its
+        partitions.
         """
         distinct = rows.select(*self.schema).distinct()
         if not self.batch_ids(before=batch_id):

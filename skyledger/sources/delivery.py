@@ -51,9 +51,9 @@ class Delivery(ABC):
     def stream_files(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows of :meth:`files` as a stream that sees each new file once."""
 
-    def with_empty_files(self, files: DataFrame, feed: str, logged: DataFrame) -> DataFrame:
-        """A batch of :meth:`stream_files` plus the empty files it lacks, unless ``logged``."""
-        return files
+    @abstractmethod
+    def batch_files(self, batch: DataFrame, feed: str, logged: DataFrame) -> DataFrame:
+        """A batch of that stream, ready to parse. ``logged`` has the paths reported before."""
 
 
 def open_delivery(spark: SparkSession, root: str) -> Delivery:
@@ -78,10 +78,7 @@ class PackedDelivery(Delivery):
     """A table with one row per file for each feed, and one row per line for the airports."""
 
     def files(self, feed: str) -> DataFrame:
-        files = self.spark.read.schema(ddl(FILES)).parquet(self._table(feed))
-        # Parsing costs far more than scanning, so a table of few parts is dealt out first.
-        cores = self.spark.sparkContext.defaultParallelism
-        return files.repartition(cores, "file_path") if len(files.inputFiles()) < cores else files
+        return self._dealt_out(self.spark.read.schema(ddl(FILES)).parquet(self._table(feed)))
 
     def lines(self, feed: str) -> DataFrame:
         if feed != "airports":
@@ -90,8 +87,16 @@ class PackedDelivery(Delivery):
         return lines.selectExpr(f"'{SINGLE_FILES[feed]}' AS file_path", "*")
 
     def stream_files(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
-        files = stream_table(self.spark, self.root, PACKED_TABLES[feed], files_per_batch, FILES)
-        return files.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
+        return stream_table(self.spark, self.root, PACKED_TABLES[feed], files_per_batch, FILES)
+
+    def batch_files(self, batch: DataFrame, feed: str, logged: DataFrame) -> DataFrame:
+        return self._dealt_out(batch)
+
+    def _dealt_out(self, files: DataFrame) -> DataFrame:
+        """Parsing costs far more than scanning, so a small scan is spread over all cores."""
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small = files.rdd.getNumPartitions() <= 2 * cores
+        return files.repartition(cores, "file_path") if is_small else files
 
     def _table(self, feed: str) -> str:
         return f"{self.root}/{PACKED_TABLES[feed]}.parquet"
@@ -148,8 +153,8 @@ class FolderDelivery(Delivery):
         reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
         return self._decoded(reader.load(f"{self.root}/{feed}"))
 
-    def with_empty_files(self, files: DataFrame, feed: str, logged: DataFrame) -> DataFrame:
-        return files.union(self._empty_files(self._scan(feed)).join(logged, "file_path", "anti"))
+    def batch_files(self, batch: DataFrame, feed: str, logged: DataFrame) -> DataFrame:
+        return batch.union(self._empty_files(self._scan(feed)).join(logged, "file_path", "anti"))
 
     def _scan(self, feed: str) -> DataFrame:
         return self.spark.read.load(self._paths(feed), "binaryFile", recursiveFileLookup=True)

@@ -12,7 +12,7 @@ FILE_SUFFIX = "flight_data.json"
 _RECORD = f"struct<{ddl(RECORDS['flights'])}>"
 _REASON = r"""
     CASE WHEN NOT is_flight_file THEN NULL
-         WHEN parsed.reached_end AND size(parsed.arrays) = 1
+         WHEN parsed.reached_end AND parsed.corrupt IS NULL AND size(parsed.arrays) = 1
               AND NOT exists(parsed.arrays[0], element -> element IS NULL) THEN NULL
          WHEN file_text RLIKE '\\A\\s*\\z' THEN 'the file is empty'
          WHEN file_text RLIKE '\\A\\s*\\[' THEN 'the array is broken or holds more than objects'
@@ -47,15 +47,15 @@ def parse_flights(files: DataFrame, other_fields: bool = False) -> DataFrame:
 
 
 def _parse_arrays(text: Column, element_type: str) -> Column:
-    """The ``arrays`` in a text, and ``reached_end`` if it holds nothing else.
+    """The ``arrays`` in a text; ``reached_end`` if it holds nothing else, ``corrupt`` on errors.
 
     from_json stops after the first value and overlooks what follows it. Inside an envelope, such
     leftovers are a syntax error that keeps the envelope's last field from being read.
     """
     return F.from_json(
         F.concat(F.lit('{"arrays":['), text, F.lit('],"reached_end":true}')),
-        f"arrays array<array<{element_type}>>, reached_end boolean",
-        {"allowSingleQuotes": "false"},
+        f"arrays array<array<{element_type}>>, reached_end boolean, corrupt string",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"},
     )
 
 

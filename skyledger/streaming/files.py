@@ -39,8 +39,8 @@ def refresh_new_flights(
     airports, aircrafts, passengers, tickets = (stored_records(others[f], f) for f in DETAIL_FEEDS)
     totals = materialize(ticket_totals(tickets, age_totals(passengers, as_of)))
 
-    def append(files: DataFrame, batch_id: int) -> None:
-        files = delivery.with_empty_files(files, "flights", unreadable.read(before=batch_id))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        files = delivery.batch_files(batch, "flights", unreadable.read(before=batch_id))
         with cached(parse_flights(files)) as entries:
             flights = stored_records(entries, "flights")
             enriched = enrich_flights(flights, airports, aircrafts, totals)
@@ -62,8 +62,8 @@ def stream_ticket_files(
     store = TicketStore(spark, folder)
     delivery = open_delivery(spark, data_dir)
 
-    def append(files: DataFrame, batch_id: int) -> None:
-        files = delivery.with_empty_files(files, "tickets", store.load_log.read(before=batch_id))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        files = delivery.batch_files(batch, "tickets", store.load_log.read(before=batch_id))
         store.append(parse_tickets(lines_of(files)), batch_id)
 
     run_stream(delivery.stream_files("tickets", pace.files_per_batch), append, folder, pace)

@@ -30,8 +30,7 @@ CURRENT_SEATS: Schema = {
     "ticket_count": "bigint",
 }
 DISTINCT_TICKETS: Schema = {
-    **{name: kind for name, kind in STORED["tickets"].items() if name != "ticket_seq"},
-    "issue_month": "int",
+    name: sql_type for name, sql_type in STORED["tickets"].items() if name != "ticket_seq"
 }
 DAILY_SALES: Schema = {
     "issue_date": "date",
@@ -75,17 +74,31 @@ def stream_latest_seats(
     return table.read()
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first holds it; null equals null.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation merges
+    them before the shuffle. In a stream the current time is that of the batch, also in a replay,
+    so a row is new exactly if it was first and last seen at the same time.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def stream_dedupe_tickets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = ONCE
 ) -> DataFrame:
     """Remove resent tickets from the stream, however late a copy comes."""
     folder = f"{output_folder(spark, output_dir)}/distinct_tickets"
-    table = BatchTable(spark, f"{folder}/tickets", DISTINCT_TICKETS, ["issue_month"])
-    issue_month = F.expr("coalesce(year(issued_at) * 100 + month(issued_at), 0)")
+    table = BatchTable(spark, f"{folder}/tickets", DISTINCT_TICKETS)
     arriving = stream_table(spark, data_dir, "tickets", pace.files_per_batch)
-    dated = arriving.withColumn("issue_month", issue_month).drop("ticket_seq")
-    run_stream(dated, table.append_unseen, folder, pace)
-    return table.read().drop("issue_month")
+    run_stream(first_arrivals(arriving.select(*DISTINCT_TICKETS)), table.append, folder, pace)
+    return table.read()
 
 
 def daily_sales(tickets: DataFrame, airlines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from skyledger.sources.delivery import PACKED_TABLES, open_delivery
 from skyledger.sources.entries import loaded
 from skyledger.sources.feeds import FEEDS, KEY_FIELDS, read_feed
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, settings, table_rows
+from tests.support import assert_same_rows, rows_of, settings, table_rows, write_tables
 
 
 @pytest.mark.parametrize("feed", FEEDS)
@@ -30,6 +30,22 @@ def test_a_large_csv_is_read_by_many_tasks_and_keeps_its_line_numbers(spark, tmp
     assert_same_rows(tickets.select("position", "flightNumber"), [(n, n) for n in range(2, 3001)])
 
 
+def test_json_with_any_single_flaw_is_judged_as_by_the_standard_library(spark, tmp_path):
+    """A made-up file is cut, or has one character dropped or added, at every position."""
+    text = '[{"flightNumber": 17, "airline": "a\\u00f1", "crew": [true, {"x": "y"}]}, {"z": null}]'
+    variants = {
+        text[:at] + rest
+        for at in range(len(text) + 1)
+        for rest in ("", text[at + 1 :], *(extra + text[at:] for extra in '"\\,:[]{}\n\f0x/'))
+    }
+    files = [(f"{no}/01/flight_data.json", None, t) for no, t in enumerate(sorted(variants))]
+    data_dir = write_tables(tmp_path, flight_files=files)
+    flights = loaded(read_feed(open_delivery(spark, data_dir), "flights"))
+    records = brute_force.records(data_dir, "flights")
+    expected = [(record.file_path, *record.known("flights")) for record in records]
+    assert_same_rows(flights.select("file_path", *RECORDS["flights"]), expected)
+
+
 def expected_audit(data_dir: str, feed: str) -> tuple:
     rows = table_rows(data_dir, PACKED_TABLES[feed])
     records = brute_force.records(data_dir, feed)
