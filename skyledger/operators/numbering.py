@@ -50,11 +50,11 @@ def number_within(
     """Add ``position``, from 1 within each group, ascending by ``order`` with nulls last.
 
     Each column named in ``previous`` also gets ``previous_<name>``: its value one position
-    earlier, null at position 1. The group columns must not be null. The result's partitions hold
-    disjoint, sorted ranges, so a table written from it is clustered by group.
+    earlier, null at position 1. The group columns must not be null. Each partition of the result
+    holds a few ranges of groups.
     """
     ordering = [F.asc_nulls_last(name) for name in order]
-    in_range = Window.partitionBy("_range", *group).orderBy(*ordering)
+    in_range = Window.partitionBy(*group, "_range").orderBy(*ordering)
     ranges = materialize(
         rows.repartitionByRange(*group, *ordering)
         .withColumn("_range", F.spark_partition_id())

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import REPORT_DATE
@@ -19,6 +19,10 @@ from skyledger.workspace import output_folder
 # The seat shown for a passenger who holds no ticket for the flight.
 NO_SEAT = "N/A"
 
+# The table of all manifests has this many folders, by the hash of the flight number.
+MANIFEST_BUCKETS = 64
+_MANIFEST_TABLE = "flight_manifests"
+
 # Surnames compare by code point, as written: Zapata, de Paz, Álvarez.
 _MANIFEST_ORDER = ["last_name", "passenger_seq"]
 
@@ -73,27 +77,40 @@ def lookup_seats(spark: SparkSession, data_dir: str, flight: str = "7400") -> Da
 
 
 def manifests(tickets: DataFrame, passengers: DataFrame, as_of: date | None = None) -> DataFrame:
-    """The manifest of every flight number."""
+    """The manifest of every flight number, clustered by ``bucket`` and then by number."""
     details = ["passenger_seq", "passenger_id", "last_name", "age"]
     seats = current_seats(tickets).select("flight_number", "passenger_id", "seat_number")
     listed = join_passengers(seats, with_age(passengers, as_of).select(*details), probe=tickets)
-    return number_within(listed, ["flight_number"], _MANIFEST_ORDER).select(
-        "flight_number", "position", *details, "seat_number"
+    bucketed = listed.withColumn("bucket", _bucket("flight_number"))
+    flight = ["bucket", "flight_number"]
+    return (
+        number_within(bucketed, flight, _MANIFEST_ORDER)
+        .select(*flight, "position", *details, "seat_number")
+        .sortWithinPartitions(*flight, "position")
     )
 
 
+def _bucket(flight_number: Column | str) -> Column:
+    return F.pmod(F.hash(flight_number), MANIFEST_BUCKETS)
+
+
 def all_flight_manifests(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     as_of: date | None = REPORT_DATE,
 ) -> DataFrame:
-    """Write the manifest of every flight number as a table for lookups.
-
-    Its files hold disjoint ranges of flight numbers, so :func:`of_flight` skips all but a few.
-    """
+    """Write the manifest of every flight number as a table for lookups by number."""
     rows = manifests(*read_tables(spark, data_dir, "tickets", "passengers"), as_of)
-    return replace_table(rows, f"{output_folder(spark, output_dir)}/flight_manifests")
+    path = f"{output_folder(spark, output_dir)}/{_MANIFEST_TABLE}"
+    return replace_table(rows, path, ["bucket"], rebalance=False).drop("bucket")
+
+
+def list_stored_manifest(spark: SparkSession, data_dir: str, flight: str) -> DataFrame:
+    """Look up one manifest in the output of all_flight_manifests, reading only its bucket."""
+    table = spark.read.parquet(f"{data_dir}/{_MANIFEST_TABLE}")
+    in_bucket = table.where(F.col("bucket") == _bucket(integer_literal(flight)))
+    return of_flight(in_bucket, flight).drop("bucket").orderBy("position")
 
 
 def answer_requests(requests: DataFrame, tickets: DataFrame, passengers: DataFrame) -> DataFrame:

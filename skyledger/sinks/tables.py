@@ -19,10 +19,13 @@ _WRITE_OPTIONS = {
 }
 
 
-def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+def _replacing(
+    rows: DataFrame, partition_by: Sequence[str], rebalance: bool = True
+) -> DataFrameWriter:
     """Rebalancing gives each folder few files, yet splits an oversized one over many tasks."""
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    return balanced.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by)
+    if partition_by and rebalance:
+        rows = rows.hint("rebalance", *partition_by)
+    return rows.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by)
 
 
 def _match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -31,12 +34,15 @@ def _match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: st
     return rows.join(others, F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys)), how)
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True
+) -> DataFrame:
     """Write ``rows`` in place of the table at ``path`` and return the written table.
 
     It is read with the schema of ``rows``, so a partition such as ``month=01`` stays text.
+    Rows that are already clustered by partition need no ``rebalance``.
     """
-    _replacing(rows, partition_by).parquet(path)
+    _replacing(rows, partition_by, rebalance).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
