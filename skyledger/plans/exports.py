@@ -1,4 +1,4 @@
-"""JSON exports beside the regular snapshots: the stored tables, and records with every field."""
+"""Exports beside the regular snapshots: the stored tables, and records with every field."""
 
 from datetime import date
 from functools import partial, reduce
