@@ -7,19 +7,45 @@ import logging
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import bpe
+from skyledger.llm.curve_search import approximate_top_k
+from skyledger.llm.exact_search import exact_top_k
+from skyledger.llm.html_text import extract_main_text, fit_block_classifier
+from skyledger.llm.language import fit_language_model, identify_languages
+from skyledger.llm.licenses import scan_licenses
 from skyledger.llm.mixing import mix_sources
 from skyledger.llm.near_duplicates import near_duplicate_groups
+from skyledger.llm.page_examples import example_pages
 from skyledger.llm.pseudonyms import pseudonymize
+from skyledger.llm.toxicity import fit_toxicity_model, score_toxicity
 
 KEY_SETTING = "spark.skyledger.pseudonym.secret"
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 _TRIAL_KEY = "a public key for trial runs"
 
+# What quantized_top_matches returns, for DuckDB.
+QUANTIZED_TOP_MATCHES_SQL = """
+WITH quantized AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+)
+SELECT
+    query.vec_id AS query_id,
+    row_number() OVER (PARTITION BY query.vec_id ORDER BY product DESC, other.vec_id)::INT AS rank,
+    other.vec_id,
+    product::BIGINT AS score
+FROM quantized AS query
+JOIN quantized AS other ON other.vec_id != query.vec_id,
+LATERAL (SELECT list_inner_product(query.vector, other.vector) AS product)
+WHERE query.vec_id % 50 = 0
+QUALIFY rank <= 5
+"""
+
 _log = logging.getLogger(__name__)
 
 
@@ -42,6 +68,54 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", "text", F.size("pii_kinds").alias("n_replaced"), "pii_kinds")
 
 
+def quantized_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every 50th embedding, with components floored to 256ths."""
+    # NaN and the infinities have no floor, so they become null, which rules their vector out.
+    steps = "transform(embedding, x -> if(abs(x) < double('Infinity'), floor(256 * double(x)), NULL))"
+    vectors = read_corpus_table(spark, data_dir, "embeddings").withColumn("embedding", F.expr(steps))
+    return exact_top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and its spans. A third of the documents is held out of training."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = _in_fold(1, of=3)
+    return identify_languages(docs, fit_language_model(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_spans"
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score. A fifth of the labels is held out of training."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(0, of=5)
+    return score_toxicity(docs, fit_toxicity_model(docs, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences that each document is, or that it names in a notice."""
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's article as plain text."""
+    tree = fit_block_classifier(example_pages(spark))
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"), tree).selectExpr(
+        "page_id", "url", "main_text AS text", "bigint(length(main_text)) AS n_chars"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the twenty nearest neighbours, by inner product, of every 20th embedding."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return approximate_top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which each source weighs the square root of its document count."""
     return mix_sources(read_corpus_table(spark, data_dir, "documents"))
@@ -73,3 +147,7 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
         F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
         ids,
     )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
