@@ -79,10 +79,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``, which for a scan is that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's estimate of the size is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def with_suffix(rows: DataFrame, suffix: str, unchanged: Sequence[str] = ()) -> DataFrame:
