@@ -54,7 +54,8 @@ _MAIN_NAMES = {"content", "main"}
 OUTSIDE, UNKNOWN, INSIDE = 0, 1, 2
 
 BLOCK = (
-    "struct<text:string,words:int,link_density:double,heading:int,furniture:int,marked:int,core:int>"
+    "struct<text:string,words:int,link_density:double,"
+    "heading:int,furniture:int,marked:int,core:int,sibling:int>"
 )
 
 
@@ -64,29 +65,39 @@ def page_blocks(page: str) -> list[tuple]:
     ``heading`` is the level of a heading, or 0. ``furniture`` is 1 inside an element whose tag or
     name marks it as a menu, advert or the like. ``marked`` is 2 inside an element marked as an
     article, and 1 inside one marked as the main content. ``core`` says where the block stands with
-    regard to the element that holds most of the running text.
+    regard to the element that holds most of the running text, and ``sibling`` is 1 if it belongs
+    to the same run as that element's longest block.
     """
     reader = _Reader()
     reader.read(page)
     blocks = reader.blocks
     _inherit_marks(reader.elements, blocks)
-    core = _core(blocks)
+    if not blocks:
+        return []
+    core, lead = _core(blocks)
 
     def describe(no: int, block: _Block) -> tuple:
         place = UNKNOWN if core is None else INSIDE if core.start <= no < core.end else OUTSIDE
         box = block.box
-        return block.text, block.words, block.linked, box.heading, box.furniture, box.marked, place
+        alike = (box.parent, box.tag, box.names) == (lead.parent, lead.tag, lead.names)
+        sibling = int((alike or box.run is lead.run) and not box.furniture)
+        marks = box.heading, box.furniture, box.marked, place, sibling
+        return block.text, block.words, block.linked, *marks
 
     return [describe(no, block) for no, block in enumerate(blocks)]
 
 
 @dataclass(eq=False, repr=False)
 class _Element:
-    """An element that holds the blocks from ``start`` to before ``end``."""
+    """An element that holds the blocks from ``start`` to before ``end``.
+
+    ``run`` is the nearest element, from this one upwards, that is not part of running text.
+    """
 
     tag: str
     parent: "_Element | None" = None
     names: frozenset[str] = frozenset()
+    run: "_Element | None" = None
     start: int = 0
     end: int = 0
     is_box: bool = True
@@ -108,6 +119,11 @@ class _Block:
     def plain_words(self) -> float:
         return self.words * (1 - self.linked)
 
+    @property
+    def weight(self) -> float:
+        """How strongly the block suggests that the article is here."""
+        return 0 if self.box.furniture else self.plain_words * 8**self.box.marked
+
 
 @dataclass
 class _Reader:
@@ -127,7 +143,7 @@ class _Reader:
 
     def read(self, page: str) -> None:
         self._push(_Element(""))
-        at = 1 if page.startswith("﻿") else 0
+        at = 1 if page.startswith("\N{BYTE ORDER MARK}") else 0
         for markup in _MARKUP.finditer(page):
             self._add_text(page[at : markup.start()])
             at = markup.end()
@@ -152,7 +168,7 @@ class _Reader:
             return
         if tag == "a" and self.open[-1].tag == "a":
             self._end("a")
-        if tag not in _INLINE and tag not in _UNSEEN and not self.open_tags["svg"]:
+        if tag not in _INLINE and tag not in _UNSEEN and not self.open[-1].unseen:
             while self.boxes[-1].tag in ("p", *_ENDS.get(tag, ())):
                 self._end(self.boxes[-1].tag)
         values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
@@ -161,16 +177,10 @@ class _Reader:
         hidden = tag in _UNSEEN or "hidden" in values or _INVISIBLE.search(values.get("style", ""))
         # An inline element that is named as furniture stands apart, unless it is in running text.
         apart = self.boxes[-1].tag not in _PROSE and bool(names & _FURNITURE_NAMES)
-        self._push(
-            _Element(
-                tag,
-                self.boxes[-1],
-                names,
-                is_box=not self.open[-1].unseen and (tag not in _INLINE or apart),
-                linked=self.open[-1].linked or tag == "a" and "href" in values,
-                unseen=self.open[-1].unseen or bool(hidden),
-            )
-        )
+        unseen = self.open[-1].unseen or bool(hidden)
+        linked = self.open[-1].linked or tag == "a" and "href" in values
+        is_box = not unseen and (tag not in _INLINE or apart)
+        self._push(_Element(tag, self.boxes[-1], names, is_box=is_box, linked=linked, unseen=unseen))
 
     def _push(self, element: _Element) -> None:
         if element.is_box:
@@ -227,20 +237,21 @@ def _inherit_marks(elements: list[_Element], blocks: list[_Block]) -> None:
             in_header.add(element)
         element.marked = max(parent.marked, 2 if names & _ARTICLE_NAMES else 0)
         element.marked = element.marked or int(bool(names & _MAIN_NAMES))
+        element.run = parent.run if tag in _PROSE else element
         element.heading = int(tag[1]) if tag in _HEADINGS else 0
         is_headline = element.heading and element.marked and element in in_header
         element.furniture = int(bool(signs or parent.furniture) and not is_headline)
 
 
-def _core(blocks: list[_Block]) -> _Element | None:
-    """The element with most running text, widened to its article or else to its headline.
+def _core(blocks: list[_Block]) -> tuple[_Element | None, _Element]:
+    """The element with most running text, and the element of its longest block.
 
-    None if that is the whole page, which then says nothing about any block.
+    The first is widened to its article, or else to its headline. It is None if it would be the
+    whole page, which says nothing about any block.
     """
     weights, holders = Counter(), {}
     for block in blocks:
-        if not block.box.furniture:
-            weights[_holder(block.box, holders)] += block.plain_words * 8**block.box.marked
+        weights[_holder(block.box, holders)] += block.weight
     headlines = [
         no
         for no, block in enumerate(blocks)
@@ -248,9 +259,9 @@ def _core(blocks: list[_Block]) -> _Element | None:
     ]
     for holder in {_holder(blocks[no].box, holders) for no in headlines}:
         weights[holder] *= 4
-    if not weights:
-        return None
     core = max(weights, key=weights.get)
+    held = (block for block in blocks if _holder(block.box, holders) is core)
+    lead = max(held, key=lambda block: block.weight).box
     lineage = [core]
     while lineage[-1].parent:
         lineage.append(lineage[-1].parent)
@@ -259,8 +270,8 @@ def _core(blocks: list[_Block]) -> _Element | None:
     with_headline = [element for element in lineage if element.start <= headline]
     for candidate in (*articles[-1:], *with_headline[:1], core):
         if candidate.marked or candidate.end - candidate.start < len(blocks):
-            return candidate
-    return None
+            return candidate, lead
+    return None, lead
 
 
 def _holder(box: _Element, known: dict[_Element, _Element]) -> _Element:

@@ -20,7 +20,7 @@ from skyledger.llm.words import slices
 
 
 def fit_block_classifier(
-    labelled: DataFrame, *, max_blocks: int = 50_000, depth: int = 10, leaf_cost: float = 3.0
+    labelled: DataFrame, *, max_blocks: int = 50_000, depth: int = 10, leaf_cost: float = 6.0
 ) -> Tree:
     """Grow the tree on at most ``max_blocks`` blocks of pages with ``html`` and ``main_text``.
 
@@ -72,7 +72,7 @@ def _blocks(html: str) -> Column:
 
 def _features(blocks: Column, no: Column) -> dict[str, Column]:
     """The features of a block. Beyond either end of the page lies an empty block of links."""
-    own = ("words", "link_density", "heading", "furniture", "marked", "core")
+    own = ("words", "link_density", "heading", "furniture", "marked", "core", "sibling")
     features = {name: blocks[no][name] for name in own}
     for side, step in (("previous", -1), ("next", 1)):
         neighbour = F.get(blocks, no + step)

@@ -5,19 +5,23 @@ and one for everything else. Pages labelled by hand from your own crawl will ser
 """
 
 import random
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import cycle, islice, product
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Parts of a page are marked by tags, by class names or not at all; a flat page doesn't even wrap
 # its article.
 _LAYOUTS = ("tagged", "named", "bare", "flat")
+# The chance that a page has any one piece of furniture.
+_CLUTTER = (0.1, 0.5, 0.8)
 
 
-def example_pages(spark: SparkSession, count: int = 400, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
     """``html`` and its ``main_text`` for ``count`` pages."""
     draw = random.Random(seed)
-    pages = [_Page(draw, _LAYOUTS[no % len(_LAYOUTS)], []).compose() for no in range(count)]
+    kinds = islice(cycle(product(_LAYOUTS, _CLUTTER)), count)
+    pages = [_Page(draw, layout, clutter, []).compose() for layout, clutter in kinds]
     return spark.createDataFrame(pages, "html string, main_text string")
 
 
@@ -25,7 +29,10 @@ def example_pages(spark: SparkSession, count: int = 400, seed: int = 0) -> DataF
 class _Page:
     draw: random.Random
     layout: str
+    clutter: float
     main_words: list[str]
+    # Even on a marked page, some furniture around the article has a name that says nothing.
+    unmarked_share: float = 0.25
 
     def compose(self) -> tuple[str, str]:
         top = self._some(self._notice, self._masthead, self._menu, self._advert)
@@ -36,15 +43,19 @@ class _Page:
         return f"<html><body>{top}{body}{bottom}</body></html>", " ".join(self.main_words)
 
     def _article(self) -> str:
-        parts = [self._prose("h1", 1, 14)] if self.draw.random() < 0.85 else []
+        headline = self._prose("h1", 1, 14) if self.draw.random() < 0.85 else ""
         kinds = [self._paragraph, self._short_line, self._section, self._list, self._insert]
-        choices = self.draw.choices(kinds, [10, 3, 2, 1, 2], k=self.draw.randint(0, 10))
-        first = self._paragraph if self.layout == "flat" else self.draw.choice(kinds[:2])
-        inner = "".join(parts + [kind() for kind in [first, *choices]])
+        later = self.draw.choices(kinds, [10, 3, 2, 1, 2], k=self.draw.choice([0, 1, 2, 4, 8, 12]))
+        body = "".join(self._wrapped(kind(), 0.1) for kind in [self.draw.choice(kinds[:2]), *later])
         if self.layout == "flat":
-            return inner
+            return headline + body
+        inner = self._wrapped(headline, 0.3) + self._wrapped(body, 0.3)
         return self._part(*self.draw.choice([("article", "post"), ("main", "content")]), inner)
 
+    def _wrapped(self, inner: str, chance: float) -> str:
+        is_wrapped = self.layout != "flat" and self.draw.random() < chance
+        return f"<div>{inner}</div>" if is_wrapped else inner
+
     def _paragraph(self) -> str:
         return self._prose("p", 15, 150, self.draw.choice([0, 0, 0, 0.1, 0.3, 0.6]))
 
@@ -53,14 +64,16 @@ class _Page:
         return self._prose("p", 1, 14, self.draw.choice([0, 0, 0, 0.4, float(is_marked)]))
 
     def _section(self) -> str:
-        return self._prose("h2", 1, 8) + self._paragraph()
+        return self._wrapped(self._prose("h2", 1, 8) + self._paragraph(), 0.4)
 
     def _list(self) -> str:
-        return f"<ul>{self._repeat(lambda: self._prose('li', 1, 15), 2, 6)}</ul>"
+        outer, inner = self.draw.choice([("ul", "li"), ("ul", "li"), ("table", "td")])
+        return f"<{outer}>{self._repeat(lambda: self._prose(inner, 1, 15), 2, 6)}</{outer}>"
 
     def _insert(self) -> str:
+        inside = replace(self, unmarked_share=0)
         if self.layout in ("tagged", "named"):
-            return self.draw.choice([self._advert, self._form, self._menu, self._comments])()
+            return self.draw.choice([inside._advert, inside._form, inside._menu, inside._comments])()
         return self._menu()
 
     def _prose(self, tag: str, fewest: int, most: int, linked: float = 0) -> str:
@@ -74,7 +87,10 @@ class _Page:
 
     def _menu(self) -> str:
         entry = self.draw.choice(["<li>{}</li>", "{} | ", "{} "])
-        return self._part("nav", "menu", self._repeat(lambda: entry.format(self._link(3)), 3, 8))
+        entries = f"<ul>{self._repeat(lambda: entry.format(self._link(3)), 3, 8)}</ul>"
+        if self.layout == "flat" or "<li>" in entry and self.draw.random() < 0.5:
+            return entries
+        return self._part("nav", "menu", entries)
 
     def _advert(self) -> str:
         return self._part("aside", "advert", self._other(0, 16) + self._some(lambda: self._link(8)))
@@ -98,12 +114,15 @@ class _Page:
         return self._part("aside", "comments", inner)
 
     def _footer(self) -> str:
+        if self.layout == "flat" and self.draw.random() < 0.5:
+            return f"<p>{self._other(1, 3)}{self._repeat(lambda: self._link(2), 2, 4)}</p>"
         return self._part("footer", "footer", self._some(self._menu) + self._line(3, 20))
 
     def _part(self, tag: str, name: str, inner: str) -> str:
-        if self.layout == "tagged":
+        is_marked = tag in ("article", "main") or self.draw.random() >= self.unmarked_share
+        if is_marked and self.layout == "tagged":
             return f"<{tag}>{inner}</{tag}>"
-        return f'<div class="{name if self.layout == "named" else ""}">{inner}</div>'
+        return f'<div class="{name if is_marked and self.layout == "named" else ""}">{inner}</div>'
 
     def _line(self, fewest: int, most: int) -> str:
         return f"<p>{self._other(fewest, most)}</p>"
@@ -115,7 +134,7 @@ class _Page:
         return " ".join(["other"] * self.draw.randint(fewest, most))
 
     def _some(self, *parts) -> str:
-        return "".join(part() for part in parts if self.draw.random() < 0.6)
+        return "".join(part() for part in parts if self.draw.random() < self.clutter)
 
     def _repeat(self, part, fewest: int, most: int) -> str:
         return "".join(part() for _ in range(self.draw.randint(fewest, most)))
