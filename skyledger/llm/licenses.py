@@ -49,10 +49,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Per id: ``license``, ``licenses`` and ``matches``.
 
-    The entire text is looked up, and so is each paragraph and each line, which finds notices
-    inside other texts. ``matches`` lists ``first_line`` (from 1), ``scope`` and ``license`` of each
-    find, in the widest scope in which it is the whole content. ``licenses`` has their distinct
-    names, sorted, and ``license`` is the one of the widest match, then the first, then by name.
+    The entire text is looked up. Where it is no known licence, its paragraphs and lines count,
+    which finds notices inside other texts. ``matches`` lists ``first_line`` (from 1), ``scope``
+    and ``license`` of each find. ``licenses`` has their distinct names, sorted, and ``license`` is
+    that of the match with the widest scope, then of the first, then the first by name.
 
     ``known`` has the columns ``license`` and ``text``; it defaults to :func:`known_licenses`. A
     text that matches nothing, such as a null or empty one, has a null ``license`` and empty lists.
@@ -68,16 +68,20 @@ def scan_licenses(
     )
     side = F.broadcast(digests) if count <= _BROADCAST_DIGESTS else digests
     found = F.col("license").isNotNull()
-    widest = F.struct(F.col("scope") != "text", F.col("scope") == "line", "first_line", "license")
-    match = F.struct("first_line", "scope", "license")
+    match = F.when(found, F.struct("first_line", "scope", "license"))
+    entire = "filter(matches, m -> m.scope = 'text')"
+    by_width = "transform(matches, m -> struct(m.scope = 'line', m.first_line, m.license AS name))"
     return (
         skew_join(units, side, "digest", "left")
         .where(found | (F.col("scope") == "text"))
         .groupBy(F.col("id").alias(id_column))
-        .agg(
-            F.min(F.when(found, widest)).license.alias("license"),
-            F.sort_array(F.collect_set("license")).alias("licenses"),
-            F.sort_array(F.collect_set(F.when(found, match))).alias("matches"),
+        .agg(F.sort_array(F.collect_set(match)).alias("matches"))
+        .withColumn("matches", F.expr(f"if(size({entire}) > 0, {entire}, matches)"))
+        .select(
+            id_column,
+            F.expr(f"array_min({by_width}).name AS license"),
+            F.expr("sort_array(array_distinct(matches.license)) AS licenses"),
+            "matches",
         )
     )
 
