@@ -1,86 +1,70 @@
-"""Byte-level BPE encoding and decoding in Spark expressions.
+"""Byte-level BPE encoding and decoding by Spark's higher-order functions.
 
-A word is encoded by folding ranked merges over its bytes. The distinct words that make up most of
-a corpus are folded once, into a table of bounded size that goes to every task; a rare word is
-folded where it stands. So the texts are never shuffled, and no Python runs on the executors.
-
-Spark searches a map entry by entry. Both the merge ranks and the folded words are therefore laid
-out as hash tables: arrays of small maps.
+A word is encoded by folding ranked merges over its bytes, with the ranks in a literal map. The
+distinct words that make up most of a corpus are folded once, into a table of bounded size. An Arrow
+step cuts each text into words and looks those up; a rare word is folded where it stands. So the
+texts are never shuffled.
 """
 
 import base64
-import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.bpe_words import character_kinds, cut_words
 from skyledger.llm.expressions import clean_text, constant, let
+from skyledger.llm.words import Bags, slices
 
-# The usual split of byte-level BPE: contractions, letters, numbers, other signs and white space.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Arrow hashes the table of common words anew for each slice of texts, so slices are large.
+_SLICE_BYTES = 4 << 20
+_WORDS_PER_TASK = 1 << 16
 
-# A prime, so that pairs of ids spread evenly.
-_RANK_BUCKETS = 16381
+# A token under way is one number. From the top: the rank of its merge with the next token, its
+# place in the word, and its id. So the least number of a word is the next merge, leftmost first.
+_ID_BITS, _RANK_SHIFT = 20, 43
+_NO_ID = (1 << _ID_BITS) - 1
+_PLACE_AND_ID = (1 << _RANK_SHIFT) - 1
+# Spark searches a map entry by entry, so the rank map is cut into this prime number of small ones.
+_RANK_BUCKETS = 32749
 # A long word is folded in chunks of this many bytes, each with some tokens of the one before.
-_CHUNK_BYTES = 256
-_CARRIED_TOKENS = 8
-_WORDS_PER_TASK = 1 << 16
+_CHUNK_BYTES = 128
+_CARRIED_TOKENS = 4
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Byte pieces with their ranks, which are also their ids, and the pattern that cuts words.
-
-    The pattern's character classes follow the Unicode version of the JVM.
-    """
+    """Byte pieces with their ranks, which are also their ids."""
 
     ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self):
-        if any(bytes([byte]) not in self.ranks for byte in range(256)):
-            raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes")
+        if any(bytes([byte]) not in self.ranks for byte in range(256)) or self.size > _NO_ID:
+            raise ValueError(f"A vocabulary needs a rank for every byte, and all below {_NO_ID}")
 
     @classmethod
-    def read(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
+    def read(cls, path: str | Path) -> "Vocabulary":
         """Read a ``.tiktoken`` file: one piece in Base64 and its rank per line."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(piece): int(rank) for piece, rank in lines}, pattern)
+        return cls({base64.b64decode(piece): int(rank) for piece, rank in lines})
 
     @property
     def size(self) -> int:
         return max(self.ranks.values()) + 1
 
-    def words(self, text: Column) -> Column:
-        """The matches of the pattern."""
-        return F.regexp_extract_all(text, F.lit(f"(?U){self.pattern}"), 0)
-
-    def pieces(self) -> Column:
-        """A literal array of each id's bytes, held as strings because only those can be joined."""
-        by_id = {rank: base64.b64encode(piece).decode() for piece, rank in self.ranks.items()}
-        listed = [by_id.get(rank) for rank in range(self.size)]
-        return constant(listed, "array<binary>").cast("array<string>")
-
-    def merge_ranks(self) -> Column:
-        """A literal hash table from each pair of ids that spells a piece to that piece's rank."""
-        buckets, base = [{} for _ in range(_RANK_BUCKETS)], self.size + 1
-        for piece, rank in self.ranks.items():
-            for cut in range(1, len(piece)):
-                if piece[:cut] in self.ranks and piece[cut:] in self.ranks:
-                    pair = self.ranks[piece[:cut]] * base + self.ranks[piece[cut:]]
-                    buckets[pair % _RANK_BUCKETS][pair] = rank
-        return constant(buckets, "array<map<string,int>>").cast("array<map<bigint,int>>")
-
 
 def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
     text: str = "text",
     *,
-    common_words: int = 400_000,
-    sample_docs: int = 50_000,
+    common_words: int = 500_000,
+    sample_docs: int = 60_000,
 ) -> DataFrame:
     """Add ``token_ids``, the encoding of each whole text, without special tokens.
 
@@ -90,98 +74,116 @@ def encode(
     The ``common_words`` most frequent words of about ``sample_docs`` texts are folded in advance.
     These two bounds affect only the speed.
     """
-    tables = _literal_tables(vocabulary)
-    words = vocabulary.words(clean_text(text))
+    kinds = character_kinds()
     sample = docs.sample(min(1.0, sample_docs / max(docs.count(), 1)), seed=0)
-    buckets = (common_words + vocabulary.size) // 3
-    folded = _fold_common(sample.select(F.explode(words).alias("word")), tables, common_words)
-
-    def encode_words(known: Column, merger: _Merger) -> Column:
-        def encode_word(word: Column) -> Column:
-            return F.coalesce(known[_bucket(word, buckets)][word], merger.encode(word))
+    counts = _word_counts(sample.select(clean_text(text).alias("text")), kinds)
+    table = _fold_commonest(counts, vocabulary, common_words)
+
+    @F.arrow_udf("array<struct<rare:binary,ids:array<int>>>")
+    def look_up(texts: pa.Array) -> pa.Array:
+        cut = (cut_words(texts[part], kinds) for part in slices(texts, _SLICE_BYTES))
+        return pa.concat_arrays([_runs(words, table) for words in cut])
+
+    runs = F.col("token_ids")
+    pieces = F.zip_with(
+        encode_words(runs.rare, vocabulary),
+        runs.ids,
+        lambda folded, known: F.array(F.coalesce(folded, F.array()), known),
+    )
+    looked_up = docs.withColumn("token_ids", look_up(clean_text(text)))
+    return looked_up.withColumn("token_ids", F.flatten(F.flatten(pieces)))
 
-        return F.flatten(F.transform(words, encode_word))
 
-    # A lambda can't hold a subquery, but it can use a column, which the optimizer then inlines.
-    known = f"known_{uuid.uuid4().hex}"
-    token_ids = let(tables, lambda bound: encode_words(F.col(known), _Merger(bound)))
-    with_known = docs.withColumn(known, _as_hash_table(folded, buckets).scalar())
-    return with_known.withColumn("token_ids", token_ids).drop(known)
+def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
+    """For an array of byte strings, none empty, the ids that merging leaves; null for null."""
+    byte_ids = [*(vocabulary.ranks[bytes([byte])] for byte in range(256)), _NO_ID]
+    tables = constant(byte_ids, "array<bigint>"), _pieces(vocabulary)
+    return let(
+        _merge_ranks(vocabulary), lambda ranks: F.transform(words, _Merger(ranks, *tables).encode)
+    )
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that the ids spell. Null gives null; null and unknown ids spell nothing."""
-    return _spell(token_ids, vocabulary.pieces())
+    return _concatenate(token_ids, _pieces(vocabulary))
 
 
-def _spell(token_ids: Column, pieces: Column) -> Column:
+def _concatenate(token_ids: Column, pieces: Column) -> Column:
     return F.array_join(F.transform(token_ids, lambda no: F.get(pieces, no)), "").cast("binary")
 
 
-def _literal_tables(vocabulary: Vocabulary) -> Column:
-    byte_ids = [vocabulary.ranks[bytes([byte])] for byte in range(256)]
-    return F.struct(
-        vocabulary.merge_ranks().alias("merge_ranks"),
-        vocabulary.pieces().alias("pieces"),
-        constant(byte_ids, "array<int>").alias("byte_ids"),
-        F.array(F.lit(vocabulary.size)).alias("edge"),
-        F.lit(vocabulary.size + 1).cast("bigint").alias("pair_base"),
-    )
+def _pieces(vocabulary: Vocabulary) -> Column:
+    """A literal array of each id's bytes, held as strings because only those can be joined."""
+    by_id = {rank: base64.b64encode(piece).decode() for piece, rank in vocabulary.ranks.items()}
+    listed = [by_id.get(rank) for rank in range(vocabulary.size)]
+    return constant(listed, "array<binary>").cast("array<string>")
+
+
+def _merge_ranks(vocabulary: Vocabulary) -> Column:
+    """A literal map, in buckets, from each pair of ids that spells a piece to that piece's rank."""
+    ranks, buckets = vocabulary.ranks, [{} for _ in range(_RANK_BUCKETS)]
+    for piece, rank in ranks.items():
+        for cut in range(1, len(piece)):
+            if piece[:cut] in ranks and piece[cut:] in ranks:
+                pair = ranks[piece[:cut]] << _ID_BITS | ranks[piece[cut:]]
+                buckets[pair % _RANK_BUCKETS][pair] = rank
+    return constant(buckets, "array<map<string,bigint>>").cast("array<map<bigint,bigint>>")
 
 
 @dataclass(frozen=True)
 class _Merger:
     """The merging expressions, over one binding of the literal tables."""
 
-    tables: Column
+    ranks: Column
+    byte_ids: Column
+    pieces: Column
 
     def encode(self, word: Column) -> Column:
-        data = word.cast("binary")
-        in_chunks = F.when(F.octet_length(word) > _CHUNK_BYTES, let(data, self._fold_in_chunks))
-        return F.coalesce(in_chunks, self._fold(data))
+        in_chunks = F.when(F.length(word) > _CHUNK_BYTES, self._fold_in_chunks(word))
+        return F.coalesce(in_chunks, self._fold(word))
 
-    def _fold(self, data: Column) -> Column:
-        """Merge the pair of least rank until none is left.
+    def _fold(self, word: Column) -> Column:
+        """Merge the pair of least rank until none is left, between two edges that never merge."""
+        edge = F.lit(chr(256))
+        each_byte = F.split(F.concat(edge, F.decode(word, "ISO-8859-1"), edge), "")
 
-        The state holds the ids, between two that never merge, and the rank of each adjacent pair.
-        """
-        each_byte = F.split(F.decode(data, "ISO-8859-1"), "")
-        byte_ids = F.transform(each_byte, lambda byte: self.tables.byte_ids[F.ascii(byte)])
+        def step(tokens: Column, _: Column) -> Column:
+            least = F.array_position(tokens, F.array_min(tokens)).cast("int") - 1
+            return let(least, lambda at: F.when(at == 0, tokens).otherwise(self._merge(tokens, at)))
+
+        def ids_of(tokens: Column) -> Column:
+            ids = F.transform(tokens, lambda token: token.bitwiseAND(_NO_ID).cast("int"))
+            return F.array_remove(ids, _NO_ID)
 
         def merge_all(ids: Column) -> Column:
-            pairs = F.sequence(F.lit(1), F.size(ids) - 1)
-            ranks = F.transform(pairs, lambda at: self._rank(F.element_at(ids, at), ids[at]))
-            return F.aggregate(
-                pairs,
-                F.struct(ids.alias("ids"), ranks.alias("ranks")),
-                lambda state, _: let(
-                    F.array_position(state.ranks, F.array_min(state.ranks)).cast("int"),
-                    lambda at: F.when(at.isNull(), state).otherwise(self._merge(state, at)),
-                ),
-                lambda state: F.slice(state.ids, 2, F.size(state.ids) - 2),
-            )
-
-        return let(F.concat(self.tables.edge, byte_ids, self.tables.edge), merge_all)
-
-    def _merge(self, state: Column, at: Column) -> Column:
-        """Join the ids at the positions ``at`` and ``at + 1``, counted from 1."""
-        ids, ranks = state.ids, state.ranks
-        merged = F.element_at(ranks, at)
-        beside = F.array(self._rank(ids[at - 2], merged), self._rank(merged, ids[at + 1]))
-
-        def splice(values: Column, kept: Column, new: Column) -> Column:
-            return F.concat(F.slice(values, 1, kept), new, F.slice(values, at + 2, F.size(values)))
-
-        return F.struct(
-            splice(ids, at - 1, F.array(merged)).alias("ids"),
-            splice(ranks, at - 2, beside).alias("ranks"),
-        )
+            def token(own: Column, place: Column) -> Column:
+                placed = F.shiftleft(place.cast("bigint"), _ID_BITS).bitwiseOR(own)
+                return self._ranked(placed, own, F.get(ids, place + 1))
+
+            steps = F.array_repeat(F.lit(0), F.size(ids) - 3)
+            return F.aggregate(steps, F.transform(ids, token), step, ids_of)
+
+        return let(F.transform(each_byte, lambda byte: self.byte_ids[F.ascii(byte)]), merge_all)
+
+    def _merge(self, tokens: Column, at: Column) -> Column:
+        """Join the token at index ``at`` with the next, and rank the two pairs that this makes."""
+        merged = F.shiftright(tokens[at], _RANK_SHIFT)
+
+        def renew(token: Column, index: Column) -> Column:
+            placed = token.bitwiseAND(_PLACE_AND_ID ^ _NO_ID).bitwiseOR(merged)
+            itself = self._ranked(placed, merged, tokens[at + 2].bitwiseAND(_NO_ID))
+            left = self._ranked(token.bitwiseAND(_PLACE_AND_ID), token.bitwiseAND(_NO_ID), merged)
+            changed = F.when(index > at, token).when(index == at, itself)
+            return changed.when(index == at - 1, left).otherwise(token)
 
-    def _rank(self, left: Column, right: Column) -> Column:
-        pair = left * self.tables.pair_base + right
-        return self.tables.merge_ranks[pair % _RANK_BUCKETS][pair]
+        return F.transform(F.array_remove(tokens, tokens[at + 1]), renew)
 
-    def _fold_in_chunks(self, data: Column) -> Column:
+    def _ranked(self, token: Column, own_id: Column, next_id: Column) -> Column:
+        pair = F.shiftleft(own_id, _ID_BITS).bitwiseOR(next_id)
+        rank = F.coalesce(self.ranks[pair % _RANK_BUCKETS][pair], F.lit(_NO_ID))
+        return F.shiftleft(rank, _RANK_SHIFT).bitwiseOR(token)
+
+    def _fold_in_chunks(self, word: Column) -> Column:
         """:meth:`_fold` without its quadratic cost, or null where the chunks don't fit together.
 
         A sequence is a word's encoding exactly if each two adjacent tokens are the encoding of
@@ -192,57 +194,59 @@ class _Merger:
             def settle(ids: Column) -> Column:
                 settled = F.greatest(F.size(ids) - _CARRIED_TOKENS, F.lit(0))
                 fits = (F.size(state.done) == 0) | (F.get(state.carried, 0) == ids[0])
-                return F.struct(
-                    F.when(fits, F.concat(state.done, F.slice(ids, 1, settled))).alias("done"),
-                    F.slice(ids, settled + 1, _CARRIED_TOKENS).alias("carried"),
-                )
+                done = F.concat(state.done, F.array(F.slice(ids, 1, settled)))
+                carried = F.slice(ids, settled + 1, _CARRIED_TOKENS)
+                return F.struct(F.when(fits, done).alias("done"), carried.alias("carried"))
 
-            carried = _spell(state.carried, self.tables.pieces)
-            chunk = F.concat(carried, F.substring(data, start, _CHUNK_BYTES))
+            carried_bytes = _concatenate(state.carried, self.pieces)
+            chunk = F.concat(carried_bytes, F.substring(word, start, _CHUNK_BYTES))
             return let(self._fold(chunk), settle)
 
-        no_ids = F.array().cast("array<int>")
+        state_type = "struct<done:array<array<int>>,carried:array<int>>"
         return F.aggregate(
-            F.sequence(F.lit(1), F.length(data), F.lit(_CHUNK_BYTES)),
-            F.struct(no_ids, no_ids).cast("struct<done:array<int>,carried:array<int>>"),
+            F.sequence(F.lit(1), F.length(word), F.lit(_CHUNK_BYTES)),
+            F.struct(F.array(), F.array()).cast(state_type),
             extend,
-            lambda state: F.concat(state.done, state.carried),
+            lambda state: F.concat(F.flatten(state.done), state.carried),
         )
 
 
-def _fold_common(words: DataFrame, tables: Column, count: int) -> DataFrame:
-    """``word`` and ``ids`` of the commonest words and of all pieces, each of which is one token."""
-    pieces = (
-        words.sparkSession.range(1, numPartitions=1)
-        .select(F.posexplode(tables.pieces).alias("piece_id", "word"))
-        .where(F.is_valid_utf8("word"))
-    )
-    common = words.groupBy("word").count().orderBy(F.desc("count"), F.length("word")).limit(count)
-    distinct = (
-        common.unionByName(pieces, allowMissingColumns=True)
-        .groupBy("word")
-        .agg(F.max("piece_id").alias("piece_id"))
-        .repartition(count // _WORDS_PER_TASK + 1)
-    )
-    merged = let(tables, lambda bound: _Merger(bound).encode(F.col("word")))
-    ids = F.when(F.col("piece_id").isNull(), merged).otherwise(F.array("piece_id"))
-    fits = F.col("piece_id").isNotNull() | (F.octet_length("word") <= _CHUNK_BYTES)
-    return distinct.where(fits).select("word", ids.alias("ids"))
+def _word_counts(texts: DataFrame, kinds: np.ndarray) -> DataFrame:
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"], _SLICE_BYTES):
+                counted = cut_words(batch["text"][part], kinds).flatten().value_counts()
+                yield pa.record_batch(counted.flatten(), names=["word", "uses"])
 
-
-def _as_hash_table(folded: DataFrame, buckets: int) -> DataFrame:
-    """One row with an array of ``buckets`` maps from word to ids."""
-    entries = folded.select(
-        _bucket(F.col("word"), buckets).alias("id"), F.struct("word", "ids").alias("entry")
-    )
-    filled = (
-        entries.unionByName(folded.sparkSession.range(buckets), allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.collect_list("entry").alias("entries"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("id", "entries")))
-    return filled.agg(F.transform(in_order, lambda bucket: F.map_from_entries(bucket.entries)))
+    counted = texts.mapInArrow(count_words, "word binary, uses bigint")
+    return counted.groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
-def _bucket(word: Column, buckets: int) -> Column:
-    return F.pmod(F.hash(word), F.lit(buckets))
+def _fold_commonest(counts: DataFrame, vocabulary: Vocabulary, most: int) -> pa.Table:
+    """``word`` and ``ids`` of each piece, which is one token, and then of the commonest words."""
+    folded = (
+        counts.where(F.length("word") <= _CHUNK_BYTES)
+        .orderBy(F.desc("uses"), F.length("word"))
+        .limit(most)
+        .repartition(most // _WORDS_PER_TASK + 1)
+        .select("word", encode_words(F.array("word"), vocabulary)[0].alias("ids"))
+        .toArrow()
+    )
+    schema = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
+    pieces = [list(vocabulary.ranks), [[rank] for rank in vocabulary.ranks.values()]]
+    return pa.concat_tables([pa.table(pieces, schema), folded.cast(schema)]).combine_chunks()
+
+
+def _runs(words: pa.ListArray, table: pa.Table) -> pa.ListArray:
+    """Per text, its runs: a ``rare`` word or none, and the ``ids`` of the known words after it."""
+    found = pc.index_in(words.values, table["word"])
+    is_rare = found.is_null().to_numpy(zero_copy_only=False)
+    known = table["ids"].chunk(0).take(found)
+    text_starts = words.offsets.to_numpy()
+    run_starts = np.union1d(np.flatnonzero(is_rare), text_starts)
+
+    firsts = run_starts[:-1]
+    rare = words.values.take(pa.array(firsts, mask=~is_rare[firsts]))
+    ids = pa.ListArray.from_arrays(known.offsets.take(run_starts), known.values)
+    runs = pa.StructArray.from_arrays([rare, ids], ["rare", "ids"])
+    return Bags(firsts, np.searchsorted(run_starts, text_starts)).to_arrow(runs)

@@ -1,4 +1,4 @@
-"""Jobs over a corpus folder with the tables ``documents``, ``labels``, ``pages`` and ``embeddings``.
+"""Jobs over a folder with the tables ``documents``, ``labels``, ``pages`` and ``embeddings``.
 
 Each applies one operator, with its production settings, to a whole table.
 """
@@ -71,8 +71,10 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quantized_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every 50th embedding, with components floored to 256ths."""
     # NaN and the infinities have no floor, so they become null, which rules their vector out.
-    steps = "transform(embedding, x -> if(abs(x) < double('Infinity'), floor(256 * double(x)), NULL))"
-    vectors = read_corpus_table(spark, data_dir, "embeddings").withColumn("embedding", F.expr(steps))
+    floored = "if(abs(x) < double('Infinity'), floor(256 * double(x)), NULL)"
+    vectors = read_corpus_table(spark, data_dir, "embeddings").selectExpr(
+        "vec_id", f"transform(embedding, x -> {floored}) AS embedding"
+    )
     return exact_top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
@@ -143,7 +145,7 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return bpe.encode(docs.select("doc_id", "text"), vocabulary).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json(ids), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
         ids,
     )
