@@ -137,7 +137,8 @@ def _search_windows(placed: DataFrame, k: int, curves: int, reach: int, rows: in
 
     def tiles_within(distance: int) -> Column:
         first, last = f"greatest(at - {distance}, 0) div {rows}", f"(at + {distance}) div {rows}"
-        return F.expr(f"array_distinct(flatten(transform(places, at -> sequence({first}, {last}))))")
+        by_curve = F.expr(f"transform(places, at -> sequence({first}, {last}))")
+        return F.array_distinct(F.flatten(by_curve))
 
     asking = placed.where("asks").select("*", F.posexplode(tiles_within(reach)).alias("no", "tile"))
     stored = placed.where("NOT asks").withColumn("tile", F.explode(tiles_within(0)))

@@ -97,12 +97,12 @@ class _Element:
     tag: str
     parent: "_Element | None" = None
     names: frozenset[str] = frozenset()
-    run: "_Element | None" = None
-    start: int = 0
-    end: int = 0
     is_box: bool = True
     linked: bool = False
     unseen: bool = False
+    start: int = 0
+    end: int = 0
+    run: "_Element | None" = None
     heading: int = 0
     furniture: int = 0
     marked: int = 0
@@ -180,7 +180,7 @@ class _Reader:
         unseen = self.open[-1].unseen or bool(hidden)
         linked = self.open[-1].linked or tag == "a" and "href" in values
         is_box = not unseen and (tag not in _INLINE or apart)
-        self._push(_Element(tag, self.boxes[-1], names, is_box=is_box, linked=linked, unseen=unseen))
+        self._push(_Element(tag, self.boxes[-1], names, is_box, linked, unseen))
 
     def _push(self, element: _Element) -> None:
         if element.is_box:

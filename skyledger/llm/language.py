@@ -102,7 +102,9 @@ def fit_language_model(
     return _train(words.take(useful), labels.indices.to_numpy(), features, languages, seed)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel | None, text: str = "text"
+) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``lang_spans``, from all words of each text.
 
     ``lang_pred`` is the language with the greatest expected share of the words, the first by name

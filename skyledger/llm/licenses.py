@@ -112,7 +112,7 @@ def _digest(canonical: Column) -> Column:
 
 
 def _units(lines: Column) -> Column:
-    """``first_line``, ``scope`` and ``digest`` of the whole text, its paragraphs and their lines."""
+    """``first_line``, ``scope`` and ``digest`` of the text, its paragraphs and their lines."""
 
     def unit(first_line: Column, scope: str, canonical: Column) -> Column:
         return F.struct(
@@ -123,7 +123,8 @@ def _units(lines: Column) -> Column:
 
     def edges(step: int) -> Column:
         def is_edge(no: Column) -> Column:
-            return (lines[no - 1] != "") & (F.coalesce(F.get(lines, no - 1 + step), F.lit("")) == "")
+            beside = F.coalesce(F.get(lines, no - 1 + step), F.lit(""))
+            return (lines[no - 1] != "") & (beside == "")
 
         return F.filter(F.sequence(F.lit(1), F.size(lines)), is_edge)
 

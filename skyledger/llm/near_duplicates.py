@@ -119,7 +119,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _join_missed_groups(
     groups: DataFrame, spokes: DataFrame, sets: DataFrame, percent: int
 ) -> DataFrame:
-    """Merge the groups that are linked by two members of a bucket of which neither is its centre."""
+    """Merge the groups that two members of a bucket link, of which neither is its centre."""
     members = spokes.join(groups, "id")
     divided = (
         members.groupBy("bucket")

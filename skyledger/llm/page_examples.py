@@ -72,9 +72,8 @@ class _Page:
 
     def _insert(self) -> str:
         inside = replace(self, unmarked_share=0)
-        if self.layout in ("tagged", "named"):
-            return self.draw.choice([inside._advert, inside._form, inside._menu, inside._comments])()
-        return self._menu()
+        marked = [inside._advert, inside._form, inside._menu, inside._comments]
+        return self.draw.choice(marked)() if self.layout in ("tagged", "named") else self._menu()
 
     def _prose(self, tag: str, fewest: int, most: int, linked: float = 0) -> str:
         words = ["article"] * self.draw.randint(fewest, most)

@@ -149,9 +149,8 @@ def _permute_characters(value: Column, permute: Permute) -> Column:
     def respell(places: Column) -> Column:
         numbers = F.transform(places, lambda place: place - alphabet_at[place].start)
         permuted = permute(numbers, F.transform(places, lambda place: alphabet_at[place].size))
-        return F.zip_with(
-            places, permuted, lambda at, no: F.substring(F.lit(known), alphabet_at[at].start + no, 1)
-        )
+        new_places = F.zip_with(places, permuted, lambda place, no: alphabet_at[place].start + no)
+        return F.transform(new_places, lambda place: F.substring(F.lit(known), place, 1))
 
     characters = F.regexp_extract_all(value, F.lit(pattern), 0)
     respelled = let(F.transform(characters, lambda one: F.position(one, F.lit(known))), respell)
@@ -241,7 +240,8 @@ def _date(value: Column, permute: Permute) -> Column:
         return F.when(day.isNotNull(), F.struct(number, F.lit(layout).alias("layout")))
 
     def write_as(day: Column, layout: Column) -> Column:
-        return F.coalesce(*(F.when(layout == one, F.date_format(day, one)) for one in _DATE_FORMATS))
+        written = (F.when(layout == one, F.date_format(day, one)) for one in _DATE_FORMATS)
+        return F.coalesce(*written)
 
     def move(read: Column) -> Column:
         numbers = F.array(F.floor(read.number / _DAYS_PER_ERA), read.number % _DAYS_PER_ERA)

@@ -75,8 +75,9 @@ def fit_toxicity_model(
         .agg(F.max("label").alias("label"))
     )
     texts = docs.select(F.col(id_column).alias("id"), clean_text(text).alias("text"))
+    chosen = F.broadcast(balanced_sample(marks, max_rows, seed))
     sample, (clean, toxic) = materialize_measuring(
-        texts.join(F.broadcast(balanced_sample(marks, max_rows, seed)), "id").dropDuplicates(["id"]),
+        texts.join(chosen, "id").dropDuplicates(["id"]),
         "struct(count_if(label = 0), count_if(label = 1))",
     )
     if not clean or not toxic:
@@ -202,8 +203,8 @@ def _train(
     for epoch in range(1, _EPOCHS + 1):
         errors = (model.probabilities(bags, shares) - truth) * weights
         # The two classes' errors are opposite, so only one has to be summed.
-        summed = np.bincount(bags.items, np.repeat(errors[:, 1], bags.sizes) * shares, len(subwords))
-        by_subword = np.outer(summed, [-1, 1])
+        spread = np.repeat(errors[:, 1], bags.sizes) * shares
+        by_subword = np.outer(np.bincount(bags.items, spread, len(subwords)), [-1, 1])
         gradients = (
             by_subword @ model.layer.T + _WEIGHT_DECAY * model.embeddings / trust,
             model.embeddings.T @ by_subword + _WEIGHT_DECAY * model.layer,

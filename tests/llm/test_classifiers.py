@@ -14,6 +14,7 @@ from skyledger.llm.language import fit_language_model, identify_languages
 from skyledger.llm.sampling import balanced_sample
 from skyledger.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from skyledger.llm.words import subword_features
+from tests.brute_force import grouped
 from tests.support import final_plan, rows_of
 
 # Sentences made up for the test.
@@ -37,7 +38,8 @@ def test_subword_features_count_every_ngram_of_every_run_of_letters():
 
 def test_a_sample_is_bounded_and_keeps_rare_labels(spark):
     rows = spark.range(5000).selectExpr("id", "CASE WHEN id < 20 THEN 1 WHEN id > 99 THEN 0 END")
-    counts = dict(balanced_sample(rows.toDF("id", "label"), 200, 0).groupBy("label").count().collect())
+    sample = balanced_sample(rows.toDF("id", "label"), 200, 0)
+    counts = dict(sample.groupBy("label").count().collect())
     assert counts.keys() == {0, 1} and counts[1] >= 17 and 150 < counts[0] + counts[1] <= 200
 
 
@@ -47,7 +49,7 @@ class TestLanguages:
     def model(cls, spark):
         rows = [(1, ENGLISH, "en"), (2, GERMAN, "de"), (3, RUSSIAN, "ru"), (None, GERMAN, "de")]
         rows += [(4, None, "xx"), (5, "123", "yy"), (6, "words", None)]
-        return fit_language_model(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+        return fit_language_model(spark.createDataFrame(rows, ["doc_id", "text", "lang"]))
 
     def test_forward_backward_equals_a_sum_over_all_labellings(self):
         draw, lengths = np.random.default_rng(0), np.array([3, 0, 1, 4, 3])
@@ -60,8 +62,9 @@ class TestLanguages:
             for path, probability in zip(paths, odds / odds.sum()):
                 beliefs[at, path] += probability
                 np.add.at(moved, (path[:-1], path[1:]), probability)
-        for actual, expected in zip(forward_backward(scores, lengths, transitions), (beliefs, moved)):
-            np.testing.assert_allclose(actual, expected)
+        inferred = forward_backward(scores, lengths, transitions)
+        np.testing.assert_allclose(inferred[0], beliefs)
+        np.testing.assert_allclose(inferred[1], moved)
 
     def test_held_out_accuracy(self, spark, corpus_dir, documents):
         result = jobs.document_languages(spark, corpus_dir)
@@ -104,8 +107,10 @@ class TestToxicity:
         # Texts made up for the test: every fourth holds an insult.
         draw = np.random.default_rng(0)
         values = [" ".join(draw.choice(ENGLISH.split(), 12)) for _ in range(80)]
-        values[::4] = [f"{text} {draw.choice(['nincompoop', 'dunderhead'])}" for text in values[::4]]
-        marks = [(no, int(no % 4 == 0)) for no in range(80)] + [(80, 0), (1, None), (None, 1), (0, 1)]
+        insults = ["nincompoop", "dunderhead"]
+        values[::4] = [f"{text} {draw.choice(insults)}" for text in values[::4]]
+        marks = [(no, int(no % 4 == 0)) for no in range(80)]
+        marks += [(80, 0), (1, None), (None, 1), (0, 1)]
         return fit_toxicity_model(texts(spark, [*values, None]), cls.labels(spark, marks))
 
     def test_held_out_accuracy(self, spark, supplied):
@@ -114,14 +119,12 @@ class TestToxicity:
         rows = jobs.document_toxicity(spark, supplied("sf0.1")).collect()
         assert all(row.held_out == (crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
         assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
-        flagged = [
-            np.mean([row.predicted for row in rows if row.held_out and toxic.get(row.doc_id) == mark])
-            for mark in (0, 1)
-        ]
-        assert flagged[0] <= 0.01 and flagged[1] >= 0.9
+        flagged = grouped((toxic.get(row.doc_id), row.predicted) for row in rows if row.held_out)
+        assert np.mean(flagged[0]) <= 0.01 and np.mean(flagged[1]) >= 0.9
 
     def test_unseen_misspellings_are_caught(self, spark, model):
-        values = [f"the town was {word}" for word in ("nincompooop nincompop", "DUNDERHEADS!", "grand")]
+        endings = ("nincompooop nincompop", "DUNDERHEADS!", "grand")
+        values = [f"the town was {ending}" for ending in endings]
         assert rows_of(drop_toxic(texts(spark, values), model).select("doc_id")) == [(2,)]
 
     def test_odd_rows(self, spark, model):
@@ -129,7 +132,8 @@ class TestToxicity:
         scored = score_toxicity(texts(spark, values), model).orderBy("doc_id")
         assert scored.columns == texts(spark, []).columns
         scores = [row.toxicity for row in scored.collect()]
-        assert scores[0] == scores[1] == scores[2] < 0.5 and scores[3] == scores[4] < 0.5 < scores[5]
+        assert scores[0] == scores[1] == scores[2] < 0.5
+        assert scores[3] == scores[4] < 0.5 < scores[5]
         assert drop_toxic(texts(spark, []), model).count() == 0
 
     @pytest.mark.parametrize(("marks", "kept"), [([], 2), ([(0, 0)], 2), ([(0, 1)], 0)])

@@ -120,5 +120,6 @@ def test_a_tree_learns_a_rule_and_ignores_one_wrong_label():
     rows = np.array([[x, y] for x in range(10) for y in range(10)], float)
     labels = (rows[:, 0] > 6) & (rows[:, 1] > 2)
     labels[0] = True
-    assert grow_tree(rows, labels, "xy", 5, 2) == Split("x", 6.5, False, Split("y", 2.5, False, True))
+    rule = Split("x", 6.5, False, Split("y", 2.5, False, True))
+    assert grow_tree(rows, labels, "xy", 5, 2) == rule
     assert grow_tree(rows[:0], labels[:0], "xy", 5, 2) is True

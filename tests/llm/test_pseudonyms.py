@@ -89,13 +89,15 @@ def test_equal_values_stay_linked_across_spellings(new):
     assert digits(new["+1 (202) 555-0143"]) == "1" + digits(new["202-555-0143"])
     assert new["zoé.doe42@example.org"].upper() == new["ZOÉ.DOE42@EXAMPLE.ORG"]
     dates = (new[old] for old, kind in VALUES.items() if kind == "date")
-    assert len(set(map(datetime.strptime, dates, ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%B %d, %Y"]))) == 1
+    layouts = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%B %d, %Y"]
+    assert len(set(map(datetime.strptime, dates, layouts))) == 1
 
 
 def test_odd_rows(spark, new):
     everything, filler = " ; ".join(VALUES), "x" * 300_000 + " 7" * 100_000 + " ; "
     replaced = " ; ".join(new.values()), list(VALUES.values())
-    assert rewrite(spark, [None, "", NOT_PERSONAL, everything, everything, filler + everything]) == [
+    texts = [None, "", NOT_PERSONAL, everything, everything, filler + everything]
+    assert rewrite(spark, texts) == [
         (None, []),
         ("", []),
         (NOT_PERSONAL, []),

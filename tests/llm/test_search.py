@@ -104,7 +104,8 @@ class TestCurveSearch:
     def test_queries_far_from_all_rows_still_get_full_lists(self, spark):
         rows = [(-no, [1.0, no / 100]) for no in range(1, 9)]
         queries = [(no, [math.cos(no / 500), math.sin(no / 500)]) for no in range(3000)]
-        found = approximate_top_k(table(spark, queries), table(spark, rows), 2, curves=1, recall=0.01)
+        sides = table(spark, queries), table(spark, rows)
+        found = approximate_top_k(*sides, 2, curves=1, recall=0.01)
         assert found.count() == 2 * len(queries)
 
 
