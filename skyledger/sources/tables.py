@@ -1,6 +1,7 @@
 """The stored tables: a folder with one ``<name>.parquet`` file or directory per table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from skyledger.schemas import STORED, Schema, ddl
 
@@ -15,6 +16,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files that takes each one, however old its date.
+
+    By default a stream ignores files dated more than a week before the newest one it has seen.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,
@@ -23,8 +33,6 @@ def stream_table(
     schema: Schema | None = None,
 ) -> DataFrame:
     """A table as a stream of the Parquet files that are added to it."""
-    reader = spark.readStream.schema(ddl(schema or STORED[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, ddl(schema or STORED[name]), files_per_batch)
     # A stream refuses the path of a single file, but accepts a glob that matches one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
