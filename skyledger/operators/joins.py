@@ -1,8 +1,10 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.workspace import materialize_measuring
@@ -11,9 +13,11 @@ Keys = str | Sequence[str]
 
 # How many left rows of one key a task joins with that key's right rows.
 BLOCK_ROWS = 500
-# Hot keys are sought in this fraction of the rows, and hold at least this share of them.
-_PROBED_FRACTION = 0.002
-_HOT_SHARE = 0.02
+# Hot keys are sought in this fraction of the rows. Chance rarely shows an ordinary key so often.
+_PROBED_FRACTION = 0.005
+_LEAST_SIGHTINGS = 5
+# A key is hot if it holds more than this part of a shuffle partition, and is cut into such parts.
+_PART_OF_PARTITION = 0.25
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
@@ -64,16 +68,35 @@ def salted_join(
         raise TypeError(f"The keys {keys} must have the same types on both sides, to hash alike")
     if _will_be_broadcast(lookup):
         return skew_join(facts, lookup, keys, how)
-    key = F.xxhash64(*keys)
-    probed = (facts if probe is None else probe).sample(_PROBED_FRACTION, seed=0)
-    # The sketch returns at most 1 / _HOT_SHARE keys.
-    (hot_keys,) = probed.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()
-    salts = F.when(key.isin(hot_keys), 4 * shuffle_partitions(facts)).otherwise(1)
+    salts = parts_per_key(facts if probe is None else probe, keys)
+    if salts is None:
+        return skew_join(facts, lookup, keys, how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return skew_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """An expression for the number of parts to cut a key's rows into, or None if no key is hot.
+
+    Keys are counted in a sample. A hot one gets parts by its share, rounded up to a power of two;
+    any other gets 1. At most a few keys per shuffle partition can be hot.
+    """
+    key = F.xxhash64(*keys)
+    parts = math.ceil(shuffle_partitions(rows) / _PART_OF_PARTITION)
+    counts = rows.sample(_PROBED_FRACTION, seed=0).select(key.alias("key")).rollup("key").count()
+    # The first row is the total.
+    commonest = counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(parts + 1)
+    tiers = defaultdict(list)
+    for value, count in commonest[1:]:
+        needed = parts * count / commonest[0]["count"]
+        if needed > 1 and count >= _LEAST_SIGHTINGS:
+            tiers[2 ** math.ceil(math.log2(needed))].append(value)
+    if not tiers:
+        return None
+    return F.coalesce(*(F.when(key.isin(hot), size) for size, hot in tiers.items()), F.lit(1))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions a shuffle of ``rows`` has before small ones are merged."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

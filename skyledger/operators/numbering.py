@@ -1,8 +1,8 @@
 """Row numbers over a whole table, or within groups of any size.
 
-A window function sorts each of its groups in one task. Here the rows are cut into sorted ranges
-of about equal size instead. Each range is numbered on its own, and the few facts that cross the
-edges of ranges are added afterwards.
+A window function sorts each of its groups in one task. So a whole table or a hot group is cut into
+sorted ranges of about equal size instead. Each range is numbered on its own, and the few facts that
+cross the edges of ranges are added afterwards.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import shuffle_partitions
+from skyledger.operators.joins import parts_per_key, shuffle_partitions
 from skyledger.workspace import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
@@ -45,23 +45,46 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def number_within(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], previous: Sequence[str] = ()
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    previous: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``position``, from 1 within each group, ascending by ``order`` with nulls last.
 
     Each column named in ``previous`` also gets ``previous_<name>``: its value one position
-    earlier, null at position 1. The group columns must not be null. Each partition of the result
-    holds a few ranges of groups.
+    earlier, null at position 1. The group columns must not be null.
+
+    Ordinary groups take one shuffle, by ``cluster_by`` if that names some of the group columns.
+    Only the groups that a sample shows to be hot are cut into ranges, which gives the same numbers.
     """
-    ordering = [F.asc_nulls_last(name) for name in order]
-    in_range = Window.partitionBy(*group, "_range").orderBy(*ordering)
-    ranges = materialize(
-        rows.repartitionByRange(*group, *ordering)
+    rows = materialize(rows)
+    parts = parts_per_key(rows, group)
+    ordinary = rows if parts is None else rows.where(parts == 1)
+    numbered = _by_window(ordinary.repartition(*(cluster_by or group)), group, order, previous)
+    if parts is None:
+        return numbered
+    return numbered.union(_by_ranges(rows.where(parts > 1), group, order, previous))
+
+
+def _by_window(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], previous: Sequence[str]
+) -> DataFrame:
+    window = Window.partitionBy(*group).orderBy(*map(F.asc_nulls_last, order))
+    before = {f"previous_{name}": F.lag(name).over(window) for name in previous}
+    return rows.withColumns({"position": F.row_number().over(window).cast("bigint"), **before})
+
+
+def _by_ranges(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], previous: Sequence[str]
+) -> DataFrame:
+    in_ranges = (
+        rows.repartitionByRange(*group, *map(F.asc_nulls_last, order))
         .withColumn("_range", F.spark_partition_id())
         .repartitionById(shuffle_partitions(rows), "_range")
-        .withColumn("position", F.row_number().over(in_range).cast("bigint"))
-        .withColumns({f"previous_{name}": F.lag(name).over(in_range) for name in previous})
     )
+    ranges = materialize(_by_window(in_ranges, [*group, "_range"], order, previous))
     # At most one group continues into each range, which bounds the broadcast.
     continued = F.broadcast(_continued_groups(ranges, group, previous))
     return ranges.join(continued, ["_range", *group], "left").selectExpr(
