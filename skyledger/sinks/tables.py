@@ -3,8 +3,10 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import filesystem
@@ -12,6 +14,9 @@ from skyledger.operators.picking import latest
 from skyledger.schemas import Schema, ddl
 from skyledger.workspace import cached
 
+# Suits a table of a few gigabytes. The streams take another number for one that will be larger.
+BUCKETS = 16
+
 # Whatever the session says: overwrite all partitions, and leave a _SUCCESS file when finished.
 _WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
@@ -20,11 +25,16 @@ _WRITE_OPTIONS = {
 
 
 def _replacing(
-    rows: DataFrame, partition_by: Sequence[str], rebalance: bool = True
+    rows: DataFrame,
+    partition_by: Sequence[str],
+    rebalance: bool = True,
+    sort_by: Sequence[str] = (),
 ) -> DataFrameWriter:
     """Rebalancing gives each folder few files, yet splits an oversized one over many tasks."""
     if partition_by and rebalance:
         rows = rows.hint("rebalance", *partition_by)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     return rows.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by)
 
 
@@ -100,16 +110,22 @@ class BatchTable:
 
     A batch counts once its write has finished. Writing a number again replaces that batch, so a
     job that repeats its last step after a stop never adds rows twice.
+
+    With ``bucket_by``, rows also lie in folders ``bucket=<n>`` by the hash of those columns, and
+    are sorted by them. A table keeps the number of ``buckets`` that it was first written with.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     partition_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
+    buckets: int = BUCKETS
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as one batch."""
-        _replacing(rows.select(*self.schema), self.partition_by).parquet(self.folder(batch_id))
+        placed = self._with_bucket(rows.select(*self.schema))
+        _replacing(placed, self._folders, sort_by=self.bucket_by).parquet(self.folder(batch_id))
 
     def append_unseen(self, rows: DataFrame, batch_id: int) -> None:
         """Store each distinct row that no earlier batch holds; null equals null.
@@ -130,14 +146,14 @@ class BatchTable:
         return self.read_batches(self.batch_ids(before))
 
     def read_near(self, rows: DataFrame, before: int) -> DataFrame:
-        """Like :meth:`read`, but only from the partitions that ``rows`` would go to."""
+        """Like :meth:`read`, but only from the folders that ``rows`` would go to."""
         batch_ids = self.batch_ids(before)
-        earlier = self.read_batches(batch_ids)
-        # One value per partition folder. As constants they keep Spark from reading any other.
-        for name in self.partition_by if batch_ids else ():
-            values = [value for (value,) in rows.select(name).distinct().collect()]
-            earlier = earlier.where(F.col(name).isin(values))
-        return earlier
+        return self.read_batches(batch_ids, where=self.folders_of(rows) if batch_ids else None)
+
+    def folders_of(self, rows: DataFrame) -> Column:
+        """A filter of constants that keeps a scan to the partitions and buckets of ``rows``."""
+        touched = self._with_bucket(rows).agg(*map(F.collect_set, self._folders)).first()
+        return reduce(and_, (F.col(name).isin(at) for name, at in zip(self._folders, touched)))
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, ascending."""
@@ -145,32 +161,64 @@ class BatchTable:
         numbers = (int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
         return sorted(number for number in numbers if before is None or number < before)
 
-    def read_batches(self, batch_ids: Sequence[int], *extra_columns: str) -> DataFrame:
+    def read_batches(
+        self, batch_ids: Sequence[int], *extra_columns: str, where: Column | None = None
+    ) -> DataFrame:
         """The rows of the given batches; ``batch_id`` is available as an extra column."""
         if not batch_ids:
             columns = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.schema.items())
             return self.spark.range(1).where("false").selectExpr(*columns)
-        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        return reader.parquet(*map(self.folder, batch_ids)).select(*self.schema, *extra_columns)
+        schema = {**self.schema, "bucket": "int"} if self.bucket_by else self.schema
+        reader = self.spark.read.schema(ddl({**schema, "batch_id": "bigint"}))
+        rows = reader.option("basePath", self.path).parquet(*map(self.folder, batch_ids))
+        return (rows if where is None else rows.where(where)).select(*self.schema, *extra_columns)
 
     def folder(self, batch_id: int) -> str:
         """Where a batch lies."""
         return f"{self.path}/batch_id={batch_id}"
 
+    @property
+    def _folders(self) -> list[str]:
+        return [*self.partition_by, *(["bucket"] if self.bucket_by else [])]
+
+    @cached_property
+    def _bucket_count(self) -> int:
+        marker = f"{self.path}/_BUCKETS"
+        if not filesystem.exists(self.spark, marker):
+            filesystem.write_marker(self.spark, marker, str(self.buckets))
+        return int(filesystem.read_marker(self.spark, marker))
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        if not self.bucket_by:
+            return rows
+        keys = (F.col(name).cast(self.schema[name]) for name in self.bucket_by)
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), self._bucket_count).cast("int"))
+
 
 class KeyedTable:
-    """A table with one row per key, kept current by numbered upserts.
+    """A table with one row per key, kept current by numbered upserts, in buckets by key.
 
     Changed keys are spread over all files, so rewriting the table for each upsert would cost its
     whole size. An upsert stores only its own rows, which hide the older rows of their keys, and
     every REWRITE_EVERY-th one stores the whole table, so reads never span more batches.
+
+    Such a rewrite also removes the batches from before the previous one, which no reader or replay
+    needs any more, as far as this object wrote them. Those of earlier runs are left alone.
     """
 
     REWRITE_EVERY = 16
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        keys: Sequence[str],
+        buckets: int = BUCKETS,
+    ) -> None:
         self.keys = list(keys)
-        self._batches = BatchTable(spark, path, schema)
+        self._batches = BatchTable(spark, path, schema, bucket_by=self.keys, buckets=buckets)
+        self._written: set[int] = set()
 
     def open(self, initial_rows: DataFrame) -> None:
         """Create the table from ``initial_rows`` if it isn't there."""
@@ -183,12 +231,16 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace the keys of ``rows``. The last number may be used again."""
+        self._written.add(batch_id)
         if batch_id == 0 or batch_id % self.REWRITE_EVERY:
             self._batches.append(rows, batch_id)
             return
         with cached(rows):
             unchanged = _match_keys(self.read(before=batch_id), rows, self.keys, "anti")
             self._batches.append(unchanged.unionByName(rows), batch_id)
+        for number in [no for no in self._written if no < batch_id - self.REWRITE_EVERY]:
+            filesystem.remove(self._batches.spark, self._batches.folder(number))
+            self._written.remove(number)
 
     def accumulate(self, totals: DataFrame, batch_id: int, maxima: Sequence[str] = ()) -> None:
         """Upsert running totals: add ``totals`` to the held rows, or keep the greater ``maxima``.
@@ -204,16 +256,21 @@ class KeyedTable:
             if name not in self.keys
         ]
         with cached(totals):
-            held = _match_keys(self.read(before=batch_id), totals, self.keys, "semi")
+            held = _match_keys(self.read(batch_id, near=totals), totals, self.keys, "semi")
             self.upsert(held.unionByName(totals).groupBy(*self.keys).agg(*combined), batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before upsert number ``before``."""
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that were current before upsert number ``before``.
+
+        With ``near``, only the buckets that hold the keys of those rows are read.
+        """
+        where = None if near is None else self._batches.folders_of(near)
         batch_ids = self._batches.batch_ids(before)
         whole = [number for number in batch_ids if number % self.REWRITE_EVERY == 0][-1:]
         later = [number for number in batch_ids if not whole or number > whole[0]]
-        base = self._batches.read_batches(whole)
+        base = self._batches.read_batches(whole, where=where)
         if not later:
             return base
-        changes = latest(self._batches.read_batches(later, "batch_id"), self.keys, ["batch_id"])
+        upserted = self._batches.read_batches(later, "batch_id", where=where)
+        changes = latest(upserted, self.keys, ["batch_id"])
         return _match_keys(base, changes, self.keys, "anti").unionByName(changes.drop("batch_id"))

@@ -2,7 +2,7 @@
 
 Without a watermark, Spark's stream-stream join would hold both streams in its state for ever, with
 all tickets of a hot number in one task. Here both are kept as tables, and each batch joins its new
-rows with the part of the other side that lies within reach in time.
+rows with the part of the other side that lies within reach in time and in their numbers' buckets.
 """
 
 from functools import partial
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.joins import salted_join
 from skyledger.plans.blocks import number_as_text
 from skyledger.schemas import Schema
-from skyledger.sinks.tables import BatchTable
+from skyledger.sinks.tables import BUCKETS, BatchTable
 from skyledger.sources.tables import stream_table
 from skyledger.streaming.runner import ONCE, Pace, run_stream
 from skyledger.workspace import output_folder, run_together
@@ -70,12 +70,17 @@ def _both_streams(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 
 
 def stream_match_tickets_flights(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = ONCE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = ONCE,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Match tickets with flights by number and time, so reused numbers stop pooling tickets."""
     folder = f"{output_folder(spark, output_dir)}/ticket_matches"
-    tickets = BatchTable(spark, f"{folder}/tickets", _TICKETS, ["period"])
-    flights = BatchTable(spark, f"{folder}/flights", _FLIGHTS, ["period"])
+    layout = ["period"], ["flight_number"], buckets
+    tickets = BatchTable(spark, f"{folder}/tickets", _TICKETS, *layout)
+    flights = BatchTable(spark, f"{folder}/flights", _FLIGHTS, *layout)
     matches = BatchTable(spark, f"{folder}/matches", MATCHES)
 
     def append(rows: DataFrame, batch_id: int) -> None:
