@@ -18,10 +18,6 @@ from skyledger.sinks.tables import replace_table
 from skyledger.sources.tables import read_tables
 from skyledger.workspace import materialize, output_folder, run_together
 
-# The tickets of one flight together weigh at most this much. Otherwise the destination of a
-# placeholder number would top every list.
-_FULL_FLIGHT = 100
-
 
 def suggestions(tickets: DataFrame, flights: DataFrame, test_year: str, count: int) -> DataFrame:
     """Per passenger who flew before ``test_year``: lists ``recommended``, ``popular`` and ``new``.
@@ -77,11 +73,15 @@ def _histories(tickets: DataFrame, flights: DataFrame) -> DataFrame:
 
 
 def _damping(tickets: DataFrame, flights: DataFrame) -> DataFrame:
-    """Per destination: the share of its tickets that would fit on its flights."""
+    """Per destination: the geometric mean of its flights' tickets over their arithmetic mean.
+
+    That is 1 where all flights are equally full, large or small, and falls as a few hold most
+    tickets. Otherwise the destination of a placeholder number would top every list.
+    """
     return (
         skew_join(flights, ticket_counts(tickets), "flight_number")
         .groupBy("destination_iata")
-        .agg(F.expr(f"sum(least(ticket_count, {_FULL_FLIGHT})) / sum(ticket_count) AS damping"))
+        .agg(F.expr("exp(avg(ln(ticket_count))) / avg(ticket_count) AS damping"))
     )
 
 

@@ -162,8 +162,10 @@ def reused_flight_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def own_ticket_counts(flights: DataFrame, tickets: DataFrame) -> DataFrame:
     """Per flight number and month: the published, pooled count, and the tickets that are its own.
 
-    A ticket belongs to its number's first flight in or after the month of issue. Sales and flights
-    are merged on one monthly timeline per number, so no ticket is compared with every flight.
+    A ticket belongs to its number's first flight in or after the month of issue. Without a date,
+    or issued after all of them, it belongs to the last, so the parts add up to the pooled count.
+    Sales and flights are merged on one monthly timeline per number, so no ticket is compared with
+    every flight.
     """
     flight = ["flight_year", "flight_month", "flight_number"]
     issued = F.expr("year(issued_at) * 12L + month(issued_at) - 1 AS month_index")
@@ -171,12 +173,14 @@ def own_ticket_counts(flights: DataFrame, tickets: DataFrame) -> DataFrame:
     flown = in_calendar(numbered(flights).select(*flight).distinct())
     whole = Window.partitionBy("flight_number")
     so_far = whole.orderBy(F.asc_nulls_last("month_index"))
+    is_last = F.lead("month_index").over(so_far).isNull()
     return (
         flown.withColumn("count", F.lit(0))
         .unionByName(sales, allowMissingColumns=True)
         .withColumn("pooled_count", F.sum("count").over(whole))
         .withColumn("sold", F.sum("count").over(so_far))
         .where("flight_year IS NOT NULL")
+        .withColumn("sold", F.when(is_last, F.col("pooled_count")).otherwise(F.col("sold")))
         .withColumn("own_count", F.col("sold") - F.lag("sold", default=0).over(so_far))
         .select(*flight, "pooled_count", "own_count")
     )

@@ -1,7 +1,8 @@
 WITH owners AS (
-    SELECT ticket_seq, flight_number, min(month_no) AS month_no
+    SELECT ticket_seq, flight_number, coalesce(
+               min(month_no) FILTER (month_no >= year(issued_at) * 12 + month(issued_at)),
+               max(month_no)) AS month_no
     FROM text_tickets JOIN dated_flights USING (flight_number)
-    WHERE month_no >= year(issued_at) * 12 + month(issued_at)
     GROUP BY ticket_seq, flight_number
 )
 SELECT flight_year, flight_month, flight_number, coalesce(sold, 0) AS pooled_count,
