@@ -23,6 +23,8 @@ _HELP = {
     "output_dir": "folder for the job's tables (default: a new one under spark.checkpoint.dir)",
     "as_of": "day on which ages are stated, as YYYY-MM-DD (default: today)",
     "flight": "flight number; leading zeros don't matter",
+    "newer_dir": "output folder of the later refresh",
+    "further_fields": "keep the unknown fields of the flight files beside the usual columns",
     "strict": "stop before publishing if an aircraft file is malformed",
 }
 
@@ -57,15 +59,13 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name, default = parameter.name, parameter.default
     flag, text = f"--{name.replace('_', '-')}", _HELP.get(name, f"default: {default}")
-    if name in ("data_dir", "flight"):
+    if default is parameter.empty:
         command.add_argument(name, help=text)
     elif name == "pace":
         command.add_argument("--every", help="keep running at this interval, such as '20 minutes'")
         command.add_argument("--files-per-batch", type=int, help="most new files in one batch")
     elif name == "as_of":
         command.add_argument(flag, type=date.fromisoformat, help=text)
-    elif isinstance(default, date):
-        command.add_argument(flag, type=date.fromisoformat, default=default, help=text)
     elif isinstance(default, bool):
         command.add_argument(flag, action="store_true", help=text)
     else:

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -16,6 +16,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI, with its scheme."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of names in the absolute form of ``path``."""
     system, location = _resolve(spark, path)
@@ -34,13 +46,11 @@ def remove(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """One ``uri`` per file behind a scan, including the empty files that yield no rows."""
-    spark = scan.sparkSession
-    # The listing stays in the JVM, where DataFrame.inputFiles() would fetch it file by file.
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file that this run wrote its final name."""
+    system, location = _resolve(spark, path)
+    if not system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

@@ -5,10 +5,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The day on which the standard reports state ages, so that they can be reproduced. Every job
-# takes ``as_of`` to choose another day, where None means today.
-REPORT_DATE = date(2024, 6, 15)
-
 # The Spanish month names, January to December.
 SPANISH_MONTHS = (
     "enero",

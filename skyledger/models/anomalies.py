@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import REPORT_DATE
 from skyledger.operators.joins import skew_join
 from skyledger.plans.enrichment import enrich_stored_flights
 from skyledger.schemas import RECORDS
@@ -13,22 +12,22 @@ from skyledger.workspace import materialize
 
 # Per measure: its value, and the least spread to assume so that a uniform group flags no trifles.
 _MEASURES = {
-    "tickets": ("ln(passengerCount)", 0.1),
+    "tickets": ("log1p(coalesce(passengerCount, 0))", 0.1),
     "age": ("double(age)", 1.0),
     "distance": ("if(distance < double('inf'), sqrt(distance), NULL)", 0.5),
 }
-# An airline needs this many flights of an aircraft type to be compared with itself.
-_MIN_PEERS = 30
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
 _SHOWN = [*RECORDS["flights"], "year", "month", "aircraftType", "passengerCount", "age", "distance"]
 
 
-def score_flights(enriched: DataFrame, threshold: float) -> DataFrame:
+def score_flights(enriched: DataFrame, threshold: float, type_weight: float) -> DataFrame:
     """Each flight's robust z-scores for tickets, age and distance, and the largest as ``score``.
 
     A z-score is the distance from the peers' median, scaled by their quartiles, which outliers
-    can't inflate. Peers share airline and aircraft type, or just the type if those are too few.
+    can't inflate. Peers share airline and aircraft type. Their quartiles are averaged with those of
+    the whole type, which count as ``type_weight`` flights, so a small group leans on its type and a
+    large one on itself. A flight without tickets counts as having sold none.
     """
     measured = materialize(
         enriched.selectExpr(
@@ -39,23 +38,30 @@ def score_flights(enriched: DataFrame, threshold: float) -> DataFrame:
             "struct(aircraftType) AS type",
         )
     )
-    fleets = _quartiles(measured, "fleet").where(f"fleet_peers.flights >= {_MIN_PEERS}")
     compared = skew_join(measured, _quartiles(measured, "type"), "type")
-    compared = skew_join(compared, fleets, "fleet", "left")
+    compared = skew_join(compared, _quartiles(measured, "fleet"), "fleet")
+    quartiles = {
+        f"{name}_quartiles": F.expr(
+            f"""zip_with(fleet_peers.{name}, type_peers.{name}, (own, usual) ->
+                (own * fleet_peers.{name}_count + usual * {type_weight})
+                / (fleet_peers.{name}_count + {type_weight}))"""
+        )
+        for name in _MEASURES
+    }
     scores = {
         f"{name}_z": F.expr(
-            f"({name}_value - peers.{name}[1])"
-            f" / greatest((peers.{name}[2] - peers.{name}[0]) / {_QUARTILE_SPAN}, {least_spread})"
+            f"""({name}_value - {name}_quartiles[1]) / greatest(
+                ({name}_quartiles[2] - {name}_quartiles[0]) / {_QUARTILE_SPAN}, {least_spread})"""
         )
         for name, (_, least_spread) in _MEASURES.items()
     }
     reasons = ", ".join(f"if(abs({name}_z) > {threshold}, '{name}', NULL)" for name in _MEASURES)
     return (
-        compared.withColumn("peers", F.coalesce("fleet_peers", "type_peers"))
+        compared.withColumns(quartiles)
         .withColumns(scores)
         .selectExpr(
             *_SHOWN,
-            "peers.flights AS peer_count",
+            "fleet_peers.flights AS peer_count",
             *scores,
             f"greatest({', '.join(f'abs({name})' for name in scores)}, 0) AS score",
             f"score > {threshold} AS unusual",
@@ -66,14 +72,20 @@ def score_flights(enriched: DataFrame, threshold: float) -> DataFrame:
 
 def _quartiles(measured: DataFrame, group: str) -> DataFrame:
     quartiles = ", ".join(
-        f"percentile_approx({name}_value, array(0.25, 0.5, 0.75)) AS {name}" for name in _MEASURES
+        f"percentile_approx({name}_value, array(0.25, 0.5, 0.75)) AS {name},"
+        f" count({name}_value) AS {name}_count"
+        for name in _MEASURES
     )
     summary = F.expr(f"struct(count(*) AS flights, {quartiles}) AS {group}_peers")
     return measured.groupBy(group).agg(summary)
 
 
 def flag_unusual_flights(
-    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE, threshold: float = 3.5
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = None,
+    threshold: float = 3.5,
+    type_weight: float = 20.0,
 ) -> DataFrame:
     """Score how unusual each flight's tickets, mean age and distance are, for review."""
-    return score_flights(enrich_stored_flights(spark, data_dir, as_of), threshold)
+    return score_flights(enrich_stored_flights(spark, data_dir, as_of), threshold, type_weight)

@@ -12,7 +12,6 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import REPORT_DATE
 from skyledger.models.evaluation import SEED, report_evaluation, with_role
 from skyledger.operators.joins import skew_join
 from skyledger.plans.blocks import (
@@ -60,10 +59,7 @@ def estimate_ages(passengers: DataFrame, as_of: date | None = None) -> DataFrame
 
 
 def impute_passenger_age(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of: date | None = REPORT_DATE,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Estimate the age of passengers whose birth date is unusable, from their first name."""
     estimates = estimate_ages(read_table(spark, data_dir, "passengers"), as_of)

@@ -1,73 +1,93 @@
-"""Turn a map of text fields into typed columns, with types inferred from all of its values."""
+"""Turn a map of JSON values into typed columns, without altering any value."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rarer fields stay in the map, so files with made-up keys can't blow up the schema.
-MAX_NEW_COLUMNS = 200
-
-# Leading zeros and integers beyond 64 bits stay text: casting them would lose characters.
-_PATTERNS = {
-    "bigint": r"0|-?[1-9]\d{0,17}",
-    "double": r"-?(0|[1-9]\d*)(\.\d+([eE][+-]?\d+)?)",
-    "boolean": r"true|false",
-    "date": r"\d{4}-\d\d-\d\d",
-    "timestamp_ntz": r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?",
-}
-_WIDER = {
-    frozenset({"bigint", "double"}): "double",
-    frozenset({"date", "timestamp_ntz"}): "timestamp_ntz",
-}
-
-
-def widen(rows: DataFrame, source: str) -> DataFrame:
-    """Move the keys of the map ``source`` into typed columns. The map stays only if some can't."""
-    keys = (
-        rows.select(F.explode(source))
+from skyledger.functions.json_text import json_type, plain
+
+# The type of a field that holds arrays, objects or values of several types. Its column has the
+# values as JSON text, so "7" and 7 stay apart.
+JSON = "json"
+
+# Keys that are data rather than names, such as ids, would give a schema that Spark can't plan.
+_UNWORKABLE_COLUMNS = 50_000
+_DOUBLE_DIGITS, _DECIMAL_DIGITS = 15, 38
+
+
+def field_types(rows: DataFrame, fields: Column, mixed: str = JSON) -> dict[str, str]:
+    """For each key of the map ``fields``, by name, the narrowest type that holds all its values.
+
+    A key with arrays, objects or several types of value gets the type ``mixed``.
+    """
+    value = F.col("value")
+    digits = F.regexp_replace(value, r"[eE].*|\D", "")
+    is_double = (value.try_cast("double").cast("string") == value) | (
+        (F.length(F.btrim(digits, F.lit("0"))) <= _DOUBLE_DIGITS) & ~value.rlike(r"[eE].?\d{3}")
+    )
+    facts = {
+        "bigint": F.every(value.rlike(r"\A-?\d+\z") & value.try_cast("bigint").isNotNull()),
+        "double": F.every(is_double),
+        "decimal": F.every(~value.rlike("[a-zA-Z]")),
+        "whole": F.max(F.length(F.regexp_extract(value, r"\d+", 0))),
+        "scale": F.max(F.length(F.regexp_extract(value, r"\.(\d+)", 1))),
+    }
+    found = (
+        rows.select(F.explode(fields))
+        .withColumn("kind", json_type(value))
+        .withColumn("value", F.when(F.col("kind") == "number", value).otherwise("0"))
         .groupBy("key")
-        .agg(F.count("*").alias("uses"), F.collect_set(_type_of(F.col("value"))).alias("types"))
-        .orderBy(F.desc("uses"), "key")
-        .take(MAX_NEW_COLUMNS + 1)
+        .agg(F.collect_set("kind").alias("kinds"), *(fact.alias(n) for n, fact in facts.items()))
+        .orderBy("key")
+        .take(_UNWORKABLE_COLUMNS)
     )
-    # Spark's column names ignore case, so of two spellings only the commoner gets a column.
-    taken, moved = {"", *(name.lower() for name in rows.columns)}, {}
-    for name, _, types in keys[:MAX_NEW_COLUMNS]:
-        if name.lower() not in taken:
-            taken.add(name.lower())
-            moved[name] = F.col(source)[name].cast(_common_type(types))
-    wide = rows.select("*", *(value.alias(name) for name, value in moved.items()))
-    if len(moved) == len(keys):
-        return wide.drop(source)
-    return wide.withColumn(source, F.map_filter(source, lambda name, _: ~name.isin(list(moved))))
+    if len(found) == _UNWORKABLE_COLUMNS:
+        raise ValueError(f"The records have {len(found)} or more field names, too many for columns")
+
+    def narrowest(field) -> str:
+        kind = "+".join(field.kinds) or "string"
+        if kind != "number":
+            return kind if kind in ("string", "boolean") else mixed
+        if field.bigint or field.double:
+            return "bigint" if field.bigint else "double"
+        precision = field.whole + field.scale
+        fits = field.decimal and precision <= _DECIMAL_DIGITS
+        return f"decimal({precision},{field.scale})" if fits else JSON
+
+    return {field.key: narrowest(field) for field in found}
+
+
+def widen(rows: DataFrame, source: str, types: Mapping[str, str] | None = None) -> DataFrame:
+    """Replace the map ``source`` by a column for each of ``types``, by default those of its keys.
+
+    Column names ignore case. A field whose name is taken gets the first free one of ``<name>_2``,
+    ``<name>_3`` and so on.
+    """
+    types = field_types(rows, F.col(source)) if types is None else types
+    taken, columns = {"", *(name.lower() for name in rows.columns)}, []
+    for name, sql_type in types.items():
+        names = (name if no == 1 else f"{name}_{no}" for no in count(1))
+        free = next(candidate for candidate in names if candidate.lower() not in taken)
+        taken.add(free.lower())
+        value = F.col(source)[name]
+        columns.append((value if sql_type == JSON else plain(value).cast(sql_type)).alias(free))
+    return rows.select("*", *columns).drop(source)
 
 
 def union_widened(tables: Sequence[DataFrame]) -> DataFrame:
-    """Stack tables by column name. Missing columns are null; differing types take a common one."""
+    """Stack tables by column name. Missing columns are null; those that differ in type are text."""
     types = defaultdict(set)
     for rows in tables:
         for name, sql_type in rows.dtypes:
             types[name.lower()].add(sql_type)
 
     def aligned(name: str) -> Column:
-        quoted = "`{}`".format(name.replace("`", "``"))
-        return F.col(quoted).cast(_common_type(types[name.lower()])).alias(name)
+        column = F.col("`{}`".format(name.replace("`", "``")))
+        return column if len(types[name.lower()]) == 1 else column.cast("string").alias(name)
 
     stack = partial(DataFrame.unionByName, allowMissingColumns=True)
     return reduce(stack, (rows.select(*map(aligned, rows.columns)) for rows in tables))
-
-
-def _type_of(value: Column) -> Column:
-    sql_type = F.when(value.isNull(), None)
-    for candidate, pattern in _PATTERNS.items():
-        fits = value.rlike(rf"\A({pattern})\z") & value.try_cast(candidate).isNotNull()
-        sql_type = sql_type.when(fits, candidate)
-    return sql_type.otherwise("string")
-
-
-def _common_type(types: Iterable[str]) -> str:
-    distinct = frozenset(types)
-    return min(distinct) if len(distinct) == 1 else _WIDER.get(distinct, "string")

@@ -1,7 +1,7 @@
 """Checks to run on a delivery before it is published or merged."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from skyledger.operators.joins import skew_join, with_suffix
 from skyledger.operators.picking import latest
 from skyledger.plans.blocks import current_airports
-from skyledger.plans.publishing import load_feeds
 from skyledger.schemas import RECORDS
+from skyledger.sinks.quarantine import quarantine
 from skyledger.sinks.tables import replace_table
 from skyledger.sources.delivery import open_delivery
 from skyledger.sources.entries import LOADED, loaded
-from skyledger.sources.feeds import FEEDS, KEY_FIELDS, read_feed, stored_records
+from skyledger.sources.feeds import FEEDS, KEY_FIELDS, read_feed, read_whole_feed, stored_records
 from skyledger.sources.tables import read_tables
-from skyledger.workspace import materialize, output_folder
+from skyledger.workspace import materialize, output_folder, run_together
 
 # Coordinates that are at most this many degrees apart count as unchanged.
 COORDINATE_TOLERANCE = 1e-9
@@ -43,8 +43,14 @@ def _audit_feed(entries: DataFrame, feed: str) -> DataFrame:
 
 def audit_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Account for every delivered file and line, and quarantine those that would be lost."""
-    delivery = open_delivery(spark, data_dir)
-    return audit(load_feeds(delivery, FEEDS, output_folder(spark, output_dir)))
+    delivery, output_dir = open_delivery(spark, data_dir), output_folder(spark, output_dir)
+
+    def load(feed: str) -> DataFrame:
+        entries = materialize(read_whole_feed(delivery, feed))
+        quarantine(entries, feed, output_dir)
+        return entries
+
+    return audit(dict(zip(FEEDS, run_together(spark, *(partial(load, feed) for feed in FEEDS)))))
 
 
 def xml_report(aircraft_entries: DataFrame) -> DataFrame:
@@ -68,7 +74,8 @@ def validate_aircraft_xml(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check every aircraft XML file and write a report of the malformed and incomplete ones."""
-    report = xml_report(read_feed(open_delivery(spark, data_dir), "aircrafts"))
+    entries = read_whole_feed(open_delivery(spark, data_dir), "aircrafts")
+    report = xml_report(entries.where("status != 'ignored'"))
     return replace_table(report, f"{output_folder(spark, output_dir)}/aircraft_xml_report")
 
 

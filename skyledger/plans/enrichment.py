@@ -1,11 +1,12 @@
 """The enriched flights table, and the ages and ticket statistics that go into it."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import REPORT_DATE, age_on
+from skyledger.functions.dates import age_on
 from skyledger.functions.numbers import round_half_even
 from skyledger.operators.joins import skew_join
 from skyledger.operators.numbering import number_rows, sort_rows
@@ -76,12 +77,16 @@ def with_mean_age(totals: DataFrame) -> DataFrame:
 
 
 def enrich_flights(
-    flights: DataFrame, airports: DataFrame, aircrafts: DataFrame, totals: DataFrame
+    flights: DataFrame,
+    airports: DataFrame,
+    aircrafts: DataFrame,
+    totals: DataFrame,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Each flight with its :func:`ticket_totals`, aircraft, airports and distance, as published.
 
     Whatever has no match stays null, the passenger count included. A repeated aircraft id or
-    airport code gives one row per record.
+    airport code gives one row per record. The ``carried`` columns of the flights come last.
     """
     statistics = with_mean_age(totals).select("flight_number", "ticket_count", "age")
     fleet = aircrafts.select("aircraft_id", "aircraft_name", "aircraft_type")
@@ -89,11 +94,11 @@ def enrich_flights(
     enriched = skew_join(enriched, fleet, "aircraft_id", "left")
     enriched = with_airports(enriched, airports, ["airport_name", "city", "country"])
     published = delivered_names(enriched, "flights").withColumnsRenamed(_PUBLISHED_NAMES)
-    return published.select(*ENRICHED_FLIGHTS)
+    return published.select(*ENRICHED_FLIGHTS, *carried)
 
 
 def enrich_stored_flights(
-    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Compute the enriched flights from the stored tables, without writing them."""
     flights, airports, aircrafts, passengers, tickets = read_tables(spark, data_dir, *FEEDS)
@@ -107,10 +112,7 @@ def in_listing_order(enriched: DataFrame) -> DataFrame:
 
 
 def flights_enriched(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of: date | None = REPORT_DATE,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Write every stored flight with passenger count, mean age, aircraft, airports and distance."""
     listing = in_listing_order(enrich_stored_flights(spark, data_dir, as_of))
@@ -123,17 +125,13 @@ def order_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(read_table(spark, data_dir, "flights").select(*order), order)
 
 
-def passenger_ages(
-    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
-) -> DataFrame:
+def passenger_ages(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Turn every stored passenger's Spanish birth date into a date and an age."""
     passengers = with_age(read_table(spark, data_dir, "passengers"), as_of)
     return passengers.select("passenger_seq", "passenger_id", "born", "age")
 
 
-def flight_number_stats(
-    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
-) -> DataFrame:
+def flight_number_stats(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Count the tickets of every flight number sold, and show what its mean age rests on."""
     tickets, passengers = read_tables(spark, data_dir, "tickets", "passengers")
     totals = ticket_totals(
@@ -182,10 +180,9 @@ def birthday_changes(
 
 
 def refresh_birthday_changes(
-    spark: SparkSession,
-    data_dir: str,
-    before: date = date(2025, 2, 28),
-    after: date = date(2025, 3, 1),
+    spark: SparkSession, data_dir: str, as_of: date | None = None, days: int = 1
 ) -> DataFrame:
-    """Find the flight numbers that birthdays touch between two days, so only they need updating."""
-    return birthday_changes(*read_tables(spark, data_dir, "tickets", "passengers"), before, after)
+    """Find the flight numbers that birthdays of the last days touch, so only they need updating."""
+    as_of = as_of or date.today()
+    tables = read_tables(spark, data_dir, "tickets", "passengers")
+    return birthday_changes(*tables, as_of - timedelta(days), as_of)

@@ -1,23 +1,35 @@
 """Exports beside the regular snapshots: the stored tables, and records with every field."""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import REPORT_DATE
+from skyledger.functions.json_text import json_type, plain
+from skyledger.operators.numbering import number_rows, sort_rows
 from skyledger.operators.profile import profile
 from skyledger.operators.widening import union_widened, widen
-from skyledger.plans.blocks import with_age
-from skyledger.schemas import RECORDS
-from skyledger.sinks.quarantine import quarantine
-from skyledger.sinks.snapshots import Snapshots
+from skyledger.plans.publishing import (
+    enrich_delivery,
+    feed_records,
+    load_feeds,
+    open_snapshots,
+    with_published_age,
+)
+from skyledger.schemas import LISTINGS, RECORDS, SNAPSHOTS
+from skyledger.sinks.snapshots import Snapshots, write_json_arrays
 from skyledger.sinks.tables import replace_table
+from skyledger.sources.changes import open_latest_delivery
 from skyledger.sources.delivery import open_delivery
-from skyledger.sources.feeds import DETAIL_FEEDS, delivered_names, parse_once, stored_records
+from skyledger.sources.feeds import DETAIL_FEEDS, FEEDS, delivered_names
+from skyledger.sources.records import OTHERS, Records
 from skyledger.sources.tables import read_table
-from skyledger.workspace import output_folder, run_together
+from skyledger.workspace import materialize, output_folder, run_together
+
+# The feeds whose records are published with their unknown fields, and the field that names one.
+RECORD_IDS = {"flights": "flightNumber", "passengers": "passengerID", "tickets": "passengerID"}
 
 # Stored tickets hold a real timestamp where delivered ones hold text.
 EXPORTS = {**RECORDS, "tickets": {**RECORDS["tickets"], "issuedAt": "timestamp_ntz"}}
@@ -62,35 +74,79 @@ def export_json_snapshots(
 
 def whole_records(entries: DataFrame, feed: str, as_of: date | None = None) -> DataFrame:
     """A feed's records with one typed column for every field, known or not."""
-    records = stored_records(entries, feed)
+    records = feed_records(with_published_age(entries, feed, as_of), feed)
     derived = {"flights": ["year", "month"], "passengers": ["age"]}.get(feed, [])
-    if feed == "passengers":
-        records = with_age(records, as_of)
-    known = delivered_names(records, feed).select(
-        F.lit(feed).alias("feed"), "file_path", "position", *RECORDS[feed], *derived, "otherFields"
+    known = records.rows.select(
+        F.lit(feed).alias("feed"), "file_path", "position", *RECORDS[feed], *derived, OTHERS
     )
-    return widen(known, "otherFields")
+    return widen(known, OTHERS, records.further)
 
 
 def publish_whole_records(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of: date | None = REPORT_DATE,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Publish flights, passengers and tickets with every field that their files hold.
 
     Each feed becomes a Parquet table ``whole_records/<feed>``, whose schema keeps the inferred
-    types. The result stacks the three tables, with null where a feed has no such field.
+    types. A field of nested or mixed values is JSON text. The result stacks the three tables, with
+    null where a feed has no such field.
     """
     output_dir = output_folder(spark, output_dir)
     delivery = open_delivery(spark, data_dir)
 
     def publish(feed: str) -> DataFrame:
-        entries = parse_once(delivery, feed, other_fields=True)
-        quarantine(entries, feed, output_dir)
+        entries = load_feeds(delivery, [feed], output_dir, other_fields=True)[feed]
         records = whole_records(entries, feed, as_of)
         return replace_table(records, f"{output_dir}/whole_records/{feed}")
 
-    feeds = ("flights", "passengers", "tickets")
-    return union_widened(run_together(spark, *(partial(publish, feed) for feed in feeds)))
+    return union_widened(run_together(spark, *(partial(publish, feed) for feed in RECORD_IDS)))
+
+
+def flat_records(entries: Mapping[str, DataFrame], feed: str, as_of: date) -> Records:
+    """A feed's whole records in their published order, without any field that states it."""
+    records = feed_records(with_published_age(entries[feed], feed, as_of), feed)
+    rows, order = records.rows, ["file_path", "position"]
+    if feed == "flights":
+        rows = enrich_delivery(entries, as_of, [*order, OTHERS])
+        order = ["year", "month", "flightNumber", *order]
+    further = {name: kind for name, kind in records.further.items() if name not in SNAPSHOTS[feed]}
+    return Records(sort_rows(rows, order).select(*LISTINGS[feed], OTHERS), further)
+
+
+def further_values(snapshots: Snapshots, name: str) -> DataFrame:
+    """A snapshot as read back: a row per further value, or one for a record that has none."""
+    whole = snapshots.read_whole(name, LISTINGS[name])
+    given = F.map_filter(OTHERS, lambda _, value: value.isNotNull()).alias("given")
+    records = materialize(whole.select("place", F.col(RECORD_IDS[name]).alias("record_id"), given))
+    return (
+        number_rows(records, ["place"])
+        .select("position", "record_id", F.explode_outer("given").alias("field", "value"))
+        .select(
+            F.lit(name).alias("snapshot"),
+            "position",
+            "record_id",
+            "field",
+            json_type(F.col("value")).alias("json_type"),
+            plain(F.col("value")).alias("value"),
+        )
+    )
+
+
+def exchange_flat_snapshots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = None
+) -> DataFrame:
+    """Publish flights, passengers and tickets as flat JSON arrays for other tools, and read them.
+
+    Changes that lie beside the delivery are applied first. The arrays go to ``flat/`` below the
+    output folder, which the listing jobs can read. The result has each further value as read back.
+    """
+    folder, as_of = f"{output_folder(spark, output_dir)}/flat", as_of or date.today()
+    entries = load_feeds(open_latest_delivery(spark, data_dir), FEEDS, folder, other_fields=True)
+    snapshots = open_snapshots(spark, folder)
+
+    def write(feed: str, path: str) -> None:
+        write_json_arrays(flat_records(entries, feed, as_of), path)
+
+    snapshots.publish_with({feed: partial(write, feed) for feed in RECORD_IDS})
+    reading = (partial(further_values, snapshots, name) for name in RECORD_IDS)
+    return reduce(DataFrame.union, run_together(spark, *reading))

@@ -1,74 +1,94 @@
 """What readers ask of the published snapshots: whole listings, and lookups by flight number.
 
-``data_dir`` is the output folder of a refresh. Records come in their published order, and
-passengers and tickets have a column for every field that their files held.
+``data_dir`` is the output folder of a refresh, whose Parquet entries are read. Without those, the
+JSON under ``snapshots/`` is read, also if another tool wrote it. Records come in their published
+order, with a column for every field that the snapshot holds.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators.widening import widen
 from skyledger.plans.enrichment import in_listing_order
-from skyledger.plans.lookups import flight_manifest, of_flight
-from skyledger.plans.publishing import open_snapshots
+from skyledger.plans.lookups import MANIFEST_ORDER, of_flight, seated_passengers
+from skyledger.plans.publishing import feed_records, open_snapshots, published_entries
+from skyledger.schemas import LISTINGS
+from skyledger.sinks.snapshots import rounded
 from skyledger.sources.feeds import STORED_NAMES, delivered_names
+from skyledger.sources.records import OTHERS, Records
 from skyledger.workspace import materialize
 
-_FILE_ORDER = ("file_path", "line_no", "record_no")
 
+def published_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched flights of a publication, without further fields and in no order."""
+    snapshots = open_snapshots(spark, folder)
+    if published_entries(snapshots, "flights"):
+        return snapshots.read("flights")
+    return _from_json(spark, folder, "flights").select(*LISTINGS["flights"])
 
-def list_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def list_flights(spark: SparkSession, data_dir: str, further_fields: bool = False) -> DataFrame:
     """List the published enriched flights by year, month and flight number."""
-    return in_listing_order(_published(spark, data_dir, "flights"))
+    if not further_fields:
+        return in_listing_order(published_flights(spark, data_dir))
+    return _listing(Records.of(_from_json(spark, data_dir, "flights")), "place")
 
 
 def list_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the published airports in file order."""
-    return _listing(_as_stored(spark, data_dir, "airports", "seq"), "airports", "seq")
+    return _listing(_published(spark, data_dir, "airports"), "place")
 
 
 def list_aircrafts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the published aircraft in file order."""
-    return _listing(_as_stored(spark, data_dir, "aircrafts", "seq"), "aircrafts", "seq")
+    return _listing(_published(spark, data_dir, "aircrafts"), "place")
 
 
 def list_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the published passengers, with their ages, in file order."""
-    return _listing(_as_stored(spark, data_dir, "passengers", "seq"), "passengers", "seq")
+    return _listing(_published(spark, data_dir, "passengers"), "place")
 
 
 def list_flight_tickets(spark: SparkSession, data_dir: str, flight: str) -> DataFrame:
     """List the published tickets of one flight number in file order."""
-    tickets = _as_stored(spark, data_dir, "tickets", "ticket_seq")
-    return _listing(materialize(of_flight(tickets, flight)), "tickets", "ticket_seq")
+    tickets = _published(spark, data_dir, "tickets")
+    found = delivered_names(of_flight(_as_stored(tickets, "tickets"), flight), "tickets")
+    return _listing(Records(found, tickets.further), "ticket_seq")
 
 
 def list_flight_passengers(spark: SparkSession, data_dir: str, flight: str) -> DataFrame:
     """List the published passengers of one flight number, with their seats, by surname."""
-    manifest = flight_manifest(
-        _as_stored(spark, data_dir, "tickets", "ticket_seq"),
-        _as_stored(spark, data_dir, "passengers", "passenger_seq"),
-        flight,
+    tickets, passengers = (_published(spark, data_dir, name) for name in ("tickets", "passengers"))
+    seated = seated_passengers(
+        _as_stored(tickets, "tickets"), _as_stored(passengers, "passengers"), flight
     )
-    seated = manifest.withColumnRenamed("seat_number", "seatNumber").drop("passenger_seq")
-    return _listing(seated, "passengers", "position")
-
-
-def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    snapshot = open_snapshots(spark, data_dir).read(name)
-    if snapshot is None:
+    order = F.struct(F.isnull("last_name"), *MANIFEST_ORDER)
+    found = delivered_names(seated.withColumn("passenger_seq", order), "passengers")
+    listed = found.withColumnRenamed("seat_number", "seatNumber")
+    return _listing(Records(listed, passengers.further), "passenger_seq")
+
+
+def _published(spark: SparkSession, data_dir: str, name: str) -> Records:
+    """A snapshot's whole records, with their order as the column ``place``."""
+    entries = published_entries(open_snapshots(spark, data_dir), name)
+    if entries is None:
+        return Records.of(_from_json(spark, data_dir, name))
+    rows = feed_records(entries.rows, name, entries.further).rows
+    placed = rows.select(F.struct("file_path", "position").alias("place"), "*")
+    columns = ["place", *LISTINGS[name], *([OTHERS] if entries.further else [])]
+    return Records(rounded(placed.select(*columns)), entries.further)
+
+
+def _from_json(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    whole = open_snapshots(spark, data_dir).read_whole(name, LISTINGS[name])
+    if whole is None:
         raise FileNotFoundError(f"No {name} snapshot has been published in {data_dir}")
-    return snapshot
+    return materialize(whole)
 
 
-def _as_stored(spark: SparkSession, data_dir: str, name: str, seq: str) -> DataFrame:
-    """A snapshot in the shape of a stored table, with its file order as the column ``seq``."""
-    snapshot = _published(spark, data_dir, name)
-    order = [column for column in _FILE_ORDER if column in snapshot.columns]
-    ordered = snapshot.selectExpr("*", f"struct({', '.join(order)}) AS {seq}").drop(*order)
-    return ordered.withColumnsRenamed(STORED_NAMES[name])
+def _as_stored(records: Records, name: str) -> DataFrame:
+    return records.rows.withColumnsRenamed({**STORED_NAMES[name], "place": f"{name[:-1]}_seq"})
 
 
-def _listing(rows: DataFrame, name: str, order: str) -> DataFrame:
-    records = delivered_names(rows, name)
-    whole = widen(records, "otherFields") if "otherFields" in records.columns else records
-    return whole.orderBy(order).drop(order)
+def _listing(records: Records, order: str) -> DataFrame:
+    return widen(records.rows.orderBy(order).drop(order), OTHERS, records.further)

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import REPORT_DATE
+from skyledger import filesystem
 from skyledger.functions.numbers import integer_literal, is_integer_text
-from skyledger.operators.joins import salted_join, skew_join
+from skyledger.operators.joins import estimated_bytes, salted_join, skew_join
 from skyledger.operators.numbering import number_rows, number_within
 from skyledger.plans.blocks import bookings, current_seats, join_passengers, with_age
 from skyledger.schemas import RECORDS
@@ -19,12 +19,13 @@ from skyledger.workspace import output_folder
 # The seat shown for a passenger who holds no ticket for the flight.
 NO_SEAT = "N/A"
 
-# The table of all manifests has this many folders, by the hash of the flight number.
-MANIFEST_BUCKETS = 64
+# The table of all manifests has a folder, by the hash of the flight number, for this much of the
+# stored tickets, and at least one per core.
+_BUCKET_BYTES = 64 << 20
 _MANIFEST_TABLE = "flight_manifests"
 
 # Surnames compare by code point, as written: Zapata, de Paz, Álvarez.
-_MANIFEST_ORDER = ["last_name", "passenger_seq"]
+MANIFEST_ORDER = ["last_name", "passenger_seq"]
 
 
 def of_flight(rows: DataFrame, flight: str) -> DataFrame:
@@ -37,10 +38,15 @@ def flight_tickets(tickets: DataFrame, flight: str) -> DataFrame:
     return number_rows(of_flight(tickets, flight), ["ticket_seq"])
 
 
-def flight_manifest(tickets: DataFrame, passengers: DataFrame, flight: str) -> DataFrame:
-    """One flight number's passengers, whole, with their last seat and ``position`` by surname."""
+def seated_passengers(tickets: DataFrame, passengers: DataFrame, flight: str) -> DataFrame:
+    """One flight number's passengers, whole, with the ``seat_number`` of their last ticket."""
     seats = current_seats(of_flight(tickets, flight)).select("passenger_id", "seat_number")
-    return number_rows(skew_join(passengers, seats, "passenger_id"), _MANIFEST_ORDER)
+    return skew_join(passengers, seats, "passenger_id")
+
+
+def flight_manifest(tickets: DataFrame, passengers: DataFrame, flight: str) -> DataFrame:
+    """The :func:`seated_passengers` with their ``position`` by surname."""
+    return number_rows(seated_passengers(tickets, passengers, flight), MANIFEST_ORDER)
 
 
 def with_seat(passengers: DataFrame, tickets: DataFrame, flight: str) -> DataFrame:
@@ -53,14 +59,14 @@ def with_seat(passengers: DataFrame, tickets: DataFrame, flight: str) -> DataFra
     )
 
 
-def tickets_by_flight(spark: SparkSession, data_dir: str, flight: str = "07400") -> DataFrame:
+def tickets_by_flight(spark: SparkSession, data_dir: str, flight: str) -> DataFrame:
     """Look up all tickets of one flight number, in file order."""
     found = flight_tickets(read_table(spark, data_dir, "tickets"), flight)
     return delivered_names(found, "tickets").select("position", *RECORDS["tickets"])
 
 
 def passenger_manifest(
-    spark: SparkSession, data_dir: str, flight: str = "7400", as_of: date | None = REPORT_DATE
+    spark: SparkSession, data_dir: str, flight: str, as_of: date | None = None
 ) -> DataFrame:
     """List one flight number's passengers with age and seat, by surname."""
     tickets, passengers = read_tables(spark, data_dir, "tickets", "passengers")
@@ -70,46 +76,53 @@ def passenger_manifest(
     )
 
 
-def lookup_seats(spark: SparkSession, data_dir: str, flight: str = "7400") -> DataFrame:
+def lookup_seats(spark: SparkSession, data_dir: str, flight: str) -> DataFrame:
     """Attach their seat on one flight to all passengers, with a default for the others."""
     seated = with_seat(*read_tables(spark, data_dir, "passengers", "tickets"), flight)
     return seated.select("passenger_seq", "passenger_id", "seat_number")
 
 
-def manifests(tickets: DataFrame, passengers: DataFrame, as_of: date | None = None) -> DataFrame:
+def manifests(
+    tickets: DataFrame, passengers: DataFrame, buckets: int, as_of: date | None = None
+) -> DataFrame:
     """The manifest of every flight number, clustered by ``bucket`` and then by number."""
     details = ["passenger_seq", "passenger_id", "last_name", "age"]
     seats = current_seats(tickets).select("flight_number", "passenger_id", "seat_number")
     listed = join_passengers(seats, with_age(passengers, as_of).select(*details), probe=tickets)
-    bucketed = listed.withColumn("bucket", _bucket("flight_number"))
+    bucketed = listed.withColumn("bucket", _bucket("flight_number", buckets))
     flight = ["bucket", "flight_number"]
     return (
-        number_within(bucketed, flight, _MANIFEST_ORDER)
+        number_within(bucketed, flight, MANIFEST_ORDER, cluster_by=["bucket"])
         .select(*flight, "position", *details, "seat_number")
         .sortWithinPartitions(*flight, "position")
     )
 
 
-def _bucket(flight_number: Column | str) -> Column:
-    return F.pmod(F.hash(flight_number), MANIFEST_BUCKETS)
+def _bucket(flight_number: Column | str, buckets: int) -> Column:
+    return F.pmod(F.hash(flight_number), buckets)
 
 
 def all_flight_manifests(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of: date | None = REPORT_DATE,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Write the manifest of every flight number as a table for lookups by number."""
-    rows = manifests(*read_tables(spark, data_dir, "tickets", "passengers"), as_of)
+    tickets, passengers = read_tables(spark, data_dir, "tickets", "passengers")
+    buckets = max(estimated_bytes(tickets) // _BUCKET_BYTES, spark.sparkContext.defaultParallelism)
+    rows = manifests(tickets, passengers, buckets, as_of)
     path = f"{output_folder(spark, output_dir)}/{_MANIFEST_TABLE}"
-    return replace_table(rows, path, ["bucket"], rebalance=False).drop("bucket")
+    written = replace_table(rows, path, ["bucket"], rebalance=False)
+    filesystem.write_marker(spark, f"{path}/_BUCKETS", str(buckets))
+    return written.drop("bucket")
 
 
 def list_stored_manifest(spark: SparkSession, data_dir: str, flight: str) -> DataFrame:
     """Look up one manifest in the output of all_flight_manifests, reading only its bucket."""
-    table = spark.read.parquet(f"{data_dir}/{_MANIFEST_TABLE}")
-    in_bucket = table.where(F.col("bucket") == _bucket(integer_literal(flight)))
+    path = f"{data_dir}/{_MANIFEST_TABLE}"
+    buckets = filesystem.read_marker(spark, f"{path}/_BUCKETS")
+    if buckets is None:
+        raise FileNotFoundError(f"No table of manifests has been written in {data_dir}")
+    bucket = _bucket(integer_literal(flight), int(buckets))
+    in_bucket = spark.read.parquet(path).where(F.col("bucket") == bucket)
     return of_flight(in_bucket, flight).drop("bucket").orderBy("position")
 
 
@@ -151,7 +164,7 @@ def _ticket_answers(asked: DataFrame, tickets: DataFrame) -> DataFrame:
 
 
 def _manifest_answers(asked: DataFrame, tickets: DataFrame, passengers: DataFrame) -> DataFrame:
-    place = f"struct(last_name IS NULL AS unnamed, {', '.join(_MANIFEST_ORDER)})"
+    place = f"struct(last_name IS NULL AS unnamed, {', '.join(MANIFEST_ORDER)})"
     per_id = passengers.groupBy("passenger_id").agg(
         F.expr("count(*) AS records"),
         F.expr(f"min({place}) AS first_place"),

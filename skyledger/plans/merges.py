@@ -12,7 +12,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import REPORT_DATE
 from skyledger.operators.joins import skew_join, with_suffix
 from skyledger.operators.numbering import number_within
 from skyledger.operators.picking import latest
@@ -55,6 +54,7 @@ AIRCRAFT_HISTORY: Schema = {
     "valid_to": "timestamp_ntz",
     "is_current": "boolean",
 }
+APPLIED_FILES: Schema = {"file_path": "string", "fingerprint": "bigint"}
 TICKET_STATISTICS: Schema = dict.fromkeys(
     ["flight_number", "ticket_count", "age_sum", "age_count", "added_tickets"], "bigint"
 )
@@ -219,25 +219,30 @@ def merge_aircraft_history(
 
 
 def append_tickets(
-    store: TicketStore, statistics: KeyedTable, lines: DataFrame, ages: DataFrame
+    store: TicketStore,
+    applied: BatchTable,
+    statistics: KeyedTable,
+    lines: DataFrame,
+    ages: DataFrame,
 ) -> None:
-    """Load the ticket files that aren't in the store's log yet and add them to the statistics.
+    """Load the ticket files that aren't ``applied`` yet and add them to the statistics.
 
-    The statistics are written last and decide whether a batch happened: after a stop, the same
-    batch number is written again in all tables.
+    A file is known by its path and a fingerprint of its lines, so one that reuses a name for other
+    content is a new delivery. The statistics are written last and decide whether a batch happened:
+    after a stop, the same batch number is written again in all tables.
     """
     batch_id = statistics.next_batch_id()
-    applied = store.load_log.read(before=batch_id).select("file_path")
-    store.append(parse_tickets(skew_join(lines, applied, "file_path", "anti")), batch_id)
+    line_hash = "if(line_text = '', 0, xxhash64(line_no, line_text))"
+    files = lines.groupBy("file_path").agg(F.expr(f"bit_xor({line_hash}) AS fingerprint"))
+    applied.append(files.join(applied.read(before=batch_id), list(APPLIED_FILES), "anti"), batch_id)
+    new_lines = skew_join(lines, applied.read_batches([batch_id]), "file_path", "semi")
+    store.append(materialize(parse_tickets(new_lines).drop("fieldNames")), batch_id)
     added = store.tickets.read_batches([batch_id]).withColumnsRenamed(STORED_NAMES["tickets"])
     statistics.accumulate(ticket_totals(added, ages, "count(*) AS added_tickets"), batch_id)
 
 
 def append_tickets_update_stats(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of: date | None = REPORT_DATE,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Append delivered ticket files and update the statistics of the flight numbers they touch.
 
@@ -249,7 +254,8 @@ def append_tickets_update_stats(
     statistics = KeyedTable(spark, f"{folder}/statistics", TICKET_STATISTICS, ["flight_number"])
     statistics.open(ticket_totals(tickets, ages, "0L AS added_tickets"))
     lines = open_delivery(spark, data_dir).lines("tickets")
-    append_tickets(TicketStore(spark, folder), statistics, lines, ages)
+    applied = BatchTable(spark, f"{folder}/applied_files", APPLIED_FILES)
+    append_tickets(TicketStore(spark, folder), applied, statistics, lines, ages)
     return with_mean_age(statistics.read()).select(
         "flight_number", "ticket_count", "added_tickets", "age"
     )

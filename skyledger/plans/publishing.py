@@ -1,7 +1,8 @@
 """Turn a delivery of raw files into published snapshots, one feed at a time or all at once.
 
 Below the output folder, ``snapshots/`` holds what is published, ``quarantine/<feed>`` what could
-not be loaded, and ``clean_airports/`` the repaired CSV.
+not be loaded, and ``clean_airports/`` the repaired CSV. Each JSON snapshot is switched over
+together with the feed's entries as Parquet. Lookups read those, and later changes build on them.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,24 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.csv import join_csv
-from skyledger.functions.dates import REPORT_DATE
 from skyledger.plans.blocks import with_age
 from skyledger.plans.enrichment import age_totals, enrich_flights, in_listing_order, ticket_totals
 from skyledger.schemas import RECORDS, SNAPSHOTS
 from skyledger.sinks.quarantine import quarantine
-from skyledger.sinks.snapshots import Snapshots
+from skyledger.sinks.snapshots import Snapshots, Writer, write_json, write_parquet
 from skyledger.sinks.tables import replace_table
 from skyledger.sources.airports import repair_airport_lines
 from skyledger.sources.delivery import Delivery, open_delivery
-from skyledger.sources.entries import LOST, loaded
-from skyledger.sources.feeds import (
-    DETAIL_FEEDS,
-    FEEDS,
-    delivered_names,
-    parse_feeds,
-    stored_records,
-)
-from skyledger.workspace import output_folder, run_together
+from skyledger.sources.entries import LOADED, LOST, loaded
+from skyledger.sources.feeds import FEEDS, parse_feeds, read_feed, stored_records
+from skyledger.sources.records import OTHERS, Records
+from skyledger.workspace import materialize, output_folder, run_together
 
 
 class MalformedAircraftFiles(ValueError):
@@ -41,9 +36,11 @@ def open_snapshots(spark: SparkSession, output_dir: str) -> Snapshots:
     return Snapshots(spark, f"{output_dir}/snapshots")
 
 
-def load_feeds(delivery: Delivery, feeds: Sequence[str], output_dir: str) -> dict[str, DataFrame]:
+def load_feeds(
+    delivery: Delivery, feeds: Sequence[str], output_dir: str, other_fields: bool = False
+) -> dict[str, DataFrame]:
     """Parse the feeds, quarantine what they lose, and return their entries by feed."""
-    entries = parse_feeds(delivery, feeds)
+    entries = parse_feeds(delivery, feeds, other_fields)
     run_together(delivery.spark, *_quarantining(entries, output_dir))
     return entries
 
@@ -58,23 +55,88 @@ def _require_well_formed(aircraft_entries: DataFrame) -> None:
         raise MalformedAircraftFiles(f"{count} malformed aircraft file(s), such as {example}")
 
 
-def snapshot_rows(entries: DataFrame, feed: str, as_of: date | None = None) -> DataFrame:
-    """A feed's records as they are published: with their place in the files, and with ages."""
-    records = stored_records(entries, feed)
-    if feed == "passengers":
-        records = with_age(records, as_of)
-    place = "line_no" if "line_no" in SNAPSHOTS[feed] else "record_no"
-    placed = delivered_names(records, feed).withColumnRenamed("position", place)
-    return placed.select(*SNAPSHOTS[feed])
+def parse_for_publication(delivery: Delivery, feed: str, other_fields: bool = False) -> DataFrame:
+    """A table of what a publication keeps of a feed: its records, and the input that was lost."""
+    entries = read_feed(delivery, feed, other_fields).where(f"{LOADED} OR {LOST}")
+    unpublished = [OTHERS] if feed == "aircrafts" else []
+    return materialize(entries.drop("modified_at", "fieldNames", "wrapped", *unpublished))
 
 
-def enrich_delivery(entries: Mapping[str, DataFrame], as_of: date | None = None) -> DataFrame:
-    """The enriched flights of a delivery, from the entries of its five feeds."""
+def published_entries(snapshots: Snapshots, feed: str) -> Records | None:
+    """The entries behind a feed's live snapshot, or None if no job of this module published it."""
+    return snapshots.read_parquet(f"entries/{feed}")
+
+
+def feed_records(
+    entries: DataFrame, feed: str, further: Mapping[str, str] | None = None
+) -> Records:
+    """A feed's loaded records. The types of their further fields are found, if not given."""
+    return (Records.of_csv if feed == "tickets" else Records.of)(loaded(entries), further)
+
+
+def with_published_age(entries: DataFrame, feed: str, as_of: date | None) -> DataFrame:
+    """Entries as they are published: those of passengers with their ``age`` on a day."""
+    if feed != "passengers":
+        return entries
+    aged = with_age(entries.withColumn("birth_date", F.col("birthDate")), as_of)
+    return aged.drop("birth_date", "born")
+
+
+def enrich_delivery(
+    entries: Mapping[str, DataFrame], as_of: date | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
+    """The enriched flights from the entries of five feeds, with their ``carried`` columns."""
     flights, airports, aircrafts, passengers, tickets = (
         stored_records(entries[feed], feed) for feed in FEEDS
     )
     totals = ticket_totals(tickets, age_totals(passengers, as_of))
-    return enrich_flights(flights, airports, aircrafts, totals)
+    return enrich_flights(flights, airports, aircrafts, totals, carried)
+
+
+def _writers(entries: Mapping[str, DataFrame], feed: str, as_of: date) -> dict[str, Writer]:
+    """How a feed's JSON snapshot and its Parquet entries are written."""
+    own = with_published_age(entries[feed], feed, as_of)
+    records = feed_records(own, feed)
+    others = [OTHERS] if records.further else []
+    if feed == "flights":
+        rows = in_listing_order(enrich_delivery(entries, as_of, others))
+    else:
+        place = "line_no" if "line_no" in SNAPSHOTS[feed] else "record_no"
+        rows = records.rows.withColumnRenamed("position", place).select(*SNAPSHOTS[feed], *others)
+    if feed == "tickets":
+        # A lookup then skips the files and row groups of all other flight numbers.
+        own = own.orderBy("flightNumber", "position")
+    return {
+        feed: partial(write_json, Records(rows, records.further)),
+        f"entries/{feed}": partial(write_parquet, Records(own, records.further)),
+    }
+
+
+def publish_entries(
+    spark: SparkSession,
+    entries: Mapping[str, DataFrame],
+    output_dir: str,
+    as_of: date | None = None,
+    strict: bool = False,
+) -> Snapshots:
+    """Replace the snapshots of these feeds at once, and quarantine what the feeds lost.
+
+    The flights need all five feeds. With ``strict``, malformed XML raises
+    :class:`MalformedAircraftFiles` and the earlier snapshots stay live.
+    """
+    # Fixed here, so that a run across midnight gives passengers and flights the same ages.
+    as_of = as_of or date.today()
+    snapshots = open_snapshots(spark, output_dir)
+
+    def publish() -> None:
+        if strict and "aircrafts" in entries:
+            _require_well_formed(entries["aircrafts"])
+        planning = (partial(_writers, entries, feed, as_of) for feed in entries)
+        by_feed = run_together(spark, *planning)
+        snapshots.publish_with({name: write for some in by_feed for name, write in some.items()})
+
+    run_together(spark, publish, *_quarantining(entries, output_dir))
+    return snapshots
 
 
 def write_clean_airports(lines: DataFrame, output_dir: str, split_field: str = "city") -> DataFrame:
@@ -87,55 +149,44 @@ def write_clean_airports(lines: DataFrame, output_dir: str, split_field: str = "
 
 
 def refresh(
-    delivery: Delivery, output_dir: str, as_of: date | None = None, strict: bool = False
+    delivery: Delivery,
+    output_dir: str,
+    as_of: date | None = None,
+    strict: bool = False,
+    further_fields: bool = False,
 ) -> Snapshots:
     """Rebuild all five snapshots from the delivery and switch readers over to them at once.
 
-    Everything is read again, so edits, deletions and birthdays show. With ``strict``, malformed
-    XML raises :class:`MalformedAircraftFiles` and the earlier snapshots stay live.
+    Everything is read again, once, so edits, deletions and birthdays show. With
+    ``further_fields``, the enriched flights also carry the unknown fields of the flight files.
     """
-    # Fixed here, so that a run across midnight gives passengers and flights the same ages.
-    as_of = as_of or date.today()
-    entries = parse_feeds(delivery, FEEDS)
-    snapshots = open_snapshots(delivery.spark, output_dir)
-
-    def publish() -> None:
-        if strict:
-            _require_well_formed(entries["aircrafts"])
-        tables = {feed: snapshot_rows(entries[feed], feed, as_of) for feed in DETAIL_FEEDS}
-        tables["flights"] = in_listing_order(enrich_delivery(entries, as_of))
-        run_together(
-            delivery.spark,
-            partial(snapshots.publish, tables),
-            partial(write_clean_airports, delivery.lines("airports"), output_dir),
-        )
-
-    run_together(delivery.spark, publish, *_quarantining(entries, output_dir))
+    spark = delivery.spark
+    parsing = (partial(parse_for_publication, delivery, feed, further_fields) for feed in FEEDS)
+    entries = dict(zip(FEEDS, run_together(spark, *parsing)))
+    snapshots = publish_entries(spark, entries, output_dir, as_of, strict)
+    write_clean_airports(delivery.lines("airports"), output_dir)
     return snapshots
 
 
 def publish_feed(
     delivery: Delivery, feed: str, output_dir: str, as_of: date | None = None, strict: bool = False
 ) -> DataFrame:
-    """Replace one feed's snapshot and return its records as read back from there."""
-    entries = load_feeds(delivery, [feed], output_dir)[feed]
-    if strict and feed == "aircrafts":
-        _require_well_formed(entries)
-    snapshots = open_snapshots(delivery.spark, output_dir)
-    snapshots.publish({feed: snapshot_rows(entries, feed, as_of)})
-    return snapshots.read(feed)
+    """Replace one feed's snapshot and return its known fields as read back from there."""
+    entries = {feed: parse_for_publication(delivery, feed)}
+    return publish_entries(delivery.spark, entries, output_dir, as_of, strict).read(feed)
 
 
 def refresh_snapshots(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    as_of: date | None = REPORT_DATE,
+    as_of: date | None = None,
     strict: bool = False,
+    further_fields: bool = False,
 ) -> DataFrame:
     """Read and repair all five feeds, enrich the flights and replace the published snapshots."""
-    delivery = open_delivery(spark, data_dir)
-    return refresh(delivery, output_folder(spark, output_dir), as_of, strict).read("flights")
+    delivery, output_dir = open_delivery(spark, data_dir), output_folder(spark, output_dir)
+    return refresh(delivery, output_dir, as_of, strict, further_fields).read("flights")
 
 
 def publish_airports(
@@ -155,21 +206,17 @@ def publish_aircrafts(
 
 
 def publish_passengers(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of: date | None = REPORT_DATE,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Load the passenger YAML files, add ages, publish them, and list them from the snapshot."""
     delivery = open_delivery(spark, data_dir)
-    published = publish_feed(delivery, "passengers", output_folder(spark, output_dir), as_of)
-    return published.drop("otherFields")
+    return publish_feed(delivery, "passengers", output_folder(spark, output_dir), as_of)
 
 
 def publish_tickets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load ticket CSV files with differing headers into one typed snapshot, and list it."""
     delivery = open_delivery(spark, data_dir)
-    return publish_feed(delivery, "tickets", output_folder(spark, output_dir)).drop("otherFields")
+    return publish_feed(delivery, "tickets", output_folder(spark, output_dir))
 
 
 def load_flight_files(

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import REPORT_DATE
 from skyledger.operators.joins import skew_join
 from skyledger.operators.picking import top_rows
 from skyledger.operators.unions import union_sizes
@@ -49,9 +48,7 @@ def traffic_by_route(
     return with_airports(routes, current_airports(airports)).select(*routes.columns, "distance")
 
 
-def route_traffic(
-    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
-) -> DataFrame:
+def route_traffic(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Report flights, tickets, mean passenger age and distance for every route."""
     tables = read_tables(spark, data_dir, "flights", "tickets", "passengers", "airports")
     return traffic_by_route(*tables, as_of)

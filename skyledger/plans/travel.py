@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import REPORT_DATE
 from skyledger.functions.sets import union_agg
 from skyledger.operators.joins import skew_join
 from skyledger.operators.numbering import number_within
@@ -54,7 +53,7 @@ def age_profile(
 
 
 def age_bands_by_airline(
-    spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE
+    spark: SparkSession, data_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Report the age profile of each airline's tickets per year, one column per age band."""
     return age_profile(*read_tables(spark, data_dir, "flights", "tickets", "passengers"), as_of)

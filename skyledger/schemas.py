@@ -57,6 +57,7 @@ STORED: Mapping[str, Schema] = {
 # Raw text: whole delivered files, and the lines of the airports CSV.
 FILES: Schema = {"file_path": "string", "modified_at": "timestamp_ntz", "file_text": "string"}
 LINES: Schema = {"line_no": "bigint", "line_text": "string"}
+CHANGED_FILES: Schema = {**FILES, "is_deleted": "boolean"}
 
 # The known fields of each feed's records, named as in the files.
 RECORDS: Mapping[str, Schema] = {
@@ -91,7 +92,7 @@ RECORDS: Mapping[str, Schema] = {
     },
 }
 
-# Fields beyond the known ones travel along as text.
+# Fields beyond the known ones travel along as text: JSON, but from a CSV the field as written.
 OTHER_FIELDS: Schema = {"otherFields": "map<string,string>"}
 
 # The published flights. Readers depend on these names: name_x is the aircraft's name, name_y and
@@ -117,7 +118,7 @@ ENRICHED_FLIGHTS: Schema = {
     "distance": "double",
 }
 
-# The published snapshots. Their leading columns keep the order of the delivered files.
+# The known fields of the published snapshots. The leading ones keep the order of the files.
 SNAPSHOTS: Mapping[str, Schema] = {
     "flights": ENRICHED_FLIGHTS,
     "airports": {"line_no": "bigint", **RECORDS["airports"]},
@@ -127,9 +128,15 @@ SNAPSHOTS: Mapping[str, Schema] = {
         "record_no": "bigint",
         **RECORDS["passengers"],
         "age": "bigint",
-        **OTHER_FIELDS,
     },
-    "tickets": {"file_path": "string", "line_no": "bigint", **RECORDS["tickets"], **OTHER_FIELDS},
+    "tickets": {"file_path": "string", "line_no": "bigint", **RECORDS["tickets"]},
+}
+
+# The known fields that readers see: records as such, without their place in the files.
+LISTINGS: Mapping[str, Schema] = {
+    **RECORDS,
+    "flights": ENRICHED_FLIGHTS,
+    "passengers": {**RECORDS["passengers"], "age": "bigint"},
 }
 
 

@@ -1,37 +1,93 @@
-"""JSON snapshots: whole tables as records with explicit nulls, replaced as one set."""
+"""JSON snapshots: whole tables as flat records with explicit nulls, replaced as one set."""
 
 import json
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import filesystem
 from skyledger.schemas import SNAPSHOTS, Schema, ddl
+from skyledger.sources.records import OTHERS, Records, read_json_records
 from skyledger.workspace import run_together
 
 # Published doubles have this many decimals.
 DECIMALS = 10
+# A reader has to hold a whole array in one task.
+RECORDS_PER_ARRAY = 20_000
 
 # By default Spark leaves out null fields and cuts timestamps to milliseconds.
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-
-def write_json(rows: DataFrame, path: str) -> None:
-    """Replace ``path`` with one JSON record per line, in the order of ``rows``."""
-    rounded = {name: F.bround(name, DECIMALS) for name, kind in rows.dtypes if kind == "double"}
-    rows.withColumns(rounded).write.options(**JSON_OPTIONS).json(path, mode="overwrite")
-
-
-def read_json(spark: SparkSession, path: str, schema: Schema) -> DataFrame | None:
-    """The records at ``path``, written as arrays or one per line; None if nothing is there."""
-    if not filesystem.exists(spark, path):
-        return None
-    openings = spark.read.text(path).select(F.regexp_extract("value", r"\S", 0).alias("opening"))
-    is_array = openings.where("opening != ''").first() == ("[",)
-    return spark.read.json(path, ddl(schema), multiLine=is_array, mode="FAILFAST")
+# Writes one part of a publication to the path it is given.
+Writer = Callable[[str], None]
+
+
+def write_json(records: Records, path: str) -> None:
+    """Replace ``path`` with one JSON record per line, in the order of the rows."""
+    if records.further:
+        _as_objects(records).write.mode("overwrite").text(path)
+    else:
+        known = rounded(records.rows.drop(OTHERS))
+        known.write.options(**JSON_OPTIONS).json(path, mode="overwrite")
+
+
+def write_json_arrays(records: Records, path: str) -> None:
+    """Replace ``path`` with files of one JSON array each, whose names keep the rows' order."""
+    size, spark = RECORDS_PER_ARRAY, records.rows.sparkSession
+
+    def bracket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = 0
+        for batch in batches:
+            lines = []
+            for text in batch["text"].to_pylist():
+                lines.append(("," if written % size else "[") + text)
+                written += 1
+                if written % size == 0:
+                    lines.append("]")
+            yield pa.record_batch({"text": pa.array(lines, pa.string())})
+        if written % size:
+            yield pa.record_batch({"text": ["]"]})
+
+    lines = _as_objects(records).mapInArrow(bracket, "text string")
+    lines.write.mode("overwrite").option("maxRecordsPerFile", size + 1).text(path)
+    for part in filesystem.glob(spark, f"{path}/part-*.txt"):
+        partition, file_no = re.search(r"part-(\d+)-[^/]*c(\d+)\.txt$", part).groups()
+        name = f"{path}/part-{partition:0>7}-{file_no:0>6}.json"
+        filesystem.rename(spark, part, name)
+        # Spark writes a file for the first partition even if that has no rows.
+        if int(partition) == 0 and filesystem.size(spark, name) == 0:
+            filesystem.write_marker(spark, name, "[]\n")
+
+
+def write_parquet(records: Records, path: str) -> None:
+    """Replace ``path`` with the rows as Parquet, beside the types of their further fields."""
+    records.rows.write.parquet(path, mode="overwrite")
+    described = {"columns": records.rows.schema.toDDL(), "further": records.further}
+    filesystem.write_marker(records.rows.sparkSession, f"{path}/_FIELDS", json.dumps(described))
+
+
+def rounded(rows: DataFrame) -> DataFrame:
+    """Rows with their doubles as they are published."""
+    doubles = (name for name, kind in rows.dtypes if kind == "double")
+    return rows.withColumns({name: F.bround(name, DECIMALS) for name in doubles})
+
+
+def _as_objects(records: Records) -> DataFrame:
+    """Each record as the ``text`` of a flat JSON object. A known field hides a further one."""
+    known = F.to_json(F.struct(*records.rows.drop(OTHERS).columns), JSON_OPTIONS)
+    further = (
+        F.concat(F.lit(f",{json.dumps(name)}:"), F.coalesce(F.col(OTHERS)[name], F.lit("null")))
+        for name in records.further
+        if name == OTHERS or name not in records.rows.columns
+    )
+    # Known fields are scalars, so the object has exactly one brace at its end.
+    text = F.concat(F.rtrim(known, F.lit("}")), *further, F.lit("}"))
+    return rounded(records.rows).select(text.alias("text"))
 
 
 @dataclass(frozen=True)
@@ -47,25 +103,47 @@ class Snapshots:
     root: str
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace these snapshots together, and leave any others as they are."""
+        """Replace these snapshots together, as JSON, and leave any others as they are."""
+        writers = {name: partial(write_json, Records.of(rows)) for name, rows in tables.items()}
+        self.publish_with(writers)
+
+    def publish_with(self, writers: Mapping[str, Writer]) -> None:
+        """Like :meth:`publish`, for snapshots in any format."""
         live = self._live_folders()
         spare = {
-            name: f"{name}/b" if live.get(name) == f"{name}/a" else f"{name}/a" for name in tables
+            name: f"{name}/b" if live.get(name) == f"{name}/a" else f"{name}/a" for name in writers
         }
-        writes = [partial(write_json, tables[name], f"{self.root}/{spare[name]}") for name in spare]
+        writes = [partial(writers[name], f"{self.root}/{spare[name]}") for name in spare]
         run_together(self.spark, *writes)
         filesystem.write_marker(self.spark, self._pointer, json.dumps(live | spare, indent=2))
 
     def read(self, name: str, schema: Schema | None = None) -> DataFrame | None:
-        """A snapshot, possibly without rows, or None if it was never published.
+        """The known fields of a snapshot of JSON lines, or None if it was never published.
 
-        One that another tool wrote is picked up from the file ``<name>.json``.
+        One that another tool wrote, in any layout, is picked up from ``<name>.json``.
         """
         schema = schema or SNAPSHOTS[name]
+        if folder := self._live_folders().get(name):
+            return self.spark.read.json(f"{self.root}/{folder}", ddl(schema), mode="FAILFAST")
+        whole = self.read_whole(name, schema)
+        return None if whole is None else whole.select(*schema)
+
+    def read_whole(self, name: str, schema: Schema) -> DataFrame | None:
+        """Like :meth:`read`, for JSON in any layout, with ``place`` and ``otherFields``."""
+        path = f"{self.root}/{self._live_folders().get(name, f'{name}.json')}"
+        if not filesystem.exists(self.spark, path):
+            return None
+        return read_json_records(self.spark, path, schema)
+
+    def read_parquet(self, name: str) -> Records | None:
+        """What :func:`write_parquet` published under a name, or None."""
         folder = self._live_folders().get(name)
         if folder is None:
-            return read_json(self.spark, f"{self.root}/{name}.json", schema)
-        return self.spark.read.json(f"{self.root}/{folder}", ddl(schema), mode="FAILFAST")
+            return None
+        path = f"{self.root}/{folder}"
+        described = json.loads(filesystem.read_marker(self.spark, f"{path}/_FIELDS"))
+        rows = self.spark.read.schema(described["columns"]).parquet(path)
+        return Records(rows, described["further"])
 
     @property
     def _pointer(self) -> str:

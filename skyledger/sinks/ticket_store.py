@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.schemas import SNAPSHOTS, Schema
+from skyledger.schemas import OTHER_FIELDS, SNAPSHOTS, Schema
 from skyledger.sinks.quarantine import QUARANTINE, lost_entries
 from skyledger.sinks.tables import BatchTable
 from skyledger.sources.entries import LOADED, LOST, loaded
@@ -24,12 +24,13 @@ class TicketStore:
     """The accepted tickets, the rejected lines, and a log with one row per loaded file."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.tickets = BatchTable(spark, f"{folder}/tickets", SNAPSHOTS["tickets"])
+        whole_tickets = {**SNAPSHOTS["tickets"], **OTHER_FIELDS}
+        self.tickets = BatchTable(spark, f"{folder}/tickets", whole_tickets)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", QUARANTINE)
         self.load_log = BatchTable(spark, f"{folder}/load_log", LOAD_LOG)
 
     def append(self, entries: DataFrame, batch_id: int) -> None:
-        """Store the entries of some whole ticket files as one batch of all three tables."""
+        """Store a table of the entries of some whole ticket files as one batch of all three."""
         tickets = loaded(entries).withColumnRenamed("position", "line_no")
         run_together(
             entries.sparkSession,

@@ -3,17 +3,20 @@
 Both forms give the same DataFrames, so every job runs on either. Nothing here writes to them.
 """
 
+import re
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger import filesystem
 from skyledger.functions.csv import split_csv
-from skyledger.schemas import FILES, LINES, ddl
-from skyledger.sources.tables import stream_table
-from skyledger.workspace import materialize
+from skyledger.schemas import FILES, LINES, Schema, ddl
+from skyledger.sources.listing import list_files
+from skyledger.sources.tables import file_stream, stream_table
+from skyledger.workspace import Keep, materialize
 
 # Per feed: its packed table, and the file that may stand in place of a folder of its name.
 PACKED_TABLES = {
@@ -30,6 +33,8 @@ SINGLE_FILES = {
     "tickets": "tickets.csv",
 }
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# The paths of a batch of real files pass through the driver, so by default there are this many.
+_FILES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -43,20 +48,31 @@ class Delivery(ABC):
     def files(self, feed: str) -> DataFrame:
         """One row per file: ``file_path`` below the root, ``modified_at`` and ``file_text``."""
 
-    @abstractmethod
     def lines(self, feed: str) -> DataFrame:
         """One row per line of a CSV feed, with the columns of :func:`lines_of`."""
+        return lines_of(self.files(feed))
+
+    def overlooked_files(self, feed: str) -> DataFrame:
+        """The files for which Spark's scans give no row, for reports that must account for all.
+
+        They have the columns of :meth:`files`, with no text, and are either ``hidden`` or empty.
+        """
+        return self.spark.createDataFrame([], f"{ddl(FILES)}, hidden boolean").where("false")
+
+
+class ArrivingDelivery(Delivery):
+    """A delivery in a place to which files keep being added."""
 
     @abstractmethod
-    def stream_files(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of :meth:`files` as a stream that sees each new file once."""
+    def arrivals(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
+        """A stream that sees each new file of a feed once."""
 
     @abstractmethod
-    def batch_files(self, batch: DataFrame, feed: str, logged: DataFrame) -> DataFrame:
-        """A batch of that stream, ready to parse. ``logged`` has the paths reported before."""
+    def of_batch(self, batch: DataFrame, keep: Keep) -> Delivery:
+        """The delivery of just the files in one batch of that stream."""
 
 
-def open_delivery(spark: SparkSession, root: str) -> Delivery:
+def open_delivery(spark: SparkSession, root: str) -> ArrivingDelivery:
     """The delivery under ``root``: packed if it holds a packed table, else a folder tree."""
     packed = (f"{root}/{table}.parquet" for table in PACKED_TABLES.values())
     if any(filesystem.exists(spark, path) for path in packed):
@@ -74,45 +90,71 @@ def lines_of(files: DataFrame) -> DataFrame:
     )
 
 
-class PackedDelivery(Delivery):
+def dealt_out(files: DataFrame) -> DataFrame:
+    """Parsing costs far more than scanning, so a small scan of files is spread over all cores."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    is_small = files.rdd.getNumPartitions() <= 2 * cores
+    return files.repartition(cores, "file_path") if is_small else files
+
+
+def read_packed(spark: SparkSession, root: str, table: str, schema: Schema) -> DataFrame:
+    """A table of packed files or lines. Lines are those of the airports CSV."""
+    rows = spark.read.schema(ddl(schema)).parquet(f"{root}/{table}.parquet")
+    if "file_path" in schema:
+        return rows
+    return rows.selectExpr(f"'{SINGLE_FILES['airports']}' AS file_path", "*")
+
+
+@dataclass(frozen=True)
+class GivenFiles(Delivery):
+    """The files in a DataFrame, taken for those of whichever feed is asked for."""
+
+    given: DataFrame
+
+    def files(self, feed: str) -> DataFrame:
+        return self.given.select(*FILES)
+
+
+class PackedDelivery(ArrivingDelivery):
     """A table with one row per file for each feed, and one row per line for the airports."""
 
     def files(self, feed: str) -> DataFrame:
-        return self._dealt_out(self.spark.read.schema(ddl(FILES)).parquet(self._table(feed)))
+        return dealt_out(read_packed(self.spark, self.root, PACKED_TABLES[feed], FILES))
 
     def lines(self, feed: str) -> DataFrame:
-        if feed != "airports":
-            return lines_of(self.files(feed))
-        lines = self.spark.read.schema(ddl(LINES)).parquet(self._table(feed))
-        return lines.selectExpr(f"'{SINGLE_FILES[feed]}' AS file_path", "*")
+        if feed == "airports":
+            return read_packed(self.spark, self.root, PACKED_TABLES[feed], LINES)
+        return super().lines(feed)
 
-    def stream_files(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
+    def arrivals(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         return stream_table(self.spark, self.root, PACKED_TABLES[feed], files_per_batch, FILES)
 
-    def batch_files(self, batch: DataFrame, feed: str, logged: DataFrame) -> DataFrame:
-        return self._dealt_out(batch)
+    def of_batch(self, batch: DataFrame, keep: Keep) -> Delivery:
+        return GivenFiles(self.spark, self.root, dealt_out(batch))
 
-    def _dealt_out(self, files: DataFrame) -> DataFrame:
-        """Parsing costs far more than scanning, so a small scan is spread over all cores."""
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = files.rdd.getNumPartitions() <= 2 * cores
-        return files.repartition(cores, "file_path") if is_small else files
 
-    def _table(self, feed: str) -> str:
-        return f"{self.root}/{PACKED_TABLES[feed]}.parquet"
+@dataclass(frozen=True)
+class FolderDelivery(ArrivingDelivery):
+    """Real files: ``flights/YYYY/MM/``, and a folder or a single file for each other feed.
 
+    With ``only``, just those files are read. ``keep`` stores the intermediate tables.
+    """
 
-class FolderDelivery(Delivery):
-    """Real files: ``flights/YYYY/MM/``, and a folder or a single file for each other feed."""
+    only: Sequence[str] | None = None
+    keep: Keep = materialize
 
     def files(self, feed: str) -> DataFrame:
-        scan = self._scan(feed)
-        return self._decoded(scan).union(self._empty_files(scan))
+        reader = self.spark.read.schema(_BINARY_FILE)
+        return reader.load(self._paths(feed), "binaryFile", recursiveFileLookup=True).select(
+            self._below_root(F.col("_metadata.file_path")).alias("file_path"),
+            _in_utc(F.col("modificationTime")).alias("modified_at"),
+            F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
+        )
 
     def lines(self, feed: str) -> DataFrame:
         """Reads in blocks, so one huge CSV is shared by many tasks and still keeps its order."""
         scan = self.spark.read.text(self._paths(feed), lineSep="\n", recursiveFileLookup=True)
-        scanned = materialize(
+        scanned = self.keep(
             scan.selectExpr(
                 "_metadata.file_path AS uri",
                 "_metadata.file_block_start AS block",
@@ -123,7 +165,7 @@ class FolderDelivery(Delivery):
         )
         in_file = Window.partitionBy("uri").orderBy("block")
         lines_before = F.sum("line_count").over(in_file) - F.col("line_count")
-        blocks = materialize(
+        blocks = self.keep(
             scanned.groupBy("uri", "block", "modified")
             .agg(
                 F.count("*").alias("line_count"),
@@ -140,48 +182,44 @@ class FolderDelivery(Delivery):
             )
             .withColumn("header", split_csv(F.col("header")))
         )
-        lines = scanned.join(blocks, ["uri", "block"]).selectExpr(
+        return scanned.join(blocks, ["uri", "block"]).selectExpr(
             "file_path", "modified_at", "header", "slot + shift AS line_no", "line_text"
         )
-        return lines.union(lines_of(self._empty_files(self._scan(feed))))
-
-    def stream_files(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # By default a stream ignores files dated more than a week before the newest one.
-        reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
-        return self._decoded(reader.load(f"{self.root}/{feed}"))
-
-    def batch_files(self, batch: DataFrame, feed: str, logged: DataFrame) -> DataFrame:
-        return batch.union(self._empty_files(self._scan(feed)).join(logged, "file_path", "anti"))
-
-    def _scan(self, feed: str) -> DataFrame:
-        return self.spark.read.load(self._paths(feed), "binaryFile", recursiveFileLookup=True)
-
-    def _empty_files(self, scan: DataFrame) -> DataFrame:
-        """Spark lists files of zero bytes but gives no rows for them, yet reports count them."""
-        return (
-            filesystem.listed_files(scan)
-            .select(self._below_root(F.col("uri")).alias("file_path"))
-            .join(self._decoded(scan), "file_path", "anti")
-            .withColumns({"modified_at": F.lit(None).cast("timestamp_ntz"), "file_text": F.lit("")})
-        )
+
+    def overlooked_files(self, feed: str) -> DataFrame:
+        listed = list_files(self.spark, self.root, self._names(feed))
+        return listed.selectExpr(
+            "file_path",
+            "modified_at",
+            "'' AS file_text",
+            "file_path RLIKE '(^|/)([.]|_[^/=]*(/|$))' AS hidden",
+        ).where("hidden OR size = 0")
+
+    def arrivals(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
+        """The stream only finds the paths. The files are read as by any other job."""
+        reader = file_stream(self.spark, _BINARY_FILE, files_per_batch or _FILES_PER_BATCH)
+        places = f"{self.root}/{{{','.join(self._names(feed))}}}"
+        return reader.load(places, "binaryFile", recursiveFileLookup=True).select("path")
+
+    def of_batch(self, batch: DataFrame, keep: Keep) -> Delivery:
+        # Spark's readers take a path for a glob pattern.
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in batch.collect()]
+        if not paths:
+            return GivenFiles(self.spark, self.root, self.spark.createDataFrame([], ddl(FILES)))
+        return replace(self, only=paths, keep=keep)
+
+    def _names(self, feed: str) -> list[str]:
+        return [name for name in (feed, SINGLE_FILES.get(feed)) if name]
 
     def _paths(self, feed: str) -> list[str]:
-        candidates = [f"{self.root}/{name}" for name in (feed, SINGLE_FILES.get(feed)) if name]
+        if self.only:
+            return list(self.only)
+        candidates = [f"{self.root}/{name}" for name in self._names(feed)]
         paths = [path for path in candidates if filesystem.exists(self.spark, path)]
         if not paths:
             raise FileNotFoundError(f"The delivery has no {' or '.join(candidates)}")
         return paths
 
-    def _decoded(self, scan: DataFrame) -> DataFrame:
-        return scan.select(
-            self._below_root(F.col("_metadata.file_path")).alias("file_path"),
-            _in_utc(F.col("modificationTime")).alias("modified_at"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
-        )
-
     def _below_root(self, uri: Column) -> Column:
         root = rf"\A[^:]+:(//[^/]*)?(/[^/]+){{{filesystem.depth(self.spark, self.root)}}}/"
         # url_decode would take a plus sign for a space.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.sources.aircrafts import parse_aircrafts
 from skyledger.sources.airports import parse_airports
-from skyledger.sources.delivery import Delivery
+from skyledger.sources.delivery import Delivery, GivenFiles
 from skyledger.sources.entries import loaded
 from skyledger.sources.flights import parse_flights
 from skyledger.sources.passengers import parse_passengers
@@ -17,7 +17,6 @@ from skyledger.workspace import materialize, run_together
 # The feeds that flights are enriched from, and all feeds. The stored tables have the same names.
 DETAIL_FEEDS = ("airports", "aircrafts", "passengers", "tickets")
 FEEDS = ("flights", *DETAIL_FEEDS)
-CSV_FEEDS = ("airports", "tickets")
 
 # Per feed, the field without which a record can't be joined to anything.
 KEY_FIELDS = {
@@ -84,18 +83,27 @@ def read_feed(delivery: Delivery, feed: str, other_fields: bool = False) -> Data
     raise ValueError(f"Unknown feed {feed!r}; expected one of {FEEDS}")
 
 
-def parse_once(delivery: Delivery, feed: str, other_fields: bool = False) -> DataFrame:
-    """Like :func:`read_feed`, for a job that reads the entries several times.
+def read_whole_feed(delivery: Delivery, feed: str) -> DataFrame:
+    """:func:`read_feed` for reports: also the empty files, and the hidden ones as ``ignored``."""
+    entries = read_feed(delivery, feed)
+    if feed == "airports":
+        return entries
+    overlooked = delivery.overlooked_files(feed)
+    empty = GivenFiles(delivery.spark, delivery.root, overlooked.where("NOT hidden"))
+    hidden = overlooked.where("hidden").selectExpr("file_path", "'ignored' AS status")
+    return entries.union(read_feed(empty, feed)).unionByName(hidden, allowMissingColumns=True)
+
 
-    JSON, XML and YAML are parsed into a table. Splitting CSV lines again costs less than that.
-    """
-    entries = read_feed(delivery, feed, other_fields)
-    return entries if feed in CSV_FEEDS else materialize(entries)
+def parse_once(delivery: Delivery, feed: str, other_fields: bool = False) -> DataFrame:
+    """Like :func:`read_feed`, but parsed into a table, for a job that reads it several times."""
+    return materialize(read_feed(delivery, feed, other_fields).drop("fieldNames"))
 
 
-def parse_feeds(delivery: Delivery, feeds: Sequence[str]) -> dict[str, DataFrame]:
+def parse_feeds(
+    delivery: Delivery, feeds: Sequence[str], other_fields: bool = False
+) -> dict[str, DataFrame]:
     """:func:`parse_once` for several feeds at the same time."""
-    parsing = (partial(parse_once, delivery, feed) for feed in feeds)
+    parsing = (partial(parse_once, delivery, feed, other_fields) for feed in feeds)
     return dict(zip(feeds, run_together(delivery.spark, *parsing)))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.evaluation import evaluated_once
+from skyledger.functions.json_text import parse_objects
 from skyledger.schemas import RECORDS, ddl
 from skyledger.sources.entries import document_entries
 
@@ -12,8 +13,10 @@ FILE_SUFFIX = "flight_data.json"
 _RECORD = f"struct<{ddl(RECORDS['flights'])}>"
 _REASON = r"""
     CASE WHEN NOT is_flight_file THEN NULL
-         WHEN parsed.reached_end AND parsed.corrupt IS NULL AND size(parsed.arrays) = 1
-              AND NOT exists(parsed.arrays[0], element -> element IS NULL) THEN NULL
+         WHEN parsed.corrupt IS NULL AND size(parsed.arrays) = 3
+              AND get(parsed.arrays[0], 0).flightNumber = seal
+              AND get(parsed.arrays[2], 0).flightNumber = seal
+              AND NOT exists(parsed.arrays[1], element -> element IS NULL) THEN NULL
          WHEN file_text RLIKE '\\A\\s*\\z' THEN 'the file is empty'
          WHEN file_text RLIKE '\\A\\s*\\[' THEN 'the array is broken or holds more than objects'
          ELSE 'the file is not a JSON array' END
@@ -30,31 +33,32 @@ def parse_flights(files: DataFrame, other_fields: bool = False) -> DataFrame:
         f"endswith(file_path, '{FILE_SUFFIX}') AS is_flight_file",
         "try_element_at(split(file_path, '/'), -3) AS year",
         "try_element_at(split(file_path, '/'), -2) AS month",
+        "md5(file_text) AS seal",
     )
     text = F.expr("if(is_flight_file, file_text, NULL)")
-    records = F.expr("if(reason IS NULL, parsed.arrays[0], NULL)")
+    records = F.expr("if(reason IS NULL, parsed.arrays[1], NULL)")
     if other_fields:
-        as_maps = F.get(_parse_arrays(text, "map<string,string>")["arrays"], 0)
-        records = F.zip_with(records, as_maps, _with_other_fields)
+        records = F.zip_with(records, parse_objects(text), _with_other_fields)
     documents = (
-        named.withColumn("parsed", evaluated_once(_parse_arrays(text, _RECORD)))
+        named.withColumn("parsed", evaluated_once(_parse_sealed(text, F.col("seal"))))
         .withColumn("reason", F.expr(_REASON))
         .withColumn("records", records)
-        .drop("parsed")
+        .drop("parsed", "seal")
     )
     status = F.expr("if(is_flight_file, status, 'ignored')")
     return document_entries(documents).withColumn("status", status).drop("is_flight_file")
 
 
-def _parse_arrays(text: Column, element_type: str) -> Column:
-    """The ``arrays`` in a text; ``reached_end`` if it holds nothing else, ``corrupt`` on errors.
+def _parse_sealed(text: Column, seal: Column) -> Column:
+    """The ``arrays`` in a text, between two that hold ``seal``; ``corrupt`` is set on errors.
 
-    from_json stops after the first value and overlooks what follows it. Inside an envelope, such
-    leftovers are a syntax error that keeps the envelope's last field from being read.
+    from_json stops after the first value and overlooks what follows it. Between the seals, such
+    leftovers are a syntax error or displace a seal. A text can't forge one, as it is its own hash.
     """
+    sealed = '[{"flightNumber":"%1$s"}]'
     return F.from_json(
-        F.concat(F.lit('{"arrays":['), text, F.lit('],"reached_end":true}')),
-        f"arrays array<array<{element_type}>>, reached_end boolean, corrupt string",
+        F.format_string(f'{{"arrays":[{sealed},%2$s,{sealed}]}}', seal, text),
+        f"arrays array<array<{_RECORD}>>, corrupt string",
         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"},
     )
 

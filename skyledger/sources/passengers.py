@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterator
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ try:
 except ImportError:
     yaml = None
 
+_KNOWN = tuple(RECORDS["passengers"])
+
 
 def parse_passengers(files: DataFrame) -> DataFrame:
     """The entries of passenger files. The safe loader reads them, so nothing is executed."""
     if yaml is None:
         raise ImportError("Reading passenger files needs PyYAML")
-    return python_entries(files, F.col("file_text"), _listed_passengers, RECORDS["passengers"])
+    return python_entries(files, F.col("file_text"), _listed_passengers, _KNOWN)
 
 
 def _safe_load(text: str) -> object:
@@ -46,10 +49,8 @@ def _listed_passengers(text: str) -> Iterator[Record]:
     if not isinstance(items, list) or not all(isinstance(item, dict) for item in items):
         raise ValueError("no list of mappings under the key passengers")
     for item in items:
-        yield {
-            "null" if name is None else _as_text(name): _as_text(value)
-            for name, value in item.items()
-        }
+        named = (("null" if key is None else _as_text(key), value) for key, value in item.items())
+        yield {name: (_as_text if name in _KNOWN else _as_json)(value) for name, value in named}
 
 
 def _as_text(value: object) -> str | None:
@@ -59,3 +60,12 @@ def _as_text(value: object) -> str | None:
     if isinstance(value, date):
         return str(value)
     return json.dumps(value, default=str, ensure_ascii=False, skipkeys=True)
+
+
+def _as_json(value: object) -> str | None:
+    """A YAML value as JSON. What JSON can't hold, such as a date or infinity, becomes a string."""
+    compact = partial(json.dumps, default=str, ensure_ascii=False, separators=(",", ":"))
+    try:
+        return None if value is None else compact(value, skipkeys=True, allow_nan=False)
+    except ValueError:
+        return compact(str(value))

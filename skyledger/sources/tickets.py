@@ -28,10 +28,10 @@ def parse_tickets(lines: DataFrame) -> DataFrame:
     values = {name: _field_named(name) for name in FIELDS}
     values["flightNumber"] = digits_to_bigint(values["flightNumber"])
     other_names = F.array_except("header", F.lit(FIELDS))
-    values["otherFields"] = F.map_from_arrays(other_names, F.transform(other_names, _field_named))
+    others = F.map_from_arrays(other_names, F.transform(other_names, _field_named))
     return (
         lines.withColumn("fields", evaluated_once(split_csv(F.col("line_text"))))
-        .withColumns({"reason": F.expr(_REASON), **values})
+        .withColumns({"reason": F.expr(_REASON), **values, "otherFields": others})
         .selectExpr(
             "file_path",
             "modified_at",
@@ -40,6 +40,7 @@ def parse_tickets(lines: DataFrame) -> DataFrame:
             "reason",
             "if(reason IS NULL, NULL, line_text) AS raw_text",
             *values,
+            "if(reason IS NULL AND line_no > 1, otherFields, NULL) AS otherFields",
             "array_distinct(header) AS fieldNames",
         )
     )

@@ -5,26 +5,25 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.functions.dates import REPORT_DATE
+from skyledger.operators.joins import skew_join
+from skyledger.plans.blocks import number_as_text
 from skyledger.plans.enrichment import age_totals, enrich_flights, ticket_totals
 from skyledger.plans.publishing import load_feeds
 from skyledger.schemas import ENRICHED_FLIGHTS
 from skyledger.sinks.quarantine import QUARANTINE, lost_entries
-from skyledger.sinks.tables import BatchTable
+from skyledger.sinks.tables import BatchTable, replace_table
 from skyledger.sinks.ticket_store import TicketStore
-from skyledger.sources.delivery import lines_of, open_delivery
-from skyledger.sources.feeds import DETAIL_FEEDS, stored_records
-from skyledger.sources.flights import parse_flights
-from skyledger.sources.tickets import parse_tickets
+from skyledger.sources.delivery import open_delivery
+from skyledger.sources.feeds import DETAIL_FEEDS, read_feed, stored_records
 from skyledger.streaming.runner import ONCE, Pace, run_stream
-from skyledger.workspace import cached, materialize, output_folder, run_together
+from skyledger.workspace import materialize, output_folder, run_together, temporary_tables
 
 
 def refresh_new_flights(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    as_of: date | None = REPORT_DATE,
+    as_of: date | None = None,
     pace: Pace = ONCE,
 ) -> DataFrame:
     """Pick up flight files as they arrive and append their enriched flights, by year and month.
@@ -37,34 +36,47 @@ def refresh_new_flights(
     delivery = open_delivery(spark, data_dir)
     others = load_feeds(delivery, DETAIL_FEEDS, folder)
     airports, aircrafts, passengers, tickets = (stored_records(others[f], f) for f in DETAIL_FEEDS)
-    totals = materialize(ticket_totals(tickets, age_totals(passengers, as_of)))
+    totals = materialize(number_as_text(ticket_totals(tickets, age_totals(passengers, as_of))))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        files = delivery.batch_files(batch, "flights", unreadable.read(before=batch_id))
-        with cached(parse_flights(files)) as entries:
+        with temporary_tables(spark) as keep:
+            entries = keep(read_feed(delivery.of_batch(batch, keep), "flights"))
             flights = stored_records(entries, "flights")
-            enriched = enrich_flights(flights, airports, aircrafts, totals)
+            # The keys of a small batch are broadcast, so the large lookups are not shuffled.
+            fleet, statistics = (
+                skew_join(lookup, flights.select(key).distinct(), key, "semi")
+                for lookup, key in ((aircrafts, "aircraft_id"), (totals, "flight_number"))
+            )
+            enriched = enrich_flights(flights, airports, fleet, statistics)
             run_together(
-                files.sparkSession,
+                spark,
                 partial(table.append, enriched, batch_id),
                 partial(unreadable.append, lost_entries(entries, "flights"), batch_id),
             )
 
-    run_stream(delivery.stream_files("flights", pace.files_per_batch), append, folder, pace)
+    run_stream(delivery.arrivals("flights", pace.files_per_batch), append, folder, pace)
     return table.read()
 
 
 def stream_ticket_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = ONCE
 ) -> DataFrame:
-    """Load ticket CSV files as they land, each exactly once, and return the log of all files."""
+    """Load ticket CSV files as they land, each exactly once, and return the log of all files.
+
+    A stream never sees a real file of zero bytes. Those are listed in ``empty_files`` once a run.
+    """
     folder = f"{output_folder(spark, output_dir)}/ticket_files"
     store = TicketStore(spark, folder)
     delivery = open_delivery(spark, data_dir)
+    empty = delivery.overlooked_files("tickets").where("NOT hidden").select("file_path")
+    empty = replace_table(empty, f"{folder}/empty_files")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        files = delivery.batch_files(batch, "tickets", store.load_log.read(before=batch_id))
-        store.append(parse_tickets(lines_of(files)), batch_id)
+        with temporary_tables(spark) as keep:
+            entries = read_feed(delivery.of_batch(batch, keep), "tickets")
+            store.append(keep(entries.drop("fieldNames")), batch_id)
 
-    run_stream(delivery.stream_files("tickets", pace.files_per_batch), append, folder, pace)
-    return store.load_log.read()
+    run_stream(delivery.arrivals("tickets", pace.files_per_batch), append, folder, pace)
+    log = store.load_log.read()
+    unlogged = empty.join(log, "file_path", "anti")
+    return log.unionByName(unlogged, allowMissingColumns=True).fillna(0)

@@ -9,12 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import REPORT_DATE
 from skyledger.operators.joins import salted_join
 from skyledger.plans.blocks import current_seats, number_as_text
 from skyledger.plans.enrichment import age_totals, ticket_totals, with_mean_age
 from skyledger.schemas import STORED, Schema
-from skyledger.sinks.tables import BatchTable, KeyedTable
+from skyledger.sinks.tables import BUCKETS, BatchTable, KeyedTable
 from skyledger.sources.tables import read_table, stream_table
 from skyledger.streaming.runner import ONCE, Pace, run_stream
 from skyledger.workspace import materialize, output_folder
@@ -44,12 +43,13 @@ def stream_flight_stats(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    as_of: date | None = REPORT_DATE,
+    as_of: date | None = None,
     pace: Pace = ONCE,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep each flight number's passenger count and mean age current as tickets arrive."""
     folder = f"{output_folder(spark, output_dir)}/flight_statistics"
-    table = KeyedTable(spark, f"{folder}/statistics", FLIGHT_STATISTICS, ["flight_number"])
+    table = KeyedTable(spark, f"{folder}/statistics", FLIGHT_STATISTICS, ["flight_number"], buckets)
     ages = materialize(age_totals(read_table(spark, data_dir, "passengers"), as_of))
 
     def add(tickets: DataFrame, batch_id: int) -> None:

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,9 @@ from skyledger import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Computes rows once and returns them as a table.
+Keep = Callable[[DataFrame], DataFrame]
+
 # A name of its own for each process, so that cleaning up can't touch anyone else's files.
 _STEPS_FOLDER = f"skyledger-steps-{uuid.uuid4().hex}"
 
@@ -32,7 +36,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
     return context.getCheckpointDir()
@@ -49,7 +53,21 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a scan of a written table."""
-    path = f"{shared_root(rows.sparkSession)}/{_STEPS_FOLDER}/{uuid.uuid4().hex}"
+    return _write_below(f"{shared_root(rows.sparkSession)}/{_STEPS_FOLDER}", rows)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A :func:`materialize` whose tables go when the block ends, as those of a batch must."""
+    folder = f"{shared_root(spark)}/{_STEPS_FOLDER}/{uuid.uuid4().hex}"
+    try:
+        yield partial(_write_below, folder)
+    finally:
+        filesystem.remove(spark, folder)
+
+
+def _write_below(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -68,10 +86,7 @@ def materialize_measuring(rows: DataFrame, measure: str = "count(*)") -> tuple[D
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for a block; a lost part is computed again.
-
-    Streams use this instead of :func:`materialize`, which would leave a table behind per batch.
-    """
+    """Keep ``rows`` on the executors for a block; a lost part is computed again."""
     rows.persist()
     try:
         yield rows

@@ -14,7 +14,8 @@ from xml.parsers.expat import ExpatError
 
 import yaml
 
-from skyledger.functions.dates import REPORT_DATE, SPANISH_MONTHS
+from skyledger.functions.dates import SPANISH_MONTHS
+from skyledger.pinned import DAY
 from skyledger.schemas import RECORDS
 from skyledger.sources.delivery import PACKED_TABLES
 from tests.support import table_rows
@@ -44,7 +45,7 @@ def birth_date(text: str | None) -> date | None:
         return None
 
 
-def age(born: date | None, day: date = REPORT_DATE) -> int | None:
+def age(born: date | None, day: date = DAY) -> int | None:
     if born is None:
         return None
     had_birthday = born.replace(year=2000) <= day.replace(year=2000)

@@ -14,15 +14,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger import pinned
 from skyledger.cli import find_jobs
-from skyledger.schemas import FILES, LINES, STORED
+from skyledger.schemas import CHANGED_FILES, FILES, LINES, STORED
 
 FILE_TABLES = ("flight_files", "aircraft_files", "passenger_files", "ticket_files")
-SCHEMAS = {**STORED, "airport_lines": LINES, **dict.fromkeys(FILE_TABLES, FILES)}
+SCHEMAS = {
+    **STORED,
+    **dict.fromkeys(FILE_TABLES, FILES),
+    **dict.fromkeys(["airport_lines", "later_airport_lines"], LINES),
+    "changed_files": CHANGED_FILES,
+}
 
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
+    "boolean": pa.bool_(),
     "double": pa.float64(),
     "timestamp_ntz": pa.timestamp("us"),
 }
@@ -42,12 +49,13 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
-def add_part(folder: Path, name: str, rows: Iterable[tuple]) -> None:
+def add_part(folder: Path, name: str, rows: Iterable[tuple]) -> Path:
     """Let more rows of a table arrive, as a further file in its directory."""
     directory = folder / f"{name}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
     part = directory / f"part-{len(os.listdir(directory))}.parquet"
     pq.write_table(arrow_table(name, rows), part)
+    return part
 
 
 def table_rows(data_dir: str, name: str) -> list[tuple]:
@@ -90,17 +98,21 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def pinned_job(name: str):
+    """A job by name, with its day and flight number fixed if it has any."""
+    return getattr(pinned, name, None) or find_jobs()[name]
+
+
 def run_selected_jobs(request, spark: SparkSession, data_dir: str) -> dict[str, Future]:
     """The results of the jobs that a module's selected tests name, by name.
 
     On small data a job mostly waits for scheduling, so several run at the same time.
     """
-    jobs = find_jobs()
     cases = (item for item in request.session.items if item.module is request.module)
     names = {case.callspec.params["name"] for case in cases if "name" in case.fixturenames}
     with ThreadPoolExecutor(4) as pool:
         return {
-            name: pool.submit(lambda job: job(spark, data_dir).toArrow(), jobs[name])
+            name: pool.submit(lambda job: job(spark, data_dir).toArrow(), pinned_job(name))
             for name in sorted(names)
         }
 

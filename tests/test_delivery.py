@@ -10,7 +10,14 @@ from skyledger.sources.delivery import PACKED_TABLES, open_delivery
 from skyledger.sources.entries import loaded
 from skyledger.sources.feeds import FEEDS, KEY_FIELDS, read_feed
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, settings, table_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    rows_of,
+    settings,
+    table_rows,
+    write_folder_delivery,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize("feed", FEEDS)
@@ -38,6 +45,7 @@ def test_json_with_any_single_flaw_is_judged_as_by_the_standard_library(spark, t
         for at in range(len(text) + 1)
         for rest in ("", text[at + 1 :], *(extra + text[at:] for extra in '"\\,:[]{}\n\f0x/'))
     }
+    variants |= {f'{text}],"{key}":[[]' for key in ("x", "arrays")} | {f"{text},[]", f"{text}]}}"}
     files = [(f"{no}/01/flight_data.json", None, t) for no, t in enumerate(sorted(variants))]
     data_dir = write_tables(tmp_path, flight_files=files)
     flights = loaded(read_feed(open_delivery(spark, data_dir), "flights"))
@@ -75,6 +83,14 @@ def test_the_audit_of_a_folder_includes_its_empty_files(spark, awkward_dir, awkw
     assert_same_rows(delivery_checks.audit_delivery(spark, awkward_folder), expected)
 
 
+def test_the_audit_counts_hidden_files_as_ignored(spark, awkward_dir, tmp_path):
+    folder = write_folder_delivery(tmp_path, awkward_dir)
+    (tmp_path / "flights/2024/02/_late_flight_data.json").write_text('[{"flightNumber": "1"}]')
+    feed, files, ignored, *rest = expected_audit(awkward_dir, "flights")
+    report = delivery_checks.audit_delivery(spark, folder).where("feed = 'flights'")
+    assert rows_of(report) == [(feed, files + 1, ignored + 1, *rest)]
+
+
 def test_the_xml_report_covers_every_file(spark, data_dir):
     expected = []
     for path, _, text in table_rows(data_dir, "aircraft_files"):

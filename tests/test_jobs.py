@@ -1,6 +1,7 @@
 """What holds for all jobs: the command line, empty input, scans and the shared folder."""
 
 import json
+from inspect import Parameter, signature
 from types import SimpleNamespace
 
 import pytest
@@ -12,6 +13,8 @@ from tests.support import final_plan, run_selected_jobs, write_tables
 
 # These report on tables, columns or feeds, and so have rows even when there are no records.
 ROWS_WHEN_EMPTY = {"audit_delivery": 5, "export_json_snapshots": 19, "profile_columns": 30}
+# These read what other jobs have written.
+READERS = ("list_", "compare_publications")
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +22,7 @@ def results_when_empty(request, spark, tmp_path_factory):
     return run_selected_jobs(request, spark, write_tables(tmp_path_factory.mktemp("empty")))
 
 
-@pytest.mark.parametrize("name", [name for name in cli.find_jobs() if not name.startswith("list_")])
+@pytest.mark.parametrize("name", [name for name in cli.find_jobs() if not name.startswith(READERS)])
 def test_a_job_runs_on_empty_tables(results_when_empty, name):
     assert results_when_empty[name].result().num_rows == ROWS_WHEN_EMPTY.get(name, 0)
 
@@ -45,7 +48,11 @@ def test_the_command_line_paces_a_stream(command_line, awkward_folder, tmp_path)
     assert len(list(tmp_path.glob("ticket_files/load_log/batch_id=*"))) == 2
 
 
-def test_the_command_line_states_ages_as_of_today():
+def test_ages_are_stated_as_of_today_and_no_flight_is_assumed():
+    for job in cli.find_jobs().values():
+        defaults = {name: value.default for name, value in signature(job).parameters.items()}
+        assert defaults.get("as_of") is None
+        assert defaults.get("flight", Parameter.empty) is Parameter.empty
     assert cli.build_parser().parse_args(["refresh_snapshots", "inbox"]).as_of is None
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from skyledger import filesystem
+from skyledger import filesystem, pinned
 from skyledger.definitions import sql_definitions
 from skyledger.plans import merges
 from skyledger.sinks.tables import BatchTable
@@ -99,7 +99,7 @@ def test_a_merge_is_right_and_a_second_run_changes_nothing(
 def test_appended_tickets_count_once_however_often_they_come(spark, data_dir, output_dir, tmp_path):
     expected = ticket_statistics(data_dir, tmp_path / "together")
     for _ in range(2):
-        assert_same_rows(merges.append_tickets_update_stats(spark, data_dir, output_dir), expected)
+        assert_same_rows(pinned.append_tickets_update_stats(spark, data_dir, output_dir), expected)
     appended = spark.read.parquet(f"{output_dir}/appended_tickets/tickets")
     assert appended.count() == len(brute_force.records(data_dir, "tickets"))
 
@@ -107,7 +107,7 @@ def test_appended_tickets_count_once_however_often_they_come(spark, data_dir, ou
 @pytest.mark.parametrize(
     ("job", "last_written"),
     [
-        (merges.append_tickets_update_stats, "load_log"),
+        (pinned.append_tickets_update_stats, "load_log"),
         (merges.merge_aircraft_history, "observations"),
     ],
 )
@@ -142,3 +142,13 @@ def test_a_flight_merge_spares_other_months_and_survives_a_lost_partition(
     assert untouched and files_of_2022() == untouched
     rejected = spark.read.parquet(f"{output_dir}/merged_flights/quarantine/flights")
     assert rejected.where("reason = 'no flightNumber'").count() == 2
+
+
+def test_a_ticket_file_that_reuses_a_name_counts_once_per_content(spark, tmp_path, output_dir):
+    counts = []
+    for no, lines in enumerate(["1\n1\n", "1\n1\n", "1\n2\n2\n", "1\n2\n2\n", "1\n1\n"]):
+        files = [("tickets.csv", None, f"flightNumber\n{lines}")]
+        data_dir = write_tables(tmp_path / f"delivery-{no}", ticket_files=files)
+        statistics = merges.append_tickets_update_stats(spark, data_dir, output_dir)
+        counts.append(dict(statistics.select("flight_number", "ticket_count").collect()))
+    assert counts == [{1: 2}] * 2 + [{1: 3, 2: 2}] * 3

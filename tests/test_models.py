@@ -8,8 +8,10 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from skyledger import pinned
 from skyledger.definitions import sql_definitions, with_shared_steps
-from skyledger.models import anomalies, demand, imputation, recommendations, segments
+from skyledger.models import anomalies, demand, imputation, recommendations
+from skyledger.schemas import ENRICHED_FLIGHTS
 from skyledger.sources.tables import read_table
 from tests.brute_force import grouped
 from tests.support import assert_same_rows, duck, rows_of, write_tables
@@ -50,7 +52,7 @@ def test_ages_are_estimated_for_rows_that_do_not_train(spark, data_dir, output_d
     ages = select(
         data_dir, "SELECT passenger_seq, if(age BETWEEN 0 AND 110, age, NULL) FROM aged_passengers"
     )
-    rows = rows_of(imputation.impute_passenger_age(spark, data_dir, output_dir))
+    rows = rows_of(pinned.impute_passenger_age(spark, data_dir, output_dir))
     expected = [(seq, "imputed", age) for seq, age in ages if age is None]
     expected += [(seq, "test", age) for seq, age in ages if age is not None and seq % 5 == 0]
     assert_same_rows([row[:3] for row in rows], expected)
@@ -101,7 +103,7 @@ def test_segments_are_tight_and_their_model_is_saved(spark, data_dir, output_dir
            FROM current_passengers JOIN tickets USING (passenger_id)
            WHERE age IS NOT NULL GROUP BY ALL""",
     )
-    rows = rows_of(segments.segment_passengers(spark, data_dir, output_dir))
+    rows = rows_of(pinned.segment_passengers(spark, data_dir, output_dir))
     assert_same_rows([row[:4] for row in rows], expected)
 
     features = np.array([(age, np.log1p(flights), share) for _, age, flights, share, _ in rows])
@@ -123,7 +125,7 @@ def test_alike_passengers_share_one_segment(spark, tmp_path):
         passengers=[(no, str(no), "Ana", "Paz", "5 de marzo de 1990") for no in range(3)],
         tickets=[(no, 1, str(no)) for no in range(3)],
     )
-    assert rows_of(segments.segment_passengers(spark, data_dir).select("segment")) == [(0,)] * 3
+    assert rows_of(pinned.segment_passengers(spark, data_dir).select("segment")) == [(0,)] * 3
 
 
 def test_recommendations_are_new_and_beat_popularity(spark, data_dir, output_dir, has_signal):
@@ -160,8 +162,8 @@ def test_every_enriched_flight_gets_a_finite_score(spark, data_dir):
 
 
 def test_planted_outliers_are_flagged_with_their_reason(spark, tmp_path):
-    """Flight 1 is oversold, flight 2 carries only filler birth dates, flight 3 goes far."""
-    sold = {number: 400 if number == 1 else 8 + number % 5 for number in range(1, 61)}
+    """Flight 1 is oversold, flight 2 carries only filler birth dates, 3 goes far, 4 is empty."""
+    sold = {number: 8 + number % 5 for number in range(1, 61)} | {1: 400, 4: 0}
     data_dir = write_tables(
         tmp_path,
         airports=[(no, code, "", "", "", 0.0, 20.0**no) for no, code in enumerate("ABC")],
@@ -171,5 +173,19 @@ def test_planted_outliers_are_flagged_with_their_reason(spark, tmp_path):
         tickets=[(n * 999 + no, n, "F" if n == 2 else "P") for n in sold for no in range(sold[n])],
     )
     flagged = anomalies.flag_unusual_flights(spark, data_dir).where("unusual")
-    expected = [("1", "tickets"), ("2", "age"), ("3", "distance")]
+    expected = [("1", "tickets"), ("2", "age"), ("3", "distance"), ("4", "tickets")]
     assert_same_rows(flagged.select("flightNumber", "reasons"), expected)
+
+
+def test_scores_change_smoothly_with_the_size_of_the_peer_group(spark):
+    """Airlines of 2 to 59 flights sell about 200 tickets a flight; a large one sells about 20."""
+    sizes = spark.range(1, 60).selectExpr("if(id = 1, 9000, id) AS size")
+    unset = ENRICHED_FLIGHTS.keys() - {"airline", "passengerCount"}
+    flights = sizes.selectExpr("size", "explode(sequence(1, size)) AS no").selectExpr(
+        "string(size) AS airline",
+        "if(size = 9000, 20 + no % 3, 200) AS passengerCount",
+        *(f"{ENRICHED_FLIGHTS[name]}(NULL) AS {name}" for name in unset),
+    )
+    scored = anomalies.score_flights(flights, 3.5, 20).where("peer_count < 9000")
+    scores = [score for _, score in sorted(set(rows_of(scored.select("peer_count", "score"))))]
+    assert all(0.9 < later / earlier < 1 for earlier, later in zip(scores, scores[1:]))

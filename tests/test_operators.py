@@ -87,8 +87,7 @@ def test_a_hot_group_is_numbered_by_many_tasks(large):
         for position, (row, before) in enumerate(zip(group, [None, *group]), 1)
     ]
     assert_same_rows(numbered, expected)
-    written = large.read.parquet(*numbered.inputFiles())
-    assert largest_share(written, F.input_file_name()) < 0.15
+    assert largest_share(numbered, F.spark_partition_id()) < 0.15
 
 
 def test_picking_reduces_groups_before_the_shuffle(spark):
@@ -173,26 +172,39 @@ def test_union_sizes_with_several_widely_used_sets(spark, overlapping):
     assert_same_rows(sizes, [(name, len(set(elements))) for name, elements in united.items()])
 
 
-def test_map_fields_get_the_narrowest_type_that_loses_nothing(spark):
-    values = {
-        "bags": (["2", None], "bigint"),
-        "weight": (["2", "7.5"], "double"),
-        "code": (["12", "007"], "string"),
-        "huge": (["1" * 25, "1"], "string"),
-        "paid": (["true", "false"], "boolean"),
-        "day": (["2024-02-29", None], "date"),
-        "no day": (["2024-02-29", "2023-02-29"], "string"),
-        "at.utc": (["2024-02-29", "2024-03-01 10:00:00"], "timestamp_ntz"),
-        "never": ([None, None], "string"),
+def test_json_fields_get_the_narrowest_type_that_loses_nothing(spark):
+    cases = {
+        "bags": (["2", None], "bigint", [2, None]),
+        "weight": (["2", "7.5e1"], "double", [2.0, 75.0]),
+        "points": (["123456789012345678", "1.5"], "decimal(19,1)", [123456789012345678, 1.5]),
+        "huge": (["1" * 40, "1"], "string", ["1" * 40, "1"]),
+        "code": (['"123"', '"0\\n7"'], "string", ["123", "0\n7"]),
+        "mixed": (['"123"', "123"], "string", ['"123"', "123"]),
+        "a.list": (["[1]", None], "string", ["[1]", None]),
+        "paid": (["true", "false"], "boolean", [True, False]),
+        "never": ([None, None], "string", [None, None]),
     }
-    maps = [{name: texts[no] for name, (texts, _) in values.items()} | {"ID": "x"} for no in (0, 1)]
+    maps = [{name: case[0][no] for name, case in cases.items()} | {"ID": "5"} for no in (0, 1)]
     rows = spark.createDataFrame(enumerate(maps), "id int, rest map<string,string>")
     wide = widening.widen(rows, "rest")
-    assert dict(wide.dtypes[2:]) == {name: sql_type for name, (_, sql_type) in values.items()}
-    assert wide.select("weight", "rest").collect() == [(2, {"ID": "x"}), (7.5, {"ID": "x"})]
+    values = wide.toArrow().to_pydict()
+    assert {name: (kind, values[name]) for name, kind in wide.dtypes} == {
+        "id": ("int", [0, 1]),
+        "ID_2": ("bigint", [5, 5]),
+        **{name: case[1:] for name, case in cases.items()},
+    }
+
+
+def test_every_field_gets_a_column_however_many_there_are(spark):
+    rows = spark.range(300).selectExpr("map(concat('field', id), string(id)) AS rest")
+    wide = widening.widen(rows, "rest")
+    assert dict(wide.dtypes) == {f"field{no}": "bigint" for no in range(300)}
+    assert wide.where("field299 = 299").count() == 1
 
 
-def test_fields_beyond_the_column_limit_stay_in_the_map(spark, monkeypatch):
-    monkeypatch.setattr(widening, "MAX_NEW_COLUMNS", 1)
-    rows = spark.range(2).selectExpr("map('common', 'c', concat('rare', id), 'r') AS rest")
-    assert widening.widen(rows, "rest").collect() == [({"rare0": "r"}, "c"), ({"rare1": "r"}, "c")]
+def test_only_keys_that_are_hot_are_salted_and_by_their_share(large):
+    key = "if(id % 3 = 0, -1, if(id % 15 = 1, -2, id % 9999)) AS key"
+    keys = large.range(600_000).selectExpr(key)
+    parts = keys.distinct().withColumn("parts", joins.parts_per_key(keys, ["key"]))
+    assert sorted(rows_of(parts.where("parts > 1"))) in ([(-2, 4), (-1, 32)], [(-2, 8), (-1, 32)])
+    assert joins.parts_per_key(keys.where("key >= 0"), ["key"]) is None

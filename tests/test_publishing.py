@@ -5,15 +5,21 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from skyledger import pinned
 from skyledger.definitions import sql_definitions
 from skyledger.plans import listings, publishing
 from skyledger.sinks import snapshots
+from skyledger.sources import feeds
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
     duck,
+    final_plan,
+    pinned_job,
     rows_of,
+    settings,
     stopping_after,
     table_rows,
     write_tables,
@@ -62,9 +68,9 @@ def test_passengers_are_published_with_age_and_further_fields(spark, data_dir, o
     records = brute_force.records(data_dir, "passengers")
     ages = [brute_force.age(brute_force.birth_date(r.fields.get("birthDate"))) for r in records]
     expected = [(*r[1:3], *r.known("passengers"), age) for r, age in zip(records, ages)]
-    assert_same_rows(publishing.publish_passengers(spark, data_dir, output_dir), expected)
+    assert_same_rows(pinned.publish_passengers(spark, data_dir, output_dir), expected)
     assert_same_rows(
-        [(r["otherFields"].get("remarks"),) for r in live_records(output_dir, "passengers")],
+        [(r["remarks"],) for r in live_records(output_dir, "passengers")],
         [(record.fields.get("remarks"),) for record in records],
     )
 
@@ -99,7 +105,7 @@ def test_the_stray_comma_can_be_given_to_the_name(spark, awkward_dir):
 def test_a_refresh_publishes_the_enriched_flights_in_order(spark, data_dir, output_dir, tmp_path):
     as_tables = write_tables(tmp_path / "tables", **brute_force.delivery_as_tables(data_dir))
     expected = duck(as_tables, sql_definitions()["flights_enriched"])
-    assert_same_rows(publishing.refresh_snapshots(spark, data_dir, output_dir), expected)
+    assert_same_rows(pinned.refresh_snapshots(spark, data_dir, output_dir), expected)
     flights = live_records(output_dir, "flights")
     assert all(list(flight) == expected.column_names for flight in flights)
     keys = [(f["year"], f["month"], f["flightNumber"] is None, f["flightNumber"]) for f in flights]
@@ -112,7 +118,7 @@ def inbox(tmp_path):
     files = {
         "flights/2015/01/flight_data.json": """[
             {"flightNumber": "99", "originIATA": "AAA", "destinationIATA": "BBB",
-             "aircraftID": "A"},
+             "aircraftID": "A", "gate": "07", "name": "hidden by a known field"},
             {"flightNumber": "100", "originIATA": "AAA", "destinationIATA": "ZZZ"}]""",
         "airports.csv": "airportIATA,name,city,country,lat,lon\r\n"
         "BBB,Beta Airport, North,Beta,Bland,3.0,4.0\r\n\r\nAAA,Alpha Airport,Alpha,Aland,0,0\r\n",
@@ -134,7 +140,7 @@ def test_readers_get_whole_records_in_published_order(spark, inbox, output_dir):
     with pytest.raises(FileNotFoundError):
         listings.list_flights(spark, output_dir)
     before = {path: path.read_bytes() for path in inbox.rglob("*.*")}
-    publishing.refresh_snapshots(spark, str(inbox), output_dir)
+    pinned.refresh_snapshots(spark, str(inbox), output_dir)
     assert {path: path.read_bytes() for path in inbox.rglob("*.*")} == before
 
     flights = listings.list_flights(spark, output_dir)
@@ -157,21 +163,50 @@ def test_readers_get_whole_records_in_published_order(spark, inbox, output_dir):
     ]
 
 
+def test_lookups_push_the_flight_number_into_parquet(spark, inbox, output_dir):
+    pinned.refresh_snapshots(spark, str(inbox), output_dir)
+    for lookup in (listings.list_flight_tickets, listings.list_flight_passengers):
+        with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+            plan = final_plan(lookup(spark, output_dir, "99"))
+        assert "EqualTo(flightNumber,99)" in plan
+        assert plan.count("FileScan") == plan.count("FileScan parquet")
+        assert lookup(spark, output_dir, "1").dtypes == lookup(spark, output_dir, "99").dtypes
+
+
+def test_further_flight_fields_reach_the_listing_on_request(spark, inbox, output_dir):
+    usual = publishing.refresh_snapshots(spark, str(inbox), output_dir, further_fields=True).columns
+    flights = listings.list_flights(spark, output_dir, further_fields=True)
+    assert len(usual) == 22 and flights.columns == [*usual, "gate"]
+    assert rows_of(flights.select("name", "gate")) == [(None, None), ("Beta Airport", "07")]
+
+
+@pytest.mark.parametrize("job", ["refresh_snapshots", "refresh_new_flights", "stream_ticket_files"])
+def test_each_ticket_line_is_parsed_once(spark, inbox, monkeypatch, job):
+    seen, parse = spark.sparkContext.accumulator(0), feeds.parse_tickets
+    counted = F.udf(lambda line: seen.add(1) or line).asNondeterministic()("line_text")
+    monkeypatch.setattr(
+        feeds, "parse_tickets", lambda lines: parse(lines.withColumn("line_text", counted))
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        pinned_job(job)(spark, str(inbox))
+    assert seen.value == 6
+
+
 def test_a_failed_refresh_leaves_the_old_set_and_a_rerun_replaces_it(
     spark, inbox, output_dir, monkeypatch
 ):
     def live_set():
         return {name: live_records(output_dir, name) for name in snapshots.SNAPSHOTS}
 
-    publishing.refresh_snapshots(spark, str(inbox), output_dir)
+    pinned.refresh_snapshots(spark, str(inbox), output_dir)
     old = live_set()
     (inbox / "tickets.csv").write_text("flightNumber,passengerID\n100,2\n")
     (inbox / "aircrafts.xml").write_text("<row><aircraftID>A</aircraft></row>")
 
     with pytest.raises(publishing.MalformedAircraftFiles, match="aircrafts.xml"):
         publishing.refresh_snapshots(spark, str(inbox), output_dir, strict=True)
-    with stopping_after(monkeypatch, snapshots, "write_json", lambda _, path: "/flights/" in path):
-        publishing.refresh_snapshots(spark, str(inbox), output_dir)
+    with stopping_after(monkeypatch, publishing, "write_json", lambda _, path: "/flights/" in path):
+        pinned.refresh_snapshots(spark, str(inbox), output_dir)
     assert live_set() == old
 
     publishing.refresh_snapshots(spark, str(inbox), output_dir, as_of=date(2024, 6, 16))

@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.plans.exports import publish_whole_records
 from skyledger.schemas import ddl
@@ -46,6 +47,19 @@ def test_snapshots_of_other_tools_are_read_in_any_layout(spark, tmp_path, layout
     assert rows_of(things) == [("ñ", 1.0, None), (None, None, None)]
 
 
+def test_each_file_of_a_snapshot_has_its_own_layout(spark, tmp_path):
+    (tmp_path / "things.json").mkdir()
+    (tmp_path / "things.json/1.json").write_text('[\n{"text": "a"},\n{"text": "b"}\n]')
+    (tmp_path / "things.json/2.json").write_text('{"text": "c"}\n\n{"text": "d"}\n')
+    snapshots = Snapshots(spark, str(tmp_path))
+    whole = snapshots.read_whole("things", SCHEMA).orderBy("place")
+    assert [row.text for row in whole.collect()] == list("abcd")
+    # Cut off on purpose.
+    (tmp_path / "things.json/3.json").write_text('[{"text": "e"}, {"te')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        snapshots.read("things", SCHEMA).collect()
+
+
 def test_whole_records_keep_every_field(spark, data_dir):
     published = {
         (row.feed, row.file_path, row.position): row.asDict()
@@ -54,7 +68,7 @@ def test_whole_records_keep_every_field(spark, data_dir):
     for feed in ("flights", "passengers", "tickets"):
         for record in brute_force.records(data_dir, feed):
             whole = published.pop((feed, record.file_path, record.position))
-            assert record.fields.keys() <= whole.keys() | (whole.get("otherFields") or {}).keys()
+            assert all(name in whole or f"{name}_2" in whole for name in record.fields)
             assert whole.get("remarks") == record.fields.get("remarks")
     assert not published
 
@@ -103,4 +117,30 @@ def test_running_totals_stay_right_through_repeats_and_rewrites(spark, output_di
         table.accumulate(spark.createDataFrame(rows, ddl(schema)), batch_id, maxima=["peak"])
     current = table.read()
     assert_same_rows(current, [("once", 10, 0), (None, 30, 1), ("often", 30, 2), ("late", 10, 0)])
-    assert {path.split("/")[-2] for path in current.inputFiles()} == {"batch_id=3", "batch_id=4"}
+    assert {path.split("/")[-3] for path in current.inputFiles()} == {"batch_id=3", "batch_id=4"}
+
+
+def test_a_small_batch_reads_only_its_buckets(spark, output_dir):
+    def files_read(rows):
+        return {path for (path,) in rows.select(F.input_file_name()).collect()}
+
+    schema = {"id": "bigint", "period": "bigint"}
+    rows = spark.range(5000).selectExpr("id", "id % 3 AS period")
+    BatchTable(spark, f"{output_dir}/log", schema, ["period"], ["id"], buckets=7).append(rows, 0)
+    KeyedTable(spark, f"{output_dir}/keyed", schema, ["id"], buckets=7).open(rows)
+
+    one = rows.where("id = 4")
+    log = BatchTable(spark, f"{output_dir}/log", schema, ["period"], ["id"])
+    keyed = KeyedTable(spark, f"{output_dir}/keyed", schema, ["id"])
+    for near in (log.read_near(one, before=1), keyed.read(near=one)):
+        assert (4, 1) in rows_of(near) and len(files_read(near)) == 1
+
+
+def test_rewrites_retire_only_the_superseded_batches_of_their_own_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "REWRITE_EVERY", 2)
+    for run in ([0], [1, 2, 3, 4, 5, 6, 6]):
+        table = KeyedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"], buckets=1)
+        for batch_id in run:
+            table.upsert(spark.range(batch_id, batch_id + 1), batch_id)
+    assert sorted(path.name[-1] for path in tmp_path.glob("batch_id=*")) == list("0456")
+    assert_same_rows(table.read(), spark.range(7))

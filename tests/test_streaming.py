@@ -1,18 +1,31 @@
 """Streams end with the same tables whatever the arrival order, batch size or stops on the way."""
 
+import os
 import random
+import time
 
 import pytest
 
-from skyledger.cli import find_jobs
 from skyledger.definitions import sql_definitions
+from skyledger.pinned import refresh_new_flights
+from skyledger.plans.publishing import publish_tickets
 from skyledger.sinks.tables import BatchTable
-from skyledger.streaming.files import refresh_new_flights, stream_ticket_files
+from skyledger.streaming.files import stream_ticket_files
 from skyledger.streaming.runner import Pace
 from tests import brute_force
 from tests.awkward_data import awkward_tables
-from tests.support import add_part, assert_same_rows, duck, stopping_after, table_rows, write_tables
-
+from tests.support import (
+    add_part,
+    assert_same_rows,
+    duck,
+    pinned_job,
+    settings,
+    stopping_after,
+    table_rows,
+    write_tables,
+)
+
+A_YEAR_AGO = (time.time() - 365 * 86_400,) * 2
 STREAMED_TABLES = {
     "stream_flight_stats": ["tickets"],
     "stream_latest_seats": ["tickets"],
@@ -25,7 +38,10 @@ STREAMED_TABLES = {
 
 @pytest.fixture
 def run_interrupted(spark, tmp_path, output_dir, monkeypatch):
-    """Feed a job three shuffled parts, and kill it once batch 1 is written but not confirmed."""
+    """Feed a job three shuffled parts, and kill it once batch 1 is written but not confirmed.
+
+    The last part comes after the restart, and is dated a year back.
+    """
 
     def run(job, streamed):
         inbox, tables = tmp_path / "inbox", awkward_tables()
@@ -37,7 +53,7 @@ def run_interrupted(spark, tmp_path, output_dir, monkeypatch):
         with stopping_after(monkeypatch, BatchTable, "append", lambda *args: args[-1] == 1):
             job(spark, str(inbox), output_dir, pace=pace)
         for name in streamed:
-            add_part(inbox, name, tables[name][2::3])
+            os.utime(add_part(inbox, name, tables[name][2::3]), A_YEAR_AGO)
         return job(spark, str(inbox), output_dir, pace=pace)
 
     return run
@@ -60,7 +76,7 @@ def enriched_delivery(data_dir: str, scratch):
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_a_row_stream_resumes_without_loss_or_repeats(awkward_dir, run_interrupted, name):
-    result = run_interrupted(find_jobs()[name], STREAMED_TABLES[name])
+    result = run_interrupted(pinned_job(name), STREAMED_TABLES[name])
     assert_same_rows(result, duck(awkward_dir, sql_definitions()[name]))
 
 
@@ -89,7 +105,26 @@ def test_file_streams_read_real_files(spark, awkward_dir, awkward_folder, tmp_pa
     assert_same_rows(stream_ticket_files(spark, awkward_folder), load_log(awkward_dir))
 
 
+def test_the_ticket_stream_reads_a_folder_as_the_batch_load_does(spark, tmp_path, output_dir):
+    # Files made up for the test: one with a byte order mark, and a late one with an awkward name.
+    (tmp_path / "tickets").mkdir()
+    lines = "".join(f"{no},1A\n" for no in range(3000))
+    (tmp_path / "tickets.csv").write_text(f"flightNumber,seatNumber\n{lines}", "utf-8-sig")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
+        stream_ticket_files(spark, str(tmp_path), output_dir)
+    assert len(list(tmp_path.glob("output/ticket_files/tickets/batch_id=0/part-*"))) > 4
+    late = tmp_path / "tickets" / "[late] {1,2}*%20.csv"
+    late.write_text("flightNumber\n2\n")
+    os.utime(late, A_YEAR_AGO)
+
+    log = stream_ticket_files(spark, str(tmp_path), output_dir)
+    assert_same_rows(log, [("tickets.csv", 3000, 0, 3000, 0), (f"tickets/{late.name}", 1, 0, 1, 0)])
+    published = publish_tickets(spark, str(tmp_path))
+    streamed = spark.read.parquet(f"{output_dir}/ticket_files/tickets")
+    assert_same_rows(streamed.select(*published.columns), published)
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, awkward_dir):
     before = spark.conf.getAll
-    find_jobs()["stream_latest_seats"](spark, awkward_dir)
+    pinned_job("stream_latest_seats")(spark, awkward_dir)
     assert spark.conf.getAll == before
