@@ -26,6 +26,7 @@ _INLINE = set(
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Elements that are part of running text, rather than holding the parts of a page together.
 _PROSE = _HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+_TABLE = set("caption table tbody td tfoot th thead tr".split())
 _UNSEEN = set("audio button canvas datalist object select svg template video".split())
 # The open elements that a start tag ends. Any block element ends a paragraph.
 _ENDS = {
@@ -53,36 +54,40 @@ _MAIN_NAMES = {"content", "main"}
 # Where a block stands with regard to a part of the page that may not be there.
 OUTSIDE, UNKNOWN, INSIDE = 0, 1, 2
 
-BLOCK = (
-    "struct<text:string,words:int,link_density:double,"
-    "heading:int,furniture:int,marked:int,core:int,sibling:int>"
+# What the markup says about a block:
+MARKS = (
+    "heading",  # the level of a heading, or 0
+    "prose",  # 1 in a paragraph, list item or table cell, or whatever the page uses for those
+    "furniture",  # 1 inside an element whose tag or name marks a menu, advert or the like
+    "marked",  # 2 inside an element marked as an article, 1 inside one marked as main content
+    "core",  # where it stands with regard to the element with most of the running text
+    "sibling",  # 1 if it is part of the same run as that element's longest block
+    "signed",  # 1 in a small group that opens or closes with a byline, as a comment does
 )
+BLOCK = f"struct<text:string,words:int,link_density:double,{':int,'.join(MARKS)}:int>"
 
 
 def page_blocks(page: str) -> list[tuple]:
-    """The visible blocks in page order, with the fields of ``BLOCK``.
-
-    ``heading`` is the level of a heading, or 0. ``furniture`` is 1 inside an element whose tag or
-    name marks it as a menu, advert or the like. ``marked`` is 2 inside an element marked as an
-    article, and 1 inside one marked as the main content. ``core`` says where the block stands with
-    regard to the element that holds most of the running text, and ``sibling`` is 1 if it belongs
-    to the same run as that element's longest block.
-    """
+    """The visible blocks in page order, with the fields of ``BLOCK``."""
     reader = _Reader()
     reader.read(page)
-    blocks = reader.blocks
-    _inherit_marks(reader.elements, blocks)
+    blocks, holders = reader.blocks, {}
     if not blocks:
         return []
+    _inherit_marks(reader.elements, blocks)
+    for block in blocks:
+        block.holder = _holder(block.box, holders)
     core, lead = _core(blocks)
 
     def describe(no: int, block: _Block) -> tuple:
-        place = UNKNOWN if core is None else INSIDE if core.start <= no < core.end else OUTSIDE
         box = block.box
-        alike = (box.parent, box.tag, box.names) == (lead.parent, lead.tag, lead.names)
-        sibling = int((alike or box.run is lead.run) and not box.furniture)
-        marks = box.heading, box.furniture, box.marked, place, sibling
-        return block.text, block.words, block.linked, *marks
+        place = UNKNOWN if core is None else INSIDE if core.start <= no < core.end else OUTSIDE
+        alike = (box.parent, box.tag, box.names) == (lead.box.parent, lead.box.tag, lead.box.names)
+        sibling = (alike or box.run is lead.box.run) and place != OUTSIDE and not box.furniture
+        signed = block.holder is not lead.holder and _is_signed(block.holder, blocks)
+        prose = box.tag in _PROSE or box.tag in _TABLE or box.tag == lead.box.tag
+        marks = box.heading, prose, box.furniture, box.marked, place, sibling, signed
+        return block.text, block.words, block.linked, *map(int, marks)
 
     return [describe(no, block) for no, block in enumerate(blocks)]
 
@@ -114,6 +119,7 @@ class _Block:
     words: int
     linked: float
     box: _Element
+    holder: _Element | None = None
 
     @property
     def plain_words(self) -> float:
@@ -243,25 +249,21 @@ def _inherit_marks(elements: list[_Element], blocks: list[_Block]) -> None:
         element.furniture = int(bool(signs or parent.furniture) and not is_headline)
 
 
-def _core(blocks: list[_Block]) -> tuple[_Element | None, _Element]:
-    """The element with most running text, and the element of its longest block.
+def _core(blocks: list[_Block]) -> tuple[_Element | None, _Block]:
+    """The element with most running text, and its longest block.
 
     The first is widened to its article, or else to its headline. It is None if it would be the
     whole page, which says nothing about any block.
     """
-    weights, holders = Counter(), {}
+    headlines = [no for no in range(len(blocks)) if _is_headline(blocks[no : no + 4])]
+    with_headlines = {blocks[no].holder for no in headlines}
+    weights = Counter()
     for block in blocks:
-        weights[_holder(block.box, holders)] += block.weight
-    headlines = [
-        no
-        for no, block in enumerate(blocks)
-        if block.box.heading == 1 and not block.box.furniture and block.linked < 0.5
-    ]
-    for holder in {_holder(blocks[no].box, holders) for no in headlines}:
-        weights[holder] *= 4
+        is_doubtful = _is_signed(block.holder, blocks)
+        favour = 4 if block.holder in with_headlines else 0.4 if is_doubtful else 1
+        weights[block.holder] += favour * block.weight
     core = max(weights, key=weights.get)
-    held = (block for block in blocks if _holder(block.box, holders) is core)
-    lead = max(held, key=lambda block: block.weight).box
+    lead = max((block for block in blocks if block.holder is core), key=lambda block: block.weight)
     lineage = [core]
     while lineage[-1].parent:
         lineage.append(lineage[-1].parent)
@@ -274,6 +276,27 @@ def _core(blocks: list[_Block]) -> tuple[_Element | None, _Element]:
     return None, lead
 
 
+def _is_headline(blocks: list[_Block]) -> bool:
+    """Whether the first block is a top heading, other than the site's name above a menu."""
+    first, *following = blocks
+    above_menu = sum(b.words * b.linked for b in following) > sum(b.plain_words for b in following)
+    is_top_heading = first.box.heading == 1 and not first.box.furniture and first.linked < 0.5
+    return is_top_heading and (first.box.marked > 0 or not above_menu)
+
+
+def _is_signed(holder: _Element, blocks: list[_Block]) -> bool:
+    if not 2 <= holder.end - holder.start <= 4 or holder.tag in _TABLE:
+        return False
+    held = blocks[holder.start : holder.end]
+    body = max(held, key=lambda block: block.words).box
+
+    def is_byline(block: _Block) -> bool:
+        stands_out = block.linked > 0 or (block.box.tag, block.box.names) != (body.tag, body.names)
+        return block.words <= 7 and stands_out and block.box.tag != "li"
+
+    return not 0 < held[0].box.heading < 4 and (is_byline(held[0]) or is_byline(held[-1]))
+
+
 def _holder(box: _Element, known: dict[_Element, _Element]) -> _Element:
     """The nearest element, from ``box`` upwards, that gathers several blocks or is an article."""
     passed = []

@@ -15,16 +15,17 @@ from pyspark.sql.types import DataType
 from skyledger.functions.evaluation import evaluated_once
 from skyledger.llm.decision_tree import Tree, decide, grow_tree
 from skyledger.llm.expressions import clean_text
-from skyledger.llm.html_blocks import BLOCK, page_blocks
+from skyledger.llm.html_blocks import BLOCK, MARKS, page_blocks
 from skyledger.llm.words import slices
 
 
 def fit_block_classifier(
-    labelled: DataFrame, *, max_blocks: int = 50_000, depth: int = 10, leaf_cost: float = 6.0
+    labelled: DataFrame, *, max_blocks: int = 50_000, depth: int = 10, leaf_cost: float = 0.001
 ) -> Tree:
     """Grow the tree on at most ``max_blocks`` blocks of pages with ``html`` and ``main_text``.
 
-    A block is to be kept if its words stand in the main text. Without blocks, the tree keeps all.
+    A block is to be kept if its words stand in the main text. Each leaf has to mend the share
+    ``leaf_cost`` of the blocks. Without blocks, the tree keeps all.
     """
     blocks, no = F.col("blocks"), F.col("no")
     features = _features(blocks, no)
@@ -42,7 +43,7 @@ def fit_block_classifier(
         .toArrow()
     )
     rows = np.array(table["features"].to_pylist()).reshape(-1, len(features))
-    return grow_tree(rows, table["label"].to_numpy(), list(features), depth, leaf_cost)
+    return grow_tree(rows, table["label"].to_numpy(), list(features), depth, leaf_cost * len(rows))
 
 
 def extract_main_text(pages: DataFrame, tree: Tree, html: str = "html") -> DataFrame:
@@ -72,8 +73,7 @@ def _blocks(html: str) -> Column:
 
 def _features(blocks: Column, no: Column) -> dict[str, Column]:
     """The features of a block. Beyond either end of the page lies an empty block of links."""
-    own = ("words", "link_density", "heading", "furniture", "marked", "core", "sibling")
-    features = {name: blocks[no][name] for name in own}
+    features = {name: blocks[no][name] for name in ("words", "link_density", *MARKS)}
     for side, step in (("previous", -1), ("next", 1)):
         neighbour = F.get(blocks, no + step)
         features[f"{side}_words"] = F.coalesce(neighbour.words, F.lit(0))

@@ -5,7 +5,7 @@ and one for everything else. Pages labelled by hand from your own crawl will ser
 """
 
 import random
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import cycle, islice, product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 _LAYOUTS = ("tagged", "named", "bare", "flat")
 # The chance that a page has any one piece of furniture.
 _CLUTTER = (0.1, 0.5, 0.8)
+_PARAGRAPH_TAGS = ("p", "p", "p", "p", "div")
 
 
-def example_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, count: int = 1200, seed: int = 0) -> DataFrame:
     """``html`` and its ``main_text`` for ``count`` pages."""
     draw = random.Random(seed)
-    kinds = islice(cycle(product(_LAYOUTS, _CLUTTER)), count)
-    pages = [_Page(draw, layout, clutter, []).compose() for layout, clutter in kinds]
+    kinds = islice(cycle(product(_LAYOUTS, _CLUTTER, _PARAGRAPH_TAGS)), count)
+    pages = [_Page(draw, *kind, []).compose() for kind in kinds]
     return spark.createDataFrame(pages, "html string, main_text string")
 
 
@@ -30,8 +31,9 @@ class _Page:
     draw: random.Random
     layout: str
     clutter: float
+    paragraph_tag: str
     main_words: list[str]
-    # Even on a marked page, some furniture around the article has a name that says nothing.
+    # Even on a marked page, some furniture has a name that says nothing.
     unmarked_share: float = 0.25
 
     def compose(self) -> tuple[str, str]:
@@ -45,11 +47,12 @@ class _Page:
     def _article(self) -> str:
         headline = self._prose("h1", 1, 14) if self.draw.random() < 0.85 else ""
         kinds = [self._paragraph, self._short_line, self._section, self._list, self._insert]
-        later = self.draw.choices(kinds, [10, 3, 2, 1, 2], k=self.draw.choice([0, 1, 2, 4, 8, 12]))
+        later = self.draw.choices(kinds, [10, 3, 2, 1, 3], k=self.draw.choice([0, 1, 2, 4, 8, 12]))
         body = "".join(self._wrapped(kind(), 0.1) for kind in [self.draw.choice(kinds[:2]), *later])
         if self.layout == "flat":
             return headline + body
         inner = self._wrapped(headline, 0.3) + self._wrapped(body, 0.3)
+        inner += self._some(self._comments) if self.draw.random() < 0.3 else ""
         return self._part(*self.draw.choice([("article", "post"), ("main", "content")]), inner)
 
     def _wrapped(self, inner: str, chance: float) -> str:
@@ -57,26 +60,34 @@ class _Page:
         return f"<div>{inner}</div>" if is_wrapped else inner
 
     def _paragraph(self) -> str:
-        return self._prose("p", 15, 150, self.draw.choice([0, 0, 0, 0.1, 0.3, 0.6]))
+        tag = "div" if self.draw.random() < 0.03 else self.paragraph_tag
+        return self._prose(tag, 15, 100, self.draw.choice([0, 0, 0, 0.1, 0.3, 0.6]))
 
     def _short_line(self) -> str:
         is_marked = self.layout in ("tagged", "named")
-        return self._prose("p", 1, 14, self.draw.choice([0, 0, 0, 0.4, float(is_marked)]))
+        linked = self.draw.choice([0, 0, 0, 0.4, float(is_marked)])
+        return self._prose(self.paragraph_tag, 1, 14, linked)
 
     def _section(self) -> str:
-        return self._wrapped(self._prose("h2", 1, 8) + self._paragraph(), 0.4)
+        title = self._prose(self._subheading(), 1, 8) if self.draw.random() < 0.6 else ""
+        kinds = self.draw.choices([self._paragraph, self._short_line], [3, 1], k=2)
+        return self._wrapped(title + "".join(kind() for kind in kinds), 0.6)
+
+    def _subheading(self) -> str:
+        return self.draw.choice(["h2", "h3"])
+
+    def _title(self) -> str:
+        return "<{0}>{1}</{0}>".format(self._subheading(), self._other(1, 3))
 
     def _list(self) -> str:
         outer, inner = self.draw.choice([("ul", "li"), ("ul", "li"), ("table", "td")])
         return f"<{outer}>{self._repeat(lambda: self._prose(inner, 1, 15), 2, 6)}</{outer}>"
 
     def _insert(self) -> str:
-        inside = replace(self, unmarked_share=0)
-        marked = [inside._advert, inside._form, inside._menu, inside._comments]
-        return self.draw.choice(marked)() if self.layout in ("tagged", "named") else self._menu()
+        return self.draw.choice([self._advert, self._advert, self._form, self._menu])()
 
     def _prose(self, tag: str, fewest: int, most: int, linked: float = 0) -> str:
-        words = ["article"] * self.draw.randint(fewest, most)
+        words = ["article"] * self._length(fewest, most)
         self.main_words += words
         cut = int(len(words) * linked)
         return f'<{tag}><a href="/">{" ".join(words[:cut])}</a> {" ".join(words[cut:])}</{tag}>'
@@ -92,25 +103,25 @@ class _Page:
         return self._part("nav", "menu", entries)
 
     def _advert(self) -> str:
-        return self._part("aside", "advert", self._other(0, 16) + self._some(lambda: self._link(8)))
+        return self._part("aside", "advert", self._other(1, 22) + self._some(lambda: self._link(8)))
 
     def _notice(self) -> str:
         return self._part("dialog", "notice", f"{self._other(5, 25)} {self._link(3)}")
 
     def _form(self) -> str:
-        return self._part("form", "newsletter", self._repeat(lambda: self._line(1, 10), 1, 3))
+        return f"<form>{self._repeat(lambda: self._line(1, 10), 1, 3)}</form>"
 
     def _sidebar(self) -> str:
-        teasers = self._repeat(lambda: f"<li>{self._link(9)} {self._other(0, 3)}</li>", 2, 6)
+        teasers = self._repeat(lambda: f"<li>{self._link(9)} {self._other(1, 2)}</li>", 2, 6)
         about = self._some(lambda: self._line(8, 40))
-        return self._part("aside", "sidebar", f"<h3>{self._other(1, 3)}</h3>{teasers}{about}")
+        return self._part("aside", "sidebar", self._title() + teasers + about)
 
     def _comments(self) -> str:
         def comment() -> str:
-            return f"<div><p>{self._link(2)} {self._other(1, 4)}</p>{self._line(2, 50)}</div>"
+            author = self._other(1, 4) + self._some(lambda: self._link(2))
+            return f"<div><b>{author}</b>{self._line(2, 60)}</div>"
 
-        inner = f"<h3>{self._other(1, 2)}</h3>{self._repeat(comment, 1, 4)}"
-        return self._part("aside", "comments", inner)
+        return self._part("aside", "comments", self._title() + self._repeat(comment, 1, 4))
 
     def _footer(self) -> str:
         if self.layout == "flat" and self.draw.random() < 0.5:
@@ -130,7 +141,11 @@ class _Page:
         return f' <a href="/">{self._other(1, most)}</a>'
 
     def _other(self, fewest: int, most: int) -> str:
-        return " ".join(["other"] * self.draw.randint(fewest, most))
+        return " ".join(["other"] * self._length(fewest, most))
+
+    def _length(self, fewest: int, most: int) -> int:
+        """Any part is now and then far longer or shorter than usual, so no length is decisive."""
+        return round(self.draw.randint(fewest, most) * self.draw.lognormvariate(0, 0.7)) or 1
 
     def _some(self, *parts) -> str:
         return "".join(part() for part in parts if self.draw.random() < self.clutter)

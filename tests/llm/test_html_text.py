@@ -38,6 +38,15 @@ LAYOUTS = {
         </div><div>Imprint 2024</div>""",
     "unmarked comments in the main part": f"""<main><div>{STORY}</div><div><h3>Your say</h3>
         <div><p><a href=/u>Kim</a></p><p>{CHATTER}</p></div></div></main>""",
+    "unmarked advert and comments beside the text": f"""<div><h1>Flood</h1>
+        <div>{STORY.removeprefix("<h1>Flood</h1>")}<div class=x7>Pumps at half price</div></div>
+        <div><div><b>Kim, on Monday</b><p>{CHATTER}</p></div></div></div><div>Imprint</div>""",
+    "the site's name as top heading": f"""<div>We use cookies.</div><div><div><h1>Site</h1></div>
+        <ul>{MENU}</ul><div>{STORY.replace("h1", "h2")}</div><div><p>{CHATTER}</p></div></div>""",
+    "sections": f"""<ul>{MENU}</ul><div><h1>Flood</h1><div><p>{LONG}</p></div>
+        <div><h2>Yes.</h2><p>See the map now.</p><p>{LONG}</p></div></div><div>Imprint</div>""",
+    "line breaks": f"""<ul>{MENU}</ul><div><h1>Flood</h1>{LONG}<br><br>Yes.<br>
+        See the map now. {LONG}</div><div>Imprint 2024</div>""",
     "table": f"""<table><tr><td><ul>{MENU}</ul><td>{STORY}<tr><td>Imprint 2024</table>""",
     "form around all": f"""<form><ul class=menu>{MENU}</ul><div id=content>{STORY}</div>
         <form><label>Your mail address</label><button>Send</button></form></form>""",
