@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.json_text import plain
 from skyledger.operators.joins import skew_join, with_suffix
 from skyledger.operators.numbering import number_within
 from skyledger.operators.picking import latest
@@ -87,8 +88,10 @@ def _newer(delivered: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFr
 def union_flight_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine stored and delivered flights by field name; what one side lacks is null."""
     entries = read_feed(open_delivery(spark, data_dir), "flights", other_fields=True)
-    delivered = stored_records(entries, "flights").selectExpr(
-        "'delivered' AS source", *STORED_NAMES["flights"].values(), "otherFields['gate'] AS gate"
+    delivered = stored_records(entries, "flights").select(
+        F.lit("delivered").alias("source"),
+        *STORED_NAMES["flights"].values(),
+        plain(F.col("otherFields")["gate"]).alias("gate"),
     )
     stored = read_table(spark, data_dir, "flights").selectExpr("'stored' AS source", "*")
     return stored.unionByName(delivered, allowMissingColumns=True)
