@@ -32,9 +32,10 @@ _NO_ID = (1 << _ID_BITS) - 1
 _PLACE_AND_ID = (1 << _RANK_SHIFT) - 1
 # Spark searches a map entry by entry, so the rank map is cut into this prime number of small ones.
 _RANK_BUCKETS = 32749
-# A long word is folded in chunks of this many bytes, each with some tokens of the one before.
+# A long word is folded in chunks of this many bytes, each with a few tokens of the one before, or
+# with more where a merge reaches further back.
 _CHUNK_BYTES = 128
-_CARRIED_TOKENS = 4
+_CARRIED_TOKENS = [4, 12, 36]
 
 
 @dataclass(frozen=True)
@@ -139,8 +140,12 @@ class _Merger:
     pieces: Column
 
     def encode(self, word: Column) -> Column:
-        in_chunks = F.when(F.length(word) > _CHUNK_BYTES, self._fold_in_chunks(word))
-        return F.coalesce(in_chunks, self._fold(word))
+        in_chunks = F.aggregate(
+            F.lit(_CARRIED_TOKENS),
+            F.lit(None).cast("array<int>"),
+            lambda ids, carry: F.coalesce(ids, self._fold_in_chunks(word, carry)),
+        )
+        return F.coalesce(F.when(F.length(word) > _CHUNK_BYTES, in_chunks), self._fold(word))
 
     def _fold(self, word: Column) -> Column:
         """Merge the pair of least rank until none is left, between two edges that never merge."""
@@ -183,7 +188,7 @@ class _Merger:
         rank = F.coalesce(self.ranks[pair % _RANK_BUCKETS][pair], F.lit(_NO_ID))
         return F.shiftleft(rank, _RANK_SHIFT).bitwiseOR(token)
 
-    def _fold_in_chunks(self, word: Column) -> Column:
+    def _fold_in_chunks(self, word: Column, carry: Column) -> Column:
         """:meth:`_fold` without its quadratic cost, or null where the chunks don't fit together.
 
         A sequence is a word's encoding exactly if each two adjacent tokens are the encoding of
@@ -192,10 +197,10 @@ class _Merger:
 
         def extend(state: Column, start: Column) -> Column:
             def settle(ids: Column) -> Column:
-                settled = F.greatest(F.size(ids) - _CARRIED_TOKENS, F.lit(0))
+                settled = F.greatest(F.size(ids) - carry, F.lit(0))
                 fits = (F.size(state.done) == 0) | (F.get(state.carried, 0) == ids[0])
                 done = F.concat(state.done, F.array(F.slice(ids, 1, settled)))
-                carried = F.slice(ids, settled + 1, _CARRIED_TOKENS)
+                carried = F.slice(ids, settled + 1, carry)
                 return F.struct(F.when(fits, done).alias("done"), carried.alias("carried"))
 
             carried_bytes = _concatenate(state.carried, self.pieces)

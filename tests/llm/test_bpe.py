@@ -1,5 +1,6 @@
 """Byte-level BPE gives the ids of the tiktoken library, and decodes them back."""
 
+import itertools
 import os
 import random
 from hashlib import sha256
@@ -92,9 +93,10 @@ def test_rare_words_are_encoded_like_common_ones(spark, vocabulary, documents):
 
 def test_a_merge_that_reaches_back_over_a_chunk_edge(spark):
     # Pairs further right merge first, so the last letter decides how all before it pair up.
-    letters = bytes(range(65, 91))
-    vocabulary = with_pieces(*(letters[at : at + 2] for at in reversed(range(25))))
-    texts = ["x" * lead + letters.decode() for lead in range(104, 112)]
+    letters = "".join(a + b for a, b in itertools.combinations("ABCDEFGHIJKL", 2)).encode()
+    pairs = dict.fromkeys(letters[at : at + 2] for at in reversed(range(len(letters) - 1)))
+    vocabulary = with_pieces(*pairs)
+    texts = [letters[:size].decode().rjust(end, "x") for size in (16, 50, 99) for end in (129, 130)]
     encoded = bpe.encode(spark.createDataFrame(enumerate(texts), "no int, text string"), vocabulary)
     expected = [*enumerate(map(library_encoder(vocabulary), texts))]
     assert sorted(rows_of(encoded.drop("text"))) == expected
