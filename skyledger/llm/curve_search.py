@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import tiles
 from skyledger.llm.exact_search import exact_top_lists
+from skyledger.llm.expressions import uniform
 from skyledger.llm.hilbert import Curves
-from skyledger.llm.tiles import as_matrix
 from skyledger.llm.words import Bags
 from skyledger.operators.joins import skew_join
 from skyledger.operators.numbering import number_rows
@@ -65,9 +65,10 @@ def approximate_top_k(
     if not query_count or not corpus_count:
         return tiles.ranked(exact_top_lists(asking, stored, wanted), k, id_column)
 
-    sample = _some(stored, sample_rows, seed).toArrow()["vector"]
-    placed = _place_on_curves(points, Curves.fit(as_matrix(sample, width, float), curves, seed))
-    truth = exact_top_lists(_some(asking, probe_queries, seed), stored, wanted)
+    sample = _some(stored, corpus_count, sample_rows, seed).toArrow()["vector"]
+    fitted = Curves.fit(tiles.as_matrix(sample, width, float), curves, seed)
+    placed = _place_on_curves(points, fitted)
+    truth = exact_top_lists(_some(asking, query_count, probe_queries, seed), stored, wanted)
     reach = max(_reach_for(recall, tiles.ranked(truth, k, "id"), placed), 2 * wanted)
     _log.info("Searching %d of %d rows each way on %d curves", reach, corpus_count, curves)
 
@@ -98,8 +99,9 @@ def _without_surplus_copies(queries: DataFrame, corpus: DataFrame, wanted: int)
     return first_copies(queries, 1, True).union(first_copies(corpus, wanted, False))
 
 
-def _some(rows: DataFrame, count: int, seed: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(count)
+def _some(rows: DataFrame, total: int, most: int, seed: int) -> DataFrame:
+    draw = uniform(F.col("id"), F.lit(seed))
+    return rows.where(draw < (2 * most + 20) / total).orderBy(draw, "id").limit(most)
 
 
 def _place_on_curves(points: DataFrame, fitted: Curves) -> DataFrame:
@@ -107,7 +109,7 @@ def _place_on_curves(points: DataFrame, fitted: Curves) -> DataFrame:
 
     @F.arrow_udf("array<bigint>")
     def curve_keys(vectors: pa.Array) -> pa.Array:
-        keys = fitted.keys(as_matrix(vectors, len(fitted.centre), float))
+        keys = fitted.keys(tiles.as_matrix(vectors, len(fitted.centre), float))
         return Bags.of_sizes(keys.ravel(), np.full(len(keys), keys.shape[1])).to_arrow()
 
     entries = points.select(
