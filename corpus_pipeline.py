@@ -1,9 +1,15 @@
 """From raw documents to a shuffled, tokenized training mixture.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the one before it kept. All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``, and any further ones unchanged, whatever their names.
+
+An empty table stays empty, and texts of any length are read whole. A null or empty text is nobody's
+duplicate and has no tokens. A null source is a source of its own, and of rows that repeat an id one
+stays. The operators' own docstrings have the details.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +20,8 @@ from skyledger.llm.pseudonyms import pseudonymize
 from skyledger.llm.toxicity import drop_toxic, fit_toxicity_model
 from skyledger.workspace import materialize
 
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted on the corpus's labelled ones, rejects."""
@@ -29,13 +37,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data. A date in words may change the text's length."""
     length = F.when(F.size("pii_kinds") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    rewritten = pseudonymize(docs, pseudonym_key(spark)).withColumn("n_chars", length)
-    return _as_documents(rewritten)
+    key = pseudonym_key(spark)
+    return _same_columns(docs, lambda rows: pseudonymize(rows, key).withColumn("n_chars", length))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw one shuffled epoch that evens the sources out. Copies of a document keep its id."""
-    return _as_documents(mix_sources(docs))
+    return _same_columns(docs, mix_sources)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,5 +68,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
-def _as_documents(rows: DataFrame) -> DataFrame:
-    return rows.select("doc_id", "text", "lang", "source", "n_chars")
+def _same_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator, but keep its added columns out, and from replacing further ones."""
+    names = [name if name in DOCUMENT_COLUMNS else f"_{no}" for no, name in enumerate(docs.columns)]
+    return operator(docs.toDF(*names)).select(*names).toDF(*docs.columns)
