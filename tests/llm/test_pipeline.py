@@ -5,8 +5,10 @@ from hashlib import sha256
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from skyledger.llm import __main__ as command_line
 from skyledger.llm.jobs import read_corpus_table
 from skyledger.workspace import materialize
 from tests.llm.test_near_duplicates import brute_force
@@ -50,3 +52,19 @@ def test_odd_and_empty_corpora(spark, corpus_dir, tmp_path, copies):
     assert {row.doc_id for row in result if row.n_tokens} <= {0, 2, 3, None}
     digests = {sha256((text or "").encode()).hexdigest() for text in texts}
     assert {row.decoded_sha256 for row in result} <= digests
+
+
+def test_further_columns_pass_through_whatever_their_names(spark, corpus_dir):
+    names = ["id", "toxicity", "kept", "pii_kinds", "copy_no", "shuffle_key", "_5", "a.b"]
+    docs = read_corpus_table(spark, corpus_dir, "documents").where("doc_id < 30")
+    docs = docs.select("*", *(F.lit(name).alias(name) for name in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, docs, corpus_dir)
+        assert result.dtypes == docs.dtypes
+        assert {row[5:] for row in result.collect()} == {tuple(names)}
+
+
+def test_the_command_line_writes_a_result(spark, corpus_dir, documents, output_dir, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["document_licenses", corpus_dir, output_dir])
+    assert pq.read_table(output_dir).num_rows == len(documents)
