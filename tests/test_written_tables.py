@@ -6,8 +6,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from skyledger.operators import numbering
 from skyledger.plans import enrichment, lookups, publishing, quality
 from skyledger.schemas import STORED
+from skyledger.sources.tables import read_tables
+from skyledger.workspace import materialize
 from tests.support import assert_same_rows, final_plan, rows_of, settings, table_rows
 
 
@@ -42,6 +45,20 @@ def test_a_stored_manifest_is_read_from_its_bucket_alone(spark, awkward_dir, out
     assert re.search(r"PartitionFilters: \[.*\(bucket#\d+ = \d+\)\]", final_plan(found))
 
 
+def test_manifests_take_one_join_and_three_shuffles_of_the_tickets(spark, awkward_dir, monkeypatch):
+    def record(rows):
+        steps.append(rows)
+        return materialize(rows)
+
+    steps, tables = [], read_tables(spark, awkward_dir, "tickets", "passengers")
+    monkeypatch.setattr(numbering, "materialize", record)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        steps.append(lookups.manifests(*tables, 4))
+        plans = "".join(map(final_plan, steps))
+    # The fourth shuffle is that of the passengers.
+    assert (plans.count("Join"), plans.count("Exchange")) == (1, 4)
+
+
 def test_passed_and_failed_flights_together_are_the_input(spark, awkward_dir, output_dir):
     quality.validate_flights(spark, awkward_dir, output_dir)
     passed, failed = (
