@@ -57,11 +57,11 @@ OUTSIDE, UNKNOWN, INSIDE = 0, 1, 2
 # What the markup says about a block:
 MARKS = (
     "heading",  # the level of a heading, or 0
-    "prose",  # 1 in a paragraph, list item or table cell, or whatever the page uses for those
+    "prose",  # 1 in a paragraph, list item or table cell, or as plain text in a nameless box
     "furniture",  # 1 inside an element whose tag or name marks a menu, advert or the like
     "marked",  # 2 inside an element marked as an article, 1 inside one marked as main content
     "core",  # where it stands with regard to the element with most of the running text
-    "sibling",  # 1 if it is part of the same run as that element's longest block
+    "sibling",  # 1 if it is part of that element's own run of paragraphs
     "signed",  # 1 in a small group that opens or closes with a byline, as a comment does
 )
 BLOCK = f"struct<text:string,words:int,link_density:double,{':int,'.join(MARKS)}:int>"
@@ -82,10 +82,10 @@ def page_blocks(page: str) -> list[tuple]:
     def describe(no: int, block: _Block) -> tuple:
         box = block.box
         place = UNKNOWN if core is None else INSIDE if core.start <= no < core.end else OUTSIDE
-        alike = (box.parent, box.tag, box.names) == (lead.box.parent, lead.box.tag, lead.box.names)
-        sibling = (alike or box.run is lead.box.run) and place != OUTSIDE and not box.furniture
+        in_run = box.kind == lead.box.kind or box.run in (lead.box.run, lead.holder.run)
+        sibling = in_run and place != OUTSIDE and not box.furniture
         signed = block.holder is not lead.holder and _is_signed(block.holder, blocks)
-        prose = box.tag in _PROSE or box.tag in _TABLE or box.tag == lead.box.tag
+        prose = box.tag in _PROSE or box.tag in _TABLE or not (box.names or block.linked)
         marks = box.heading, prose, box.furniture, box.marked, place, sibling, signed
         return block.text, block.words, block.linked, *map(int, marks)
 
@@ -112,6 +112,11 @@ class _Element:
     furniture: int = 0
     marked: int = 0
 
+    @property
+    def kind(self) -> tuple:
+        """What the paragraphs of one text have in common."""
+        return self.parent, self.tag, self.names
+
 
 @dataclass
 class _Block:
@@ -250,7 +255,7 @@ def _inherit_marks(elements: list[_Element], blocks: list[_Block]) -> None:
 
 
 def _core(blocks: list[_Block]) -> tuple[_Element | None, _Block]:
-    """The element with most running text, and its longest block.
+    """The element with most running text, and a long block that is typical of that text.
 
     The first is widened to its article, or else to its headline. It is None if it would be the
     whole page, which says nothing about any block.
@@ -263,7 +268,9 @@ def _core(blocks: list[_Block]) -> tuple[_Element | None, _Block]:
         favour = 4 if block.holder in with_headlines else 0.4 if is_doubtful else 1
         weights[block.holder] += favour * block.weight
     core = max(weights, key=weights.get)
-    lead = max((block for block in blocks if block.holder is core), key=lambda block: block.weight)
+    held = [block for block in blocks if block.holder is core]
+    alike = Counter(block.box.kind for block in held if block.weight)
+    lead = max(held, key=lambda b: b.weight * (alike[b.box.kind] + 2 * (b.box.run is core.run)))
     lineage = [core]
     while lineage[-1].parent:
         lineage.append(lineage[-1].parent)

@@ -132,7 +132,9 @@ class _Page:
         is_marked = tag in ("article", "main") or self.draw.random() >= self.unmarked_share
         if is_marked and self.layout == "tagged":
             return f"<{tag}>{inner}</{tag}>"
-        return f'<div class="{name if is_marked and self.layout == "named" else ""}">{inner}</div>'
+        if not is_marked or self.layout != "named":
+            name = self.draw.choice(["", "box", "col", "row"])
+        return f'<div class="{name}">{inner}</div>'
 
     def _line(self, fewest: int, most: int) -> str:
         return f"<p>{self._other(fewest, most)}</p>"
