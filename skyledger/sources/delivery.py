@@ -33,7 +33,7 @@ SINGLE_FILES = {
     "tickets": "tickets.csv",
 }
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-# The paths of a batch of real files pass through the driver, so by default there are this many.
+# The paths of a batch of real files are held in one list, so by default there are this many.
 _FILES_PER_BATCH = 10_000
 
 
