@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.bpe_words import character_kinds, cut_words
-from skyledger.llm.expressions import clean_text, constant, let
+from skyledger.llm.expressions import clean_text, constant, let, unlisted
 from skyledger.llm.words import Bags, slices
 
 # Arrow hashes the table of common words anew for each slice of texts, so slices are large.
@@ -97,27 +97,27 @@ def encode(
 
 def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
     """For an array of byte strings, none empty, the ids that merging leaves; null for null."""
-    byte_ids = [*(vocabulary.ranks[bytes([byte])] for byte in range(256)), _NO_ID]
-    tables = constant(byte_ids, "array<bigint>"), _pieces(vocabulary)
-    return let(
-        _merge_ranks(vocabulary), lambda ranks: F.transform(words, _Merger(ranks, *tables).encode)
-    )
+    by_byte = [*(vocabulary.ranks[bytes([byte])] for byte in range(256)), _NO_ID]
+    byte_ids = constant(by_byte, "array<bigint>")
 
+    def encode_all(listed: Column) -> Column:
+        rank_map = unlisted(_merge_ranks(vocabulary), listed)
+        return let(rank_map, lambda ranks: F.transform(listed, _Merger(ranks, byte_ids).encode))
 
-def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that the ids spell. Null gives null; null and unknown ids spell nothing."""
-    return _concatenate(token_ids, _pieces(vocabulary))
+    return let(words, encode_all)
 
 
-def _concatenate(token_ids: Column, pieces: Column) -> Column:
-    return F.array_join(F.transform(token_ids, lambda no: F.get(pieces, no)), "").cast("binary")
+def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
+    """The bytes that the ids spell. Null gives null; null and unknown ids spell nothing."""
+    by_id = {rank: base64.b64encode(piece).decode() for piece, rank in vocabulary.ranks.items()}
+    pieces = constant([by_id.get(rank) for rank in range(vocabulary.size)], "array<binary>")
 
+    def concatenate(table: Column) -> Column:
+        # Spark joins only strings. Casts between those and bytes leave the bytes as they are.
+        spelled = F.transform(token_ids, lambda no: F.get(table, no).cast("string"))
+        return F.array_join(spelled, "").cast("binary")
 
-def _pieces(vocabulary: Vocabulary) -> Column:
-    """A literal array of each id's bytes, held as strings because only those can be joined."""
-    by_id = {rank: base64.b64encode(piece).decode() for piece, rank in vocabulary.ranks.items()}
-    listed = [by_id.get(rank) for rank in range(vocabulary.size)]
-    return constant(listed, "array<binary>").cast("array<string>")
+    return let(unlisted(pieces, token_ids), concatenate)
 
 
 def _merge_ranks(vocabulary: Vocabulary) -> Column:
@@ -137,7 +137,6 @@ class _Merger:
 
     ranks: Column
     byte_ids: Column
-    pieces: Column
 
     def encode(self, word: Column) -> Column:
         in_chunks = F.aggregate(
@@ -145,7 +144,7 @@ class _Merger:
             F.lit(None).cast("array<int>"),
             lambda ids, carry: F.coalesce(ids, self._fold_in_chunks(word, carry)),
         )
-        return F.coalesce(F.when(F.length(word) > _CHUNK_BYTES, in_chunks), self._fold(word))
+        return F.coalesce(F.when(F.length(word) > _CHUNK_BYTES, in_chunks), _ids(self._fold(word)))
 
     def _fold(self, word: Column) -> Column:
         """Merge the pair of least rank until none is left, between two edges that never merge."""
@@ -156,17 +155,13 @@ class _Merger:
             least = F.array_position(tokens, F.array_min(tokens)).cast("int") - 1
             return let(least, lambda at: F.when(at == 0, tokens).otherwise(self._merge(tokens, at)))
 
-        def ids_of(tokens: Column) -> Column:
-            ids = F.transform(tokens, lambda token: token.bitwiseAND(_NO_ID).cast("int"))
-            return F.array_remove(ids, _NO_ID)
-
         def merge_all(ids: Column) -> Column:
             def token(own: Column, place: Column) -> Column:
                 placed = F.shiftleft(place.cast("bigint"), _ID_BITS).bitwiseOR(own)
                 return self._ranked(placed, own, F.get(ids, place + 1))
 
             steps = F.array_repeat(F.lit(0), F.size(ids) - 3)
-            return F.aggregate(steps, F.transform(ids, token), step, ids_of)
+            return F.aggregate(steps, F.transform(ids, token), step)
 
         return let(F.transform(each_byte, lambda byte: self.byte_ids[F.ascii(byte)]), merge_all)
 
@@ -195,27 +190,35 @@ class _Merger:
         their own bytes. That holds across chunks if the first carried token comes out unchanged.
         """
 
-        def extend(state: Column, start: Column) -> Column:
-            def settle(ids: Column) -> Column:
-                settled = F.greatest(F.size(ids) - carry, F.lit(0))
-                fits = (F.size(state.done) == 0) | (F.get(state.carried, 0) == ids[0])
+        def extend(state: Column, end: Column) -> Column:
+            def settle(tokens: Column) -> Column:
+                ids, settled = _ids(tokens), F.greatest(F.size(tokens) - 2 - carry, F.lit(0))
+                fits = (state.start == 1) | (F.get(state.carried, 0) == ids[0])
                 done = F.concat(state.done, F.array(F.slice(ids, 1, settled)))
-                carried = F.slice(ids, settled + 1, carry)
-                return F.struct(F.when(fits, done).alias("done"), carried.alias("carried"))
+                place = F.shiftright(tokens[settled + 1].bitwiseAND(_PLACE_AND_ID), _ID_BITS)
+                return F.struct(
+                    F.when(fits, done).alias("done"),
+                    F.slice(ids, settled + 1, carry).alias("carried"),
+                    (state.start + place - 1).cast("int").alias("start"),
+                )
 
-            carried_bytes = _concatenate(state.carried, self.pieces)
-            chunk = F.concat(carried_bytes, F.substring(word, start, _CHUNK_BYTES))
-            return let(self._fold(chunk), settle)
+            return let(self._fold(F.substring(word, state.start, end - state.start + 1)), settle)
 
-        state_type = "struct<done:array<array<int>>,carried:array<int>>"
+        state_type = "struct<done:array<array<int>>,carried:array<int>,start:int>"
+        chunk = F.lit(_CHUNK_BYTES)
         return F.aggregate(
-            F.sequence(F.lit(1), F.length(word), F.lit(_CHUNK_BYTES)),
-            F.struct(F.array(), F.array()).cast(state_type),
+            F.sequence(chunk, F.length(word) + chunk - 1, chunk),
+            F.struct(F.array(), F.array(), F.lit(1)).cast(state_type),
             extend,
             lambda state: F.concat(F.flatten(state.done), state.carried),
         )
 
 
+def _ids(tokens: Column) -> Column:
+    ids = F.transform(tokens, lambda token: token.bitwiseAND(_NO_ID).cast("int"))
+    return F.array_remove(ids, _NO_ID)
+
+
 def _word_counts(texts: DataFrame, kinds: np.ndarray) -> DataFrame:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

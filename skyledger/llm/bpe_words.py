@@ -18,7 +18,8 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 def character_kinds() -> np.ndarray:
     """For each code point, whether it is a letter, a number, white space or something else."""
-    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    everything = points.tobytes().decode("utf-32-le", "surrogatepass")
     kinds = np.full(len(everything), _OTHER, np.uint8)
     for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
         for run in regex.finditer(pattern, everything):

@@ -20,6 +20,15 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def unlisted(literal: Column, row_array: Column) -> Column:
+    """A large array ``literal`` that doesn't show in plans; ``row_array`` is any array of the row.
+
+    Spark logs and retains the text of every plan, literals and all, but cuts a list of arguments
+    after 24. Here those are all null, which the optimizer can't know.
+    """
+    return F.coalesce(*[F.when(F.size(row_array) < -1, F.array())] * 25, literal)
+
+
 def uniform(*values: Column) -> Column:
     """A number in [0, 1) that depends only on ``values``, so a repeated task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)

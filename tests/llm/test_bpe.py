@@ -109,7 +109,7 @@ def test_other_columns_pass_through_without_a_shuffle(spark):
     assert encoded.columns == docs.columns
     assert rows_of(encoded) == [([97, 256], "aab", None, [1], "w")] * 2
     plan = final_plan(encoded)
-    assert "Exchange" not in plan and plan.count("look_up") == 1
+    assert "Exchange" not in plan and plan.count("look_up") == 1 and len(plan) < 100_000
     assert bpe.encode(docs.limit(0), with_pieces()).count() == 0
 
 
