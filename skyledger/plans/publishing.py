@@ -162,10 +162,9 @@ def refresh(
     """
     spark = delivery.spark
     parsing = (partial(parse_for_publication, delivery, feed, further_fields) for feed in FEEDS)
-    entries = dict(zip(FEEDS, run_together(spark, *parsing)))
-    snapshots = publish_entries(spark, entries, output_dir, as_of, strict)
-    write_clean_airports(delivery.lines("airports"), output_dir)
-    return snapshots
+    repairing = partial(write_clean_airports, delivery.lines("airports"), output_dir)
+    *parsed, _ = run_together(spark, *parsing, repairing)
+    return publish_entries(spark, dict(zip(FEEDS, parsed)), output_dir, as_of, strict)
 
 
 def publish_feed(
