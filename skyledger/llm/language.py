@@ -1,8 +1,8 @@
 """Language identification word by word, with a linear-chain conditional random field.
 
-A word's score for a language sums hashed weights of its affixes, its character n-grams and its
-lexicon entry. Learned transition weights tie neighbouring words together, so that a change of
-language inside a text is found, but one ambiguous word doesn't make one.
+A word's score for a language sums the weights of its affixes, its character n-grams and its entries
+in the languages' lexicons. Learned transition weights tie neighbouring words together, so that a
+change of language inside a text is found, but one ambiguous word doesn't make one.
 
 Labels name only the language of whole texts. The field is trained on code-switched chains that
 are spliced from runs of words of such texts.
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.crf import forward_backward
 from skyledger.llm.expressions import clean_text
+from skyledger.llm.lexicon import BANDS, Lexicon, count_lexicon
 from skyledger.llm.sampling import balanced_sample
 from skyledger.llm.words import SLICE_BYTES, Bags, ranges, slices, split_words, subword_features
 
@@ -25,12 +26,17 @@ UNDETERMINED = "und"
 # With a word's edges, these n-grams include its prefixes and suffixes of up to three letters.
 _NGRAMS = range(1, 5)
 _FEATURE_BITS = 18
+# The lexicon features are numbered after the hashed ones.
+_HASHED_FEATURES = 1 << _FEATURE_BITS
 
 _STEPS = 250
 _CHAINS_PER_STEP = 96
 _RUNS_PER_CHAIN = 2
 _LONGEST_RUN = 24
 _LEARNING_RATE = 0.1
+# One lexicon or transition weight has to hold its own against the thirty or so n-grams of a word.
+_LEXICON_RATE = 0.5
+_TRANSITION_RATE = 1.0
 
 _RESULT = "lang_pred string, score double, spans array<struct<start:int,n_words:int,lang:string>>"
 
@@ -40,6 +46,7 @@ class LanguageModel:
     """``weights`` has a row of feature weights per language; ``transitions`` is square."""
 
     languages: list[str]
+    lexicon: Lexicon
     weights: np.ndarray
     transitions: np.ndarray
 
@@ -51,7 +58,8 @@ class LanguageModel:
         """Per text: its language, that language's expected share of the words, and the spans."""
         words, distinct = split_words(texts)
         features = subword_features(distinct, _NGRAMS, _FEATURE_BITS)
-        scores = self.scores(features)[words.items]
+        listed = _lexicon_features(distinct, self.lexicon)
+        scores = (self.scores(features) + self.scores(listed))[words.items]
         beliefs, _ = forward_backward(scores, words.sizes, self.transitions)
 
         has_letter = (features.sizes > 0)[words.items]
@@ -74,20 +82,25 @@ def fit_language_model(
     *,
     max_rows: int = 6000,
     passage_chars: int = 1500,
+    lexicon_words: int = 50_000,
     seed: int = 0,
 ) -> LanguageModel | None:
     """Fit on one passage, placed at random, of each of at most ``max_rows`` labelled texts.
 
+    The lexicon is counted over all labelled texts, and lists at most ``lexicon_words`` a language.
+
     Rows without a language or without a letter teach nothing. If no others are left, the result
     is None. The id serves only to draw the sample.
     """
-    whole = clean_text(text)
-    start = F.pmod(F.hash(whole), F.greatest(F.length(whole) - passage_chars + 1, F.lit(1))) + 1
-    passages = docs.select(
+    texts = docs.select(
         F.col(id_column).alias("id"),
         F.col(lang).cast("string").alias("label"),
-        F.substring(whole, start, passage_chars).alias("passage"),
+        clean_text(text).alias("text"),
     )
+    whole = F.col("text")
+    start = F.pmod(F.hash(whole), F.greatest(F.length(whole) - passage_chars + 1, F.lit(1))) + 1
+    passage = F.substring(whole, start, passage_chars)
+    passages = texts.select("id", "label", passage.alias("passage"))
     sample = balanced_sample(passages, max_rows, seed).toArrow()
     sample = sample.sort_by([("label", "ascending"), ("passage", "ascending")])
 
@@ -99,7 +112,9 @@ def fit_language_model(
         return None
     labels = sample["label"].combine_chunks().take(useful).dictionary_encode()
     languages = labels.dictionary.to_pylist()
-    return _train(words.take(useful), labels.indices.to_numpy(), features, languages, seed)
+    lexicon = count_lexicon(texts, languages, lexicon_words)
+    features = features.extended(_lexicon_features(distinct, lexicon))
+    return _train(words.take(useful), labels.indices.to_numpy(), features, languages, lexicon, seed)
 
 
 def identify_languages(
@@ -130,13 +145,23 @@ def identify_languages(
     )
 
 
+def _lexicon_features(words: pa.Array, lexicon: Lexicon) -> Bags:
+    entries = lexicon.look_up(words)
+    return Bags(entries.items + _HASHED_FEATURES, entries.offsets)
+
+
 def _train(
-    passages: Bags, labels: np.ndarray, features: Bags, languages: list[str], seed: int
+    passages: Bags,
+    labels: np.ndarray,
+    features: Bags,
+    languages: list[str],
+    lexicon: Lexicon,
+    seed: int,
 ) -> LanguageModel:
     """Raise the conditional likelihood of spliced chains by AdaGrad."""
     random, count = np.random.default_rng(seed), len(languages)
-    weights = np.zeros((count, 1 << _FEATURE_BITS), np.float32)
-    model = LanguageModel(languages, weights, np.zeros((count, count)))
+    weights = np.zeros((count, _HASHED_FEATURES + count * BANDS), np.float32)
+    model = LanguageModel(languages, lexicon, weights, np.zeros((count, count)))
     squares, move_squares = np.ones_like(weights), np.ones((count, count))
     for _ in range(_STEPS):
         sources = random.integers(len(passages), size=_CHAINS_PER_STEP * _RUNS_PER_CHAIN)
@@ -152,13 +177,13 @@ def _train(
         errors = (truth - beliefs)[chained.owners]
         gradient = np.stack([np.bincount(use_of, error) for error in errors.T])
         squares[:, used] += gradient**2
-        weights[:, used] += _LEARNING_RATE * gradient / np.sqrt(squares[:, used])
+        rates = np.where(used < _HASHED_FEATURES, _LEARNING_RATE, _LEXICON_RATE)
+        weights[:, used] += rates * gradient / np.sqrt(squares[:, used])
 
         later = np.flatnonzero(ranges(np.zeros_like(lengths), lengths))
         gradient = truth[later - 1].T @ truth[later] - moved
         move_squares += gradient**2
-        # One transition weight has to hold its own against the thirty or so features of a word.
-        model.transitions[:] += 10 * _LEARNING_RATE * gradient / np.sqrt(move_squares)
+        model.transitions[:] += _TRANSITION_RATE * gradient / np.sqrt(move_squares)
     return model
 
 

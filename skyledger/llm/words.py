@@ -44,6 +44,11 @@ class Bags:
         sizes = self.offsets[lists + 1] - starts
         return Bags.of_sizes(self.items[ranges(starts, sizes)], sizes)
 
+    def extended(self, other: "Bags") -> "Bags":
+        """Each list followed by the items of the list with the same number in ``other``."""
+        ends = np.repeat(self.offsets[1:], other.sizes)
+        return Bags(np.insert(self.items, ends, other.items), self.offsets + other.offsets)
+
     def where(self, keep: np.ndarray) -> "Bags":
         """The same lists with only the items that ``keep`` marks."""
         return Bags.of_sizes(self.items[keep], self.sums(keep, np.int64))

@@ -11,6 +11,7 @@ import pytest
 from skyledger.llm import jobs
 from skyledger.llm.crf import forward_backward
 from skyledger.llm.language import fit_language_model, identify_languages
+from skyledger.llm.lexicon import BANDS, count_lexicon
 from skyledger.llm.sampling import balanced_sample
 from skyledger.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from skyledger.llm.words import subword_features
@@ -76,6 +77,25 @@ class TestLanguages:
         right = [row.lang_pred == documents[row.doc_id]["lang"] for row in rows if row.held_out]
         assert np.mean(right) >= 0.97
 
+    def test_a_lexicon_lists_the_words_that_reach_their_share(self, spark):
+        rows = [("en", "The, the (die) rare"), ("en", "THE die 12"), ("de", "die Bär! bär die")]
+        rows += [("de", ""), ("de", "x" * 100), ("xx", "rare rare"), (None, "rare")]
+        labelled = spark.createDataFrame(rows, ["label", "text"])
+        asked = pa.array(["«Die»", "rare", "BÄR", "", "the"])
+
+        lexicon = count_lexicon(labelled, ["de", "en", "ru"], most=3)
+        assert lexicon.words.to_pylist() == ["bär", "die", "the"]
+        listed_by = [list(entries // BANDS) for entries in lexicon.look_up(asked)]
+        assert listed_by == [[0, 1], [], [0], [], [1]]
+        assert list(count_lexicon(labelled, ["ru"], most=3).look_up(asked).sizes) == [0] * 5
+
+    def test_the_lexicon_labels_words_that_the_sample_lacks(self, spark):
+        # Made-up words of one character each, so that no two of them share an n-gram.
+        rows = [(no, f"{chr(0x4E00 + no)} " * 3, "ab"[no % 2]) for no in range(400)]
+        docs = spark.createDataFrame(rows, ["doc_id", "text", "lang"])
+        found = identify_languages(docs, fit_language_model(docs, max_rows=40))
+        assert found.where("lang_pred != lang").count() == 0
+
     def test_code_switching_is_found_word_by_word(self, spark, model):
         mixed = "we walked through the town , wir gingen durch die Stadt мы гуляли with our friends"
         (row,) = identify_languages(texts(spark, [mixed]), model).collect()
