@@ -36,6 +36,8 @@ _ALPHABETS = (
 # Dates are permuted among the 17 * 4297 days from 1900 to 2099.
 _FIRST_DAY = date(1900, 1, 1)
 _ERAS, _DAYS_PER_ERA = 17, 4297
+# Fewer than one key in 10**23 has a day that needs a longer walk through the permutation.
+_LONGEST_WALK = 128
 _YEAR = r"(?:19|20)\d\d"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 # Date formats with their patterns. The first that gives a real day is the one that counts.
@@ -63,11 +65,23 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     pseudonym depends on the key and the value, not on its separators or case. Like any permutation,
     this one maps a value to itself once in as many cases as its format has values.
 
-    Whoever holds ``key``, or can read the query plan, can reverse the pseudonyms.
+    Whoever holds ``key``, or can read the query plan, can :func:`restore` the values.
 
     Every row stays, repeated or not, with all its columns; one named ``pii_kinds`` is replaced. A
     null text stays null and has no kinds. Texts of any length are read whole.
     """
+    return _rewrite(docs, key, text, inverse=False)
+
+
+def restore(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+    """Undo :func:`pseudonymize` with the same ``key``. Rows and columns are treated as there.
+
+    Every value comes back. Only the leading zeros in a date or an IPv4 address may differ.
+    """
+    return _rewrite(docs, key, text, inverse=True)
+
+
+def _rewrite(docs: DataFrame, key: str, text: str, inverse: bool) -> DataFrame:
     if not key:
         raise ValueError("Pseudonyms need a key")
     secret = hashlib.sha256(key.encode()).hexdigest()
@@ -77,7 +91,8 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     candidate = rf"(?<![A-Za-z0-9])(?:{shapes})(?=T\d\d:|[^A-Za-z0-9]|$)"
 
     def replace(value: Column) -> Column:
-        return F.coalesce(*(kind.replace(value, secret) for kind in _KINDS), _found(None, value))
+        as_each_kind = (kind.replace(value, secret, inverse) for kind in _KINDS)
+        return F.coalesce(*as_each_kind, _found(None, value))
 
     def rewrite(found: Column) -> Column:
         pieces = F.zip_with(
@@ -94,25 +109,26 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     return rewritten.withColumns({text: result.text, "pii_kinds": result.kinds})
 
 
-def feistel(numbers: Column, ranges: Column, secret: str) -> Column:
+def feistel(numbers: Column, ranges: Column, secret: str, inverse: bool = False) -> Column:
     """A keyed permutation of the arrays whose every number lies below its entry in ``ranges``.
 
     The halves of the network are the even and the odd places. Each round adds to one of them a
-    keyed SHA-256 hash of the other, modulo the ranges, so no result ever leaves the format.
+    keyed SHA-256 hash of the other, modulo the ranges, so no result ever leaves the format. The
+    ``inverse`` runs the rounds backwards and subtracts.
     """
 
     def run_round(state: Column, turn: Column, sizes: Column) -> Column:
         def shift(number: Column, place: Column, seed: Column) -> Column:
             digest = F.sha2(F.concat_ws("|", seed, place), 256)
             step = F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
-            moved = ((number + step) % sizes[place]).cast("int")
+            moved = F.pmod(number - step if inverse else number + step, sizes[place]).cast("int")
             return F.when((place + turn) % 2 == 0, moved).otherwise(number)
 
         resting = F.filter(state, lambda _, place: (place + turn) % 2 == 1)
         message = F.concat_ws("|", F.lit(secret), turn, F.to_json(sizes), F.to_json(resting))
         return let(message, lambda seed: F.transform(state, lambda no, at: shift(no, at, seed)))
 
-    turns = F.sequence(F.lit(1), F.lit(_ROUNDS))
+    turns = F.lit(sorted(range(1, _ROUNDS + 1), reverse=inverse))
     start = numbers.cast("array<int>")
     return let(ranges, lambda sizes: F.aggregate(turns, start, lambda s, t: run_round(s, t, sizes)))
 
@@ -125,8 +141,8 @@ class _Kind:
     pattern: str
     pseudonym: Callable[[Column, Permute], Column]
 
-    def replace(self, value: Column, secret: str) -> Column:
-        permute = partial(feistel, secret=f"{secret}|{self.name}")
+    def replace(self, value: Column, secret: str, inverse: bool) -> Column:
+        permute = partial(feistel, secret=f"{secret}|{self.name}", inverse=inverse)
         new = F.when(value.rlike(f"^(?:{self.pattern})$"), self.pseudonym(value, permute))
         return let(new, lambda valid: F.when(valid.isNotNull(), _found(self.name, valid)))
 
@@ -234,19 +250,32 @@ def _ssn(value: Column, permute: Permute) -> Column:
 
 
 def _date(value: Column, permute: Permute) -> Column:
+    """Days after the 12th stay among themselves, by cycle walking (Black and Rogaway, 2002).
+
+    Otherwise 25/12/2020 could become 03/04/1950, which is read month first and is already the
+    pseudonym of another day.
+    """
+
     def read_as(layout: str) -> Column:
         day = F.when(value.rlike(f"^{_DATE_FORMATS[layout]}$"), F.try_to_date(value, layout))
-        number = F.datediff(day, F.lit(_FIRST_DAY)).alias("number")
-        return F.when(day.isNotNull(), F.struct(number, F.lit(layout).alias("layout")))
+        return F.when(day.isNotNull(), F.struct(day.alias("day"), F.lit(layout).alias("layout")))
 
     def write_as(day: Column, layout: Column) -> Column:
         written = (F.when(layout == one, F.date_format(day, one)) for one in _DATE_FORMATS)
         return F.coalesce(*written)
 
+    def permuted(day: Column) -> Column:
+        number = F.datediff(day, F.lit(_FIRST_DAY))
+        numbers = F.array(F.floor(number / _DAYS_PER_ERA), number % _DAYS_PER_ERA)
+        new = permute(numbers, constant([_ERAS, _DAYS_PER_ERA], "array<int>"))
+        return let(new, lambda no: F.date_add(F.lit(_FIRST_DAY), no[0] * _DAYS_PER_ERA + no[1]))
+
     def move(read: Column) -> Column:
-        numbers = F.array(F.floor(read.number / _DAYS_PER_ERA), read.number % _DAYS_PER_ERA)
-        permuted = permute(numbers, constant([_ERAS, _DAYS_PER_ERA], "array<int>"))
-        new = let(permuted, lambda no: F.date_add(F.lit(_FIRST_DAY), no[0] * _DAYS_PER_ERA + no[1]))
+        def walk(day: Column, step: Column) -> Column:
+            arrived = (step > 1) & ((F.day(day) > 12) == (F.day(read.day) > 12))
+            return F.when(arrived, day).otherwise(permuted(day))
+
+        new = F.aggregate(F.sequence(F.lit(1), F.lit(_LONGEST_WALK)), read.day, walk)
         return F.when(read.isNotNull(), let(new, lambda day: write_as(day, read.layout)))
 
     return let(F.coalesce(*map(read_as, _DATE_FORMATS)), move)

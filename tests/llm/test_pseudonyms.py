@@ -1,13 +1,13 @@
 """Pseudonyms are valid, keep their format, link equal values and leave other text alone."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import jobs
-from skyledger.llm.pseudonyms import feistel, pseudonymize
+from skyledger.llm.pseudonyms import feistel, pseudonymize, restore
 from tests.support import final_plan, rows_of
 
 # The key and all personal data here are made up for the test.
@@ -36,9 +36,9 @@ NOT_PERSONAL = (
 )
 
 
-def rewrite(spark, texts, key=KEY):
+def rewrite(spark, texts, key=KEY, operator=pseudonymize):
     docs = spark.createDataFrame(list(enumerate(texts)), "no int, text string")
-    result = pseudonymize(docs.selectExpr("*", "1 AS pii_kinds", "2 AS value"), key)
+    result = operator(docs.selectExpr("*", "1 AS pii_kinds", "2 AS value"), key)
     assert result.columns == ["no", "text", "pii_kinds", "value"]
     return [row[1:3] for row in sorted(rows_of(result))]
 
@@ -93,6 +93,24 @@ def test_equal_values_stay_linked_across_spellings(new):
     assert len(set(map(datetime.strptime, dates, layouts))) == 1
 
 
+def test_days_written_either_way_round_never_share_a_pseudonym(spark):
+    days = [date(1996, 1, 1) + timedelta(no) for no in range(3000)]
+    texts = [f"{day:%d/%m/%Y}" if day.day > 12 else f"{day:%m/%d/%Y}" for day in days]
+    replaced = [text for text, _ in rewrite(spark, texts)]
+    assert len(set(replaced)) == len(days)
+    assert [text for text, _ in rewrite(spark, replaced, operator=restore)] == texts
+
+
+def test_the_key_restores_every_value(spark, new):
+    texts = [None, "", NOT_PERSONAL, " ; ".join(new.values())]
+    assert rewrite(spark, texts, operator=restore) == [
+        (None, []),
+        ("", []),
+        (NOT_PERSONAL, []),
+        (" ; ".join(VALUES), list(VALUES.values())),
+    ]
+
+
 def test_odd_rows(spark, new):
     everything, filler = " ; ".join(VALUES), "x" * 300_000 + " 7" * 100_000 + " ; "
     replaced = " ; ".join(new.values()), list(VALUES.values())
