@@ -127,6 +127,14 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return table(texts).union(notices)
 
 
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """``license`` and ``text`` of a folder's ``<license>.txt`` files, as SPDX publishes them."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    # File names come as parts of a URI, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return files.select(F.regexp_replace(name, r"\.txt$", ""), "value").toDF("license", "text")
+
+
 def _texts() -> list[tuple[str, str]]:
     texts = [
         ("0BSD", _ISC_GRANT + _ISC_DISCLAIMER),

@@ -40,6 +40,15 @@ _COPYRIGHT_LINE = (
 )
 _RESERVATION = "allrightsreserved"
 
+# The words before and after each place where a BSD, ISC or MIT licence may name its holder.
+_AROUND_HOLDER = {
+    "neitherthename": "maybeusedtoendorse",
+    "softwareisprovidedby": "asisandany",
+    "providedasisand": "disclaimsallwarranties",
+    "innoeventshall": "beliablefor",
+}
+_LONGEST_HOLDER = 120
+
 # Up to this many known digests are broadcast. Beyond it, both sides are shuffled.
 _BROADCAST_DIGESTS = 200_000
 
@@ -108,7 +117,16 @@ def _joined(lines: Column) -> Column:
 
 
 def _digest(canonical: Column) -> Column:
-    return F.unhex(F.sha2(canonical, 256))
+    """The SHA-256 of a canonical text, without the names of its holder."""
+    name = f".{{0,{_LONGEST_HOLDER}}}?"
+    holder = "|".join(f"(?<={before}){name}(?={after})" for before, after in _AROUND_HOLDER.items())
+
+    def anonymous(terms: Column) -> Column:
+        # All these licences rule out liability, which is much quicker to look for than the names.
+        may_name = F.contains(terms, F.lit("innoeventshall"))
+        return F.when(may_name, F.regexp_replace(terms, holder, "")).otherwise(terms)
+
+    return F.unhex(F.sha2(let(canonical, anonymous), 256))
 
 
 def _units(lines: Column) -> Column:

@@ -1,9 +1,10 @@
 """Licence scans find entire texts and notices however they are spelled, and nothing else."""
 
+import re
 import textwrap
 
 from skyledger.llm import jobs
-from skyledger.llm.known_licenses import known_licenses
+from skyledger.llm.known_licenses import known_licenses, read_licenses
 from skyledger.llm.licenses import scan_licenses
 from tests.support import final_plan, rows_of
 
@@ -63,3 +64,25 @@ def test_own_licences_ties_and_repeated_ids(spark):
         (1, "A", ["A", "B"]),
         (2, None, []),
     ]
+
+
+def test_a_holder_may_be_named_but_no_term_changed(spark):
+    texts = known_licenses(spark).where("license = 'BSD-3-Clause' AND length(text) > 1000")
+    plain = " ".join(texts.first().text.split())
+    # A holder made up for the test.
+    named = re.sub(r"(?i)the copyright holders?", "Tern &\nPetrel, Ltd.", plain)
+    changed = named.replace("without specific prior", "with specific prior")
+    assert len({plain, named, changed}) == 3
+    docs = spark.createDataFrame([(1, named), (2, changed)], ["doc_id", "text"])
+    found = scan_licenses(docs).select("doc_id", "license").collect()
+    assert dict(found) == {1: "BSD-3-Clause", 2: None}
+
+
+def test_known_licences_can_be_read_from_a_folder(spark, tmp_path):
+    # Terms made up for the test.
+    (tmp_path / "Tern 1.0+.txt").write_text("Use this work freely.\n\nKeep this licence with it.\n")
+    (tmp_path / "index.html").write_text("Not a licence")
+    known = read_licenses(spark, str(tmp_path))
+    rows = [(1, "USE this work freely; keep this license with it"), (2, "Not a licence")]
+    found = scan_licenses(spark.createDataFrame(rows, ["doc_id", "text"]), known)
+    assert dict(found.select("doc_id", "license").collect()) == {1: "Tern 1.0+", 2: None}
