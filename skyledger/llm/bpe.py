@@ -111,13 +111,10 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that the ids spell. Null gives null; null and unknown ids spell nothing."""
     by_id = {rank: base64.b64encode(piece).decode() for piece, rank in vocabulary.ranks.items()}
     pieces = constant([by_id.get(rank) for rank in range(vocabulary.size)], "array<binary>")
-
-    def concatenate(table: Column) -> Column:
-        # Spark joins only strings. Casts between those and bytes leave the bytes as they are.
-        spelled = F.transform(token_ids, lambda no: F.get(table, no).cast("string"))
-        return F.array_join(spelled, "").cast("binary")
-
-    return let(unlisted(pieces, token_ids), concatenate)
+    # Spark joins only strings. Casts between those and bytes leave the bytes as they are.
+    as_strings = unlisted(pieces.cast("array<string>"), token_ids)
+    spelled = let(as_strings, lambda table: F.transform(token_ids, lambda no: F.get(table, no)))
+    return F.array_join(spelled, "").cast("binary")
 
 
 def _merge_ranks(vocabulary: Vocabulary) -> Column:

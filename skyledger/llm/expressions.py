@@ -11,8 +11,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body uses it.
 
     Spark shares no subexpressions inside higher-order functions, but it does bind their arguments.
+    A fold over nothing binds its start value without building an array around it.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    nothing = F.array().cast("array<int>")
+    return F.aggregate(nothing, value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def constant(value: list | dict, data_type: str) -> Column:
