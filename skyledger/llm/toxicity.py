@@ -4,12 +4,16 @@ A word's vector is the sum of the vectors of its character n-grams, so a misspel
 seen shares most of them with the word it hides. A text's vector is the mean of its words', and a
 linear softmax layer turns it into a probability. Embeddings and layer are trained together.
 
-Only the n-grams that best tell the two classes apart get a vector. That bounds the model, and what
-training collects per text, however long the texts are.
+Every n-gram of the labelled sample gets a vector; the size of the hash table bounds the model.
+Training holds the sample's distinct words in memory, and reads the texts and the words' n-grams
+batch by batch from temporary files.
 """
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from tempfile import TemporaryFile
+from typing import Any, BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.expressions import clean_text
 from skyledger.llm.sampling import balanced_sample
-from skyledger.llm.words import Bags, slices, split_words, subword_features
+from skyledger.llm.words import SLICE_BYTES, Bags, slices, split_words, subword_features
 from skyledger.workspace import materialize_measuring
 
 _NGRAMS = range(3, 9)
@@ -31,6 +35,8 @@ _PADDING_WORDS = 30
 _EPOCHS = 200
 _LEARNING_RATE = 0.1
 _WEIGHT_DECAY = 3e-5
+# Training ends once the gradient that it has not yet followed is this small.
+_TOLERANCE = 0.05 * _WEIGHT_DECAY
 
 
 @dataclass(frozen=True)
@@ -42,14 +48,66 @@ class ToxicityModel:
     layer: np.ndarray
     bias: np.ndarray
 
-    def probabilities(self, bags: Bags, shares: np.ndarray) -> np.ndarray:
-        """Per bag of embedding rows, each with its share, the probabilities of both classes."""
+    def log_odds(self) -> tuple[np.ndarray, float]:
+        """What each subword, and the bias, add to the log odds that a text is toxic."""
         # The layer is linear, so it is applied to the embeddings once instead of to every mean.
-        by_class = (self.embeddings @ self.layer).T
-        logits = np.column_stack([bags.sums(row[bags.items] * shares) for row in by_class])
-        logits += self.bias
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+        contrast = (self.layer[:, 1] - self.layer[:, 0]).astype(self.embeddings.dtype)
+        return self.embeddings @ contrast, self.bias[1] - self.bias[0]
+
+
+@dataclass
+class _Spool:
+    """A list that is written to a file, then read as often as needed, one entry at a time."""
+
+    file: BinaryIO
+    count: int = 0
+
+    def append(self, entry: Any) -> None:
+        pickle.dump(entry, self.file, pickle.HIGHEST_PROTOCOL)
+        self.count += 1
+
+    def __iter__(self) -> Iterator[Any]:
+        self.file.seek(0)
+        return (pickle.load(self.file) for _ in range(self.count))
+
+
+class _Sample:
+    """Batches of texts as bags of words, and batches of all distinct words as bags of n-grams."""
+
+    def __init__(self, rows: Iterable[tuple[str, int]], texts: _Spool, features: _Spool):
+        self.texts, self.features = texts, features
+        vocabulary, classes = pa.array([], pa.large_string()), []
+        for batch, labels in _batches(rows):
+            words, distinct = split_words(batch)
+            places = pc.index_in(vocabulary, distinct).fill_null(-1).to_numpy()
+            numbers = np.full(len(distinct), -1, np.int32)
+            numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+            new = np.flatnonzero(numbers < 0)
+            numbers[new] = len(vocabulary) + np.arange(len(new))
+            vocabulary = pa.concat_arrays([vocabulary, distinct.take(new)])
+            part = slice(len(classes), len(classes) + len(labels))
+            texts.append((part, Bags(numbers[words.items], words.offsets)))
+            classes += labels
+        # No word repeats here, so these slices have far more n-grams per byte than those of texts.
+        for part in slices(vocabulary, SLICE_BYTES // 8):
+            features.append((part, subword_features(vocabulary[part], _NGRAMS, _HASH_BITS)))
+        self.classes, self.vocabulary_size = np.array(classes), len(vocabulary)
+
+    def means(self, by_hash: np.ndarray) -> np.ndarray:
+        """Per text, the mean over its words of the sum of their n-grams' values."""
+        by_word = np.concatenate([_word_sums(features, by_hash) for _, features in self.features])
+        return np.concatenate([_text_means(words, by_word) for _, words in self.texts])
+
+    def spread(self, by_text: np.ndarray) -> np.ndarray:
+        """Per hash, the texts' values summed by its share in each: :meth:`means`, transposed."""
+        by_word, by_hash = np.zeros(self.vocabulary_size), np.zeros(1 << _HASH_BITS, np.float32)
+        for part, words in self.texts:
+            shares = by_text[part] / (words.sizes + _PADDING_WORDS)
+            np.add.at(by_word, words.items, np.repeat(shares, words.sizes))
+        for part, features in self.features:
+            shares = by_word[part].astype(np.float32)
+            np.add.at(by_hash, features.items, np.repeat(shares, features.sizes))
+        return by_hash
 
 
 def fit_toxicity_model(
@@ -60,7 +118,6 @@ def fit_toxicity_model(
     label: str = "toxic",
     *,
     max_rows: int = 16_000,
-    max_subwords: int = 2048,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit on the whole texts of at most ``max_rows`` ids that ``labels`` marks as 0 or 1.
@@ -76,17 +133,17 @@ def fit_toxicity_model(
     )
     texts = docs.select(F.col(id_column).alias("id"), clean_text(text).alias("text"))
     chosen = F.broadcast(balanced_sample(marks, max_rows, seed))
-    sample, (clean, toxic) = materialize_measuring(
+    sample, (clean, toxic, size) = materialize_measuring(
         texts.join(chosen, "id").dropDuplicates(["id"]),
-        "struct(count_if(label = 0), count_if(label = 1))",
+        "struct(count_if(label = 0), count_if(label = 1), sum(octet_length(text)))",
     )
     if not clean or not toxic:
         bias = np.log([clean + 1.0, toxic + 0.5])
         return ToxicityModel(np.zeros(0, int), np.zeros((0, 1)), np.zeros((1, 2)), bias)
-    telling = _telling_subwords(sample, clean, toxic, max_subwords)
-    subwords = telling["subword"].to_numpy()
-    bags, shares, classes = _collect_bags(sample, subwords)
-    return _train(subwords, telling["log_ratio"].to_numpy(), bags, shares, classes, seed)
+    subwords, trust = _subwords_with_trust(sample, clean, toxic)
+    # Partitions are fetched whole, so they are kept small. The order makes a fit repeatable.
+    parts = sample.repartition(size // (2 * SLICE_BYTES) + 1, "id").sortWithinPartitions("id")
+    return _fit(parts.select("text", "label").toLocalIterator(), subwords, trust, seed)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -106,30 +163,41 @@ def drop_toxic(
 
 
 def _scorer(model: ToxicityModel):
+    subwords, (weights, bias) = model.subwords, model.log_odds()
+
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        bagged = (_bags_of(texts[part], model.subwords) for part in slices(texts))
-        return pa.array(np.concatenate([model.probabilities(*bags)[:, 1] for bags in bagged]))
+        by_hash, means = np.zeros(1 << _HASH_BITS, np.float32), []
+        by_hash[subwords] = weights
+        for part in slices(texts):
+            words, distinct = split_words(texts[part])
+            features = subword_features(distinct, _NGRAMS, _HASH_BITS)
+            means.append(_text_means(words, _word_sums(features, by_hash)))
+        return pa.array(_probability(np.concatenate(means) + bias))
 
     return toxicity
 
 
-def _bags_of(texts: pa.Array, subwords: np.ndarray) -> tuple[Bags, np.ndarray]:
-    """Per text, the numbers of the ``subwords`` it holds, and how often each occurs per word."""
-    words, distinct = split_words(texts)
-    features = subword_features(distinct, _NGRAMS, _HASH_BITS)
-    numbers = np.zeros(1 << _HASH_BITS, np.int32)
-    numbers[subwords] = np.arange(len(subwords)) + 1
-    numbered = Bags(numbers[features.items] - 1, features.offsets)
-    uses = numbered.where(numbered.items >= 0).take(words.items)
-    text_of = Bags(uses.items, uses.offsets[words.offsets]).owners
-    pairs, counts = np.unique(text_of << 32 | uses.items, return_counts=True)
-    bags = Bags.of_sizes(pairs & 0xFFFFFFFF, np.bincount(pairs >> 32, minlength=len(words)))
-    return bags, counts / (words.sizes[pairs >> 32] + _PADDING_WORDS)
+def _probability(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+
+
+def _word_sums(features: Bags, by_hash: np.ndarray) -> np.ndarray:
+    return features.sums(by_hash.take(features.items))
+
+
+def _text_means(words: Bags, by_word: np.ndarray) -> np.ndarray:
+    return words.sums(by_word.take(words.items), np.float64) / (words.sizes + _PADDING_WORDS)
 
 
-def _telling_subwords(sample: DataFrame, clean: int, toxic: int, count: int) -> pa.Table:
-    """The n-grams whose shares of toxic and of clean texts diverge most, with their log ratio."""
+def _subwords_with_trust(
+    sample: DataFrame, clean: int, toxic: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams of the sample, and from 0 to 1 how one-sided each is.
+
+    An n-gram decays less the more one-sided it is. Few texts are toxic, and without this their
+    ordinary words would be learned along with their insults.
+    """
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts_with = np.zeros((2, 1 << _HASH_BITS), np.int32)
@@ -143,78 +211,108 @@ def _telling_subwords(sample: DataFrame, clean: int, toxic: int, count: int) ->
         yield pa.record_batch([seen, *texts_with[:, seen]], names=["subword", "clean", "toxic"])
 
     smoothing = 2 / (clean + toxic)
-    return (
+    table = (
         sample.mapInArrow(count_texts, "subword bigint, clean int, toxic int")
         .groupBy("subword")
         .agg(
             (F.sum("clean") / clean + smoothing).alias("clean"),
             (F.sum("toxic") / toxic + smoothing).alias("toxic"),
         )
-        .selectExpr("subword", "ln(toxic / clean) AS log_ratio", "toxic - clean AS excess")
-        .orderBy(F.expr("-excess * log_ratio"), "subword")
-        .limit(count)
+        .selectExpr("int(subword) AS subword", "float(ln(toxic / clean)) AS log_ratio")
         .toArrow()
+        .sort_by("subword")
     )
+    strength = table["log_ratio"].to_numpy() ** 2 + 1e-6
+    return table["subword"].to_numpy(), strength / strength.max(initial=0)
 
 
-def _collect_bags(sample: DataFrame, subwords: np.ndarray) -> tuple[Bags, np.ndarray, np.ndarray]:
-    """The bags of the sampled texts with their shares, and the texts' classes."""
+def _batches(rows: Iterable[tuple[str, int]]) -> Iterator[tuple[pa.Array, list[int]]]:
+    """Whole texts in batches of about one slice, each with its labels."""
+    texts, labels, size = [], [], 0
+    for text, label in rows:
+        if size >= SLICE_BYTES:
+            yield pa.array(texts, pa.large_string()), labels
+            texts, labels, size = [], [], 0
+        texts.append(text)
+        labels.append(label)
+        size += len(text.encode())
+    yield pa.array(texts, pa.large_string()), labels
 
-    def to_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                bags, shares = _bags_of(batch["text"][part], subwords)
-                lists = map(bags.to_arrow, (bags.items.astype(np.int32), shares.astype(np.float32)))
-                columns = [batch["id"][part], batch["label"][part], *lists]
-                yield pa.record_batch(columns, names=["id", "label", "bag", "shares"])
 
-    table = (
-        sample.withColumn("id", F.xxhash64("text"))
-        .mapInArrow(to_bags, "id bigint, label int, bag array<int>, shares array<float>")
-        .toArrow()
-        .sort_by([("id", "ascending"), ("label", "ascending")])
-    )
-    items, shares = (pc.list_flatten(table[name]).to_numpy() for name in ("bag", "shares"))
-    bags = Bags.of_sizes(items.astype(np.intp), pc.list_value_length(table["bag"]).to_numpy())
-    return bags, shares, table["label"].to_numpy()
+def _fit(
+    rows: Iterable[tuple[str, int]], subwords: np.ndarray, trust: np.ndarray, seed: int
+) -> ToxicityModel:
+    """Fit on labelled texts of both classes, which are read once."""
+    with TemporaryFile() as texts, TemporaryFile() as features, TemporaryFile() as found:
+        sample, directions = _Sample(rows, _Spool(texts), _Spool(features)), _Spool(found)
+        vectors, layer, bias = _train(sample, subwords, trust, directions, seed)
+        embeddings = np.zeros((len(subwords), _DIMENSIONS), np.float32, order="F")
+        for direction, vector in zip(directions, vectors.tolist()):
+            for column, value in zip(embeddings.T, vector):
+                column += value * direction
+    return ToxicityModel(subwords, embeddings, layer, bias)
 
 
 def _train(
-    subwords: np.ndarray,
-    log_ratios: np.ndarray,
-    bags: Bags,
-    shares: np.ndarray,
-    classes: np.ndarray,
-    seed: int,
-) -> ToxicityModel:
-    """Lower the cross-entropy by Adam, on all texts at once.
-
-    An n-gram learns faster, and decays less, the more one-sided it is. Few texts are toxic, and
-    without this their ordinary words would be learned along with their insults.
+    sample: _Sample, subwords: np.ndarray, trust: np.ndarray, directions: _Spool, seed: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fill ``directions``, and return a vector for each, the layer and the bias.
+
+    A direction has one number per n-gram, and the embeddings are the sum of the directions times
+    their vectors. Each pass over the sample adds the part of the gradient that the directions
+    don't span yet, and then all vectors are tuned without reading the texts again (sequential
+    subspace optimization, after Narkiss and Zibulevsky, 2005). The directions are orthonormal when
+    weighted by ``1 / trust``, so decaying their vectors decays each embedding by its trust.
     """
     layer = np.random.default_rng(seed).normal(scale=0.5, size=(_DIMENSIONS, 2))
-    model = ToxicityModel(subwords, np.zeros((len(subwords), _DIMENSIONS)), layer, np.zeros(2))
-    strength = log_ratios[:, None] ** 2 + 1e-6
-    trust = strength / strength.max(initial=0)
-    truth, weights = np.eye(2)[classes], 0.5 / np.bincount(classes)[classes, None]
-
-    parameters = model.embeddings, model.layer, model.bias
+    vectors, bias = np.zeros((0, _DIMENSIONS)), np.zeros(2)
+    classes = sample.classes
+    weights = 0.5 / np.bincount(classes)[classes]
+    errors = (0.5 - classes) * weights
+    # Per direction and text: the error that was spread to make it, and the text's mean of it.
+    sources = means = np.zeros((0, len(classes)))
+    while len(vectors) < len(classes):
+        source = errors - (means @ errors) @ sources
+        source -= (means @ source) @ sources
+        by_hash = sample.spread(source)
+        gradient = by_hash[subwords]
+        length = np.sqrt(np.sum(trust * gradient * gradient))
+        if length < _TOLERANCE:
+            break
+        by_hash[subwords] = trust * gradient / length
+        directions.append(by_hash[subwords])
+        sources = np.vstack([sources, source / length])
+        means = np.vstack([means, sample.means(by_hash)])
+        vectors = np.vstack([vectors, np.zeros(_DIMENSIONS)])
+        errors = _tune(vectors, layer, bias, means, classes, weights)
+    return vectors, layer, bias
+
+
+def _tune(
+    vectors: np.ndarray,
+    layer: np.ndarray,
+    bias: np.ndarray,
+    means: np.ndarray,
+    classes: np.ndarray,
+    weights: np.ndarray,
+) -> np.ndarray:
+    """Lower the cross-entropy by Adam, in place and on all texts at once. Return their errors."""
+    parameters = vectors, layer, bias
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
+    # The two classes' errors are opposite, so only one has to be summed.
+    signs = np.array([-1, 1])
     for epoch in range(1, _EPOCHS + 1):
-        errors = (model.probabilities(bags, shares) - truth) * weights
-        # The two classes' errors are opposite, so only one has to be summed.
-        spread = np.repeat(errors[:, 1], bags.sizes) * shares
-        by_subword = np.outer(np.bincount(bags.items, spread, len(subwords)), [-1, 1])
+        log_odds = np.einsum("d,dt", vectors @ layer @ signs, means) + bias @ signs
+        errors = (_probability(log_odds) - classes) * weights
+        by_direction = np.outer(np.einsum("dt,t", means, errors), signs)
         gradients = (
-            by_subword @ model.layer.T + _WEIGHT_DECAY * model.embeddings / trust,
-            model.embeddings.T @ by_subword + _WEIGHT_DECAY * model.layer,
-            errors.sum(axis=0),
+            by_direction @ layer.T + _WEIGHT_DECAY * vectors,
+            vectors.T @ by_direction + _WEIGHT_DECAY * layer,
+            errors.sum() * signs,
         )
         step = _LEARNING_RATE * np.sqrt(1 - 0.99**epoch) / (1 - 0.9**epoch)
-        for values, gradient, (mean, square), pace in zip(
-            parameters, gradients, moments, (trust, 1, 1)
-        ):
+        for values, gradient, (mean, square) in zip(parameters, gradients, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            values -= step * pace * mean / (np.sqrt(square) + 1e-12)
-    return model
+            values -= step * mean / (np.sqrt(square) + 1e-12)
+    return errors

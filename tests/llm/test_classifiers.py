@@ -142,6 +142,36 @@ class TestToxicity:
         flagged = grouped((toxic.get(row.doc_id), row.predicted) for row in rows if row.held_out)
         assert np.mean(flagged[0]) <= 0.01 and np.mean(flagged[1]) >= 0.9
 
+    def test_hundreds_of_insults_are_learned_in_large_and_small_languages(self, spark):
+        # Languages and insults made up for the test: random words in three alphabets.
+        languages = [("a", 200, 12), ("а", 70, 6), ("α", 30, 4)]
+        draw, labelled, unseen = np.random.default_rng(0), [], []
+        for first, insults, uses in languages:
+            letters = draw.integers(ord(first), ord(first) + 24, (insults + 100, 8))
+            words = ["".join(map(chr, word)) for word in letters]
+            for insult, toxic in itertools.product(words[:insults], (0, 1)):
+                for rows in [labelled] * uses + [unseen]:
+                    text = [*draw.choice(words[insults:], 12 - toxic), *[insult] * toxic]
+                    rows.append((len(rows), " ".join(text), first, toxic))
+        columns = ["doc_id", "text", "lang", "toxic"]
+        docs = spark.createDataFrame(labelled, columns)
+        model = fit_toxicity_model(docs, docs)
+        rows = score_toxicity(spark.createDataFrame(unseen, columns), model).collect()
+        flagged = grouped(((row.lang, row.toxic), row.toxicity >= 0.5) for row in rows)
+        for first, insults, _ in languages:
+            assert (sum(flagged[first, 0]), sum(flagged[first, 1])) == (0, insults)
+
+    def test_every_ngram_gets_a_vector_however_the_texts_are_batched(self, spark, monkeypatch):
+        values = [ENGLISH, GERMAN, RUSSIAN, f"{ENGLISH} dunderhead"]
+        docs, marks = texts(spark, values), self.labels(spark, [(0, 0), (1, 0), (2, 1), (3, 1)])
+        whole = fit_toxicity_model(docs, marks)
+        monkeypatch.setattr("skyledger.llm.toxicity.SLICE_BYTES", 50)
+        batched = fit_toxicity_model(docs, marks)
+        ngrams = subword_features(pa.array(" ".join(values).split()), range(3, 9), 22).items
+        for model in whole, batched:
+            assert set(model.subwords) == set(ngrams) and model.embeddings.any(axis=1).all()
+        np.testing.assert_allclose(batched.log_odds()[0], whole.log_odds()[0], atol=0.01)
+
     def test_unseen_misspellings_are_caught(self, spark, model):
         endings = ("nincompooop nincompop", "DUNDERHEADS!", "grand")
         values = [f"the town was {ending}" for ending in endings]
