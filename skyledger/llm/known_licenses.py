@@ -1,4 +1,7 @@
-"""The licences that a scan knows by default: short licence texts, and one-line notices."""
+"""The licences that a scan knows by default: entire texts, headers and one-line notices."""
+
+import re
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +59,23 @@ DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
 IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
 OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
+_UNLICENSE = """
+This is free and unencumbered software released into the public domain.
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+means.
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+and all copyright interest in the software to the public domain. We make this dedication for the
+benefit of the public at large and to the detriment of our heirs and successors. We intend this
+dedication to be an overt act of relinquishment in perpetuity of all present and future rights to
+this software under copyright law.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+For more information, please refer to <http://unlicense.org/>
+"""
 _APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
@@ -70,6 +90,15 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
+# What follows this line in a long licence only tells how to apply it, and copies often omit it.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+# The older GNU licences give the Free Software Foundation's address at the time of copying.
+_FSF_ADDRESS = r"51 Franklin Street, Fifth Floor, Boston, MA +02110-1301 +USA"
+_OTHER_FSF_ADDRESSES = [
+    "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+]
+
 # How notices name licences, by SPDX identifier. GNU and Creative Commons names are built below.
 _NAMES = {
     "0BSD": ["Zero-Clause BSD License"],
@@ -113,7 +142,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         return spark.range(1, numPartitions=1).select(F.inline(rows))
 
     names = _names()
-    texts = [("LicenseRef-All-Rights-Reserved", "All rights reserved.")]
+    texts = [("LicenseRef-All-Rights-Reserved", "All rights reserved."), *_long_texts()]
     for name, text in _texts():
         titles = ["", *names[name], *(f"The {title}" for title in names[name])]
         texts += [(name, title + text) for title in titles]
@@ -142,6 +171,7 @@ def _texts() -> list[tuple[str, str]]:
         ("ISC", _ISC_GRANT + _ISC_CONDITION + _ISC_DISCLAIMER),
         ("MIT", _MIT),
         ("MPL-2.0", _MOZILLA_HEADER),
+        ("Unlicense", _UNLICENSE),
     ]
     for name, endorsement in (("BSD-2-Clause", ""), ("BSD-3-Clause", _BSD_ENDORSEMENT)):
         text = _BSD_CONDITIONS + endorsement + _BSD_DISCLAIMER
@@ -149,6 +179,23 @@ def _texts() -> list[tuple[str, str]]:
     return texts
 
 
+def _long_texts() -> list[tuple[str, str]]:
+    """The licences in ``license_texts``, which have their own titles, in their usual forms."""
+    files = resources.files(__package__).joinpath("license_texts").iterdir()
+    entire = {
+        file.name.removesuffix(".txt"): file.read_text("utf-8")
+        for file in files
+        if file.name.endswith(".txt")
+    }
+    # The third LGPL is a supplement to the GPL, and is also published with it attached.
+    texts = {("LGPL-3.0", entire["LGPL-3.0"] + entire["GPL-3.0"])}
+    for name, text in entire.items():
+        for copy in text, *(re.sub(_FSF_ADDRESS, other, text) for other in _OTHER_FSF_ADDRESSES):
+            terms, end, _ = copy.partition(_END_OF_TERMS)
+            texts |= {(name, copy), (name, terms + end), (name, terms)}
+    return sorted(texts)
+
+
 def _names() -> dict[str, list[str]]:
     names = dict(_NAMES)
     for short, kind, version in _GNU_LICENSES:

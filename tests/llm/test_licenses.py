@@ -2,6 +2,7 @@
 
 import re
 import textwrap
+from importlib import resources
 
 from skyledger.llm import jobs
 from skyledger.llm.known_licenses import known_licenses, read_licenses
@@ -45,6 +46,26 @@ def test_variants_of_an_entire_text(spark):
     assert scan(spark, texts) == [whole, whole, whole, [], [], [(3, "paragraph", "MIT")]]
 
 
+def test_entire_long_licences(spark):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
+    names += ["CC-BY-3.0", "CC-BY-4.0", "CC-BY-SA-3.0", "CC-BY-SA-4.0"]
+    folder = resources.files("skyledger.llm") / "license_texts"
+    entire = {name: (folder / f"{name}.txt").read_text("utf-8") for name in names}
+    apache = entire["Apache-2.0"]
+    # The holder and the altered terms are made up for the test.
+    copies = [
+        *entire.items(),
+        *((name, textwrap.indent(text.upper(), "# ")) for name, text in entire.items()),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 Someone")),
+        ("Apache-2.0", apache.partition("APPENDIX")[0]),
+        ("GPL-2.0", entire["GPL-2.0"].replace("Franklin Street", "Franklin St")),
+        ("LGPL-3.0", f"{entire['LGPL-3.0']}\n{entire['GPL-3.0']}"),
+    ]
+    altered = [apache.replace("royalty-free", "paid"), entire["GPL-3.0"][:20_000]]
+    found = scan(spark, [text for _, text in copies] + altered)
+    assert found == [[(1, "text", name)] for name, _ in copies] + [[], []]
+
+
 def test_odd_texts(spark):
     notices = "// SPDX-License-Identifier: MPL-2.0\nCopyright 2001 Someone. All rights reserved."
     assert scan(spark, [None, "", "?!\n\n", "Copyright 2001", "a line\n" * 50_000 + notices]) == [
