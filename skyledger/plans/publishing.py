@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.csv import join_csv
+from skyledger.operators.joins import estimated_bytes
 from skyledger.plans.blocks import with_age
 from skyledger.plans.enrichment import age_totals, enrich_flights, in_listing_order, ticket_totals
 from skyledger.schemas import RECORDS, SNAPSHOTS
@@ -26,6 +27,10 @@ from skyledger.sources.feeds import FEEDS, parse_feeds, read_feed, stored_record
 from skyledger.sources.records import OTHERS, Records
 from skyledger.workspace import materialize, output_folder, run_together
 
+COMPRESSION_SETTING = "spark.skyledger.snapshots.compression"
+# JSON repeats every field name in every record, which makes it ten times the size of the entries.
+_PLAIN_ENTRY_BYTES = 16 << 20
+
 
 class MalformedAircraftFiles(ValueError):
     """A strict run met aircraft files that aren't well-formed XML, and published nothing."""
@@ -93,7 +98,15 @@ def enrich_delivery(
     return enrich_flights(flights, airports, aircrafts, totals, carried)
 
 
-def _writers(entries: Mapping[str, DataFrame], feed: str, as_of: date) -> dict[str, Writer]:
+def _compression(spark: SparkSession, entries: Mapping[str, DataFrame]) -> str:
+    """The codec that the session names, or else gzip for all but small publications."""
+    is_small = sum(map(estimated_bytes, entries.values())) <= _PLAIN_ENTRY_BYTES
+    return spark.conf.get(COMPRESSION_SETTING, "none" if is_small else "gzip")
+
+
+def _writers(
+    entries: Mapping[str, DataFrame], feed: str, as_of: date, compression: str
+) -> dict[str, Writer]:
     """How a feed's JSON snapshot and its Parquet entries are written."""
     own = with_published_age(entries[feed], feed, as_of)
     records = feed_records(own, feed)
@@ -107,7 +120,7 @@ def _writers(entries: Mapping[str, DataFrame], feed: str, as_of: date) -> dict[s
         # A lookup then skips the files and row groups of all other flight numbers.
         own = own.orderBy("flightNumber", "position")
     return {
-        feed: partial(write_json, Records(rows, records.further)),
+        feed: partial(write_json, Records(rows, records.further), compression=compression),
         f"entries/{feed}": partial(write_parquet, Records(own, records.further)),
     }
 
@@ -126,12 +139,12 @@ def publish_entries(
     """
     # Fixed here, so that a run across midnight gives passengers and flights the same ages.
     as_of = as_of or date.today()
-    snapshots = open_snapshots(spark, output_dir)
+    snapshots, compression = open_snapshots(spark, output_dir), _compression(spark, entries)
 
     def publish() -> None:
         if strict and "aircrafts" in entries:
             _require_well_formed(entries["aircrafts"])
-        planning = (partial(_writers, entries, feed, as_of) for feed in entries)
+        planning = (partial(_writers, entries, feed, as_of, compression) for feed in entries)
         by_feed = run_together(spark, *planning)
         snapshots.publish_with({name: write for some in by_feed for name, write in some.items()})
 

@@ -19,6 +19,8 @@ from skyledger.workspace import run_together
 DECIMALS = 10
 # A reader has to hold a whole array in one task.
 RECORDS_PER_ARRAY = 20_000
+# Several tasks can't share the reading of one compressed file.
+_RECORDS_PER_COMPRESSED_FILE = 500_000
 
 # By default Spark leaves out null fields and cuts timestamps to milliseconds.
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -27,13 +29,16 @@ JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T
 Writer = Callable[[str], None]
 
 
-def write_json(records: Records, path: str) -> None:
+def write_json(records: Records, path: str, compression: str = "none") -> None:
     """Replace ``path`` with one JSON record per line, in the order of the rows."""
+    options = {"compression": compression}
+    if compression != "none":
+        options["maxRecordsPerFile"] = str(_RECORDS_PER_COMPRESSED_FILE)
     if records.further:
-        _as_objects(records).write.mode("overwrite").text(path)
+        _as_objects(records).write.options(**options).mode("overwrite").text(path)
     else:
         known = rounded(records.rows.drop(OTHERS))
-        known.write.options(**JSON_OPTIONS).json(path, mode="overwrite")
+        known.write.options(**JSON_OPTIONS, **options).json(path, mode="overwrite")
 
 
 def write_json_arrays(records: Records, path: str) -> None:
