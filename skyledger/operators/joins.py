@@ -11,16 +11,22 @@ from skyledger.workspace import materialize_measuring
 
 Keys = str | Sequence[str]
 
+# How many narrow rows, such as tickets, a task sorts or groups in memory.
+ROWS_PER_TASK = 500_000
 # How many left rows of one key a task joins with that key's right rows.
 BLOCK_ROWS = 500
 # Hot keys are sought in this fraction of the rows. Chance rarely shows an ordinary key so often.
 _PROBED_FRACTION = 0.005
 _LEAST_SIGHTINGS = 5
+# At least this many of the sample's commonest keys are looked at.
+_PROBED_KEYS = 4096
 # A key is hot if it holds more than this part of a shuffle partition, and is cut into such parts.
 _PART_OF_PARTITION = 0.25
 
 
-def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+def skew_join(
+    left: DataFrame, right: DataFrame, on: Keys, how: str = "inner", partitions: int | None = None
+) -> DataFrame:
     """An inner, left, semi or anti equi-join whose hot keys are split over many tasks.
 
     Adaptive execution splits an oversized join partition only if both inputs come straight from
@@ -28,6 +34,8 @@ def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -
     facts joined to totals grouped by the same key, breaks the first condition and would leave the
     hot key in one task. Joining on an expression that merely equals the key meets both. No side
     is hinted: Spark broadcasts one only if its size is under the session's threshold.
+
+    A stated number of ``partitions`` is neither merged nor split, so hot keys must be salted.
     """
     keys = _listed(on)
     renamed = {key: f"_right_{key}" for key in keys}
@@ -36,6 +44,9 @@ def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -
     if how in ("inner", "semi"):
         left = left.where(keyed)
     right = right.where(keyed).withColumnsRenamed(renamed)
+    if partitions:
+        left = left.repartition(partitions, *(F.expr(_copy_of(key)) for key in keys))
+        right = right.repartition(partitions, *(F.expr(_copy_of(renamed[key])) for key in keys))
     return left.join(right, F.expr(matches), how).drop(*renamed.values())
 
 
@@ -62,18 +73,21 @@ def salted_join(
     partition and the column ``spread_by``, and its lookup rows are copied to every salt. Hot keys
     are sought in a sample of ``facts``, or of ``probe``, a table with the same hot keys that is
     cheaper to read. The sample only steers rows to tasks; it has no effect on the result.
+    It also sizes the shuffle, so that more facts make more tasks rather than larger ones.
     """
     keys = _listed(on)
     if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"The keys {keys} must have the same types on both sides, to hash alike")
-    if _will_be_broadcast(lookup):
+    if will_be_broadcast(lookup):
         return skew_join(facts, lookup, keys, how)
-    salts = parts_per_key(facts if probe is None else probe, keys)
+    salts, tasks = _probe(facts if probe is None else probe, keys)
+    is_large = tasks > facts.sparkSession.sparkContext.defaultParallelism
+    partitions = max(tasks, shuffle_partitions(facts)) if is_large else None
     if salts is None:
-        return skew_join(facts, lookup, keys, how)
+        return skew_join(facts, lookup, keys, how, partitions)
     salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return skew_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
+    return skew_join(salted, copied, [*keys, "_salt"], how, partitions).drop("_salt")
 
 
 def parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -82,19 +96,40 @@ def parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     Keys are counted in a sample. A hot one gets parts by its share, rounded up to a power of two;
     any other gets 1. At most a few keys per shuffle partition can be hot.
     """
+    return _probe(rows, keys)[0]
+
+
+def _probe(rows: DataFrame, keys: Sequence[str]) -> tuple[Column | None, int]:
+    """:func:`parts_per_key` and an estimate of :func:`task_count`, from one sample."""
     key = F.xxhash64(*keys)
     parts = math.ceil(shuffle_partitions(rows) / _PART_OF_PARTITION)
     counts = rows.sample(_PROBED_FRACTION, seed=0).select(key.alias("key")).rollup("key").count()
+    by_count = counts.orderBy(F.desc("count"), F.asc_nulls_first("key"))
+    commonest = by_count.take(max(parts, _PROBED_KEYS) + 1)
     # The first row is the total.
-    commonest = counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(parts + 1)
+    sampled = commonest[0]["count"] if commonest else 0
+    tasks = task_count(rows, sampled / _PROBED_FRACTION)
+    parts = max(parts, tasks / _PART_OF_PARTITION)
     tiers = defaultdict(list)
     for value, count in commonest[1:]:
-        needed = parts * count / commonest[0]["count"]
+        needed = parts * count / sampled
         if needed > 1 and count >= _LEAST_SIGHTINGS:
             tiers[2 ** math.ceil(math.log2(needed))].append(value)
     if not tiers:
-        return None
-    return F.coalesce(*(F.when(key.isin(hot), size) for size, hot in tiers.items()), F.lit(1))
+        return None, tasks
+    sizes = (F.when(key.isin(hot), size) for size, hot in tiers.items())
+    return F.coalesce(*sizes, F.lit(1)), tasks
+
+
+def task_count(rows: DataFrame, count: float | None = None) -> int:
+    """How many partitions give a task about ROWS_PER_TASK of the rows, and every core a task.
+
+    The session's number of partitions doesn't follow the input, and adaptive execution merges
+    them by their compressed size, which says little about the memory that their rows take. The
+    rows are counted unless their ``count`` is given.
+    """
+    count = rows.count() if count is None else count
+    return max(math.ceil(count / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -107,7 +142,8 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are small enough to be joined without shuffling the other side."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= threshold
 
@@ -117,7 +153,9 @@ def with_suffix(rows: DataFrame, suffix: str, unchanged: Sequence[str] = ()) ->
     return rows.toDF(*(name if name in unchanged else f"{name}_{suffix}" for name in rows.columns))
 
 
-def blocked_join(left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+def blocked_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: str, min_partitions: int = 1
+) -> DataFrame:
     """An inner equi-join for keys that may have many rows on both sides.
 
     Such a join has small inputs and a large output, which adaptive execution doesn't notice. So
@@ -135,15 +173,18 @@ def blocked_join(left: DataFrame, right: DataFrame, on: Sequence[str], spread_by
         )
         on = [*on, "_block"]
     # A stated number of partitions keeps Spark from merging the small inputs into a few tasks.
-    left, right = (side.repartition(shuffle_partitions(side), *on) for side in (left, right))
+    partitions = max(min_partitions, shuffle_partitions(left))
+    left, right = (side.repartition(partitions, *on) for side in (left, right))
     return left.join(right, list(on)).drop("_block")
 
 
-def match_on_signature(rows: DataFrame, signature: str, identity: str) -> DataFrame:
+def match_on_signature(
+    rows: DataFrame, signature: str, identity: str, min_partitions: int = 1
+) -> DataFrame:
     """The candidates of a similarity join: rows with an equal ``signature``, side by side.
 
     Columns end in ``_a`` for the row with the lesser ``identity`` and in ``_b`` for the other.
     """
     side_a, side_b = (with_suffix(rows, side, [signature]) for side in "ab")
-    pairs = blocked_join(side_a, side_b, [signature], spread_by=f"{identity}_a")
+    pairs = blocked_join(side_a, side_b, [signature], f"{identity}_a", min_partitions)
     return pairs.where(f"{identity}_a < {identity}_b")

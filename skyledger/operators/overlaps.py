@@ -10,57 +10,124 @@ hold produces no candidates, and yet counts in every result.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import match_on_signature, salted_join, skew_join, with_suffix
+from skyledger.operators.joins import (
+    blocked_join,
+    match_on_signature,
+    parts_per_key,
+    salted_join,
+    skew_join,
+    task_count,
+    with_suffix,
+)
 from skyledger.operators.numbering import number_within
 from skyledger.operators.picking import top_rows
-from skyledger.workspace import materialize
+from skyledger.workspace import materialize, materialize_measuring
 
 _PAIR = ["owner_a", "owner_b", "size_a", "size_b"]
 _JACCARD = "shared / (size_a + size_b - shared) AS jaccard"
-# A hashed bitmap of each set rules out most chance meetings before they are shuffled.
-_WORDS = 4
-_BITMAP = [
-    f"bit_or(if(pmod(hash(element) >> 6, {_WORDS}) = {no}, 1L << hash(element), 0)) AS bits_{no}"
-    for no in range(_WORDS)
-]
+# A set up to this size travels as an array beside its elements. Longer ones are matched by joins.
+SHORT_SET = 256
 
 
 def sharing_at_least(members: DataFrame, minimum: int) -> DataFrame:
     """``owner_a`` < ``owner_b``, ``shared`` and ``jaccard`` where ``minimum`` are shared."""
     if minimum < 2:
         raise ValueError("A minimum below 2 asks for all pairs of every element's owners")
-    members = _with_frequency(members)
-    rank = "struct(frequency, element)"
-    # The tail is the part that a set drops; it has a fixed length.
+    members = materialize(members)
+    tasks = task_count(members)
+    # A hot owner's set is collected in parts, so that no array outgrows a task.
+    parts = parts_per_key(members, ["owner"])
+    parts = F.lit(1) if parts is None else parts
+    sets, any_long = materialize_measuring(
+        _with_frequency(members)
+        .withColumn("part", F.pmod(F.hash("element"), parts))
+        .repartition(tasks, "owner", "part")
+        .groupBy("owner", "part")
+        .agg(F.expr("sort_array(collect_list(struct(frequency, element))) AS ranked"))
+        .select("owner", "ranked", ((parts > 1) | (F.size("ranked") > SHORT_SET)).alias("is_long"))
+        .where(f"is_long OR size(ranked) >= {minimum}"),
+        "count_if(is_long)",
+    )
+    short_sets = sets.where("NOT is_long").selectExpr("owner", "ranked.element AS elements")
+    pairs = _among_short(short_sets, minimum, tasks)
+    if any_long:
+        long_members = materialize(sets.where("is_long").selectExpr("owner", "inline(ranked)"))
+        pairs = pairs.unionByName(_with_long(short_sets, long_members, minimum, tasks))
+    return pairs.selectExpr(
+        "least(owner_a, owner_b) AS owner_a",
+        "greatest(owner_a, owner_b) AS owner_b",
+        "shared",
+        _JACCARD,
+    )
+
+
+def _prefixes(sets: DataFrame, minimum: int) -> DataFrame:
+    """A row for each ``element`` of a set but its commonest, with its ``place`` from 0."""
+    prefix = f"slice(elements, 1, size(elements) - {minimum - 1})"
+    return sets.selectExpr(
+        "*", "bigint(size(elements)) AS size", f"posexplode({prefix}) AS (place, element)"
+    )
+
+
+def _among_short(sets: DataFrame, minimum: int, tasks: int) -> DataFrame:
+    """Pairs of short sets. They are compared where they meet, so no chance meeting is shuffled.
+
+    Each element carries the commoner ones of its set. At the rarest element that two sets share,
+    these hold all their other shared ones.
+    """
+    # The arrays multiply the size of a scan's rows, so those are dealt out first.
+    prefixes = _prefixes(sets.repartition(tasks), minimum).selectExpr(
+        "owner", "element", "size", "slice(elements, place + 2, size(elements)) AS rest"
+    )
+    return (
+        match_on_signature(prefixes, "element", "owner", tasks)
+        .selectExpr(*_PAIR, "1L + size(array_intersect(rest_a, rest_b)) AS shared")
+        .where(f"shared >= {minimum}")
+        .repartition(tasks, "owner_a", "owner_b")
+        .groupBy(*_PAIR)
+        .agg(F.expr("max(shared) AS shared"))
+    )
+
+
+def _with_long(short_sets: DataFrame, members: DataFrame, minimum: int, tasks: int) -> DataFrame:
+    """Pairs of any set and a long one, ``owner_b``. ``members`` are those of the long sets.
+
+    The matches of the first set's prefix are counted, and the tail that it dropped is looked up.
+    """
     tails = (
         top_rows(members, ["owner"], [F.desc("frequency"), F.desc("element")], minimum - 1)
         .groupBy("owner")
-        .agg(F.expr(f"sort_array(collect_list({rank})) AS tail"))
+        .agg(F.expr("sort_array(collect_list(element)) AS tail"))
     )
-    sets = _sizes(members, minimum, *_BITMAP).join(tails, "owner")
-    prefixes = salted_join(members, sets, "owner", spread_by="element").where(
-        f"{rank} < tail[0] AND frequency > 1"
+    long_sets = materialize(_sizes(members, minimum).join(tails, "owner"))
+    members = salted_join(members, long_sets, "owner", spread_by="element")
+    side_b = materialize(members.selectExpr("owner AS owner_b", "size AS size_b", "element"))
+
+    columns = ["owner AS owner_a", "size AS size_a", "element"]
+    of_short = _prefixes(short_sets, minimum).selectExpr(
+        *columns, f"slice(elements, {1 - minimum}, {minimum - 1}) AS tail", "true AS is_short"
     )
-    # Shared elements are either in both prefixes or in the tail that starts first.
-    candidates = (
-        match_on_signature(materialize(prefixes), "element", "owner")
-        .where(f"{_shared_at_most()} >= {minimum}")
-        .selectExpr(
-            *_PAIR,
-            "if(tail_a[0] <= tail_b[0], tail_a.element, tail_b.element) AS open",
-            "if(tail_a[0] <= tail_b[0], owner_b, owner_a) AS owner",
+    of_long = members.where("NOT array_contains(tail, element)")
+    side_a = materialize(
+        skew_join(of_short, side_b.select("element").distinct(), "element", "semi").union(
+            of_long.selectExpr(*columns, "tail", "false")
         )
-        .groupBy(*_PAIR, "open", "owner")
+    )
+    candidates = (
+        blocked_join(side_a, side_b, ["element"], "owner_a", task_count(side_a))
+        .where("is_short OR owner_a < owner_b")
+        .repartition(tasks, "owner_a", "owner_b")
+        .groupBy(*_PAIR, "tail")
         .count()
-        .withColumn("element", F.explode("open"))
+        .withColumn("element", F.explode("tail"))
     )
+    held = side_b.selectExpr("owner_b", "element", "true AS is_held")
     return (
-        skew_join(candidates, members, ["owner", "element"], "left")
-        .where(f"frequency IS NOT NULL OR count >= {minimum}")
+        skew_join(candidates, held, ["owner_b", "element"], "left")
+        .where(f"is_held OR count >= {minimum}")
         .groupBy(*_PAIR)
-        .agg(F.expr("max(count) + count(frequency) AS shared"))
+        .agg(F.expr("max(count) + count(is_held) AS shared"))
         .where(f"shared >= {minimum}")
-        .selectExpr("owner_a", "owner_b", "shared", _JACCARD)
     )
 
 
@@ -69,7 +136,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
 
     Only sets of at least ``min_size`` elements take part.
     """
-    members = _with_frequency(members)
+    members = materialize(_with_frequency(materialize(members)))
     sized = salted_join(members, _sizes(members, min_size), "owner", spread_by="element")
     prefixes = (
         number_within(sized, ["owner"], ["frequency", "element"])
@@ -94,20 +161,9 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
 
 
 def _with_frequency(members: DataFrame) -> DataFrame:
-    members = materialize(members)
     frequencies = materialize(members.groupBy("element").agg(F.expr("count(*) AS frequency")))
-    return materialize(salted_join(members, frequencies, "element", spread_by="owner"))
+    return salted_join(members, frequencies, "element", spread_by="owner")
 
 
-def _sizes(members: DataFrame, minimum: int, *more_aggregates: str) -> DataFrame:
-    aggregates = map(F.expr, ("count(*) AS size", *more_aggregates))
-    return members.groupBy("owner").agg(*aggregates).where(f"size >= {minimum}")
-
-
-def _shared_at_most() -> str:
-    """Each bit that only one of two bitmaps has proves one element that the other set lacks."""
-    own_a, own_b = (
-        " + ".join(f"bit_count(bits_{word}_{one} & ~bits_{word}_{other})" for word in range(_WORDS))
-        for one, other in ("ab", "ba")
-    )
-    return f"least(size_a - ({own_a}), size_b - ({own_b}))"
+def _sizes(members: DataFrame, minimum: int) -> DataFrame:
+    return members.groupBy("owner").agg(F.expr("count(*) AS size")).where(f"size >= {minimum}")

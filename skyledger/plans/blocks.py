@@ -15,7 +15,7 @@ from skyledger.functions.dates import age_on, day_or_today, month_index, parse_s
 from skyledger.functions.evaluation import evaluated_once
 from skyledger.functions.geo import planar_distance, point
 from skyledger.functions.numbers import is_finite
-from skyledger.operators.joins import salted_join, skew_join
+from skyledger.operators.joins import salted_join, skew_join, task_count
 from skyledger.operators.picking import latest
 
 ROUTE = ["origin_iata", "destination_iata"]
@@ -116,6 +116,14 @@ def held(tickets: DataFrame) -> DataFrame:
     return tickets.where("flight_number IS NOT NULL AND passenger_id IS NOT NULL")
 
 
+def by_booking(tickets: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Tickets dealt out to tasks of bounded size, ready to be grouped by number and passenger.
+
+    Few tickets share both, so grouping them before the shuffle would only fill memory.
+    """
+    return tickets.repartition(tasks or task_count(tickets), "flight_number", "passenger_id")
+
+
 def bookings(tickets: DataFrame) -> DataFrame:
     """The distinct pairs of ``flight_number`` and ``passenger_id``."""
     return held(tickets).select("flight_number", "passenger_id").distinct()

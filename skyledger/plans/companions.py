@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.components import links_by_shared, with_component, with_component_size
 from skyledger.operators.overlaps import sharing_at_least, similar_sets
-from skyledger.plans.blocks import bookings, held
+from skyledger.plans.blocks import bookings, by_booking, held
 from skyledger.sources.tables import read_table
 
 
 def frequent_companions(tickets: DataFrame, min_shared: int) -> DataFrame:
     """Every pair of passenger ids with tickets on ``min_shared`` or more of the same numbers."""
-    members = bookings(tickets).selectExpr("passenger_id AS owner", "flight_number AS element")
+    booked = bookings(by_booking(tickets))
+    members = booked.selectExpr("passenger_id AS owner", "flight_number AS element")
     pairs = sharing_at_least(members, min_shared)
     return pairs.toDF("passenger_a", "passenger_b", "shared_flights", "overlap")
 
@@ -35,7 +36,8 @@ def travel_parties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookalike_flights(tickets: DataFrame, threshold: float, min_passengers: int) -> DataFrame:
     """Every pair of flight numbers whose sets of passengers reach a Jaccard similarity."""
-    members = bookings(tickets).selectExpr("flight_number AS owner", "passenger_id AS element")
+    booked = bookings(by_booking(tickets))
+    members = booked.selectExpr("flight_number AS owner", "passenger_id AS element")
     pairs = similar_sets(members, threshold, min_passengers)
     return pairs.toDF("flight_a", "flight_b", "shared_passengers", "similarity")
 

@@ -2,13 +2,16 @@
 
 import math
 import random
+import re
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import joins, widening
+from skyledger.operators import joins, overlaps, widening
 from skyledger.operators.neighbours import nearest_neighbours
 from skyledger.operators.numbering import number_rows, number_within
 from skyledger.operators.overlaps import sharing_at_least, similar_sets
@@ -153,6 +156,32 @@ def test_two_elements_that_everyone_holds_are_never_paired_up(spark):
     assert sharing_at_least(members, 3).count() == 100_000
 
 
+@pytest.mark.parametrize(("minimum", "short_set"), [(2, 6), (3, 8), (6, 0)])
+def test_long_sets_pair_up_with_short_and_long_ones(overlapping, monkeypatch, minimum, short_set):
+    monkeypatch.setattr(overlaps, "SHORT_SET", short_set)
+    members, pairs = overlapping
+    assert_same_rows(sharing_at_least(members, minimum), [p for p in pairs if p[2] >= minimum])
+
+
+def test_a_set_that_holds_half_of_all_rows_is_compared_whole(large):
+    members = large.range(9000).selectExpr("explode(array(-1, id DIV 3)) AS owner", "id AS element")
+    assert_same_rows(sharing_at_least(members, 3), [(-1, no, 3, 3 / 9000) for no in range(3000)])
+
+
+def test_sets_that_meet_by_chance_are_not_shuffled_as_pairs(large):
+    """The sets are the lines of a finite plane: nearly any two meet, but only in one point."""
+    members = large.range(31**3).selectExpr(
+        "id DIV 31 AS owner", "id % 31 * 31 + (id % 31 * (id DIV 961) + id DIV 31) % 31 AS element"
+    )
+    twin = members.where("owner = 0").selectExpr("-1L", "element")
+    pairs = sharing_at_least(members.union(twin), 3)
+    assert pairs.collect() == [(-1, 0, 31, 1.0)]
+    with redirect_stdout(StringIO()) as plan:
+        pairs.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan.getvalue())
+    assert max(map(float, shuffled)) < 1.1 * 31**3
+
+
 def test_a_large_set_counts_in_all_its_unions_without_being_copied(spark):
     """Set 0 has 100,000 elements and is in 50,000 unions. Each other set has one element more."""
     large_set = spark.range(100_000).selectExpr("0L AS owner", "id AS element")
