@@ -45,8 +45,8 @@ def apply_changes(
         if feed == "airports":
             return parse_for_publication(changes, feed) if changes.has_airports() else entries
         changed = parse_for_publication(changes, feed, other_fields=OTHERS in entries.columns)
-        kept = changes.untouched(entries, feed).select(*changed.columns)
-        return materialize(kept).union(changed)
+        kept = changes.untouched(entries.select(*changed.columns), feed, reused=True)
+        return kept.union(changed)
 
     parsed = run_together(changes.spark, *(partial(updated, feed) for feed in FEEDS))
     snapshots = publish_entries(changes.spark, dict(zip(FEEDS, parsed)), output_dir, as_of)
