@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import salted_join, skew_join
+from skyledger.operators.joins import salted_join, skew_join, task_count
 from skyledger.workspace import materialize, materialize_measuring
 
 # A set in more unions than this is too costly to list once for each of them.
@@ -22,12 +22,15 @@ def union_sizes(members: DataFrame, unions: DataFrame, name: Sequence[str]) -> D
     only the other elements that the base lacks. So the base is never copied into its unions.
     """
     unions = materialize(unions.select("owner", *name).distinct())
-    widely_used, any_widely_used = materialize_measuring(
-        unions.groupBy("owner").count().where(f"count > {MOST_COPIES} AND owner IS NOT NULL")
-    )
+    uses = materialize(unions.where("owner IS NOT NULL").groupBy("owner").count())
+    any_widely_used, copies = uses.selectExpr(
+        f"any(count > {MOST_COPIES})", f"avg(least(count, {MOST_COPIES}))"
+    ).first()
+    tasks = task_count(members, members.count() * (copies or 0))
     if not any_widely_used:
-        return _count(salted_join(members, unions, "owner", spread_by="element"), name)
+        return _count(salted_join(members, unions, "owner", spread_by="element"), name, tasks)
 
+    widely_used = materialize(uses.where(f"count > {MOST_COPIES}"))
     in_bases = materialize(
         skew_join(members, widely_used, "owner", "semi")
         .selectExpr("owner AS base", "element")
@@ -42,9 +45,11 @@ def union_sizes(members: DataFrame, unions: DataFrame, name: Sequence[str]) -> D
     others = skew_join(unions, bases.drop("size"), name, "left").where("NOT owner <=> base")
     elements = salted_join(members, others, "owner", spread_by="element")
     beyond_base = skew_join(elements, in_bases, ["base", "element"], "anti")
-    parts = _count(beyond_base, name).unionByName(bases.drop("base"))
+    parts = _count(beyond_base, name, tasks).unionByName(bases.drop("base"))
     return parts.groupBy(*name).agg(F.expr("sum(size) AS size"))
 
 
-def _count(elements: DataFrame, name: Sequence[str]) -> DataFrame:
-    return elements.groupBy(*name).agg(F.expr("count(DISTINCT element) AS size"))
+def _count(elements: DataFrame, name: Sequence[str], tasks: int) -> DataFrame:
+    """Most rows are distinct, so they are dealt out before any task has to remember them."""
+    dealt = elements.repartition(tasks, *name, "element")
+    return dealt.groupBy(*name).agg(F.expr("count(DISTINCT element) AS size"))
