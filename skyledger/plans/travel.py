@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.sets import union_agg
-from skyledger.operators.joins import skew_join
+from skyledger.operators.joins import skew_join, task_count
 from skyledger.operators.numbering import number_within
 from skyledger.plans.blocks import (
     ROUTE,
     bookings,
+    by_booking,
     current_ages,
     current_airports,
     current_passengers,
@@ -104,25 +105,32 @@ def travel_totals(tickets: DataFrame, flights: DataFrame, airports: DataFrame) -
             F.expr("if(grouping(airline) = 0, sum(distance), 0) AS distance"),
         )
     )
+    tasks = task_count(tickets)
+    # A passenger's tickets for a number count with only the first of that number's rows.
+    row_no = F.row_number().over(Window.partitionBy("flight_number").orderBy(*subtotal))
+    flown = flown.repartition(task_count(flights), "flight_number").withColumn("row_no", row_no)
+    booked = (
+        by_booking(tickets.where("passenger_id IS NOT NULL"), tasks)
+        .groupBy("flight_number", "passenger_id")
+        .count()
+    )
     subtotals = (
-        join_flights(bookings(tickets), materialize(flown), probe=tickets)
+        join_flights(booked, materialize(flown), "left", probe=tickets)
+        .withColumn("tickets", F.expr("if(row_no > 1, 0, count)"))
+        .repartition(tasks, "passenger_id", *subtotal)
         .groupBy("passenger_id", *subtotal)
-        .agg(F.expr("sum(flights) AS flights"), F.expr("sum(distance) AS distance"))
+        .agg(*(F.sum(name).alias(name) for name in ("tickets", "flights", "distance")))
     )
-    totals = subtotals.groupBy("passenger_id").agg(
-        F.expr("sum(flights) AS flight_count"),
-        F.expr("sum(distance) AS total_distance"),
-        F.expr("count(destination_country) AS country_count"),
-        F.expr("min(struct(airline IS NULL, -flights, airline)).airline AS favourite_airline"),
-    )
-    holders = tickets.where("passenger_id IS NOT NULL").groupBy("passenger_id").count()
-    return holders.join(totals, "passenger_id", "left").selectExpr(
-        "passenger_id",
-        "count AS ticket_count",
-        "coalesce(flight_count, 0) AS flight_count",
-        "coalesce(total_distance, 0) AS total_distance",
-        "coalesce(country_count, 0) AS country_count",
-        "favourite_airline",
+    return (
+        subtotals.repartition(tasks, "passenger_id")
+        .groupBy("passenger_id")
+        .agg(
+            F.expr("coalesce(sum(tickets), 0) AS ticket_count"),
+            F.expr("coalesce(sum(flights), 0) AS flight_count"),
+            F.expr("coalesce(sum(distance), 0) AS total_distance"),
+            F.expr("count(destination_country) AS country_count"),
+            F.expr("min(struct(airline IS NULL, -flights, airline)).airline AS favourite_airline"),
+        )
     )
 
 
@@ -135,7 +143,7 @@ def itineraries(tickets: DataFrame, flights: DataFrame) -> DataFrame:
     """Each passenger's distinct legs in order, each compared with the one before it."""
     leg = ["flight_year", "flight_month", "flight_number", *ROUTE]
     legs = in_calendar(flights.dropna(subset=ROUTE).select(*leg).distinct())
-    taken = join_flights(bookings(tickets), legs, probe=tickets)
+    taken = join_flights(bookings(by_booking(tickets)), legs, probe=tickets)
     ordered = number_within(
         taken,
         ["passenger_id"],

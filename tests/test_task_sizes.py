@@ -6,7 +6,7 @@ import pytest
 
 from skyledger.definitions import sql_definitions
 from skyledger.operators import joins
-from skyledger.plans import traffic
+from skyledger.plans import traffic, travel
 from tests.support import assert_same_rows, duck, final_plan, settings, write_tables
 
 TICKETS, TASKS = 12_000, 24
@@ -44,3 +44,9 @@ def test_passengers_of_country_flows_are_counted_in_bounded_tasks(spark, crowded
     flows = traffic.country_flows(spark, crowded_dir)
     assert fewest_partitions(flows, "element") >= TASKS
     assert_same_rows(flows, duck(crowded_dir, sql_definitions()["country_flows"]))
+
+
+def test_travel_totals_are_summed_in_bounded_tasks(spark, crowded_dir):
+    totals = travel.passenger_travel_totals(spark, crowded_dir)
+    assert fewest_partitions(totals, "passenger_id") >= TASKS
+    assert_same_rows(totals, duck(crowded_dir, sql_definitions()["passenger_travel_totals"]))
