@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import parts_per_key, shuffle_partitions
+from skyledger.operators.joins import parts_per_key, task_count
 from skyledger.workspace import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
@@ -50,6 +50,7 @@ def number_within(
     order: Sequence[str],
     previous: Sequence[str] = (),
     cluster_by: Sequence[str] = (),
+    clusters: int | None = None,
 ) -> DataFrame:
     """Add ``position``, from 1 within each group, ascending by ``order`` with nulls last.
 
@@ -57,12 +58,17 @@ def number_within(
     earlier, null at position 1. The group columns must not be null.
 
     Ordinary groups take one shuffle, by ``cluster_by`` if that names some of the group columns.
+    If it is one column that numbers so many ``clusters`` from 0, each gets a task of its own.
     Only the groups that a sample shows to be hot are cut into ranges, which gives the same numbers.
     """
     rows = materialize(rows)
     parts = parts_per_key(rows, group)
     ordinary = rows if parts is None else rows.where(parts == 1)
-    numbered = _by_window(ordinary.repartition(*(cluster_by or group)), group, order, previous)
+    if clusters:
+        ordinary = ordinary.repartitionById(clusters, *cluster_by)
+    else:
+        ordinary = ordinary.repartition(task_count(rows), *(cluster_by or group))
+    numbered = _by_window(ordinary, group, order, previous)
     if parts is None:
         return numbered
     return numbered.union(_by_ranges(rows.where(parts > 1), group, order, previous))
@@ -79,10 +85,11 @@ def _by_window(
 def _by_ranges(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], previous: Sequence[str]
 ) -> DataFrame:
+    tasks = task_count(rows)
     in_ranges = (
-        rows.repartitionByRange(*group, *map(F.asc_nulls_last, order))
+        rows.repartitionByRange(tasks, *group, *map(F.asc_nulls_last, order))
         .withColumn("_range", F.spark_partition_id())
-        .repartitionById(shuffle_partitions(rows), "_range")
+        .repartitionById(tasks, "_range")
     )
     ranges = materialize(_by_window(in_ranges, [*group, "_range"], order, previous))
     # At most one group continues into each range, which bounds the broadcast.

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from skyledger import filesystem
 from skyledger.functions.numbers import integer_literal, is_integer_text
-from skyledger.operators.joins import estimated_bytes, salted_join, skew_join
+from skyledger.operators.joins import parts_per_key, salted_join, skew_join, task_count
 from skyledger.operators.numbering import number_rows, number_within
-from skyledger.plans.blocks import bookings, current_seats, join_passengers, with_age
+from skyledger.operators.picking import latest
+from skyledger.plans.blocks import bookings, by_booking, current_seats, join_passengers, with_age
 from skyledger.schemas import RECORDS
 from skyledger.sinks.tables import replace_table
 from skyledger.sources.feeds import delivered_names
@@ -19,9 +20,8 @@ from skyledger.workspace import output_folder
 # The seat shown for a passenger who holds no ticket for the flight.
 NO_SEAT = "N/A"
 
-# The table of all manifests has a folder, by the hash of the flight number, for this much of the
-# stored tickets, and at least one per core.
-_BUCKET_BYTES = 64 << 20
+# The table of all manifests has a folder, by the hash of the flight number, for each task's share
+# of the stored tickets.
 _MANIFEST_TABLE = "flight_manifests"
 
 # Surnames compare by code point, as written: Zapata, de Paz, Álvarez.
@@ -87,17 +87,27 @@ def manifests(
 ) -> DataFrame:
     """The manifest of every flight number, clustered by ``bucket`` and then by number."""
     details = ["passenger_seq", "passenger_id", "last_name", "age"]
-    seats = current_seats(tickets).select("flight_number", "passenger_id", "seat_number")
+    seats = _all_seats(tickets)
     listed = join_passengers(seats, with_age(passengers, as_of).select(*details), probe=tickets)
     bucketed = listed.withColumn("bucket", _bucket("flight_number", buckets))
     flight = ["bucket", "flight_number"]
     return (
-        number_within(bucketed, flight, MANIFEST_ORDER, cluster_by=["bucket"])
+        number_within(bucketed, flight, MANIFEST_ORDER, cluster_by=["bucket"], clusters=buckets)
         .select(*flight, "position", *details, "seat_number")
         .sortWithinPartitions(*flight, "position")
     )
 
 
+def _all_seats(tickets: DataFrame) -> DataFrame:
+    booking = ["flight_number", "passenger_id"]
+    tasks, parts = task_count(tickets), parts_per_key(tickets, booking)
+    if parts is not None:
+        # A booking with very many tickets is reduced first, or one task would sort them all.
+        hot = latest(tickets.where(parts > 1), booking, ["ticket_seq"])
+        tickets = tickets.where(parts == 1).unionByName(hot)
+    return current_seats(by_booking(tickets, tasks)).select(*booking, "seat_number")
+
+
 def _bucket(flight_number: Column | str, buckets: int) -> Column:
     return F.pmod(F.hash(flight_number), buckets)
 
@@ -107,7 +117,7 @@ def all_flight_manifests(
 ) -> DataFrame:
     """Write the manifest of every flight number as a table for lookups by number."""
     tickets, passengers = read_tables(spark, data_dir, "tickets", "passengers")
-    buckets = max(estimated_bytes(tickets) // _BUCKET_BYTES, spark.sparkContext.defaultParallelism)
+    buckets = task_count(tickets)
     rows = manifests(tickets, passengers, buckets, as_of)
     path = f"{output_folder(spark, output_dir)}/{_MANIFEST_TABLE}"
     written = replace_table(rows, path, ["bucket"], rebalance=False)

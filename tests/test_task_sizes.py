@@ -1,9 +1,11 @@
 """More tickets make more tasks, not larger ones, whatever the session's number of partitions."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+from skyledger import pinned
 from skyledger.definitions import sql_definitions
 from skyledger.operators import joins
 from skyledger.plans import traffic, travel
@@ -50,3 +52,9 @@ def test_travel_totals_are_summed_in_bounded_tasks(spark, crowded_dir):
     totals = travel.passenger_travel_totals(spark, crowded_dir)
     assert fewest_partitions(totals, "passenger_id") >= TASKS
     assert_same_rows(totals, duck(crowded_dir, sql_definitions()["passenger_travel_totals"]))
+
+
+def test_manifests_are_sorted_in_bounded_buckets(spark, crowded_dir, output_dir):
+    written = pinned.all_flight_manifests(spark, crowded_dir, output_dir)
+    assert len(list(Path(output_dir).glob("flight_manifests/bucket=*"))) >= TASKS
+    assert_same_rows(written, duck(crowded_dir, sql_definitions()["all_flight_manifests"]))
