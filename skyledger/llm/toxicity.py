@@ -6,14 +6,19 @@ linear softmax layer turns it into a probability. Embeddings and layer are train
 
 Every n-gram of the labelled sample gets a vector; the size of the hash table bounds the model.
 Training holds the sample's distinct words in memory, and reads the texts and the words' n-grams
-batch by batch from temporary files.
+batch by batch from temporary files. The embeddings, up to 256 MB, are likewise built and applied
+block by block.
 """
 
 import pickle
+import weakref
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
+from io import SEEK_END
 from tempfile import TemporaryFile
-from typing import Any, BinaryIO
+from threading import Lock
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +34,7 @@ from skyledger.workspace import materialize_measuring
 _NGRAMS = range(3, 9)
 _HASH_BITS = 22
 _DIMENSIONS = 16
+_BLOCK_ROWS = 1 << 16
 # Each text is averaged with this many empty words, so that one word can't decide a very short one.
 _PADDING_WORDS = 30
 
@@ -41,34 +47,59 @@ _TOLERANCE = 0.05 * _WEIGHT_DECAY
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """One row of ``embeddings`` per hashed n-gram in ``subwords``, and the softmax layer."""
+    """One embedding per hashed n-gram in ``subwords``, in ``blocks`` of rows, and the layer.
+
+    A fitted model reads its blocks from a temporary file, which goes when the model does.
+    """
 
     subwords: np.ndarray
-    embeddings: np.ndarray
+    blocks: Iterable[np.ndarray]
     layer: np.ndarray
     bias: np.ndarray
 
+    @property
+    def embeddings(self) -> np.ndarray:
+        """All blocks as one array. Scoring does without it."""
+        return np.concatenate(list(self.blocks))
+
     def log_odds(self) -> tuple[np.ndarray, float]:
         """What each subword, and the bias, add to the log odds that a text is toxic."""
         # The layer is linear, so it is applied to the embeddings once instead of to every mean.
-        contrast = (self.layer[:, 1] - self.layer[:, 0]).astype(self.embeddings.dtype)
-        return self.embeddings @ contrast, self.bias[1] - self.bias[0]
+        contrast = self.layer[:, 1] - self.layer[:, 0]
+        weights = [block @ contrast.astype(block.dtype) for block in self.blocks]
+        return np.concatenate(weights), self.bias[1] - self.bias[0]
 
 
-@dataclass
 class _Spool:
-    """A list that is written to a file, then read as often as needed, one entry at a time."""
+    """A list in a temporary file, read one entry at a time. It is pickled with its entries."""
 
-    file: BinaryIO
-    count: int = 0
+    def __init__(self, entries: Iterable[Any] = ()):
+        self.file, self.starts = TemporaryFile(), []
+        self.close = weakref.finalize(self, self.file.close)
+        self.lock = Lock()
+        self.extend(entries)
 
     def append(self, entry: Any) -> None:
+        self.starts.append(self.file.seek(0, SEEK_END))
         pickle.dump(entry, self.file, pickle.HIGHEST_PROTOCOL)
-        self.count += 1
+
+    def extend(self, entries: Iterable[Any]) -> None:
+        for entry in entries:
+            self.append(entry)
+
+    def read(self, first: int = 0, step: int = 1) -> Iterator[Any]:
+        for start in self.starts[first::step]:
+            # Threads that score with one model share the file's position.
+            with self.lock:
+                self.file.seek(start)
+                entry = pickle.load(self.file)
+            yield entry
 
     def __iter__(self) -> Iterator[Any]:
-        self.file.seek(0)
-        return (pickle.load(self.file) for _ in range(self.count))
+        return self.read()
+
+    def __reduce__(self):
+        return _Spool, (), None, self.read()
 
 
 class _Sample:
@@ -88,26 +119,26 @@ class _Sample:
             part = slice(len(classes), len(classes) + len(labels))
             texts.append((part, Bags(numbers[words.items], words.offsets)))
             classes += labels
-        # No word repeats here, so these slices have far more n-grams per byte than those of texts.
-        for part in slices(vocabulary, SLICE_BYTES // 8):
-            features.append((part, subword_features(vocabulary[part], _NGRAMS, _HASH_BITS)))
+            # Arrow would keep the memory of each outgrown vocabulary, which NumPy can't reuse.
+            pa.default_memory_pool().release_unused()
+        features.extend(_word_features(vocabulary))
         self.classes, self.vocabulary_size = np.array(classes), len(vocabulary)
 
     def means(self, by_hash: np.ndarray) -> np.ndarray:
         """Per text, the mean over its words of the sum of their n-grams' values."""
-        by_word = np.concatenate([_word_sums(features, by_hash) for _, features in self.features])
+        by_word = _word_sums(self.features, by_hash)
         return np.concatenate([_text_means(words, by_word) for _, words in self.texts])
 
-    def spread(self, by_text: np.ndarray) -> np.ndarray:
-        """Per hash, the texts' values summed by its share in each: :meth:`means`, transposed."""
-        by_word, by_hash = np.zeros(self.vocabulary_size), np.zeros(1 << _HASH_BITS, np.float32)
+    def spread(self, by_text: np.ndarray, by_hash: np.ndarray) -> None:
+        """Give each hash the texts' values, summed by its shares: :meth:`means`, transposed."""
+        by_word = np.zeros(self.vocabulary_size)
+        by_hash.fill(0)
         for part, words in self.texts:
             shares = by_text[part] / (words.sizes + _PADDING_WORDS)
             np.add.at(by_word, words.items, np.repeat(shares, words.sizes))
         for part, features in self.features:
             shares = by_word[part].astype(np.float32)
             np.add.at(by_hash, features.items, np.repeat(shares, features.sizes))
-        return by_hash
 
 
 def fit_toxicity_model(
@@ -139,7 +170,7 @@ def fit_toxicity_model(
     )
     if not clean or not toxic:
         bias = np.log([clean + 1.0, toxic + 0.5])
-        return ToxicityModel(np.zeros(0, int), np.zeros((0, 1)), np.zeros((1, 2)), bias)
+        return ToxicityModel(np.zeros(0, int), [np.zeros((0, 1))], np.zeros((1, 2)), bias)
     subwords, trust = _subwords_with_trust(sample, clean, toxic)
     # Partitions are fetched whole, so they are kept small. The order makes a fit repeatable.
     parts = sample.repartition(size // (2 * SLICE_BYTES) + 1, "id").sortWithinPartitions("id")
@@ -171,8 +202,7 @@ def _scorer(model: ToxicityModel):
         by_hash[subwords] = weights
         for part in slices(texts):
             words, distinct = split_words(texts[part])
-            features = subword_features(distinct, _NGRAMS, _HASH_BITS)
-            means.append(_text_means(words, _word_sums(features, by_hash)))
+            means.append(_text_means(words, _word_sums(_word_features(distinct), by_hash)))
         return pa.array(_probability(np.concatenate(means) + bias))
 
     return toxicity
@@ -182,8 +212,14 @@ def _probability(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _word_sums(features: Bags, by_hash: np.ndarray) -> np.ndarray:
-    return features.sums(by_hash.take(features.items))
+def _word_features(distinct: pa.Array) -> Iterator[tuple[slice, Bags]]:
+    # No word repeats here, so these slices have far more n-grams per byte than those of texts.
+    for part in slices(distinct, SLICE_BYTES // 32):
+        yield part, subword_features(distinct[part], _NGRAMS, _HASH_BITS)
+
+
+def _word_sums(features: Iterable[tuple[slice, Bags]], by_hash: np.ndarray) -> np.ndarray:
+    return np.concatenate([bags.sums(by_hash.take(bags.items)) for _, bags in features])
 
 
 def _text_means(words: Bags, by_word: np.ndarray) -> np.ndarray:
@@ -220,10 +256,13 @@ def _subwords_with_trust(
         )
         .selectExpr("int(subword) AS subword", "float(ln(toxic / clean)) AS log_ratio")
         .toArrow()
-        .sort_by("subword")
     )
-    strength = table["log_ratio"].to_numpy() ** 2 + 1e-6
-    return table["subword"].to_numpy(), strength / strength.max(initial=0)
+    # Every strength is positive, so placing them by hash also sorts the n-grams.
+    by_hash = np.zeros(1 << _HASH_BITS, np.float32)
+    for batch in table.to_batches():
+        by_hash[batch["subword"].to_numpy()] = batch["log_ratio"].to_numpy() ** 2 + 1e-6
+    subwords = np.flatnonzero(by_hash).astype(np.int32)
+    return subwords, by_hash[subwords] / by_hash.max()
 
 
 def _batches(rows: Iterable[tuple[str, int]]) -> Iterator[tuple[pa.Array, list[int]]]:
@@ -243,20 +282,36 @@ def _fit(
     rows: Iterable[tuple[str, int]], subwords: np.ndarray, trust: np.ndarray, seed: int
 ) -> ToxicityModel:
     """Fit on labelled texts of both classes, which are read once."""
-    with TemporaryFile() as texts, TemporaryFile() as features, TemporaryFile() as found:
-        sample, directions = _Sample(rows, _Spool(texts), _Spool(features)), _Spool(found)
-        vectors, layer, bias = _train(sample, subwords, trust, directions, seed)
-        embeddings = np.zeros((len(subwords), _DIMENSIONS), np.float32, order="F")
-        for direction, vector in zip(directions, vectors.tolist()):
+    with closing(_Spool()) as directions:
+        with closing(_Spool()) as texts, closing(_Spool()) as features:
+            sample = _Sample(rows, texts, features)
+            vectors, layer, bias = _train(sample, subwords, trust, directions, seed)
+        blocks = _Spool(_embedding_blocks(subwords, directions, vectors))
+    return ToxicityModel(subwords, blocks, layer, bias)
+
+
+def _blocks(by_subword: np.ndarray) -> list[np.ndarray]:
+    """Views of ``_BLOCK_ROWS`` rows. There is at least one, and the last takes the remainder."""
+    return np.split(by_subword, range(_BLOCK_ROWS, len(by_subword) - _BLOCK_ROWS + 1, _BLOCK_ROWS))
+
+
+def _embedding_blocks(
+    subwords: np.ndarray, directions: _Spool, vectors: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each block of n-grams, the sum of the directions times their vectors."""
+    blocks = _blocks(subwords)
+    for no, block in enumerate(blocks):
+        embeddings = np.zeros((len(block), _DIMENSIONS), np.float32, order="F")
+        for direction, vector in zip(directions.read(no, len(blocks)), vectors.tolist()):
             for column, value in zip(embeddings.T, vector):
                 column += value * direction
-    return ToxicityModel(subwords, embeddings, layer, bias)
+        yield embeddings
 
 
 def _train(
     sample: _Sample, subwords: np.ndarray, trust: np.ndarray, directions: _Spool, seed: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fill ``directions``, and return a vector for each, the layer and the bias.
+    """Fill ``directions``, in blocks, and return a vector for each, the layer and the bias.
 
     A direction has one number per n-gram, and the embeddings are the sum of the directions times
     their vectors. Each pass over the sample adds the part of the gradient that the directions
@@ -271,16 +326,19 @@ def _train(
     errors = (0.5 - classes) * weights
     # Per direction and text: the error that was spread to make it, and the text's mean of it.
     sources = means = np.zeros((0, len(classes)))
+    by_hash = np.empty(1 << _HASH_BITS, np.float32)
     while len(vectors) < len(classes):
         source = errors - (means @ errors) @ sources
         source -= (means @ source) @ sources
-        by_hash = sample.spread(source)
+        sample.spread(source, by_hash)
         gradient = by_hash[subwords]
         length = np.sqrt(np.sum(trust * gradient * gradient))
         if length < _TOLERANCE:
             break
-        by_hash[subwords] = trust * gradient / length
-        directions.append(by_hash[subwords])
+        gradient *= trust
+        gradient /= length
+        by_hash[subwords] = gradient
+        directions.extend(_blocks(gradient))
         sources = np.vstack([sources, source / length])
         means = np.vstack([means, sample.means(by_hash)])
         vectors = np.vstack([vectors, np.zeros(_DIMENSIONS)])

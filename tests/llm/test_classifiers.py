@@ -1,6 +1,8 @@
 """Language and toxicity models: inference by brute force, held-out accuracy, and odd rows."""
 
 import itertools
+import pickle
+import tracemalloc
 from zlib import crc32
 
 import numpy as np
@@ -172,6 +174,31 @@ class TestToxicity:
             assert set(model.subwords) == set(ngrams) and model.embeddings.any(axis=1).all()
         np.testing.assert_allclose(batched.log_odds()[0], whole.log_odds()[0], atol=0.01)
 
+    def test_a_large_model_is_fitted_and_applied_without_holding_its_embeddings(self, spark):
+        # Texts made up for the test: random words, which share few n-grams.
+        letters = np.random.default_rng(0).integers(ord("a"), ord("z"), (8, 12_000, 10), np.uint8)
+        docs = texts(spark, [b" ".join(map(bytes, words)).decode() for words in letters])
+        tracemalloc.start()
+        try:
+            model = fit_toxicity_model(docs, self.labels(spark, [(no, no % 2) for no in range(8)]))
+            kept = rows_of(drop_toxic(docs, model).select("doc_id"))
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        embeddings = model.embeddings
+        assert sorted(kept) == [(0,), (2,), (4,), (6,)]
+        assert embeddings.shape == (len(model.subwords), 16) and len(embeddings) > 2_000_000
+        assert peak < embeddings.nbytes * 0.6
+
+    def test_a_model_is_the_same_in_small_blocks_and_after_pickling(self, spark, monkeypatch):
+        docs, marks = texts(spark, [ENGLISH, GERMAN, RUSSIAN]), [(0, 0), (1, 0), (2, 1)]
+        whole = fit_toxicity_model(docs, self.labels(spark, marks))
+        monkeypatch.setattr("skyledger.llm.toxicity._BLOCK_ROWS", 7)
+        in_blocks = fit_toxicity_model(docs, self.labels(spark, marks))
+        for model in in_blocks, pickle.loads(pickle.dumps(in_blocks)):
+            np.testing.assert_array_equal(model.embeddings, whole.embeddings)
+            np.testing.assert_allclose(model.log_odds()[0], whole.log_odds()[0], atol=1e-5)
+
     def test_unseen_misspellings_are_caught(self, spark, model):
         endings = ("nincompooop nincompop", "DUNDERHEADS!", "grand")
         values = [f"the town was {ending}" for ending in endings]
